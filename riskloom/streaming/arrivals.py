@@ -1,0 +1,31 @@
+"""Streams of raw records: from a landing folder, or replayed from an extract for a backfill."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from riskloom.sources.extract import Extract, conform
+from riskloom.sources.outputs import Outputs
+from riskloom.sources.schemas import SCHEMAS
+
+REPLAY_BATCHES = 3
+
+
+def arriving(spark: SparkSession, folder: str, table: str, file_schema: StructType, files_per_batch: int) -> DataFrame:
+    """The typed records of one raw table as Parquet files with ``file_schema`` land in a folder."""
+    files = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return conform(files, SCHEMAS[table])
+
+
+def replayed(extract: Extract, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All of a table's rows, unchanged, as a stream of about that many batches.
+
+    They are landed in the output folder once; a restarted stream finds the same files there.
+    """
+    stored = extract.stored(table)
+    if not outputs.has("landing"):
+        rows_per_file = max(math.ceil(stored.count() / batches), 1)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(outputs.path("landing"), mode="overwrite")
+    files = len(extract.spark.read.schema(stored.schema).parquet(outputs.path("landing")).inputFiles())
+    return arriving(extract.spark, outputs.path("landing"), table, stored.schema, math.ceil(files / batches))
