@@ -1,15 +1,17 @@
 """Feature tables. Training and scoring go through the same code, so their features cannot diverge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskloom.features.applicant import with_customer_features, with_register, with_request_features
-from riskloom.features.catalog import FULL, MISSING_CATEGORY, REDUCED, FeatureSet
-from riskloom.features.contract_history import contract_modes, contract_totals
-from riskloom.features.history import with_history
+from riskloom.features.catalog import MISSING_CATEGORY, FeatureSet
+from riskloom.features.contract_history import MODES, contract_modes, contract_totals
+from riskloom.features.history import History, with_history
 from riskloom.features.payment_history import payments_due, payments_of_earlier_contracts
 from riskloom.functions.sql import literal
+from riskloom.session import concurrently
 
 REQUEST_COLUMNS = (
     "tipo_contrato",
@@ -22,36 +24,38 @@ REQUEST_COLUMNS = (
 
 
 def feature_table(
-    requests: DataFrame, customers: DataFrame, contracts: DataFrame, ledger: DataFrame, features: FeatureSet = FULL
+    requests: DataFrame,
+    keys: Sequence[str],
+    features: FeatureSet,
+    customers: DataFrame,
+    contracts: DataFrame,
+    ledger: Callable[[], DataFrame],
 ) -> DataFrame:
-    """The main model's features, or some of them, with one row per request.
+    """One row of features per request, as of its ``ref_date``.
 
-    ``requests`` has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``. Its other columns, such as
-    ids and labels, are kept in front of the features. The requests ride through the histories'
-    timelines themselves, so nothing has to be joined back.
+    ``requests`` has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``, and ``keys`` tell its rows
+    apart. Its other columns stay in front of the features. Each history has a narrow timeline of its
+    own and is joined back by ``keys``, so no join sees a large customer as one key. The timelines are
+    built side by side, and ``ledger`` is a function so that the others need not wait for it.
     """
-    of_contracts = [contract_totals(contracts)] if features.numeric else []
-    if features.categorical:
-        of_contracts.append(contract_modes(contracts))
-    rows = with_register(with_history(requests, *of_contracts), customers)
-    if features.numeric:
-        rows = with_history(rows, payments_due(ledger))
-    return _model_columns(with_request_features(with_customer_features(rows)), requests.columns, features)
-
-
-def reduced_feature_table(
-    requests: DataFrame, customers: DataFrame, contracts: DataFrame, ledger: DataFrame
-) -> DataFrame:
-    """The design study's features: fewer columns, an unrounded age and uncut payment histories."""
-    histories = contract_totals(contracts), payments_of_earlier_contracts(ledger)
-    rows = with_register(with_history(requests, *histories), customers)
-    rows = with_request_features(with_customer_features(rows, round_age=False))
-    return _model_columns(rows, requests.columns, REDUCED)
-
-
-def _model_columns(rows: DataFrame, request_columns: Sequence[str], features: FeatureSet) -> DataFrame:
+    points = requests.select(*dict.fromkeys([*keys, "id_cliente", "ref_date"]))
+
+    def read_off(history: Callable[[], History]) -> DataFrame:
+        built = history()
+        return with_history(points, built).select(*keys, *built.features)
+
+    payments = payments_of_earlier_contracts if features.exploratory else payments_due
+    histories = [partial(contract_totals, contracts), lambda: payments(ledger())] if features.numeric else []
+    if MODES.keys() & features.categorical:
+        histories.append(partial(contract_modes, contracts))
+
+    rows = with_register(requests, customers)
+    for history_features in concurrently(requests.sparkSession, *(partial(read_off, each) for each in histories)):
+        # Both sides grow with the data, whatever Spark estimates, and all joins share one partitioning.
+        rows = rows.join(history_features.hint("merge"), list(keys))
+    rows = with_request_features(with_customer_features(rows, round_age=not features.exploratory))
     return rows.selectExpr(
-        *(column for column in request_columns if column not in REQUEST_COLUMNS),
+        *(column for column in requests.columns if column not in REQUEST_COLUMNS),
         *features.numeric,
         *(f"coalesce({name}, {literal(MISSING_CATEGORY)}) AS {name}" for name in features.categorical),
     )

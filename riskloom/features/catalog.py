@@ -8,8 +8,11 @@ MISSING_CATEGORY = "OUTROS"
 
 @dataclass(frozen=True)
 class FeatureSet:
+    """Feature names. An ``exploratory`` set has an unrounded age and uncut payment histories."""
+
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    exploratory: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -79,4 +82,5 @@ REDUCED = FeatureSet(
         sexo tipo_renda ocupacao tipo_organizacao nivel_educacao estado_civil tipo_moradia possui_carro
         possui_imovel tipo_contrato
     """),
+    exploratory=True,
 )

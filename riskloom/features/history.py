@@ -20,12 +20,10 @@ class History:
     features: Mapping[str, str]
 
 
-def with_history(points: DataFrame, *histories: History) -> DataFrame:
-    """Add the histories' features to each row, from its customer's events strictly before ``ref_date``."""
-    events = union_all(history.events for history in histories)
-    folds = {name: fold for history in histories for name, fold in history.folds.items()}
-    features = {name: value for history in histories for name, value in history.features.items()}
-    return as_of(points, events, ["id_cliente"], "ref_date", folds).select(*points.columns, *named(features))
+def with_history(points: DataFrame, history: History) -> DataFrame:
+    """Add the history's features to each row, from its customer's events strictly before ``ref_date``."""
+    folded = as_of(points, history.events, ["id_cliente"], "ref_date", history.folds)
+    return folded.select(*points.columns, *named(history.features))
 
 
 def decision_points(applications: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 Growing a tree takes one pass over the data per level, and Spark's forest learner grows many trees in
 those same passes. So boosting advances in steps: a step fits a group of trees, each on its own sample
 of rows and features, to the Newton residuals of the steps before it. With 30 trees per step, a
-thousand trees cost about 270 passes instead of 5,000. One tree per step is classic boosting.
+thousand trees cost about 270 passes instead of 5,000.
+
+Without sampling the trees of a step would all be the same. Then, or with one tree per step, the fit
+is left to Spark ML's strictly sequential ``GBTClassifier``, which stops early without patience.
 """
 
 import logging
@@ -14,9 +17,11 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.probability import sigmoid, softplus
 from riskloom.functions.sql import literal
@@ -34,12 +39,15 @@ DAMPING = (1.0, 0.5, 0.25, 0.125)
 
 MIN_CURVATURE = 1e-6
 
+Ensemble = RandomForestRegressionModel | GBTClassificationModel
+_ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTClassificationModel)}
+
 
 @dataclass(frozen=True)
 class Step:
-    """Trees grown together, the factor on their mean, and the validation loss once they are added."""
+    """Trees fitted together, their output's factor in the log-odds, and the validation loss after them."""
 
-    forest: RandomForestRegressionModel
+    ensemble: Ensemble
     trees: int
     weight: float
     val_loss: float | None
@@ -53,33 +61,41 @@ class BoostedTrees:
     @classmethod
     def fit(cls, matrix: TrainingMatrix, boosting: Boosting) -> Self:
         """Fit on the train rows; the val rows only tell when to stop."""
-        can_split = matrix.has_both_classes and matrix.n >= 2 * boosting.min_rows_per_leaf
-        limit = boosting.max_rounds if can_split else 1
-        model = cls(matrix.base_log_odds, ())
-        rows = matrix.rows.selectExpr("*", f"{literal(model.base_log_odds)} AS log_odds")
-        while model.rounds < limit:
-            trees = min(boosting.trees_per_step, limit - model.rounds)
+        rows = matrix.rows.withColumn("features", array_to_vector("features"))
+        if not matrix.has_both_classes or matrix.n < 2 * boosting.min_rows_per_leaf:
+            log.warning("%d train rows with %d bads allow no split, so the model is constant", matrix.n, matrix.bads)
+            model = cls._fit_in_steps(rows, matrix.base_log_odds, replace(boosting, max_rounds=1))
+        elif boosting.sequential:
+            model = cls(0.0, (_fit_sequentially(rows, boosting),))
+        else:
+            model = cls._fit_in_steps(rows, matrix.base_log_odds, boosting)
+        log.info("boosting kept %d trees, fitted on %d rows", model.rounds, matrix.n)
+        return model
+
+    @classmethod
+    def _fit_in_steps(cls, rows: DataFrame, base_log_odds: float, boosting: Boosting) -> Self:
+        model = cls(base_log_odds, ())
+        rows = rows.withColumn("log_odds", F.lit(base_log_odds))
+        while model.rounds < boosting.max_rounds:
+            trees = min(boosting.trees_per_step, boosting.max_rounds - model.rounds)
             seed = int(np.random.SeedSequence([boosting.seed, model.rounds]).generate_state(1)[0])
             step, rows = _take_step(rows, _grow(rows, trees, boosting, seed), trees, boosting.learning_rate)
             model = replace(model, steps=(*model.steps, step))
-            if boosting.early_stopping and model.rounds - model._best_prefix().rounds >= max(boosting.patience, 1):
+            if boosting.early_stopping and model._has_stalled(boosting.patience):
                 break
-        if boosting.early_stopping:
-            model = model._best_prefix()
-        log.info("boosting kept %d trees, fitted on %d rows", model.rounds, matrix.n)
-        return model
+        return model._best_prefix() if boosting.early_stopping else model
 
     @property
     def rounds(self) -> int:
         return sum(step.trees for step in self.steps)
 
     def stopped_early(self, patience: int) -> Self:
-        """What early stopping would have kept of this model, found without fitting again."""
-        for length in range(1, len(self.steps) + 1):
-            grown = replace(self, steps=self.steps[:length])
-            if grown.rounds - grown._best_prefix().rounds >= max(patience, 1):
-                return grown._best_prefix()
-        return self._best_prefix()
+        """What early stopping would have kept of a model fitted in steps, found without fitting again."""
+        prefixes = (replace(self, steps=self.steps[:length]) for length in range(1, len(self.steps)))
+        return next((prefix for prefix in prefixes if prefix._has_stalled(patience)), self)._best_prefix()
+
+    def _has_stalled(self, patience: int) -> bool:
+        return self.rounds - self._best_prefix().rounds >= patience
 
     def _best_prefix(self) -> Self:
         losses = [step.val_loss for step in self.steps]
@@ -90,69 +106,88 @@ class BoostedTrees:
         rows = encoded.withColumn("features", array_to_vector("features"))
         terms = [literal(self.base_log_odds)]
         for index, step in enumerate(self.steps):
-            rows = step.forest.transform(rows).withColumnRenamed("prediction", f"_step_{index}")
+            rows = _with_output(rows, step.ensemble, f"_step_{index}")
             terms.append(f"{literal(step.weight)} * _step_{index}")
         kept = [column for column in encoded.columns if column != "features"]
         return rows.selectExpr(*kept, f"{sigmoid(' + '.join(terms))} AS p")
 
-    def split_counts(self, width: int) -> list[int]:
-        """How many splits use each of the ``width`` inputs."""
-        used = Counter(
-            int(index) for step in self.steps for index in re.findall(r"If \(feature (\d+) ", step.forest.toDebugString)
-        )
-        return [used[index] for index in range(width)]
+    def split_counts(self) -> Counter[int]:
+        """How many splits use the input at each position."""
+        listing = "".join(step.ensemble.toDebugString for step in self.steps)
+        return Counter(map(int, re.findall(r"If \(feature (\d+) ", listing)))
 
     def save(self, folder: Outputs) -> None:
-        def save_forest(index: int) -> None:
-            self.steps[index].forest.write().overwrite().save(folder.path(f"trees-{index}"))
+        def save_step(index: int, step: Step) -> dict:
+            step.ensemble.write().overwrite().save(folder.path(f"trees-{index}"))
+            return vars(step) | {"ensemble": type(step.ensemble).__name__}
 
-        concurrently(folder.spark, *(partial(save_forest, index) for index in range(len(self.steps))))
-        steps = [{"trees": step.trees, "weight": step.weight, "val_loss": step.val_loss} for step in self.steps]
+        steps = concurrently(folder.spark, *(partial(save_step, *entry) for entry in enumerate(self.steps)))
         folder.write_document("boosting", {"base_log_odds": self.base_log_odds, "steps": steps})
 
     @classmethod
     def load(cls, folder: Outputs) -> Self:
+        def load_step(index: int, saved: dict) -> Step:
+            return Step(**saved | {"ensemble": _ENSEMBLES[saved["ensemble"]].load(folder.path(f"trees-{index}"))})
+
         document = folder.read_document("boosting")
+        steps = concurrently(folder.spark, *(partial(load_step, *entry) for entry in enumerate(document["steps"])))
+        return cls(document["base_log_odds"], tuple(steps))
 
-        def load_step(index: int) -> Step:
-            return Step(RandomForestRegressionModel.load(folder.path(f"trees-{index}")), **document["steps"][index])
 
-        steps = concurrently(folder.spark, *(partial(load_step, index) for index in range(len(document["steps"]))))
-        return cls(document["base_log_odds"], tuple(steps))
+def _with_output(rows: DataFrame, ensemble: Ensemble, name: str) -> DataFrame:
+    is_forest = isinstance(ensemble, RandomForestRegressionModel)
+    output = F.col("prediction") if is_forest else vector_to_array("rawPrediction")[1]
+    return ensemble.transform(rows).select(*rows.columns, output.alias(name))
+
+
+def _tree_options(boosting: Boosting) -> dict:
+    return {
+        "maxDepth": boosting.max_depth,
+        "minInstancesPerNode": boosting.min_rows_per_leaf,
+        "subsamplingRate": boosting.row_fraction,
+        "featureSubsetStrategy": str(float(boosting.feature_fraction)),
+    }
+
+
+def _fit_sequentially(rows: DataFrame, boosting: Boosting) -> Step:
+    stops = boosting.early_stopping and not rows.where("split = 'val'").isEmpty()
+    stopping = {"validationIndicatorCol": "is_val", "validationTol": 0.0} if stops else {}
+    used = rows.selectExpr("*", "split = 'val' AS is_val").where(f"split = 'train' OR (is_val AND {stops})")
+    model = GBTClassifier(
+        labelCol="y",
+        maxIter=boosting.max_rounds,
+        stepSize=boosting.learning_rate,
+        seed=boosting.seed,
+        **_tree_options(boosting),
+        **stopping,
+    ).fit(used)
+    # This learner's margin is half the log-odds.
+    return Step(model, model.getNumTrees, weight=2.0, val_loss=None)
 
 
 def _grow(rows: DataFrame, trees: int, boosting: Boosting, seed: int) -> RandomForestRegressionModel:
     """Trees whose leaves are Newton steps: the curvature-weighted means of residual over curvature."""
-    residuals = (
-        rows.where("split = 'train'")
-        .selectExpr("features", "y", f"{sigmoid('log_odds')} AS p")
-        .selectExpr("features", "y - p AS residual", f"greatest(p * (1 - p), {MIN_CURVATURE}) AS curvature")
-        .selectExpr("features", "curvature", "residual / curvature AS label")
+    p = sigmoid("log_odds")
+    curvature = f"greatest({p} * (1 - {p}), {MIN_CURVATURE})"
+    residuals = rows.where("split = 'train'").selectExpr(
+        "features", f"{curvature} AS curvature", f"(y - {p}) / {curvature} AS label"
+    )
+    learner = RandomForestRegressor(
+        weightCol="curvature", numTrees=trees, bootstrap=False, seed=seed, **_tree_options(boosting)
     )
-    return RandomForestRegressor(
-        weightCol="curvature",
-        numTrees=trees,
-        maxDepth=boosting.max_depth,
-        minInstancesPerNode=boosting.min_rows_per_leaf,
-        bootstrap=False,
-        subsamplingRate=boosting.row_fraction,
-        featureSubsetStrategy=str(float(boosting.feature_fraction)),
-        seed=seed,
-    ).fit(residuals)
-
-
-def _take_step(
-    rows: DataFrame, forest: RandomForestRegressionModel, trees: int, learning_rate: float
-) -> tuple[Step, DataFrame]:
+    return learner.fit(residuals)
+
+
+def _take_step(rows: DataFrame, forest: Ensemble, trees: int, learning_rate: float) -> tuple[Step, DataFrame]:
     """Add the trees to the rows' log-odds. One pass stores the rows and measures every loss."""
     weights = [trees * learning_rate * factor for factor in DAMPING]
-    moved = [f"(log_odds + {literal(weight)} * prediction)" for weight in weights]
+    moved = [f"(log_odds + {literal(weight)} * output)" for weight in weights]
     losses = {
         f"{split}_{index}": f"avg(if(split = '{split}', {softplus(log_odds)} - y * {log_odds}, NULL))"
         for index, log_odds in enumerate(moved)
         for split in ("train", "val")
     }
-    stored, loss = measured(forest.transform(rows), **losses)
+    stored, loss = measured(_with_output(rows, forest, "output"), **losses)
     best = min(range(len(weights)), key=lambda index: loss[f"train_{index}"])
     advanced = stored.selectExpr("split", "y", "features", f"{moved[best]} AS log_odds")
     return Step(forest, trees, weights[best], loss[f"val_{best}"]), advanced

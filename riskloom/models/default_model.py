@@ -37,7 +37,7 @@ def fit_encoder(training: DataFrame, features: FeatureSet = FULL) -> Encoder:
 def baseline_scores(training: DataFrame, encoder: Encoder) -> DataFrame:
     """Fit the logistic baseline on split train and give a scored table of all three splits."""
     encoded = encoder.transform(modelled_rows(training), list(OUTCOME_COLUMNS), standardize=True)
-    return LogisticModel.fit(TrainingMatrix.of(encoded.where("split = 'train'"))).predict(encoded)
+    return LogisticModel.fit(TrainingMatrix.of(encoded.where("split = 'train'"), len(encoder.names))).predict(encoded)
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class TreeModel:
     def fit(cls, training: DataFrame, encoder: Encoder, boosting: Boosting) -> Self:
         """Fit on a stored training table. Its test rows are not read."""
         rows = modelled_rows(training).where("split <> 'test'")
-        matrix = TrainingMatrix.of(_tree_inputs(encoder, rows, ["id", "split", "y"]))
+        matrix = TrainingMatrix.of(_tree_inputs(encoder, rows, ["id", "split", "y"]), len(encoder.names))
         return cls(encoder, BoostedTrees.fit(matrix, boosting))
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.features.catalog import FeatureSet
 from riskloom.functions.sql import literal, named, one_of
-from riskloom.operators.quantiles import exact_quantiles
-from riskloom.operators.tables import long_form, union_all
+from riskloom.operators.quantiles import quantile, ranked_values, rows_where
+from riskloom.operators.tables import counts_by_column, union_all
 from riskloom.session import concurrently
 from riskloom.sources.checkpoints import measured
 from riskloom.sources.outputs import Outputs
@@ -23,31 +23,31 @@ MAX_INLINE_BYTES = 256 * 1024
 
 def numeric_profile(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column with a value: its nulls, its median, and mean and deviation once the median fills them."""
-    values = long_form(train, [], columns)
-    medians = exact_quantiles(values, ["feature"], "value", {"fill_value": 0.5})
+    mean = "try_divide(total, n_values)"
     moments = {
-        "n_missing": "count(*) - count(value)",
-        "mean": "avg(value)",
-        "variance": "var_pop(value)",
+        "n": "max(n_values)",
+        "n_missing": rows_where("value IS NULL"),
+        "fill_value": quantile(0.5),
+        "mean": f"max({mean})",
+        "variance": f"try_divide(sum(count * pow(value - {mean}, 2)), max(n_values))",
         "constant": "min(value) = max(value)",
     }
+    known = ranked_values(counts_by_column(train, columns, "double"), ["feature"]).groupBy("feature").agg(*named(moments))
     # The filled values are a second group without variance, so no further pass is needed.
     filled_share, shift = "(n_missing / (n + n_missing))", "(fill_value - mean)"
-    center = f"mean + {filled_share} * {shift}"
     variance = f"(1 - {filled_share}) * (variance + {filled_share} * {shift} * {shift})"
-    return medians.join(values.groupBy("feature").agg(*named(moments)), "feature").selectExpr(
+    return known.where("n > 0").selectExpr(
         "feature",
         "n_missing",
         "fill_value",
-        f"if(constant, fill_value, {center}) AS center",
+        f"if(constant, fill_value, mean + {filled_share} * {shift}) AS center",
         f"if(constant, 1D, sqrt({variance})) AS spread",
     )
 
 
 def category_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every category of every column with its count and indicator; a column's rare ones share one."""
-    counts = long_form(train, [], columns, "string").groupBy("feature", "value").count()
-    counts, size = measured(counts, cells="coalesce(sum(count), 0)")
+    counts, size = measured(counts_by_column(train, columns, "string"), cells="coalesce(sum(count), 0)")
     n_train = size["cells"] // len(columns)
     return counts.selectExpr(
         "feature",
@@ -100,7 +100,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> Self:
-        """Fit on stored training rows; they are read three times."""
+        """Fit on stored training rows; they are read twice."""
         numeric, (vocabulary, indicators) = concurrently(
             train.sparkSession,
             lambda: _fit_numeric(train, features.numeric),

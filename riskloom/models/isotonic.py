@@ -10,7 +10,7 @@ from riskloom.operators.kernels import pool_adjacent
 from riskloom.operators.metrics import class_counts
 from riskloom.operators.running import running_max
 from riskloom.operators.search import SortedList
-from riskloom.operators.slices import SLICE, Sliced, in_slices
+from riskloom.operators.slices import Sliced, in_slices
 from riskloom.sources.checkpoints import measured
 
 # Up to this many steps travel inside the query; more are merged with the rows by a shuffle.
@@ -29,7 +29,7 @@ def fit_isotonic(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     schema = "low double, high double, bads bigint, n bigint"
     sliced = in_slices(points, keys, ["low"])
     blocks = sliced.apply(pool_adjacent, schema)
-    if SLICE in sliced.partition:
+    if sliced.is_cut:
         blocks = Sliced(blocks, list(keys)).apply(pool_adjacent, schema)
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY low)"
     return blocks.selectExpr(
@@ -60,4 +60,5 @@ def _with_step(scored: DataFrame, steps: DataFrame, keys: Sequence[str]) -> Data
     listed = SortedList.of(steps)
     probe = F.struct(*keys, F.col("p").alias("start"), *(F.expr(f"double(NULL) AS {name}") for name in STEP_FIELDS[1:]))
     own_group = " AND ".join(["step IS NOT NULL", *(f"step.{key} = {key}" for key in keys)])
-    return scored.withColumn("step", F.get(listed.items, listed.count_below(probe) - 1)).where(own_group)
+    ranked = listed.with_rank(scored, probe, "_rank")
+    return ranked.withColumn("step", F.get(listed.constant(), F.col("_rank") - 1)).where(own_group)

@@ -4,7 +4,6 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
@@ -17,14 +16,15 @@ MAX_ROWS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Stored rows ``(split, y, features)`` with the number of train rows and of bad ones among them."""
+    """Stored rows ``(split, y, features)`` with the train rows' number, their bads and the arrays' width."""
 
     rows: DataFrame
     n: int
     bads: int
+    width: int
 
     @classmethod
-    def of(cls, encoded: DataFrame) -> Self:
+    def of(cls, encoded: DataFrame, width: int) -> Self:
         """Lay out rows ``(id, split, y, features)`` by id.
 
         Learners sample by partition and position, so a fixed layout makes a seed repeat its model
@@ -37,7 +37,7 @@ class TrainingMatrix:
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(math.ceil(n / MIN_ROWS_PER_TASK), cores), math.ceil(n / MAX_ROWS_PER_TASK))
         ordered = encoded.repartition(tasks, "id").sortWithinPartitions("id")
-        return cls(checkpointed(ordered.select("split", "y", array_to_vector("features").alias("features"))), n, bads)
+        return cls(checkpointed(ordered.select("split", "y", "features")), n, bads, width)
 
     @property
     def has_both_classes(self) -> bool:

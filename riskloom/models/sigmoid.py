@@ -1,15 +1,20 @@
-"""Platt scaling: a logistic curve over a score, fitted for any number of groups at once."""
+"""Platt scaling: a logistic curve over a score, fitted for any number of groups in one pass.
+
+Spark reduces each group to the moments of its scores in fine bins. Across so narrow a bin the curve is
+a cubic to within rounding, so those moments give the same loss as the rows themselves, and the solver
+iterates on a summary of bounded size instead of passing over the data again and again.
+"""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.probability import logit, sigmoid, softplus
+from riskloom.functions.probability import logit, sigmoid
 from riskloom.functions.sql import inline_rows, literal, named
-from riskloom.operators.metrics import class_counts
-from riskloom.operators.tables import lookup_table, measured_lookup
-from riskloom.sources.checkpoints import checkpointed
+from riskloom.operators.kernels import logistic_curve
+from riskloom.operators.slices import Sliced
+from riskloom.operators.tables import measured_lookup
 
 log = logging.getLogger(__name__)
 
@@ -19,18 +24,19 @@ PLATT_C = 1e6
 # The proper calibration and the textbook mistake: what each fits on, and its C.
 VARIANTS = {"logit": (logit("p"), PLATT_C), "naive": ("p", 1.0)}
 
-MAX_PASSES = 100
+# Bins span 1/1024 in log-odds and end where the curve is flat: at most 81,921 per group.
+BINS_PER_UNIT = 1024
+FLAT_BEYOND = 40
 
-# Newton's method squares its error, so after a step this small about 1e-10 of it remains.
-LAST_STEP = 1e-5
+# Bins are first laid out for a slope of 1. A curve this much steeper is binned and fitted again.
+MAX_STEEPENING = 32
 
 
 def fit_sigmoid(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``slope`` and ``intercept`` over the log-odds of ``p``, per group that has both classes."""
-    counts = class_counts(scored, keys).selectExpr("*", f"{logit('p')} AS x", f"{literal(PLATT_C)} AS c")
-    curves, found = measured_lookup(_fit_curves(checkpointed(counts), keys), inverted="count_if(slope <= 0)")
-    if found["inverted"]:
-        log.warning("%d of %d calibrations have a slope of 0 or less and invert the score", found["inverted"], found["n"])
+    curves, inverted = _fit_curves(scored.selectExpr(*keys, "y", f"{logit('p')} AS x", f"{literal(PLATT_C)} AS c"), keys)
+    if inverted:
+        log.warning("%d calibration curve(s) have a slope of 0 or less and do not keep the scores' order", inverted)
     return curves
 
 
@@ -49,76 +55,50 @@ def apply_sigmoid(scored: DataFrame, curves: DataFrame, keys: Sequence[str]) ->
 def compare_variants(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit every one of ``VARIANTS`` per group and report how its output follows the raw score."""
     variants = inline_rows({"variant": literal(name), "x": x, "c": literal(c)} for name, (x, c) in VARIANTS.items())
-    counts = checkpointed(class_counts(scored, keys).selectExpr("*", variants))
-    by = [*keys, "variant"]
-    rows = scored.selectExpr(*keys, "p", variants).join(lookup_table(_fit_curves(counts, by)), by)
+    rows, by = scored.selectExpr(*keys, "y", "p", variants), [*keys, "variant"]
+    curves, _ = _fit_curves(rows, by)
     pearson = "try_divide(covar_pop(p, fitted), stddev_pop(p) * stddev_pop(fitted))"
     correlation = f"if(min(fitted) < max(fitted), greatest(-1D, least({pearson}, 1D)), NULL)"
     return (
-        rows.selectExpr("*", f"{sigmoid('slope * x + intercept')} AS fitted")
+        rows.join(curves, by)
+        .selectExpr("*", f"{sigmoid('slope * x + intercept')} AS fitted")
         .groupBy(*by, "slope", "intercept")
         .agg(*named({"correlation": correlation}))
         .selectExpr("*", "slope <= 0 AS inverted")
     )
 
 
-def _fit_curves(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Minimize each group's penalized log loss over stored ``(x, c, bads, goods)`` rows.
-
-    One pass is one Newton step for all unfinished groups. A group's curve is ``level`` at the
-    ``center`` of its x, which keeps the 2x2 system well conditioned, and ``slope`` around it.
-    """
-    mean_x = "sum(x * (bads + goods)) / sum(bads + goods)"
-    start = {
-        "center": f"least(greatest({mean_x}, min(x)), max(x))",
-        "slope": "0D",
-        "level": "ln(try_divide(sum(bads), sum(goods)))",
-        "loss": "double('inf')",
-        "slope_step": "0D",
-        "level_step": "0D",
-        "done": "false",
-    }
-    state = lookup_table(counts.groupBy(*keys).agg(*named(start)).where("level IS NOT NULL"))
-    for _ in range(MAX_PASSES):
-        advanced = _newton_pass(counts.join(state.where("NOT done"), list(keys)), keys, list(start))
-        state, progress = measured_lookup(advanced.unionByName(state.where("done")), open="count_if(NOT done)")
-        if not progress["open"]:
-            break
-    else:
-        log.warning("%d calibrations had not converged after %d passes", progress["open"], MAX_PASSES)
-    return state.selectExpr(
-        *keys, "slope + slope_step AS slope", "level + level_step - (slope + slope_step) * center AS intercept"
-    )
-
-
-def _newton_pass(rows: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
-    """Try each group's pending step. Take it and plan the next, or halve it if the loss rose."""
-    tried = (
-        rows.selectExpr("*", "x - center AS dx", "(slope + slope_step) * (x - center) + level + level_step AS z")
-        .selectExpr("*", f"{sigmoid('z')} AS p_bad", f"{sigmoid('-z')} AS p_good")
-        .selectExpr("*", "goods * p_bad - bads * p_good AS error", "(bads + goods) * p_bad * p_good AS weight")
-    )
-    sums = {
-        "new_loss": f"sum(goods * {softplus('z')} + bads * {softplus('-z')}) + max(pow(slope + slope_step, 2) / c) / 2",
-        "g_slope": "sum(error * dx) + max((slope + slope_step) / c)",
-        "g_level": "sum(error)",
-        "h_slope": "sum(weight * dx * dx) + max(1 / c)",
-        "h_cross": "sum(weight * dx)",
-        "h_level": "sum(weight)",
-    }
-    determinant = "(h_slope * h_level - h_cross * h_cross)"
-    solved = {
-        "better": "new_loss <= loss * (1 + 1e-9)",
-        "next_slope": f"try_divide(h_cross * g_level - h_level * g_slope, {determinant})",
-        "next_level": f"try_divide(h_cross * g_slope - h_slope * g_level, {determinant})",
-    }
-    following = {
-        "center": "center",
-        "slope": "if(better, slope + slope_step, slope)",
-        "level": "if(better, level + level_step, level)",
-        "loss": "if(better, new_loss, loss)",
-        "slope_step": "if(better, next_slope, slope_step / 2)",
-        "level_step": "if(better, next_level, level_step / 2)",
-        "done": f"better AND abs(next_slope) + abs(next_level) < {LAST_STEP}",
+def _fit_curves(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """A lookup table of each group's curve over rows ``(x, y, c)``, and how many do not rise."""
+    placed = rows.selectExpr("*", "1D AS slope", "0D AS intercept")
+    while True:
+        fitted = Sliced(_moments(placed, keys), list(keys)).apply(
+            logistic_curve, "slope double, intercept double, binned_for double"
+        )
+        curves, found = measured_lookup(
+            fitted,
+            coarse=f"count_if(abs(slope) > {MAX_STEEPENING} * binned_for)",
+            inverted="count_if(slope <= 0)",
+        )
+        curves = curves.drop("binned_for")
+        if not found["coarse"]:
+            return curves, found["inverted"]
+        placed = rows.join(curves, list(keys))
+
+
+def _moments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts and moments of x per group and bin of the log-odds under the rows' provisional curve."""
+    log_odds = "if(abs(slope) > 1, slope * x + intercept, x)"
+    own_bin = f"floor({BINS_PER_UNIT} * least(greatest({log_odds}, -{FLAT_BEYOND}), {FLAT_BEYOND}))"
+    moments = {
+        "n": "count(*)",
+        "bads": "count_if(y = 1)",
+        # Means are held within the bin's range, so that tied scores give exactly their value.
+        "center": "least(greatest(avg(x), min(x)), max(x))",
+        "bad_center": "least(greatest(avg(if(y = 1, x, NULL)), min(x)), max(x))",
+        "deviation": "stddev_pop(x)",
+        "asymmetry": "coalesce(skewness(x), 0D)",
+        "c": "max(c)",
+        "binned_for": "greatest(max(abs(slope)), 1D)",
     }
-    return tried.groupBy(*keys, *state).agg(*named(sums)).select("*", *named(solved)).select(*keys, *named(following))
+    return placed.groupBy(*keys, *named({"bin": own_bin})).agg(*named(moments))

@@ -42,11 +42,16 @@ def clean_contracts(contracts: DataFrame, cleaning: Cleaning = DEFAULTS.cleaning
     return contracts.where(kept_contract(cleaning)).drop(*cleaning.drop_columns)
 
 
+def with_gap(contracts: DataFrame) -> DataFrame:
+    """Add ``gap_dias``, the whole days from the decision to the first due date."""
+    return contracts.selectExpr("*", f"{days_between('data_decisao', 'data_primeiro_vencimento')} AS gap_dias")
+
+
 def latest_installments(records: DataFrame) -> DataFrame:
     """One row per installment, its winning record, with the delay ``dias_atraso`` (negative if early).
 
-    An aggregate picks the winner, so many records of one installment shrink before the shuffle and
-    the same code runs on a stream. Callers may leave out the amounts to shuffle less.
+    An aggregate picks the winner, so many records of one installment shrink before the shuffle.
+    Callers may leave out the amounts to shuffle less.
     """
     ranked = [column for column in PRECEDENCE if column in records.columns]
     return (
@@ -63,12 +68,13 @@ def ledger(installments: DataFrame, contracts: DataFrame) -> DataFrame:
     ``id_titular`` is the contract's customer, who is not always the installment's ``id_cliente``.
     Labels and payment features both start from here, so the largest table is joined only once.
     """
-    terms = contracts.selectExpr(
+    terms = with_gap(contracts).selectExpr(
         "id_contrato",
         "id_cliente AS id_titular",
         "status_contrato",
         "data_decisao",
         "data_primeiro_vencimento",
+        "gap_dias",
     )
     payments = installments.select(
         *INSTALLMENT_KEY, "id_cliente", "data_prevista_pagamento", "data_real_pagamento", "dias_atraso"

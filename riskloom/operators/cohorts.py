@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import quarter_label
 from riskloom.functions.sql import inline_rows, literal, named
 from riskloom.operators import labels
-from riskloom.operators.cleaning import INSTALLMENT_KEY, kept_contract
+from riskloom.operators.cleaning import INSTALLMENT_KEY, kept_contract, with_gap
 from riskloom.operators.labels import LabelRule
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import distribution, quantile, rows_where
 from riskloom.operators.splits import in_training_window
 from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, EverLateLabel, Settings
-from riskloom.sources.checkpoints import checkpointed
 
 # Candidate default definitions: days late on the first installment, and one ever-late alternative.
 FIRST_PAYMENT_CANDIDATES = {"FPD1": 1, "FPD5": 5, "FPD15": 15}
@@ -44,7 +43,8 @@ def funnel(contracts: DataFrame, records: DataFrame, settings: Settings = DEFAUL
         _funnel_step(index + 2, name, survivors[index], survivors[index + 1]) for index, name in enumerate(rules)
     )
     started = records.where("numero_parcela = 1").selectExpr("id_contrato", "true AS has_first_installment")
-    by_contract = contracts.join(started.distinct(), "id_contrato", "left").selectExpr(inline_rows(contract_steps))
+    judged = with_gap(contracts).join(started.distinct(), "id_contrato", "left")
+    by_contract = judged.selectExpr(inline_rows(contract_steps))
 
     version_step = _funnel_step(1, "latest_version", "coalesce(sum(count), 0)", "count(*)")
     by_installment = records.groupBy(*INSTALLMENT_KEY).count().selectExpr(inline_rows([version_step]))
@@ -57,30 +57,33 @@ def _funnel_step(step: int, name: str, before: str, after: str) -> dict[str, str
 
 def first_payment_evidence(contracts: DataFrame, labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row on the wait for the first due date and on how early first installments are paid."""
-    dated = contracts.where(f"{labels.accepted_status(settings.cohort)} AND {labels.DATED}")
+    dated = with_gap(contracts).where(f"{labels.accepted_status(settings.cohort)} AND {labels.DATED}")
     days = union_all(
         [
-            dated.selectExpr("true AS is_gap", f"{labels.GAP_DAYS} AS days"),
+            dated.selectExpr("true AS is_gap", "gap_dias AS days"),
             labelled.selectExpr("false AS is_gap", "dias_atraso AS days"),
         ]
     )
-    counts = checkpointed(days.groupBy("is_gap", "days").count())
-    medians = exact_quantiles(counts, ["is_gap"], "days", {"median": 0.5}, weight="count")
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
-
+    per_measure = {
+        "n": rows_where(),
+        "median": quantile(0.5),
+        "greatest": "max(value)",
+        "unknown": rows_where("value IS NULL"),
+        "negative": rows_where("value < 0"),
+        "outside": rows_where(f"value NOT BETWEEN 0 AND {settings.cohort.max_gap_days}"),
+    }
+    gap, delay = "FILTER (WHERE is_gap)", "FILTER (WHERE NOT is_gap)"
     figures = {
-        "n_contracts": rows_where("is_gap"),
-        "gap_median": "max(median) FILTER (WHERE is_gap)",
-        "gap_max": "max(days) FILTER (WHERE is_gap)",
-        "n_gap_outside": rows_where(f"is_gap AND days NOT BETWEEN 0 AND {settings.cohort.max_gap_days}"),
-        "n_cohort": rows_where("NOT is_gap"),
-        "n_no_delay": rows_where("NOT is_gap AND days IS NULL"),
-        "share_prepaid": f"try_divide({rows_where('NOT is_gap AND days < 0')}, {rows_where('NOT is_gap')})",
-        "delay_median": "max(median) FILTER (WHERE NOT is_gap)",
+        "n_contracts": f"coalesce(max(n) {gap}, 0)",
+        "gap_median": f"max(median) {gap}",
+        "gap_max": f"max(greatest) {gap}",
+        "n_gap_outside": f"coalesce(max(outside) {gap}, 0)",
+        "n_cohort": f"coalesce(max(n) {delay}, 0)",
+        "n_no_delay": f"coalesce(max(unknown) {delay}, 0)",
+        "share_prepaid": f"max(negative / n) {delay}",
+        "delay_median": f"max(median) {delay}",
     }
-    return union_all([counts, medians]).agg(*named(figures))
+    return distribution(days, ["is_gap"], "days").groupBy("is_gap").agg(*named(per_measure)).agg(*named(figures))
 
 
 def compare_definitions(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

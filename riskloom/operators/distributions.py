@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
 from riskloom.operators.running import group_sum, running, running_count
-from riskloom.operators.tables import long_form, lookup_table, union_all
+from riskloom.operators.tables import counts_by_column, lookup_table, union_all
 from riskloom.sources.checkpoints import checkpointed
 
 
@@ -15,7 +15,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A free-text column can have as many values as rows, so the ranking is distributed.
     """
-    counts = long_form(rows, [], columns, "string").groupBy("feature", "value").count()
+    counts = counts_by_column(rows, columns, "string")
     folds = {"place": running_count("value IS NOT NULL"), "n_rows": group_sum("count")}
     return (
         running(counts.selectExpr("*", "-count AS rarity"), ["feature"], ["rarity", "value"], folds)

@@ -5,46 +5,57 @@ They are shipped with the task and import nothing from the library, so executors
 
 import math
 import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DRAWS_PER_HASH = 4
-_CELLS_PER_BLOCK = 1 << 18
+
+_MAX_NEWTON_TRIALS = 200
+_LOSS_RESOLUTION = 1e-11
+
+Kernel = Callable[[pd.DataFrame], pd.DataFrame]
+
+# A loss with its gradient and Hessian.
+Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 
 def _poisson_table() -> np.ndarray:
     """Maps a uniform 16-bit number to a Poisson(1) count."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float64)
+    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16))
 
 
-def _uniform_draws(tokens: np.ndarray, first: int, count: int) -> np.ndarray:
-    """Per token, 16-bit pieces of the outputs ``first`` to ``first + count`` of its SplitMix64 sequence."""
-    state = tokens[:, None] + np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state ^ (state >> np.uint64(31))).view(np.uint16)
+def _uniform_draws(tokens: np.ndarray, index: int) -> np.ndarray:
+    """Per token, the four 16-bit pieces of that output of the SplitMix64 sequence which it seeds."""
+    state = tokens + np.uint64((index + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    state ^= state >> np.uint64(30)
+    state *= np.uint64(0xBF58476D1CE4E5B9)
+    state ^= state >> np.uint64(27)
+    state *= np.uint64(0x94D049BB133111EB)
+    state ^= state >> np.uint64(31)
+    return state.view(np.uint16).reshape(-1, _DRAWS_PER_HASH)
 
 
 def _tally(rows: pd.DataFrame, resamples: int, poisson: np.ndarray) -> pd.DataFrame:
     """Per resample of rows sorted by ``p``: each class's weight, and concordant minus discordant pairs."""
     bads, goods = rows[rows.bad], rows[~rows.bad]
-    bad_tokens, good_tokens = (side.token.to_numpy().view(np.uint64) for side in (bads, goods))
+    tokens = np.concatenate([bads.token, goods.token]).view(np.uint64)
     below, through = (np.searchsorted(goods.p.to_numpy(), bads.p.to_numpy(), side) for side in ("left", "right"))
-    hashes = math.ceil(resamples / _DRAWS_PER_HASH)
-    block = min(max(_CELLS_PER_BLOCK // (_DRAWS_PER_HASH * len(rows)), 1), hashes)
+    good_sums = np.zeros((len(goods) + 1, _DRAWS_PER_HASH), dtype=np.int64)
     blocks = []
-    for first in range(0, hashes, block):
-        bad_weights = poisson[_uniform_draws(bad_tokens, first, block)]
-        good_sums = np.zeros((len(goods) + 1, block * _DRAWS_PER_HASH))
-        np.cumsum(poisson[_uniform_draws(good_tokens, first, block)], axis=0, out=good_sums[1:])
-        lead = (bad_weights * (good_sums[below] + good_sums[through] - good_sums[-1])).sum(axis=0)
-        blocks.append(np.column_stack([bad_weights.sum(axis=0), good_sums[-1], lead]))
-    tally = pd.DataFrame(np.concatenate(blocks)[:resamples], columns=["bads", "goods", "lead"])
+    for index in range(math.ceil(resamples / _DRAWS_PER_HASH)):
+        weights = poisson.take(_uniform_draws(tokens, index))
+        bad_weights = weights[: len(bads)]
+        np.cumsum(weights[len(bads) :], axis=0, out=good_sums[1:])
+        margins = good_sums.take(below, axis=0) + good_sums.take(through, axis=0) - good_sums[-1]
+        blocks.append(np.array([bad_weights.sum(axis=0), good_sums[-1], np.einsum("ij,ij->j", bad_weights, margins)]))
+    tally = pd.DataFrame(np.hstack(blocks).T[:resamples], columns=["bads", "goods", "lead"], dtype=float)
     return tally.assign(resample=np.arange(resamples), low=rows.p.iloc[0])
 
 
@@ -68,7 +79,71 @@ def pool_adjacent(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(pooled, columns=columns)
 
 
-def keeping_keys(kernel, keys):
+def logistic_curve(bins: pd.DataFrame) -> pd.DataFrame:
+    """The slope and intercept of least penalized log loss over binned moments; no row if a class is absent.
+
+    Each bin is replaced by the two weighted points that share its first three moments.
+    """
+    bins = bins.sort_values("bin")
+    n, bads = bins.n.sum(), bins.bads.sum()
+    if bads in (0, n):
+        return pd.DataFrame(columns=["slope", "intercept", "binned_for"], dtype=float)
+
+    origin = bins.center.median()
+    half_skew = bins.asymmetry.to_numpy() / 2
+    reach = np.hypot(1, half_skew)
+    x = np.concatenate([bins.center - origin + bins.deviation * (half_skew + side * reach) for side in (1, -1)])
+    mass = np.concatenate([bins.n * (reach - side * half_skew) / (2 * reach) for side in (1, -1)])
+    design = np.column_stack([x, np.ones_like(x)])
+    bad_sums = np.array([(bins.bads * (bins.bad_center - origin)).sum(), bads])
+
+    def derivatives(weights: np.ndarray) -> Derivatives:
+        loss, gradient, hessian = _all_good_derivatives(design, mass, weights)
+        return loss - bad_sums @ weights, gradient - bad_sums, hessian
+
+    start = np.array([0.0, math.log(bads / (n - bads))])
+    slope, level = newton_minimum(derivatives, start, penalty=np.array([1 / bins.c.iloc[0], 0.0]))
+    return pd.DataFrame({"slope": [slope], "intercept": level - slope * origin, "binned_for": bins.binned_for.iloc[0]})
+
+
+def log_loss_terms(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The log loss of rows ``(features, y)`` with its gradient and Hessian, laid end to end."""
+    terms = np.zeros(1 + len(weights) + len(weights) ** 2)
+    for batch in batches:
+        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, len(weights) - 1)
+        design = np.column_stack([features, np.ones(batch.num_rows)])
+        bad_sums = batch["y"].to_numpy() @ design
+        loss, gradient, hessian = _all_good_derivatives(design, 1.0, weights)
+        terms += np.concatenate([[loss - bad_sums @ weights], gradient - bad_sums, hessian.ravel()])
+    yield pa.record_batch({"entry": np.arange(len(terms), dtype=np.int32), "term": terms})
+
+
+def _all_good_derivatives(design: np.ndarray, mass: np.ndarray | float, weights: np.ndarray) -> Derivatives:
+    """Derivatives of the log loss if every row were good. A bad row only subtracts its log-odds from it."""
+    log_odds = design @ weights
+    losses = np.logaddexp(0, log_odds)
+    p = np.exp(log_odds - losses)
+    scaled = design * np.sqrt(mass * p * np.exp(-losses))[:, None]
+    return (mass * losses).sum(), (mass * p) @ design, scaled.T @ scaled
+
+
+def newton_minimum(derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Minimize a convex loss plus ``sum(penalty * weights ** 2) / 2``, halving steps that overshoot."""
+    weights, step, least = start, np.zeros_like(start), math.inf
+    for _ in range(_MAX_NEWTON_TRIALS):
+        trial = weights + step
+        loss, gradient, hessian = derivatives(trial)
+        loss, gradient = loss + penalty @ trial**2 / 2, gradient + penalty * trial
+        if loss > least + _LOSS_RESOLUTION * max(abs(least), 1):
+            step = step / 2
+            continue
+        weights, least, step = trial, loss, -np.linalg.solve(hessian + np.diag(penalty), gradient)
+        if -gradient @ step < _LOSS_RESOLUTION * loss:
+            return weights + step
+    return weights
+
+
+def keeping_keys(kernel: Kernel, keys: Sequence[str]) -> Kernel:
     """Wrap a kernel for ``applyInPandas`` so that its result rows carry their group's keys."""
 
     def apply(rows: pd.DataFrame) -> pd.DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.dates import days_between, midnight
 from riskloom.functions.sql import flag, literal, named, one_of
+from riskloom.operators.cleaning import with_gap
 from riskloom.settings import DEFAULTS, Cohort, EverLateLabel, FirstPaymentLabel, Settings
 
 PRIMARY = "target_fpd5"
@@ -21,7 +22,6 @@ LONGEST_MONTH_DAYS = 31
 WINDOW_SLACK_MONTHS = 0.1
 
 DATED = "data_decisao IS NOT NULL AND data_primeiro_vencimento IS NOT NULL"
-GAP_DAYS = days_between("data_decisao", "data_primeiro_vencimento")
 MONTHS_ON_BOOK = (
     f"{days_between('data_primeiro_vencimento', 'data_prevista_pagamento')} / {literal(DAYS_PER_MONTH)}"
 )
@@ -33,11 +33,11 @@ def accepted_status(cohort: Cohort) -> str:
 
 def plausible_gap(cohort: Cohort) -> str:
     """SQL condition: the first due date is neither before the decision nor too long after it."""
-    return f"({GAP_DAYS} BETWEEN 0 AND {cohort.max_gap_days})"
+    return f"(gap_dias BETWEEN 0 AND {cohort.max_gap_days})"
 
 
 def eligible(cohort: Cohort) -> str:
-    """SQL condition for a contract that can get a label once it is old enough."""
+    """SQL condition for a contract, taken ``with_gap``, that can get a label once it is old enough."""
     return f"{accepted_status(cohort)} AND {DATED} AND {plausible_gap(cohort)}"
 
 
@@ -89,12 +89,12 @@ def ever_late_rule(label: EverLateLabel, cohort: Cohort) -> LabelRule:
 
 def eligible_cohort(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The eligible contracts, with their gap in days and whether each label has matured."""
-    return contracts.where(eligible(settings.cohort)).selectExpr(
+    return with_gap(contracts).where(eligible(settings.cohort)).selectExpr(
         "id_contrato",
         "id_cliente",
         "data_decisao",
         "data_primeiro_vencimento",
-        f"{GAP_DAYS} AS gap_dias",
+        "gap_dias",
         f"{first_payment_rule(settings.first_payment, settings.cohort).mature} AS mature_fpd5",
         f"{ever_late_rule(settings.ever_late, settings.cohort).mature} AS mature_ever15mob03",
     )

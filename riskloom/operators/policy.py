@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import inline_rows, literal, mapped, named
 from riskloom.operators.quality import DataQualityError
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import distribution, exact_quantiles, quantile, rows_where
 from riskloom.operators.submission import PROBABILITY
 from riskloom.operators.tables import lookup_table, union_all
 from riskloom.settings import DEFAULTS, Policy
-from riskloom.sources.checkpoints import checkpointed, measured
+from riskloom.sources.checkpoints import measured
 
 
 class Band(NamedTuple):
@@ -168,8 +168,12 @@ def backtest(scored: DataFrame, keys: Sequence[str], policy: Policy = DEFAULTS.p
 
 def commitment_impact(commitments: DataFrame, keys: Sequence[str], policy: Policy = DEFAULTS.policy) -> DataFrame:
     """Per group, how many rows a cap on ``commitment``, installment over monthly income, would hit."""
-    stored = checkpointed(commitments.select(*keys, "commitment"))
-    above = f"count_if(commitment > {literal(policy.max_income_commitment)})"
-    figures = {"n": "count(*)", "n_known": "count(commitment)", "n_above": above, "share_above": f"{above} / count(*)"}
-    medians = exact_quantiles(stored, keys, "commitment", {"commitment_median": 0.5}).drop("n")
-    return stored.groupBy(*keys).agg(*named(figures)).join(medians, list(keys), "left")
+    above = rows_where(f"value > {literal(policy.max_income_commitment)}")
+    figures = {
+        "n": rows_where(),
+        "n_known": "max(n_values)",
+        "n_above": above,
+        "share_above": f"{above} / {rows_where()}",
+        "commitment_median": quantile(0.5),
+    }
+    return distribution(commitments, keys, "commitment").groupBy(*keys).agg(*named(figures))

@@ -1,37 +1,47 @@
 """Exact quantiles per group, without gathering a group's values in one task as ``percentile`` does."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
 from riskloom.operators.running import group_sum, running, running_sum
 
+_KNOWN = "if(value IS NULL, 0, count)"
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str = "1"
-) -> DataFrame:
-    """Per group with a non-null value, their number ``n`` and one column per named level.
 
-    Level q lies at position ``q * (n - 1)`` of the ascending values, interpolated linearly. A row
-    counts ``weight`` times, so a table of value counts gives the quantiles of the counted values.
+def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare rows ``(keys, value, count)``, one per distinct value, for ``quantile``.
+
+    Each also gets its group's number of non-null values, ``n_values``, and their sum, ``total``.
     """
-    counts = (
-        rows.selectExpr(*keys, f"double({value}) AS _value", f"{weight} AS _weight")
-        .where("_value IS NOT NULL")
-        .groupBy(*keys, "_value")
-        .agg(*named({"_weight": "sum(_weight)"}))
-    )
-    ranked = running(counts, keys, ["_value"], {"_through": running_sum("_weight"), "n": group_sum("_weight")})
-
-    neighbours = {"n": "max(n)"}
-    quantiles = {}
-    for name, level in levels.items():
-        # Decimal arithmetic, because 0.7 * 90 falls short of 63 in floating point.
-        position = f"({level!r}BD * (n - 1))"
-        below, above = f"_below_{name}", f"_above_{name}"
-        neighbours[below] = f"min(_value) FILTER (WHERE _through > floor({position}))"
-        neighbours[above] = f"min(_value) FILTER (WHERE _through > ceil({position}))"
-        between = f"{below} + double({position} - floor({position})) * ({above} - {below})"
-        quantiles[name] = f"least({between}, {above})"
-    return ranked.groupBy(*keys).agg(*named(neighbours)).where("n > 0").select(*keys, "n", *named(quantiles))
+    folds = {"through": running_sum(_KNOWN), "n_values": group_sum(_KNOWN), "total": group_sum("double(value) * count")}
+    return running(counts, keys, ["value"], folds)
+
+
+def quantile(level: float) -> str:
+    """Aggregate over ``ranked_values``: the value at position ``level * (n - 1)``, interpolated linearly."""
+    # Positions are whole numbers over a denominator, as 0.7 * 90 falls short of 63 in floating point.
+    numerator, denominator = Fraction(level).limit_denominator(10**6).as_integer_ratio()
+    position = f"{numerator} * (n_values - 1)"
+    below = f"double(min(value) FILTER (WHERE through * {denominator} > {position}))"
+    above = f"double(min(value) FILTER (WHERE (through - 1) * {denominator} >= {position}))"
+    fraction = f"pmod(max({position}), {denominator}) / {denominator}"
+    return f"least({below} + {fraction} * ({above} - {below}), {above})"
+
+
+def rows_where(condition: str = "true") -> str:
+    """Aggregate over counted values: how many of the original rows meet the condition."""
+    return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """Per group, its number of non-null values ``n`` and one column per named level."""
+    figures = {"n": "max(n_values)", **{name: quantile(level) for name, level in levels.items()}}
+    return distribution(rows, keys, value).groupBy(*keys).agg(*named(figures))
+
+
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``ranked_values`` of an expression. Equal values shrink to one row before the shuffle."""
+    return ranked_values(rows.groupBy(*keys, *named({"value": value})).count(), keys)

@@ -58,7 +58,7 @@ def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Add one column per fold, taken per ``keys`` group along the ascending ``order`` columns."""
-    sliced, partition = in_slices(rows, keys, order)
+    sliced, partition, is_cut = in_slices(rows, keys, order)
     within = sliced.selectExpr(
         "*",
         *(
@@ -66,11 +66,11 @@ def running(
             for name, fold in folds.items()
         ),
     )
-    if SLICE not in partition:
+    if is_cut is None:
         return within
 
     same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in partition)
-    carried = F.broadcast(_carried_totals(sliced, keys, folds)).alias("carried")
+    carried = F.broadcast(_carried_totals(sliced.where(is_cut), keys, folds)).alias("carried")
     merged = {
         name: _MERGE[fold.function].format(f"carried.{name}", f"own.{name}")
         if not fold.whole_group
@@ -86,11 +86,8 @@ def running(
 
 def _carried_totals(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Per slice of a large group, each fold over the earlier slices or over the whole group."""
-    totals = (
-        sliced.where(f"{SLICE} IS NOT NULL")
-        .groupBy(*keys, SLICE)
-        .agg(*named({name: f"{fold.function}({fold.value})" for name, fold in folds.items()}))
-    )
+    per_slice = {name: f"{fold.function}({fold.value})" for name, fold in folds.items()}
+    totals = sliced.groupBy(SLICE, *keys).agg(*named(per_slice))
     return totals.selectExpr(
         *keys,
         SLICE,

@@ -1,35 +1,43 @@
 """Binary search, row by row, in a short sorted list that travels inside the query plan."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class SortedList:
-    """A constant array of structs. It is held once per task and never copied into rows."""
+    """Structs in Spark's sort order. As a constant array they are held once per task, not per row."""
 
-    items: Column
-    size: int
+    items: Sequence[dict[str, Any]]
+    schema: StructType
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
         """Gather rows, ordered by their columns from left to right. The caller bounds their number."""
-        gathered = rows.selectExpr("sort_array(collect_list(struct(*))) AS items")
-        [(text, size)] = gathered.select(F.to_json("items", _JSON_OPTIONS), F.size("items")).collect()
-        return cls(F.from_json(F.lit(text), ArrayType(rows.schema), _JSON_OPTIONS), size)
-
-    def count_below(self, probe: Column) -> Column:
-        """How many items sort strictly before ``probe``, a struct with the items' fields."""
-
-        def advance(found: Column, step: Column) -> Column:
-            further = found + step
-            return F.when(F.try_element_at(self.items, further) < probe, further).otherwise(found)
-
-        steps = [2**bit for bit in reversed(range(max(self.size.bit_length(), 1)))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        [(text,)] = rows.select(F.to_json(F.expr("sort_array(collect_list(struct(*)))"), _JSON_OPTIONS)).collect()
+        return cls(json.loads(text), rows.schema)
+
+    def constant(self, which: slice = slice(None)) -> Column:
+        return F.from_json(F.lit(json.dumps(self.items[which])), ArrayType(self.schema), _JSON_OPTIONS)
+
+    def with_rank(self, rows: DataFrame, probe: Column, name: str) -> DataFrame:
+        """Add how many items sort strictly before ``probe``, a struct with the items' fields.
+
+        Every halving is a projection of its own over the items it can meet. That keeps the search in
+        generated code, where it is many times faster than a loop in a higher-order function.
+        """
+        rank = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for level in reversed(range(len(self.items).bit_length())):
+            midpoints = self.constant(slice(2**level - 1, None, 2 ** (level + 1)))
+            rows = rows.withColumn(name, rank * 2 + F.when(F.get(midpoints, rank) < probe, 1).otherwise(0))
+        # Behind a generator, a later filter on the rank cannot be pushed into the halvings and multiply them.
+        return rows.withColumn(name, F.explode(F.array(rank)))

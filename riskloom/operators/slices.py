@@ -4,22 +4,24 @@ The cuts come from a sample but decide only the balance. Every row stays, and wh
 slices is exact wherever the cuts fall.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import one_of
-from riskloom.operators.kernels import keeping_keys
+from riskloom.operators.kernels import Kernel, keeping_keys
 from riskloom.operators.search import SortedList
 from riskloom.sources.checkpoints import measured
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_CONF = "spark.riskloom.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 50_000
+
+# A group with fewer slices' worth of rows is faster in one task than with the extra pass that cuts need.
+MIN_SLICES = 6
 
 # Slices grow with the table so that about half this many cuts are expected at most. The cuts, and
 # tables with a row per slice, can therefore be sent to every executor.
@@ -28,12 +30,13 @@ SAMPLED_ROWS_PER_SLICE = 32
 
 
 class Sliced(NamedTuple):
-    """Stored rows, and the columns whose values name one task's share of them."""
+    """Rows, the columns that name one task's share of them, and SQL that is true in groups that were cut."""
 
     rows: DataFrame
     partition: list[str]
+    is_cut: str | None = None
 
-    def apply(self, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    def apply(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run a pandas function on each slice. Its rows, of ``schema``, get the group's keys in front."""
         keys = [column for column in self.partition if column != SLICE]
         key_types = [f"{name} {data_type}" for name, data_type in self.rows.select(*keys).dtypes]
@@ -46,31 +49,37 @@ class Sliced(NamedTuple):
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_cost: int = 1) -> Sliced:
     """Checkpoint rows and, if any group is too large for one task, add the column ``SLICE``.
 
-    It rises along ``order`` within a large group and is null in all other groups. Rows that are equal
+    It rises along ``order`` within a large group and is constant in any other group. Rows that are equal
     in ``order`` stay together, so heavy ties must be aggregated first or broken by a further column.
     Work that is ``row_cost`` times dearer per row than a window gets slices that much smaller.
     """
     stored, size = measured(rows)
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_CONF, str(MIN_SLICE_ROWS))) // row_cost
     slice_rows = max(smallest, 2 * size["n"] // MAX_CUTS + 1)
-    if size["n"] <= slice_rows:
+    if size["n"] < MIN_SLICES * slice_rows:
         return Sliced(stored, list(keys))
 
     group = f"xxhash64({', '.join([*keys, '0'])})"
-    cuts, found = measured(_cut_points(stored, keys, order, slice_rows), groups=f"collect_set({group})")
-    if found["n"] == 0:
+    position = [f"{group} AS _group", *order]
+    cuts = SortedList.of(_cut_points(stored.selectExpr(*position), order, slice_rows))
+    if not cuts.items:
         return Sliced(stored, list(keys))
-    position = SortedList.of(cuts).count_below(F.struct(*keys, *order))
-    return Sliced(stored.withColumn(SLICE, F.when(F.expr(one_of(group, found["groups"])), position)), [*keys, SLICE])
+
+    is_cut = one_of(group, sorted({cut["_group"] for cut in cuts.items}))
+    ranked = cuts.with_rank(stored, F.expr(f"struct({', '.join(position)})"), SLICE)
+    sliced = ranked.withColumn(SLICE, F.expr(f"if({is_cut}, {SLICE}, {group})"))
+    # The slice comes first because Spark sorts fastest when its first key tells most rows apart.
+    return Sliced(sliced, [SLICE, *keys], is_cut)
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
-    """About one position per ``slice_rows`` rows of a group, and none for a smaller group."""
+def _cut_points(positions: DataFrame, order: Sequence[str], slice_rows: int) -> DataFrame:
+    """About one position per ``slice_rows`` rows of a group, and none for a small group."""
     stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+    in_order = Window.partitionBy("_group").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.select(*keys, *order)
-        .sample(stride / slice_rows, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"pmod(_place, {stride}) = 0")
-        .drop("_place")
+        positions.sample(stride / slice_rows, seed=0)
+        .withColumns({"_place": F.row_number().over(in_order), "_sampled": F.count("*").over(whole)})
+        .where(f"pmod(_place, {stride}) = 0 AND _sampled >= {MIN_SLICES * stride}")
+        .select(positions.columns)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.probability import is_probability
 from riskloom.functions.sql import inline_rows, literal, named
 from riskloom.operators.quality import DataQualityError
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import distribution, quantile, rows_where
 from riskloom.operators.tables import union_all
 
 PROBABILITY = "probabilidade_inadimplencia"
@@ -90,13 +90,12 @@ def require_deliverable(submission: DataFrame, header: Sequence[str], applicatio
 
 def headline(submission: DataFrame) -> DataFrame:
     """One row with the number of applicants and the mean, median and range of their probabilities."""
-    scores = submission.selectExpr("'submission' AS source", f"{PROBABILITY} AS p")
-    median = exact_quantiles(scores, ["source"], "p", {"median": 0.5})
     figures = {
-        "n_applicants": "count(p)",
-        "pd_mean": "avg(p)",
-        "pd_median": "max(median)",
-        "pd_min": "min(p)",
-        "pd_max": "max(p)",
+        "n_applicants": rows_where(),
+        "pd_mean": "try_divide(max(total), max(n_values))",
+        "pd_median": quantile(0.5),
+        "pd_min": "min(value)",
+        "pd_max": "max(value)",
     }
-    return union_all([scores, median]).agg(*named(figures))
+    scores = submission.selectExpr("'submission' AS source", PROBABILITY)
+    return distribution(scores, ["source"], PROBABILITY).agg(*named(figures))

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import inline_rows, literal, quoted
+from riskloom.functions.sql import inline_rows, literal, named, quoted
 from riskloom.sources.checkpoints import measured
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -39,12 +39,24 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return measured_lookup(rows)[0]
 
 
-def long_form(
-    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], value_type: str = "double"
+def counts_by_column(
+    rows: DataFrame,
+    columns: Sequence[str],
+    value_type: str,
+    by: Sequence[str] = (),
+    counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per input row and listed column: ``keep``, the column's name ``feature``, its ``value``."""
-    pairs = ", ".join(f"{literal(name)}, cast({quoted(name)} AS {value_type})" for name in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (feature, value)")
+    """Tally many columns in one pass: a ``count`` per column name ``feature``, ``value`` and ``by`` group.
+
+    Null is a value like any other. ``counts`` names other aggregates to take in the place of ``count``.
+    """
+    values = ", ".join(f"cast({quoted(name)} AS {value_type})" for name in columns)
+    return (
+        rows.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
+        .groupBy("position", "value", *by)
+        .agg(*named(counts or {"count": "count(*)"}))
+        .selectExpr(f"array({', '.join(map(literal, columns))})[position] AS feature", "* EXCEPT (position)")
+    )
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:

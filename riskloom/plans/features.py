@@ -64,12 +64,12 @@ def scoring_features(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def reduced_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The design study's training table, with 32 numeric and 10 categorical features."""
-    table = Portfolio(spark, data_dir, settings).reduced_features()
+    table = Portfolio(spark, data_dir, settings).training_features(features=REDUCED)
     return table.select("id_contrato", "id_cliente", "ref_date", PRIMARY, *REDUCED.columns)
 
 
 def _registered_applicants(portfolio: Portfolio) -> DataFrame:
-    return applicant.with_register(portfolio.scoring_requests, portfolio.customers)
+    return applicant.with_register(portfolio.open_requests, portfolio.customers)
 
 
 def _at_every_decision(portfolio: Portfolio, history: History) -> DataFrame:

@@ -32,8 +32,7 @@ def label_ever15mob03(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def training_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every labelled contract with both labels, its split and the values of its request."""
-    portfolio = Portfolio(spark, data_dir, settings)
-    return portfolio.training_applications(portfolio.ledger)
+    return Portfolio(spark, data_dir, settings).training_applications()
 
 
 def temporal_split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,17 +1,17 @@
 """One extract and the tables derived from it, each built when first asked for and then shared."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.assembly import REQUEST_COLUMNS, feature_table, reduced_feature_table
+from riskloom.features.assembly import REQUEST_COLUMNS, feature_table
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
-from riskloom.operators.labels import both_labels
+from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
 from riskloom.operators.splits import ALL_SPLITS, MODEL_SPLITS, with_split
 from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, FirstPaymentLabel, Settings
@@ -19,6 +19,10 @@ from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import Extract
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALLMENTS
 
+# Open applications have no contract yet. Among past requests they go by their customer and this split.
+OPEN = "open"
+REQUEST_KEY = ["id_contrato", "split"]
+
 
 class Portfolio:
     """A lender's customers, applications, contracts and installments under one set of settings."""
@@ -57,27 +61,33 @@ class Portfolio:
         """The ledger computed once, for work that reads it several times."""
         return checkpointed(self.ledger)
 
-    def training_applications(self, ledger: DataFrame) -> DataFrame:
-        """The labelled contracts with their split and the values of the request behind each."""
-        labelled = with_split(both_labels(ledger, self.settings), "data_decisao", self.settings.splits)
-        return labelled.join(self.contracts.select("id_contrato", *REQUEST_COLUMNS), "id_contrato")
-
-    @cached_property
-    def training_requests(self) -> DataFrame:
-        return self.training_applications(self.stored_ledger).withColumnRenamed("data_decisao", "ref_date")
+    def past_requests(self, splits: Sequence[str] = ALL_SPLITS) -> DataFrame:
+        """The requests behind the contracts of some splits that are fit and old enough for a label."""
+        cohort = self.settings.cohort
+        mature = first_payment_rule(self.settings.first_payment, cohort).mature
+        return (
+            with_split(cleaning.with_gap(self.contracts), "data_decisao", self.settings.splits)
+            .where(f"{eligible(cohort)} AND {mature} AND {one_of('split', splits)}")
+            .selectExpr("id_contrato", "id_cliente", "data_decisao AS ref_date", "split", *REQUEST_COLUMNS)
+        )
 
     @cached_property
-    def scoring_requests(self) -> DataFrame:
+    def open_requests(self) -> DataFrame:
+        """The applications that wait for a decision."""
         return self.applications.selectExpr("id_cliente", "data_solicitacao AS ref_date", *REQUEST_COLUMNS)
 
+    def training_applications(self) -> DataFrame:
+        """The labelled contracts with their split and the values of the request behind each."""
+        return self._labelled(self.past_requests(), self.ledger).withColumnRenamed("ref_date", "data_decisao")
+
     def training_features(self, splits: Sequence[str] = ALL_SPLITS, features: FeatureSet = FULL) -> DataFrame:
         """Labels, split and features of the labelled contracts of some splits, as of their decision."""
-        requests = self.training_requests.where(one_of("split", splits))
-        return feature_table(requests, self.customers, self.contracts, self.stored_ledger, features)
+        table = self._features(self.past_requests(splits), REQUEST_KEY, features, lambda: self.stored_ledger)
+        return self._labelled(table, self.stored_ledger if features.numeric else self.ledger)
 
     def scoring_features(self) -> DataFrame:
         """Features of every open application, as of the time it was made."""
-        return feature_table(self.scoring_requests, self.customers, self.contracts, self.ledger)
+        return self._features(self.open_requests, ["id_cliente"], FULL, lambda: self.ledger)
 
     @cached_property
     def modelling_table(self) -> DataFrame:
@@ -88,11 +98,20 @@ class Portfolio:
         self, splits: Sequence[str] = MODEL_SPLITS, features: FeatureSet = FULL
     ) -> tuple[DataFrame, DataFrame]:
         """Both feature tables, stored, from a single pass over the histories."""
-        requests = union_all([self.training_requests.where(one_of("split", splits)), self.scoring_requests])
-        table = checkpointed(feature_table(requests, self.customers, self.contracts, self.stored_ledger, features))
-        applicants = table.where("split IS NULL").select("id_cliente", "ref_date", *features.columns)
-        return table.where("split IS NOT NULL"), applicants
-
-    def reduced_features(self) -> DataFrame:
-        """Labels, split and the design study's features of every labelled contract."""
-        return reduced_feature_table(self.training_requests, self.customers, self.contracts, self.stored_ledger)
+        applications = self.open_requests.selectExpr("*", "id_cliente AS id_contrato", f"'{OPEN}' AS split")
+        requests = union_all([self.past_requests(splits), applications])
+        table = self._features(requests, REQUEST_KEY, features, lambda: self.stored_ledger)
+        table = checkpointed(self._labelled(table, self.stored_ledger, "left"))
+        applicants = table.where(f"split = '{OPEN}'").select("id_cliente", "ref_date", *features.columns)
+        return table.where(f"{PRIMARY} IS NOT NULL"), applicants
+
+    def _features(
+        self, requests: DataFrame, keys: Sequence[str], features: FeatureSet, ledger: Callable[[], DataFrame]
+    ) -> DataFrame:
+        return feature_table(requests, keys, features, self.customers, self.contracts, ledger)
+
+    def _labelled(self, requests: DataFrame, ledger: DataFrame, how: str = "inner") -> DataFrame:
+        labels = with_split(both_labels(ledger, self.settings), "data_decisao", self.settings.splits)
+        labels = labels.select(*REQUEST_KEY, PRIMARY, SECONDARY).hint("merge")
+        front = ["id_contrato", "id_cliente", "ref_date", PRIMARY, SECONDARY]
+        return requests.join(labels, REQUEST_KEY, how).select(*dict.fromkeys([*front, *requests.columns]))

@@ -96,6 +96,15 @@ class Boosting:
     trees_per_step: int = 30
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.max_rounds, self.patience, self.trees_per_step) < 1:
+            raise ValueError("max_rounds, patience and trees_per_step must be at least 1")
+
+    @property
+    def sequential(self) -> bool:
+        """Whether trees are grown one by one, by choice or because no sampling would make them differ."""
+        return self.trees_per_step == 1 or min(self.row_fraction, self.feature_fraction) == 1
+
 
 @dataclass(frozen=True)
 class Bootstrap:
