@@ -24,7 +24,7 @@ def label_snapshot_refresh(spark: SparkSession, data_dir: str, settings: Setting
     """The label table brought to the snapshot, having been started a quarter earlier if there was none."""
     ledger = Portfolio(spark, data_dir, settings).stored_ledger
     table = label_table(spark, Outputs.for_run(spark, settings, "label_snapshot_refresh").path("labels"))
-    if table.read().isEmpty():
+    if table.version() is None:
         refresh_labels(table, ledger, settings.cohort.snapshot - REFRESH_INTERVAL, settings)
     return refresh_labels(table, ledger, settings.cohort.snapshot, settings)
 
@@ -37,7 +37,7 @@ def refresh_labels(table: KeyedTable, ledger: DataFrame, snapshot: date, setting
     """Upsert the labels that are new or different at a snapshot, and return the whole table.
 
     ``change_type`` compares with the table before this snapshot, so repeating a refresh, whether it
-    finished or not, gives the same result.
+    finished or not, gives the same result. A stored label is never withdrawn.
     """
     version = int(snapshot.strftime("%Y%m%d"))
     current = both_labels(ledger, replace(settings, cohort=replace(settings.cohort, snapshot=snapshot)))

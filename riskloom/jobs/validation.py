@@ -23,6 +23,23 @@ from riskloom.settings import DEFAULTS, Bootstrap, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
 
+_COUNTS = ("n", "bads", "n_secondary")
+_FIGURES = (
+    "n",
+    "bads",
+    "bad_rate",
+    "auc",
+    "auc_low",
+    "auc_high",
+    "ks",
+    "ap",
+    "brier",
+    "log_loss",
+    "n_secondary",
+    "auc_secondary",
+    "distinct_deciles",
+)
+
 
 def model_validation_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the final model, judge it on val and test, then deliver and read back the applicants' scores."""
@@ -68,9 +85,7 @@ def _sign_off(held_out: DataFrame, deciles: DataFrame, drifted: int, bootstrap:
         ),
     )
     both_splits = constant_table(held_out.sparkSession, [{"split": "val"}, {"split": "test"}])
-    counts = ("n", "bads", "n_secondary")
-    columns = "n bads bad_rate auc auc_low auc_high ks ap brier log_loss n_secondary auc_secondary distinct_deciles"
-    figures = {name: f"coalesce(max({name}), 0)" if name in counts else f"max({name})" for name in columns.split()}
+    figures = {name: f"coalesce(max({name}), 0)" if name in _COUNTS else f"max({name})" for name in _FIGURES}
     return (
         union_all([both_splits, *analyses, decile_summary(deciles, by)])
         .groupBy("split")

@@ -28,7 +28,7 @@ from riskloom.functions.sql import literal
 from riskloom.models.matrix import TrainingMatrix
 from riskloom.session import concurrently
 from riskloom.settings import Boosting
-from riskloom.sources.checkpoints import measured
+from riskloom.sources.checkpoints import RollingCheckpoint
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -76,13 +76,12 @@ class BoostedTrees:
     def _fit_in_steps(cls, rows: DataFrame, base_log_odds: float, boosting: Boosting) -> Self:
         model = cls(base_log_odds, ())
         rows = rows.withColumn("log_odds", F.lit(base_log_odds))
-        while model.rounds < boosting.max_rounds:
-            trees = min(boosting.trees_per_step, boosting.max_rounds - model.rounds)
-            seed = int(np.random.SeedSequence([boosting.seed, model.rounds]).generate_state(1)[0])
-            step, rows = _take_step(rows, _grow(rows, trees, boosting, seed), trees, boosting.learning_rate)
-            model = replace(model, steps=(*model.steps, step))
-            if boosting.early_stopping and model._has_stalled(boosting.patience):
-                break
+        with RollingCheckpoint() as progress:
+            while model.rounds < boosting.max_rounds:
+                step, rows = _take_step(rows, boosting, model.rounds, progress)
+                model = replace(model, steps=(*model.steps, step))
+                if boosting.early_stopping and model._has_stalled(boosting.patience):
+                    break
         return model._best_prefix() if boosting.early_stopping else model
 
     @property
@@ -178,16 +177,19 @@ def _grow(rows: DataFrame, trees: int, boosting: Boosting, seed: int) -> RandomF
     return learner.fit(residuals)
 
 
-def _take_step(rows: DataFrame, forest: Ensemble, trees: int, learning_rate: float) -> tuple[Step, DataFrame]:
-    """Add the trees to the rows' log-odds. One pass stores the rows and measures every loss."""
-    weights = [trees * learning_rate * factor for factor in DAMPING]
+def _take_step(rows: DataFrame, boosting: Boosting, grown: int, progress: RollingCheckpoint) -> tuple[Step, DataFrame]:
+    """Grow the next trees and add them to the rows' log-odds. One pass stores the rows and measures every loss."""
+    trees = min(boosting.trees_per_step, boosting.max_rounds - grown)
+    seed = int(np.random.SeedSequence([boosting.seed, grown]).generate_state(1)[0])
+    forest = _grow(rows, trees, boosting, seed)
+    weights = [trees * boosting.learning_rate * factor for factor in DAMPING]
     moved = [f"(log_odds + {literal(weight)} * output)" for weight in weights]
     losses = {
         f"{split}_{index}": f"avg(if(split = '{split}', {softplus(log_odds)} - y * {log_odds}, NULL))"
         for index, log_odds in enumerate(moved)
         for split in ("train", "val")
     }
-    stored, loss = measured(_with_output(rows, forest, "output"), **losses)
+    stored, loss = progress.advance(_with_output(rows, forest, "output"), **losses)
     best = min(range(len(weights)), key=lambda index: loss[f"train_{index}"])
     advanced = stored.selectExpr("split", "y", "features", f"{moved[best]} AS log_odds")
     return Step(forest, trees, weights[best], loss[f"val_{best}"]), advanced

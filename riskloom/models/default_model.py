@@ -65,7 +65,8 @@ class TreeModel:
 
 def _tree_inputs(encoder: Encoder, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Single precision, so that the last bits of a distributed sum cannot move a row across a split."""
-    return with_columns(encoder.transform(rows, keep, standardize=False), {"features": "cast(features AS array<float>)"})
+    encoded = encoder.transform(rows, keep, standardize=False)
+    return with_columns(encoded, {"features": "cast(features AS array<float>)"})
 
 
 @dataclass(frozen=True)

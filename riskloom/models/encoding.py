@@ -32,7 +32,8 @@ def numeric_profile(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         "variance": f"try_divide(sum(count * pow(value - {mean}, 2)), max(n_values))",
         "constant": "min(value) = max(value)",
     }
-    known = ranked_values(counts_by_column(train, columns, "double"), ["feature"]).groupBy("feature").agg(*named(moments))
+    values = ranked_values(counts_by_column(train, columns, "double"), ["feature"])
+    known = values.groupBy("feature").agg(*named(moments))
     # The filled values are a second group without variance, so no further pass is needed.
     filled_share, shift = "(n_missing / (n + n_missing))", "(fill_value - mean)"
     variance = f"(1 - {filled_share}) * (variance + {filled_share} * {shift} * {shift})"

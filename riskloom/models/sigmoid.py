@@ -34,7 +34,8 @@ MAX_STEEPENING = 32
 
 def fit_sigmoid(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``slope`` and ``intercept`` over the log-odds of ``p``, per group that has both classes."""
-    curves, inverted = _fit_curves(scored.selectExpr(*keys, "y", f"{logit('p')} AS x", f"{literal(PLATT_C)} AS c"), keys)
+    rows = scored.selectExpr(*keys, "y", f"{logit('p')} AS x", f"{literal(PLATT_C)} AS c")
+    curves, inverted = _fit_curves(rows, keys)
     if inverted:
         log.warning("%d calibration curve(s) have a slope of 0 or less and do not keep the scores' order", inverted)
     return curves

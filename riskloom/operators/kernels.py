@@ -127,7 +127,9 @@ def _all_good_derivatives(design: np.ndarray, mass: np.ndarray | float, weights:
     return (mass * losses).sum(), (mass * p) @ design, scaled.T @ scaled
 
 
-def newton_minimum(derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def newton_minimum(
+    derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
     """Minimize a convex loss plus ``sum(penalty * weights ** 2) / 2``, halving steps that overshoot."""
     weights, step, least = start, np.zeros_like(start), math.inf
     for _ in range(_MAX_NEWTON_TRIALS):

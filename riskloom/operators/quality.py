@@ -14,7 +14,6 @@ from riskloom.operators.cleaning import DELAY, INSTALLMENT_KEY, kept_contract
 from riskloom.operators.profiles import fill_profile
 from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, Cleaning
-from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALLMENTS
 
 log = logging.getLogger(__name__)
@@ -104,11 +103,10 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def version_audit(records: DataFrame, late_after_days: int) -> DataFrame:
-    """Installments with several records, and whether those disagree on being late."""
-    counts = records.groupBy(*INSTALLMENT_KEY).count()
-    # Stored, so that adaptive execution sees its true size and can broadcast it or split a hot key.
-    repeated = checkpointed(counts.where("count > 1").drop("count"))
-    distinct_records = records.join(repeated, list(INSTALLMENT_KEY), "left_semi").groupBy(*records.columns).count()
+    """Installments with several records, and whether those disagree on being late.
+
+    Records are counted, then versions, then installments, so a flood on one key shrinks at each step.
+    """
     per_version = {
         "n_rows": "sum(count)",
         "n_distinct": "count(*)",
@@ -123,10 +121,13 @@ def version_audit(records: DataFrame, late_after_days: int) -> DataFrame:
         "label_conflict": "sum(n_late) > 0 AND sum(n_late) < sum(n_distinct)",
     }
     return (
-        distinct_records.groupBy(*INSTALLMENT_KEY, "versao_parcela")
+        records.groupBy(*records.columns)
+        .count()
+        .groupBy(*INSTALLMENT_KEY, "versao_parcela")
         .agg(*named(per_version))
         .groupBy(*INSTALLMENT_KEY)
         .agg(*named(per_installment))
+        .where("n_rows > 1")
     )
 
 

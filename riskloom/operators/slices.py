@@ -20,7 +20,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_CONF = "spark.riskloom.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 
-# A group with fewer slices' worth of rows is faster in one task than with the extra pass that cuts need.
+# A group of fewer such slices is faster in one task than with the extra pass that cuts need.
 MIN_SLICES = 6
 
 # Slices grow with the table so that about half this many cuts are expected at most. The cuts, and
@@ -56,12 +56,13 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     stored, size = measured(rows)
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_CONF, str(MIN_SLICE_ROWS))) // row_cost
     slice_rows = max(smallest, 2 * size["n"] // MAX_CUTS + 1)
-    if size["n"] < MIN_SLICES * slice_rows:
+    large_group = max(MIN_SLICES * smallest, slice_rows)
+    if size["n"] < large_group:
         return Sliced(stored, list(keys))
 
     group = f"xxhash64({', '.join([*keys, '0'])})"
     position = [f"{group} AS _group", *order]
-    cuts = SortedList.of(_cut_points(stored.selectExpr(*position), order, slice_rows))
+    cuts = SortedList.of(_cut_points(stored.selectExpr(*position), order, slice_rows, large_group))
     if not cuts.items:
         return Sliced(stored, list(keys))
 
@@ -72,14 +73,14 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     return Sliced(sliced, [SLICE, *keys], is_cut)
 
 
-def _cut_points(positions: DataFrame, order: Sequence[str], slice_rows: int) -> DataFrame:
-    """About one position per ``slice_rows`` rows of a group, and none for a small group."""
+def _cut_points(positions: DataFrame, order: Sequence[str], slice_rows: int, large_group: int) -> DataFrame:
+    """About one position per ``slice_rows`` rows of each group that has ``large_group`` rows or more."""
     stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     in_order = Window.partitionBy("_group").orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         positions.sample(stride / slice_rows, seed=0)
         .withColumns({"_place": F.row_number().over(in_order), "_sampled": F.count("*").over(whole)})
-        .where(f"pmod(_place, {stride}) = 0 AND _sampled >= {MIN_SLICES * stride}")
+        .where(f"pmod(_place, {stride}) = 0 AND _sampled >= {large_group * stride // slice_rows}")
         .select(positions.columns)
     )

@@ -72,7 +72,8 @@ def bootstrap_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def bootstrap_auc_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per model and loan type, whether the test AUC can be told from chance."""
     test = read_score_log(spark, data_dir, settings).where("split = 'test' AND segment IS NOT NULL")
-    intervals = bootstrap.auc_intervals(test, ["model", "segment"], settings.bootstrap.resamples, settings.bootstrap.seed)
+    resampling = settings.bootstrap
+    intervals = bootstrap.auc_intervals(test, ["model", "segment"], resampling.resamples, resampling.seed)
     return intervals.selectExpr("* EXCEPT (auc_mean)", "coalesce(auc_low > 0.5, false) AS beats_chance")
 
 

@@ -104,7 +104,8 @@ FROM ({_EARLIER_CONTRACTS}) GROUP BY id_cliente, ref_date
 CONTRACT_HISTORY_MODES = f"""
 WITH winners AS (
     SELECT id_cliente, ref_date, attribute, value
-    FROM ({_EARLIER_CONTRACTS}) UNPIVOT (value FOR attribute IN (tipo_produto, canal_venda, tipo_contrato, motivo_recusa))
+    FROM ({_EARLIER_CONTRACTS})
+    UNPIVOT (value FOR attribute IN (tipo_produto, canal_venda, tipo_contrato, motivo_recusa))
     GROUP BY id_cliente, ref_date, attribute, value
     QUALIFY 1 = row_number() OVER (PARTITION BY id_cliente, ref_date, attribute ORDER BY count(*) DESC, value)
 )

@@ -19,7 +19,8 @@ def number(column: str) -> str:
 
 def _parsed(column: str) -> str:
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    return f"CASE WHEN regexp_full_match({column}, '{pattern}') AND {column} >= '0001' THEN try_cast({column} AS DATE) END"
+    well_formed = f"regexp_full_match({column}, '{pattern}') AND {column} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({column} AS DATE) END"
 
 
 def _filled(column: str, data_type: str) -> str:

@@ -27,7 +27,9 @@ DECISIONS = "decisions.csv"
 DECISION_SUMMARY = "decision_summary.csv"
 MODEL = "model"
 
-DECISIONS_SCHEMA = f"{submission.SUBMISSION_SCHEMA}, faixa_risco string, decisao_sugerida string, motivo_principal string"
+DECISIONS_SCHEMA = (
+    f"{submission.SUBMISSION_SCHEMA}, faixa_risco string, decisao_sugerida string, motivo_principal string"
+)
 
 _SHOWN_METRICS = {"n": "bigint", **dict.fromkeys(("bad_rate", "auc", "ks", "brier", "log_loss"), "double")}
 _SPLIT_SCHEMA = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _SHOWN_METRICS.items()) + ">"
@@ -65,9 +67,7 @@ def quality_sections(scored: DataFrame, keys: Sequence[str]) -> dict[str, Any]:
     return nested(model_metrics(rows.withColumnRenamed("outcome", "y"), levels), levels)
 
 
-def write_metrics(
-    outputs: Outputs, by_split: Mapping[str, Any], thresholds: Thresholds, **details: Any
-) -> None:
+def write_metrics(outputs: Outputs, by_split: Mapping[str, Any], thresholds: Thresholds, **details: Any) -> None:
     """Publish the final model's val and test metrics, the policy thresholds and any further sections."""
     headline = {f"calibrated_{split}": by_split.get(split, {"n": 0}) for split in ("val", "test")}
     outputs.write_document(METRICS_DOCUMENT, {**headline, "policy_thresholds": asdict(thresholds), **details})
@@ -75,7 +75,7 @@ def write_metrics(
 
 def write_test_deciles(outputs: Outputs, deciles: DataFrame) -> None:
     """Publish the test rows of one model's decile table by ``split``."""
-    outputs.write_csv(TEST_DECILES, deciles.where("split = 'test'").drop("split").sortWithinPartitions("decil"))
+    outputs.write_csv(TEST_DECILES, deciles.where("split = 'test'").drop("split").orderBy("decil"))
 
 
 def write_submission(outputs: Outputs, scores: DataFrame) -> None:
@@ -91,7 +91,10 @@ def read_submission(outputs: Outputs) -> DataFrame:
 def write_decisions(outputs: Outputs, decisions: DataFrame) -> None:
     """Publish stored decisions as the five-column file, with their summary by decision and band."""
     outputs.write_csv(DECISIONS, decisions.select(*DECISION_COLUMNS))
-    outputs.write_csv(DECISION_SUMMARY, summarize_decisions(decisions))
+    summary = summarize_decisions(decisions)
+    outputs.write_csv(DECISION_SUMMARY, summary)
+    for row in summary.collect():
+        log.info("%s (%s): %d applicants, %.2f%%", row.decisao_sugerida, row.faixa_risco, row.n, row.pct)
 
 
 def read_decisions(outputs: Outputs) -> DataFrame:

@@ -1,11 +1,11 @@
 """Computing a DataFrame once and keeping it where the loss of an executor cannot take it away."""
 
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation
 
 from riskloom.functions.sql import named
-from riskloom.sources.folders import shared_folder
+from riskloom.sources.folders import hadoop_path, shared_folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -19,3 +19,30 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     observation = Observation()
     stored = checkpointed(rows.observe(observation, *named({"n": "count(*)", **aggregates})))
     return stored, observation.get
+
+
+class RollingCheckpoint:
+    """The successive checkpoints of an iteration. Each one that it wrote is removed once the next is safe."""
+
+    def __init__(self) -> None:
+        self._latest: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove_latest()
+
+    def advance(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``measured``. The rows returned by the call before can no longer be read afterwards."""
+        stored, found = measured(rows, **aggregates)
+        self._remove_latest()
+        self._latest = stored
+        return stored, found
+
+    def _remove_latest(self) -> None:
+        if self._latest is not None:
+            written = self._latest._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            file_system, path = hadoop_path(self._latest.sparkSession, written)
+            file_system.delete(path, True)
+            self._latest = None

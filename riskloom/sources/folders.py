@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -39,12 +40,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that hold a completely written table, in order."""
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    parent = path_of(folder)
-    file_system = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not file_system.exists(parent):
-        return []
-    children = [entry.getPath() for entry in file_system.listStatus(parent) if entry.isDirectory()]
-    return sorted(path.getName() for path in children if file_system.exists(path_of(path, "_SUCCESS")))
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as that system wants it."""
+    context = spark.sparkContext
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a folder's subfolders, in order; none if the folder does not exist."""
+    file_system, parent = hadoop_path(spark, folder)
+    entries = file_system.listStatus(parent) if file_system.exists(parent) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark wrote the table in that folder to its end."""
+    file_system, marker = hadoop_path(spark, child(folder, "_SUCCESS"))
+    return file_system.exists(marker)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.settings import Settings
-from riskloom.sources.folders import child, finished_writes, new_folder
+from riskloom.sources.folders import child, is_finished, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,12 @@ _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNUSED_NULL_TEXT = "\uffff"
 
 
+def require_plain_name(name: str) -> None:
+    """Refuse a name that could point anywhere but to one subfolder."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"an output name may hold only letters, digits, '_', '.' and '-': {name!r}")
+
+
 class Outputs:
     """An output folder. Each output is a named subfolder of part files, which a rerun replaces.
 
@@ -42,13 +48,12 @@ class Outputs:
         return cls(spark, folder)
 
     def path(self, name: str) -> str:
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"an output name may hold only letters, digits, '_', '.' and '-': {name!r}")
+        require_plain_name(name)
         return child(self.folder, name)
 
     def has(self, name: str) -> bool:
         """Whether that output was written to its end."""
-        return name in finished_writes(self.spark, self.folder)
+        return is_finished(self.spark, self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame, sep: str = ",") -> None:
         rows.write.csv(

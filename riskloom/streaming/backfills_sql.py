@@ -7,7 +7,8 @@ from riskloom.plans.policy_sql import CREDIT_POLICY_DECISIONS
 CUSTOMER_PROFILES = f"""
 SELECT id_cliente, count(*) AS qtd_contratos, count(*) FILTER (status_contrato = 'Approved') AS qtd_aprovados,
        count(*) FILTER (status_contrato = 'Refused') AS qtd_recusados,
-       count(*) FILTER (status_contrato = 'Canceled') AS qtd_cancelados, qtd_aprovados / qtd_contratos AS taxa_aprovacao,
+       count(*) FILTER (status_contrato = 'Canceled') AS qtd_cancelados,
+       qtd_aprovados / qtd_contratos AS taxa_aprovacao,
        min(data_decisao) AS primeira_decisao, max(data_decisao) AS ultima_decisao,
        avg(valor_credito) AS valor_credito_medio, max(valor_credito) AS valor_credito_max
 FROM ({CONTRACTS_CLEAN}) WHERE data_decisao IS NOT NULL GROUP BY id_cliente

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from riskloom.operators.bootstrap import paired_comparison, resampled_aucs
+from riskloom.operators.bootstrap import paired_comparison, resampled_aucs, with_overlap
 from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
 from riskloom.plans import evaluation
 from riskloom.sources.extract import read_score_log
-from tests.support import by_key, pairwise_auc, records, run_together, score_groups, session_with
+from tests.support import by_key, frame, pairwise_auc, records, run_together, score_groups, session_with
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,14 @@ def test_intervals_and_their_overlap(results, unruly_dir):
         assert row["intervals_overlap"] is overlap
 
 
+def test_a_point_interval_inside_the_other_overlaps_it_and_touching_ones_do_not(spark):
+    rows = [("inside", "val", 0.5, 0.5), ("inside", "test", 0.4, 0.6), ("alone", "val", 0.5, 0.6)]
+    rows += [("touching", "val", 0.6, 0.7), ("touching", "test", 0.4, 0.6)]
+    intervals = frame(spark, "model string, split string, auc_low double, auc_high double", rows)
+    found = {(row.model, row.intervals_overlap) for row in with_overlap(intervals, ["model"]).collect()}
+    assert found == {("inside", True), ("touching", False), ("alone", None)}
+
+
 def test_segment_intervals(results, unruly_dir):
     found = by_key(results["bootstrap_auc_by_segment"], "model", "segment")
     groups = score_groups(unruly_dir, "split", "model", "segment")
@@ -58,8 +66,9 @@ def test_segment_intervals(results, unruly_dir):
 
 def test_paired_differences(results, unruly_dir):
     groups = score_groups(unruly_dir, "model", "split")
-    assert {row["model"] for row in results["paired_bootstrap"]} == {"narrow", "coarse", "constant", "inverted", "no_val"}
-    for row in results["paired_bootstrap"]:
+    found = by_key(results["paired_bootstrap"], "model")
+    assert set(found) == {"narrow", "coarse", "constant", "inverted", "no_val"}
+    for row in found.values():
         pairs = groups[row["model"], "test"].merge(groups["champion", "test"], on="id", suffixes=("_other", ""))
         other, champion = plain_bootstrap(pairs.y, pairs.p_other, pairs.p)
         assert row["n"] == len(pairs)
@@ -69,9 +78,11 @@ def test_paired_differences(results, unruly_dir):
 
 
 def test_histogram_holds_every_resample_behind_an_interval(results):
+    histogram = by_key(results["bootstrap_auc_histogram"], "model", "split", "bin")
+    assert len(histogram) == 50 * len(results["bootstrap_auc"])
     for row in results["bootstrap_auc"]:
-        bins = [b for b in results["bootstrap_auc_histogram"] if (b["model"], b["split"]) == (row["model"], row["split"])]
-        assert (len(bins), sum(b["n"] for b in bins)) == (50, 1000)
+        bins = [histogram[row["model"], row["split"], number] for number in range(1, 51)]
+        assert sum(b["n"] for b in bins) == 1000
         assert sum(b["n"] for b in bins if b["bin_high"] < row["auc_low"]) <= 25
 
 

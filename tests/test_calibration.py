@@ -9,7 +9,16 @@ from riskloom.models.calibration import Calibrator
 from riskloom.models.sigmoid import fit_sigmoid
 from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
 from riskloom.plans import calibration
-from tests.support import assert_same_rows, by_key, frame, pairwise_auc, records, run_together, score_groups, session_with
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    pairwise_auc,
+    records,
+    run_together,
+    score_groups,
+    session_with,
+)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +91,8 @@ def test_every_split_is_mapped_by_the_fit_on_validation(results, groups, query,
     fitted = {model for (model, split), rows in groups.items() if split == "val" and rows.y.nunique() >= classes}
     assert len(found) == sum(len(rows) for (model, _), rows in groups.items() if model in fitted)
     for model, rows in found.groupby("model"):
-        assert rows.p_calibrated.tolist() == pytest.approx(calibrated_by(method, groups[model, "val"], rows.p), abs=1e-8)
+        expected = calibrated_by(method, groups[model, "val"], rows.p)
+        assert rows.p_calibrated.tolist() == pytest.approx(expected, abs=1e-8)
 
 
 def test_naive_and_proper_variants(results, groups):
@@ -136,7 +146,8 @@ def test_sigmoid_is_exact_for_crowded_steep_and_separable_scores(spark, caplog):
     rows = [(name, float(p), int(y)) for name, sample in samples.items() for p, y in zip(*sample)]
     curves = by_key(fit_sigmoid(frame(spark, "k string, p double, y int", rows), ["k"]), "k")
     for name, (p, y) in samples.items():
-        assert [curves[name]["slope"], curves[name]["intercept"]] == pytest.approx(best_curve(logit(p), y, 1e6), rel=1e-6)
+        expected = best_curve(logit(p), y, 1e6)
+        assert [curves[name]["slope"], curves[name]["intercept"]] == pytest.approx(expected, rel=1e-6)
     assert "1 calibration curve(s) have a slope of 0 or less" in caplog.text
 
 

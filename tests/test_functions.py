@@ -19,13 +19,15 @@ def test_days_are_24_hours_rounded_down_in_any_zone(strained_spark):
 
 
 def test_only_exact_calendar_days_parse(spark):
-    invalid = ["2023-02-29", "2024-2-09", "2024-02-09 ", "2024-02-09\n", "2024-02-09T00", "0000-01-01", "２０２４-02-09", ""]
+    invalid = ["2023-02-29", "2024-2-09", "2024-02-09 ", "2024-02-09\n", "2024-02-09T00"]
+    invalid += ["0000-01-01", "２０２４-02-09", ""]
     parsed = evaluate(spark, [strict_date(literal(text)) for text in ["2024-02-29", *invalid]])
     assert parsed == [date(2024, 2, 29)] + [None] * len(invalid)
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["it's", 'say "x"', "back\\slash\\", "\\n", "a\nb", "${spark.app.name}", "100%_", "😀", 0.1, 1e-300, 2**40, None]
+    texts = ["it's", 'say "x"', "back\\slash\\", "\\n", "a\nb", "${spark.app.name}", "100%_", "😀"]
+    values = [*texts, 0.1, 1e-300, 2**40, None]
     assert evaluate(spark, map(literal, values)) == values
 
 
@@ -34,7 +36,8 @@ def test_membership_in_nothing_is_false(spark):
 
 
 def test_bins_include_their_upper_edge(spark):
-    bins = [right_closed_bin(literal(value), (0, 25, 120), ("young", "old")) for value in (0.0, 25.0, 25.01, 120.5, None)]
+    ages = (0.0, 25.0, 25.01, 120.5, None)
+    bins = [right_closed_bin(literal(age), (0, 25, 120), ("young", "old")) for age in ages]
     assert evaluate(spark, bins) == [None, "young", "old", None, None]
 
 

@@ -14,7 +14,7 @@ DAY = timedelta(days=1)
 
 def case(first_due=at("2023-06-01"), gap=30, payments=((1, 0, 0, 1.0),), **contract):
     """A contract and its records, each (number, days due after the first due date, days late, version)."""
-    terms = {"status_contrato": "Approved", "data_decisao": first_due - gap * DAY, "data_primeiro_vencimento": first_due}
+    dates = {"data_decisao": first_due - gap * DAY, "data_primeiro_vencimento": first_due}
     records = [
         {
             "numero_parcela": number,
@@ -24,7 +24,7 @@ def case(first_due=at("2023-06-01"), gap=30, payments=((1, 0, 0, 1.0),), **contr
         }
         for number, offset, delay, version in payments
     ]
-    return terms | contract, records
+    return {"status_contrato": "Approved"} | dates | contract, records
 
 
 # Each case with its expected primary and secondary label; None means that it gets no row.
@@ -64,13 +64,17 @@ def folder(tmp_path_factory):
         ids = {"id_contrato": IDS[name], "id_cliente": 1}
         contracts.append(contract | ids)
         installments += [record | ids for record in records]
-    return write_extract(tmp_path_factory.mktemp("labels"), historico_emprestimos=contracts, historico_parcelas=installments)
+    folder = tmp_path_factory.mktemp("labels")
+    return write_extract(folder, historico_emprestimos=contracts, historico_parcelas=installments)
 
 
 @pytest.fixture(scope="module")
 def targets(spark, folder):
     results = run_together(spark, folder, labels.label_fpd5, labels.label_ever15mob03)
-    return [{row["id_contrato"]: row[name.replace("label", "target")] for row in rows} for name, rows in results.items()]
+    return [
+        {row["id_contrato"]: row[f"target_{name}"] for row in results[f"label_{name}"]}
+        for name in ("fpd5", "ever15mob03")
+    ]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -95,7 +99,8 @@ def test_every_rule_is_a_setting(spark, folder):
 
 
 def test_empty_splits_are_listed_and_warned_of(spark, folder, caplog):
-    summary = by_key(labels.temporal_split_summary(spark, folder, DEFAULTS.with_overrides(["splits.train_start="])), "split")
+    all_history = DEFAULTS.with_overrides(["splits.train_start="])
+    summary = by_key(labels.temporal_split_summary(spark, folder, all_history), "split")
     assert summary["val"]["n"] == summary["none"]["n"] == 0
     assert caplog.messages == ["split val is empty"]
 

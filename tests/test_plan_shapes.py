@@ -14,9 +14,10 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.s
 
 def test_label_filters_reach_the_scans_and_unused_columns_stay_unread(spark, smallest_dir):
     plan = final_plan(first_payment_labels(Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir).ledger))
-    pushed, read = (" ".join(re.findall(pattern, plan)) for pattern in (r"PushedFilters: (.*?\]), ", r"ReadSchema: (.*)"))
-    for condition in ("EqualTo(numero_parcela,1)", "EqualTo(status_contrato,Approved)", "LessThanOrEqual(data_primeiro"):
-        assert condition in pushed
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?\]), ", plan))
+    read = " ".join(re.findall(r"ReadSchema: (.*)", plan))
+    assert "EqualTo(numero_parcela,1)" in pushed and "EqualTo(status_contrato,Approved)" in pushed
+    assert "LessThanOrEqual(data_primeiro_vencimento" in pushed
     assert "id_contrato" in read and "valor_" not in read and "finalidade" not in read
     assert "partial_max" in plan
 

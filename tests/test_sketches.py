@@ -60,7 +60,8 @@ def test_ranking_metrics(results, folder):
 
 
 def test_feature_shift(results, folder):
-    for estimate, exact in paired(results["approx_feature_drift"], run_sql(EXACT_SHIFT_TO_APPLICANTS, folder), "feature"):
+    distances = run_sql(EXACT_SHIFT_TO_APPLICANTS, folder)
+    for estimate, exact in paired(results["approx_feature_drift"], distances, "feature"):
         assert (estimate["n_train"], estimate["n_score"]) == (exact["n_earlier"], exact["n_later"])
         assert estimate["ks_stat"] == pytest.approx(exact["ks_stat"], abs=0.004)
         assert estimate["shifted"] == (estimate["ks_stat"] > 0.1)

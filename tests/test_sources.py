@@ -7,8 +7,9 @@ import pytest
 
 from riskloom.operators.profiles import date_profile
 from riskloom.settings import Files
+from riskloom.sources.checkpoints import RollingCheckpoint, checkpointed
 from riskloom.sources.extract import Extract
-from riskloom.sources.folders import shared_folder
+from riskloom.sources.folders import shared_folder, subfolders
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CONTRACTS
 from tests.support import assert_same_rows, at, by_key, frame, records
@@ -64,6 +65,19 @@ def test_an_output_name_cannot_point_outside_its_own_folder(spark, tmp_path, nam
         Outputs(spark, str(tmp_path)).path(name)
 
 
+def test_a_rolling_checkpoint_removes_its_own_files_and_no_others(spark):
+    kept = checkpointed(spark.range(3))
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(subfolders(spark, folder))
+    with RollingCheckpoint() as progress:
+        rows = kept
+        for _ in range(3):
+            rows, found = progress.advance(rows.selectExpr("id * 2 AS id"), total="sum(id)")
+            assert len(set(subfolders(spark, folder)) - before) == 1
+    assert found == {"n": 3, "total": 24}
+    assert set(subfolders(spark, folder)) <= before and kept.count() == 3
+
+
 def stand_in_session(master, conf, chosen):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf=conf)

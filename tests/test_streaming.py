@@ -58,26 +58,28 @@ def test_jobs_stopped_between_writing_and_recording_progress_resume_exactly(spar
 
 
 def test_a_correction_undoes_a_default_and_a_stale_record_does_not_restore_it(spark, tmp_path):
-    ids = {"id_contrato": 1, "id_cliente": 1}
-    terms = {"status_contrato": "Approved", "data_decisao": at("2024-01-10"), "data_primeiro_vencimento": at("2024-02-10")}
+    ids, due = {"id_contrato": 1, "id_cliente": 1}, at("2024-02-10")
+    folder = Outputs(spark, str(tmp_path / "out"))
+    terms = {"status_contrato": "Approved", "data_decisao": at("2024-01-10"), "data_primeiro_vencimento": due}
     contracts = Extract(spark, write_extract(tmp_path / "data", historico_emprestimos=[ids | terms])).typed(CONTRACTS)
 
     def after(version, paid):
-        dates = {"data_prevista_pagamento": at("2024-02-10"), "data_real_pagamento": at(paid)}
-        stream = land(spark, tmp_path / "in", INSTALLMENTS, [ids | dates | {"numero_parcela": 1, "versao_parcela": version}])
-        [month] = records(maintenance.maintain_first_payment_defaults(stream, contracts, Outputs(spark, str(tmp_path / "out"))))
+        record = ids | {"numero_parcela": 1, "data_prevista_pagamento": due, "data_real_pagamento": at(paid)}
+        stream = land(spark, tmp_path / "in", INSTALLMENTS, [record | {"versao_parcela": version}])
+        [month] = records(maintenance.maintain_first_payment_defaults(stream, contracts, folder))
         return month["n"], month["bads"]
 
     assert [after(2.0, "2024-02-20"), after(3.0, "2024-02-09"), after(1.0, "2024-03-01")] == [(1, 1), (1, 0), (1, 0)]
 
 
 def test_decisions_are_appended_once_under_the_first_thresholds(spark, tmp_path):
+    folder = Outputs(spark, str(tmp_path / "out"))
     scores = frame(spark, SUBMISSION_SCHEMA, [(1, 0.15), (2, 0.15)])
     history = frame(spark, "id_cliente bigint, first_decision timestamp_ntz", [(1, at("2020-01-01"))])
 
     def after(customers, thresholds):
         stream = land(spark, tmp_path / "in", APPLICATIONS, [{"id_cliente": customer} for customer in customers])
-        table = maintenance.maintain_decisions(stream, scores, history, thresholds, Outputs(spark, str(tmp_path / "out")))
+        table = maintenance.maintain_decisions(stream, scores, history, thresholds, folder)
         return {customer: row["faixa_risco"] for customer, row in by_key(table, "id_cliente").items()}
 
     assert after([1], Thresholds(0.1, 0.2, 0.3, 0.7, 0.9, 0.97)) == {1: "amarela"}
@@ -95,9 +97,8 @@ def test_keyed_table_follows_a_dictionary_through_compactions_and_unfinished_wri
     assert dict(table.read(before=4).collect()) == before
     assert all("4-full" in path for path in table.read().inputFiles())
 
-    frame(spark, schema, [(1, "unfinished")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / f"{5:012d}-changes")
-    )
+    unfinished = frame(spark, f"{schema}, _version bigint", [(1, "unfinished", 5)]).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/{5:012d}-changes")
     assert dict(table.read().collect()) == expected
     with pytest.raises(ValueError, match="already past"):
         table.upsert(frame(spark, schema, []), 3)

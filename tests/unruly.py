@@ -19,7 +19,7 @@ TEXTS = ["a", "b", "B", "b ", "", "OUTROS", "á", "á", "～", "\U0001f600", "i
 DAY_TEXTS = ["2024-02-29", "2023-02-29", "2024-1-05", " 2024-01-05", "2024-01-05\n", "0000-00-00", "", "hoje", None]
 AMOUNTS = [0.0, 12.5, 100.0, 100.0, 250.25, 4000.0, -8.0, NAN, None]
 
-LIMITS = ["2020-01-01", "2023-12-31", "2024-01-01", "2024-06-30", "2024-07-01", "2024-09-08", "2024-10-22", "2025-01-23"]
+LIMITS = "2020-01-01 2023-12-31 2024-01-01 2024-06-30 2024-07-01 2024-09-08 2024-10-22 2025-01-23".split()
 NUDGES = [timedelta(0)] * 4 + [timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(hours=13)]
 
 
