@@ -30,6 +30,7 @@ def feature_table(
     customers: DataFrame,
     contracts: DataFrame,
     ledger: Callable[[], DataFrame],
+    mask_later_payments: bool = False,
 ) -> DataFrame:
     """One row of features per request, as of its ``ref_date``.
 
@@ -44,8 +45,12 @@ def feature_table(
         built = history()
         return with_history(points, built).select(*keys, *built.features)
 
-    payments = payments_of_earlier_contracts if features.exploratory else payments_due
-    histories = [partial(contract_totals, contracts), lambda: payments(ledger())] if features.numeric else []
+    def payments() -> History:
+        if features.exploratory:
+            return payments_of_earlier_contracts(ledger())
+        return payments_due(ledger(), mask_later_payments)
+
+    histories = [partial(contract_totals, contracts), payments] if features.numeric else []
     if MODES.keys() & features.categorical:
         histories.append(partial(contract_modes, contracts))
 

@@ -32,9 +32,31 @@ def _fallen_due(ledger: DataFrame) -> DataFrame:
     )
 
 
-def payments_due(ledger: DataFrame) -> History:
-    """Delays and early payments of the installments that have fallen due, even if paid only later."""
-    events = _fallen_due(ledger).selectExpr("id_cliente", "known_at AS ref_date", "true AS fell_due", "dias_atraso")
+def _due_then_settled(ledger: DataFrame) -> DataFrame:
+    """Events that reveal a delay only with its payment: an installment paid after falling due gives two."""
+    steps = "explode(if(data_real_pagamento > known_at, array(true, false), array(true))) AS fell_due"
+    return (
+        _fallen_due(ledger)
+        .selectExpr("*", steps)
+        .selectExpr(
+            "id_cliente",
+            "if(fell_due, known_at, data_real_pagamento) AS ref_date",
+            "fell_due",
+            "fell_due AND data_real_pagamento IS NOT NULL AS ever_paid",
+            "if(fell_due AND data_real_pagamento > known_at, NULL, dias_atraso) AS dias_atraso",
+        )
+    )
+
+
+def payments_due(ledger: DataFrame, mask_later_payments: bool = False) -> History:
+    """Delays and early payments of the installments that have fallen due.
+
+    A payment made only later counts too, unless it is masked; its installment then looks unpaid.
+    """
+    if mask_later_payments:
+        events = _due_then_settled(ledger)
+    else:
+        events = _fallen_due(ledger).selectExpr("id_cliente", "known_at AS ref_date", "true AS fell_due", "dias_atraso")
     days_early = "if(dias_atraso > 0, 0, -dias_atraso)"
     folds = {
         "n_due": running_count("fell_due"),
@@ -65,22 +87,7 @@ def payments_due(ledger: DataFrame) -> History:
 
 
 def payments_made(ledger: DataFrame) -> History:
-    """Like ``payments_due``, but a delay counts only once the payment was made, so nothing leaks.
-
-    An installment paid after falling due is two events: it opens, and later it is settled.
-    """
-    steps = "explode(if(data_real_pagamento > known_at, array(true, false), array(true))) AS fell_due"
-    events = (
-        _fallen_due(ledger)
-        .selectExpr("*", steps)
-        .selectExpr(
-            "id_cliente",
-            "if(fell_due, known_at, data_real_pagamento) AS ref_date",
-            "fell_due",
-            "fell_due AND data_real_pagamento IS NOT NULL AS ever_paid",
-            "if(fell_due AND data_real_pagamento > known_at, NULL, dias_atraso) AS dias_atraso",
-        )
-    )
+    """Delays of the payments already made, with counts of what is open and of what gets paid later."""
     folds = {
         "n_due": running_count("fell_due"),
         "n_ever_paid": running_count("ever_paid"),
@@ -97,7 +104,7 @@ def payments_made(ledger: DataFrame) -> History:
         "qtd_atraso_15": "n_late",
         "qtd_pre_pagas": "n_early",
     }
-    return History(events, folds, features)
+    return History(_due_then_settled(ledger), folds, features)
 
 
 def payments_of_earlier_contracts(ledger: DataFrame) -> History:

@@ -14,9 +14,9 @@ from riskloom.models.sigmoid import apply_sigmoid, calibrated, fit_sigmoid
 from riskloom.operators.deciles import decile_summary, risk_groups
 from riskloom.operators.metrics import model_metrics
 from riskloom.operators.splits import HELD_OUT
-from riskloom.operators.tables import constant_table, union_all
+from riskloom.operators.tables import Lookup, constant_table, union_all
 from riskloom.session import concurrently
-from riskloom.sources.checkpoints import checkpointed, measured
+from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -30,31 +30,31 @@ class Calibrator:
     """The calibration of a single model: its method and the table of its parameters."""
 
     method: str
-    parameters: DataFrame
+    parameters: Lookup
 
     @classmethod
     def fit(cls, scored: DataFrame, method: str) -> Self:
         """Fit on the rows of split val. If they allow no fit, warn and leave the scores as they are."""
-        parameters, size = measured(_FIT[method](scored.where("split = 'val'"), ["split"]).drop("split"))
-        if size["n"] == 0:
+        parameters = _FIT[method](scored.where("split = 'val'"), ["split"])
+        if parameters.found["n"] == 0:
             log.warning("the validation split lacks good or bad loans, so the scores stay uncalibrated")
-            return cls("sigmoid", constant_table(scored.sparkSession, [{"slope": 1.0, "intercept": 0.0}]))
+            return cls("sigmoid", Lookup.of(constant_table(scored.sparkSession, [{"slope": 1.0, "intercept": 0.0}])))
         return cls(method, parameters)
 
     def transform(self, scored: DataFrame) -> DataFrame:
         """Add ``p_calibrated`` for the column ``p``."""
         if self.method == "isotonic":
             return apply_isotonic(scored, self.parameters, [])
-        [curve] = self.parameters.collect()
+        [curve] = self.parameters.rows.collect()
         value = calibrated("p", literal(curve.slope), literal(curve.intercept))
         return scored.selectExpr("*", f"{value} AS p_calibrated")
 
     def save(self, folder: Outputs) -> None:
-        folder.write_table("calibration", self.parameters)
+        folder.write_table("calibration", self.parameters.rows)
 
     @classmethod
     def load(cls, folder: Outputs, method: str) -> Self:
-        return cls(method, folder.read_table("calibration"))
+        return cls(method, Lookup.of(folder.read_table("calibration")))
 
 
 def as_score(calibrated_rows: DataFrame) -> DataFrame:
@@ -80,7 +80,10 @@ def compare_methods(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quality and distinct deciles of ``cross_calibrated``, for groups with both classes in both splits."""
     rows = cross_calibrated(scored, keys)
     by = [*keys, "method", "fitted_on"]
-    metrics = model_metrics(rows, by, ["n", "auc", "ks", "brier", "log_loss"])
-    deciles = decile_summary(risk_groups(rows, by), by).select(*by, "distinct_deciles")
+    metrics, deciles = concurrently(
+        scored.sparkSession,
+        lambda: model_metrics(rows, by, ["n", "auc", "ks", "brier", "log_loss"]),
+        lambda: decile_summary(risk_groups(rows, by), by).select(*by, "distinct_deciles"),
+    )
     judged = f"count(auc) OVER (PARTITION BY {', '.join(keys)}) AS judged"
     return metrics.join(deciles, by).selectExpr("*", judged).where(f"judged = {2 * len(_FIT)}").drop("judged")

@@ -11,7 +11,7 @@ from riskloom.operators.metrics import class_counts
 from riskloom.operators.running import running_max
 from riskloom.operators.search import SortedList
 from riskloom.operators.slices import Sliced, in_slices
-from riskloom.sources.checkpoints import measured
+from riskloom.operators.tables import Lookup
 
 # Up to this many steps travel inside the query; more are merged with the rows by a shuffle.
 MAX_INLINE_STEPS = 20_000
@@ -19,7 +19,7 @@ MAX_INLINE_STEPS = 20_000
 STEP_FIELDS = ("start", "low", "from_rate", "rate")
 
 
-def fit_isotonic(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_isotonic(scored: DataFrame, keys: Sequence[str]) -> Lookup:
     """Each group's mapping as steps: after ``start`` it climbs from ``from_rate`` to ``rate`` at ``low``.
 
     Violating neighbours may be pooled in any order, so every slice is pooled on its own first. What is
@@ -32,16 +32,17 @@ def fit_isotonic(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     if sliced.is_cut:
         blocks = Sliced(blocks, list(keys)).apply(pool_adjacent, schema)
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY low)"
-    return blocks.selectExpr(
+    steps = blocks.selectExpr(
         *keys,
         f"lag(high, 1, -1D) {in_order} AS start",
         "low",
         f"coalesce(lag(bads / n) {in_order}, bads / n) AS from_rate",
         "bads / n AS rate",
     )
+    return Lookup.of(steps)
 
 
-def apply_isotonic(scored: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def apply_isotonic(scored: DataFrame, steps: Lookup, keys: Sequence[str]) -> DataFrame:
     """Add ``p_calibrated`` to the rows whose group has a mapping."""
     climbed = "(p - step.start) / (step.low - step.start)"
     between = f"least(step.from_rate + (step.rate - step.from_rate) * {climbed}, step.rate)"
@@ -50,14 +51,13 @@ def apply_isotonic(scored: DataFrame, steps: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def _with_step(scored: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_step(scored: DataFrame, steps: Lookup, keys: Sequence[str]) -> DataFrame:
     """Add ``step``, the group's last step that starts below ``p``."""
-    steps, size = measured(steps.select(*keys, *STEP_FIELDS))
-    if size["n"] > MAX_INLINE_STEPS:
-        events = steps.selectExpr(*keys, "start AS p", f"struct({', '.join(STEP_FIELDS)}) AS candidate")
+    if steps.found["n"] > MAX_INLINE_STEPS:
+        events = steps.rows.selectExpr(*keys, "start AS p", f"struct({', '.join(STEP_FIELDS)}) AS candidate")
         return as_of(scored, events, keys, "p", {"step": running_max("candidate")}).where("step IS NOT NULL")
 
-    listed = SortedList.of(steps)
+    listed = SortedList.of(steps.rows.select(*keys, *STEP_FIELDS))
     probe = F.struct(*keys, F.col("p").alias("start"), *(F.expr(f"double(NULL) AS {name}") for name in STEP_FIELDS[1:]))
     own_group = " AND ".join(["step IS NOT NULL", *(f"step.{key} = {key}" for key in keys)])
     ranked = listed.with_rank(scored, probe, "_rank")

@@ -14,7 +14,7 @@ from riskloom.functions.probability import logit, sigmoid
 from riskloom.functions.sql import inline_rows, literal, named
 from riskloom.operators.kernels import logistic_curve
 from riskloom.operators.slices import Sliced
-from riskloom.operators.tables import measured_lookup
+from riskloom.operators.tables import Lookup
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +32,11 @@ FLAT_BEYOND = 40
 MAX_STEEPENING = 32
 
 
-def fit_sigmoid(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_sigmoid(scored: DataFrame, keys: Sequence[str]) -> Lookup:
     """``slope`` and ``intercept`` over the log-odds of ``p``, per group that has both classes."""
     rows = scored.selectExpr(*keys, "y", f"{logit('p')} AS x", f"{literal(PLATT_C)} AS c")
-    curves, inverted = _fit_curves(rows, keys)
-    if inverted:
+    curves = _fit_curves(rows, keys)
+    if inverted := curves.found["inverted"]:
         log.warning("%d calibration curve(s) have a slope of 0 or less and do not keep the scores' order", inverted)
     return curves
 
@@ -46,9 +46,9 @@ def calibrated(p: str, slope: str, intercept: str) -> str:
     return sigmoid(f"{slope} * {logit(p)} + {intercept}")
 
 
-def apply_sigmoid(scored: DataFrame, curves: DataFrame, keys: Sequence[str]) -> DataFrame:
+def apply_sigmoid(scored: DataFrame, curves: Lookup, keys: Sequence[str]) -> DataFrame:
     """Add ``p_calibrated``, ``slope`` and ``intercept`` to the rows whose group has a curve."""
-    return scored.join(curves, list(keys)).selectExpr(
+    return scored.join(curves.for_join, list(keys)).selectExpr(
         *scored.columns, f"{calibrated('p', 'slope', 'intercept')} AS p_calibrated", "slope", "intercept"
     )
 
@@ -57,11 +57,10 @@ def compare_variants(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit every one of ``VARIANTS`` per group and report how its output follows the raw score."""
     variants = inline_rows({"variant": literal(name), "x": x, "c": literal(c)} for name, (x, c) in VARIANTS.items())
     rows, by = scored.selectExpr(*keys, "y", "p", variants), [*keys, "variant"]
-    curves, _ = _fit_curves(rows, by)
     pearson = "try_divide(covar_pop(p, fitted), stddev_pop(p) * stddev_pop(fitted))"
     correlation = f"if(min(fitted) < max(fitted), greatest(-1D, least({pearson}, 1D)), NULL)"
     return (
-        rows.join(curves, by)
+        rows.join(_fit_curves(rows, by).for_join, by)
         .selectExpr("*", f"{sigmoid('slope * x + intercept')} AS fitted")
         .groupBy(*by, "slope", "intercept")
         .agg(*named({"correlation": correlation}))
@@ -69,22 +68,18 @@ def compare_variants(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _fit_curves(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """A lookup table of each group's curve over rows ``(x, y, c)``, and how many do not rise."""
+def _fit_curves(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Each group's curve over rows ``(x, y, c)``, with the number of ``inverted`` ones measured."""
     placed = rows.selectExpr("*", "1D AS slope", "0D AS intercept")
     while True:
         fitted = Sliced(_moments(placed, keys), list(keys)).apply(
             logistic_curve, "slope double, intercept double, binned_for double"
         )
-        curves, found = measured_lookup(
-            fitted,
-            coarse=f"count_if(abs(slope) > {MAX_STEEPENING} * binned_for)",
-            inverted="count_if(slope <= 0)",
-        )
-        curves = curves.drop("binned_for")
-        if not found["coarse"]:
-            return curves, found["inverted"]
-        placed = rows.join(curves, list(keys))
+        too_steep = f"count_if(abs(slope) > {MAX_STEEPENING} * binned_for)"
+        curves = Lookup.of(fitted, too_steep=too_steep, inverted="count_if(slope <= 0)")
+        if not curves.found["too_steep"]:
+            return curves
+        placed = rows.join(curves.for_join, list(keys))
 
 
 def _moments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:

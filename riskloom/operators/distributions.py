@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
 from riskloom.operators.running import group_sum, running, running_count
-from riskloom.operators.tables import counts_by_column, lookup_table, union_all
+from riskloom.operators.tables import Lookup, counts_by_column, union_all
 from riskloom.sources.checkpoints import checkpointed
 
 
@@ -39,11 +39,11 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
     values = checkpointed(rows.selectExpr(group, f"{value} AS value").where("value IS NOT NULL"))
     padding = "if(min(value) = max(value), 0.5D, 0D)"
     limits = {"low": f"min(value) - {padding}", "high": f"max(value) + {padding}"}
-    ranges = lookup_table(values.groupBy("_group").agg(*named(limits)))
+    ranges = Lookup.of(values.groupBy("_group").agg(*named(limits)))
 
     own_bin = f"int(least(floor(({bins} * (value - low)) / (high - low)) + 1, {bins}))"
-    filled = values.join(ranges, "_group").selectExpr("_group", "low", "high", f"{own_bin} AS bin", "value")
-    empty = ranges.selectExpr("_group", "low", "high", f"explode(sequence(1, {bins})) AS bin")
+    filled = values.join(ranges.for_join, "_group").selectExpr("_group", "low", "high", f"{own_bin} AS bin", "value")
+    empty = ranges.rows.selectExpr("_group", "low", "high", f"explode(sequence(1, {bins})) AS bin")
     return (
         union_all([filled, empty])
         .groupBy("_group", "low", "high", "bin")

@@ -71,7 +71,7 @@ def pool_adjacent(blocks: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring score ranges ``(low, high, bads, n)`` until their bad rates strictly rise."""
     columns = ["low", "high", "bads", "n"]
     pooled: list[tuple[float, float, int, int]] = []
-    for low, high, bads, n in blocks.sort_values("low")[columns].itertuples(index=False):
+    for low, high, bads, n in blocks.sort_values("low")[columns].itertuples(index=False, name=None):
         while pooled and pooled[-1][2] * n >= bads * pooled[-1][3]:
             low, _, earlier_bads, earlier_n = pooled.pop()
             bads, n = bads + earlier_bads, n + earlier_n

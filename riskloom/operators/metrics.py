@@ -11,7 +11,7 @@ from riskloom.functions.dates import month_start
 from riskloom.functions.probability import LOG_LOSS_MARGIN, clipped
 from riskloom.functions.sql import inline_rows, named
 from riskloom.operators.running import group_sum, running, running_sum
-from riskloom.operators.tables import lookup_table
+from riskloom.operators.tables import Lookup
 
 METRICS = ("n", "bads", "bad_rate", "auc", "ks", "ap", "brier", "log_loss")
 
@@ -80,8 +80,8 @@ def against_secondary_label(scored: DataFrame) -> DataFrame:
 def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ROC point per distinct score of each group that has both classes, with the curve's area."""
     curve = cumulative_counts(class_counts(scored, keys), keys).where("all_bads > 0 AND all_goods > 0")
-    areas = lookup_table(curve.groupBy(*keys).agg(*named({"area": _NEEDING_BOTH_CLASSES["auc"]})))
-    return curve.join(areas, list(keys)).selectExpr(
+    areas = Lookup.of(curve.groupBy(*keys).agg(*named({"area": _NEEDING_BOTH_CLASSES["auc"]})))
+    return curve.join(areas.for_join, list(keys)).selectExpr(
         *keys,
         "p AS threshold",
         "bads_above",

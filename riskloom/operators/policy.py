@@ -11,7 +11,7 @@ from riskloom.functions.sql import inline_rows, literal, mapped, named
 from riskloom.operators.quality import DataQualityError
 from riskloom.operators.quantiles import distribution, exact_quantiles, quantile, rows_where
 from riskloom.operators.submission import PROBABILITY
-from riskloom.operators.tables import lookup_table, union_all
+from riskloom.operators.tables import Lookup, union_all
 from riskloom.settings import DEFAULTS, Policy
 from riskloom.sources.checkpoints import measured
 
@@ -108,6 +108,7 @@ def first_of_each_band(decisions: DataFrame, top: int = 100) -> DataFrame:
 
     Spark applies a limit on ``row_number`` in every task before the shuffle, so no band is gathered.
     """
+    # One row per band, so at most four.
     sizes = F.broadcast(decisions.groupBy("faixa_risco").agg(*named({"n_in_band": "count(*)"})))
     place = "row_number() OVER (PARTITION BY faixa_risco ORDER BY id_cliente) AS place"
     first = decisions.selectExpr(*DECISION_COLUMNS, place).where(f"place <= {top}")
@@ -117,9 +118,10 @@ def first_of_each_band(decisions: DataFrame, top: int = 100) -> DataFrame:
 def band_counts(scored: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n``, ``bads`` and ``pd_media`` per row of ``thresholds`` and band, empty bands included."""
     by = [column for column in thresholds.columns if column not in THRESHOLDS]
-    limits = lookup_table(thresholds)
-    banded = scored.join(limits, list(keys)).selectExpr(*by, f"{severity_of('p', THRESHOLDS)} AS severity", "p", "y")
-    every_band = limits.selectExpr(*by, f"explode(sequence(1, {len(BANDS)})) AS severity")
+    limits = Lookup.of(thresholds)
+    severity = f"{severity_of('p', THRESHOLDS)} AS severity"
+    banded = scored.join(limits.for_join, list(keys)).selectExpr(*by, severity, "p", "y")
+    every_band = limits.rows.selectExpr(*by, f"explode(sequence(1, {len(BANDS)})) AS severity")
     figures = {"n": "count(p)", "bads": "count_if(y = 1)", "pd_media": "avg(p)"}
     counts = union_all([banded, every_band]).groupBy(*by, "severity").agg(*named(figures))
     return counts.selectExpr("*", f"{_of_band('name')} AS faixa_risco")

@@ -1,8 +1,9 @@
 """Small helpers for putting tables together."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from riskloom.functions.sql import inline_rows, literal, named, quoted
 from riskloom.sources.checkpoints import measured
 
 BROADCAST_BYTES = 16 * 1024 * 1024
-TEXT_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,18 +25,21 @@ def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, str | float
     return spark.range(1, numPartitions=1).selectExpr(inline_rows(expressions))
 
 
-def measured_lookup(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``measured``, for one side of a join: it is marked for broadcast if its size allows.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table that is usually small, with its size and other aggregates as measured."""
 
-    A larger table is joined by shuffle, where adaptive execution splits skewed partitions.
-    """
-    stored, found = measured(rows, text_bytes=TEXT_BYTES, **aggregates)
-    return (F.broadcast(stored) if found["text_bytes"] <= BROADCAST_BYTES else stored), found
+    rows: DataFrame
+    found: Mapping[str, Any]
 
+    @classmethod
+    def of(cls, rows: DataFrame, **aggregates: str) -> Self:
+        return cls(*measured(rows, text_bytes="coalesce(sum(octet_length(to_json(struct(*)))), 0)", **aggregates))
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Rows checkpointed and, behind a check of their size, marked for broadcast."""
-    return measured_lookup(rows)[0]
+    @property
+    def for_join(self) -> DataFrame:
+        """Marked for broadcast if its size allows. Else it is shuffled, and adaptive execution splits skew."""
+        return F.broadcast(self.rows) if self.found["text_bytes"] <= BROADCAST_BYTES else self.rows
 
 
 def counts_by_column(

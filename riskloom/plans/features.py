@@ -37,7 +37,7 @@ def contract_history_modes(spark: SparkSession, data_dir: str, settings: Setting
 def payment_history_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each customer paid the installments that had fallen due by every application and decision."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, payment_history.payments_due(portfolio.ledger))
+    return _at_every_decision(portfolio, payment_history.payments_due(portfolio.ledger, settings.mask_later_payments))
 
 
 def payment_history_leak_free(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

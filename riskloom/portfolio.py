@@ -108,7 +108,8 @@ class Portfolio:
     def _features(
         self, requests: DataFrame, keys: Sequence[str], features: FeatureSet, ledger: Callable[[], DataFrame]
     ) -> DataFrame:
-        return feature_table(requests, keys, features, self.customers, self.contracts, ledger)
+        masked = self.settings.mask_later_payments
+        return feature_table(requests, keys, features, self.customers, self.contracts, ledger, masked)
 
     def _labelled(self, requests: DataFrame, ledger: DataFrame, how: str = "inner") -> DataFrame:
         labels = with_split(both_labels(ledger, self.settings), "data_decisao", self.settings.splits)

@@ -132,7 +132,10 @@ class Policy:
 
 @dataclass(frozen=True)
 class Settings:
-    """The whole configuration of a run."""
+    """The whole configuration of a run.
+
+    ``mask_later_payments`` hides from the payment features whatever was paid only after the request.
+    """
 
     paths: Paths = Paths()
     files: Files = Files()
@@ -140,6 +143,7 @@ class Settings:
     cohort: Cohort = Cohort()
     first_payment: FirstPaymentLabel = FirstPaymentLabel()
     ever_late: EverLateLabel = EverLateLabel()
+    mask_later_payments: bool = False
     splits: Splits = Splits()
     boosting: Boosting = Boosting()
     calibration_method: str = "sigmoid"

@@ -144,7 +144,7 @@ def test_sigmoid_is_exact_for_crowded_steep_and_separable_scores(spark, caplog):
         "inverted": (np.array([0.1, 0.2, 0.3, 0.4]), np.array([1, 0, 1, 0])),
     }
     rows = [(name, float(p), int(y)) for name, sample in samples.items() for p, y in zip(*sample)]
-    curves = by_key(fit_sigmoid(frame(spark, "k string, p double, y int", rows), ["k"]), "k")
+    curves = by_key(fit_sigmoid(frame(spark, "k string, p double, y int", rows), ["k"]).rows, "k")
     for name, (p, y) in samples.items():
         expected = best_curve(logit(p), y, 1e6)
         assert [curves[name]["slope"], curves[name]["intercept"]] == pytest.approx(expected, rel=1e-6)

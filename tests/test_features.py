@@ -4,10 +4,10 @@ from datetime import timedelta
 
 import pytest
 
+from riskloom import DEFAULTS
 from riskloom.features.catalog import FULL, REDUCED
 from riskloom.plans import features
 from riskloom.plans.intake_sql import INSTALLMENTS_LATEST
-from riskloom.session import concurrently
 from tests.support import assert_same_rows, at, by_key, read_extract, run_sql, run_together, write_extract
 
 APPLIED = at("2024-03-01 10:00")
@@ -92,10 +92,10 @@ def test_erasing_the_future_changes_no_earlier_feature(spark, unruly_dir, tmp_pa
             if happened(row["data_prevista_pagamento"])
         ],
     )
-    queries = features.contract_history_features, features.contract_history_modes, features.payment_history_leak_free
-    full, past = concurrently(
-        spark, lambda: run_together(spark, unruly_dir, *queries), lambda: run_together(spark, past_dir, *queries)
-    )
+    queries = [features.contract_history_features, features.contract_history_modes]
+    queries += [features.payment_history_leak_free, features.payment_history_features]
+    masked = DEFAULTS.with_overrides(["mask_later_payments=true"])
+    full, past = (run_together(spark, folder, *queries, settings=masked) for folder in (unruly_dir, past_dir))
 
     def until_today(rows):
         return [row | {"qtd_pagas_depois": None} for row in rows if happened(row["ref_date"])]

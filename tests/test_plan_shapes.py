@@ -41,5 +41,6 @@ def test_the_register_join_splits_a_customer_with_a_third_of_the_requests(spark)
 def test_a_lookup_table_is_broadcast_only_up_to_its_size_limit(spark, monkeypatch):
     session = session_with(spark, NO_AUTOMATIC_BROADCAST)
     monkeypatch.setattr(tables, "BROADCAST_BYTES", 1000)
-    small, large = (final_plan(session.range(50).join(tables.lookup_table(session.range(n)), "id")) for n in (10, 1000))
+    sides = (tables.Lookup.of(session.range(size)).for_join for size in (10, 1000))
+    small, large = (final_plan(session.range(50).join(side, "id")) for side in sides)
     assert "BroadcastHashJoin" in small and "Broadcast" not in large
