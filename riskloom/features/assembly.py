@@ -1,15 +1,18 @@
-"""Feature tables. Training and scoring go through the same code, so their features cannot diverge."""
+"""Feature tables. Training and scoring go through the same code, so their features cannot diverge.
+
+A table of requests has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``, and ``keys`` tell its rows
+apart. Each history is read off a narrow timeline of its own and joined back by those keys, so that no
+join sees a large customer as one key.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskloom.features.applicant import with_customer_features, with_register, with_request_features
+from riskloom.features.applicant import with_customer_features, with_request_features
 from riskloom.features.catalog import MISSING_CATEGORY, FeatureSet
-from riskloom.features.contract_history import MODES, contract_modes, contract_totals
 from riskloom.features.history import History, with_history
-from riskloom.features.payment_history import payments_due, payments_of_earlier_contracts
 from riskloom.functions.sql import literal
 from riskloom.session import concurrently
 
@@ -23,44 +26,25 @@ REQUEST_COLUMNS = (
 )
 
 
-def feature_table(
-    requests: DataFrame,
-    keys: Sequence[str],
-    features: FeatureSet,
-    customers: DataFrame,
-    contracts: DataFrame,
-    ledger: Callable[[], DataFrame],
-    mask_later_payments: bool = False,
-) -> DataFrame:
-    """One row of features per request, as of its ``ref_date``.
-
-    ``requests`` has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``, and ``keys`` tell its rows
-    apart. Its other columns stay in front of the features. Each history has a narrow timeline of its
-    own and is joined back by ``keys``, so no join sees a large customer as one key. The timelines are
-    built side by side, and ``ledger`` is a function so that the others need not wait for it.
-    """
+def read_histories(requests: DataFrame, keys: Sequence[str], *histories: Callable[[], History]) -> list[DataFrame]:
+    """Per history, its features by ``keys``. Histories come as functions, to be built side by side."""
     points = requests.select(*dict.fromkeys([*keys, "id_cliente", "ref_date"]))
 
-    def read_off(history: Callable[[], History]) -> DataFrame:
-        built = history()
-        return with_history(points, built).select(*keys, *built.features)
+    def read_off(build: Callable[[], History]) -> DataFrame:
+        history = build()
+        return with_history(points, history).select(*keys, *history.features)
 
-    def payments() -> History:
-        if features.exploratory:
-            return payments_of_earlier_contracts(ledger())
-        return payments_due(ledger(), mask_later_payments)
+    return concurrently(requests.sparkSession, *(partial(read_off, build) for build in histories))
 
-    histories = [partial(contract_totals, contracts), payments] if features.numeric else []
-    if MODES.keys() & features.categorical:
-        histories.append(partial(contract_modes, contracts))
 
-    rows = with_register(requests, customers)
-    for history_features in concurrently(requests.sparkSession, *(partial(read_off, each) for each in histories)):
+def assemble(
+    requests: DataFrame, keys: Sequence[str], histories: Sequence[DataFrame], front: Sequence[str], features: FeatureSet
+) -> DataFrame:
+    """The ``front`` columns and the features, from requests ``with_register`` and their ``read_histories``."""
+    rows = requests
+    for history in histories:
         # Both sides grow with the data, whatever Spark estimates, and all joins share one partitioning.
-        rows = rows.join(history_features.hint("merge"), list(keys))
+        rows = rows.join(history.hint("merge"), list(keys))
     rows = with_request_features(with_customer_features(rows, round_age=not features.exploratory))
-    return rows.selectExpr(
-        *(column for column in requests.columns if column not in REQUEST_COLUMNS),
-        *features.numeric,
-        *(f"coalesce({name}, {literal(MISSING_CATEGORY)}) AS {name}" for name in features.categorical),
-    )
+    categories = (f"coalesce({name}, {literal(MISSING_CATEGORY)}) AS {name}" for name in features.categorical)
+    return rows.selectExpr(*front, *features.numeric, *categories)

@@ -40,7 +40,18 @@ DAMPING = (1.0, 0.5, 0.25, 0.125)
 MIN_CURVATURE = 1e-6
 
 Ensemble = RandomForestRegressionModel | GBTClassificationModel
-_ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTClassificationModel)}
+_ENSEMBLES = {"forest": RandomForestRegressionModel, "sequential": GBTClassificationModel}
+
+
+class _Forest(RandomForestRegressionModel):
+    """A forest without a Python wrapper per tree. PySpark builds those eagerly, at half a second a step."""
+
+    trees = None
+
+
+class _ForestLearner(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
 
 
 @dataclass(frozen=True)
@@ -118,7 +129,8 @@ class BoostedTrees:
     def save(self, folder: Outputs) -> None:
         def save_step(index: int, step: Step) -> dict:
             step.ensemble.write().overwrite().save(folder.path(f"trees-{index}"))
-            return vars(step) | {"ensemble": type(step.ensemble).__name__}
+            [kind] = (name for name, model in _ENSEMBLES.items() if isinstance(step.ensemble, model))
+            return vars(step) | {"ensemble": kind}
 
         steps = concurrently(folder.spark, *(partial(save_step, *entry) for entry in enumerate(self.steps)))
         folder.write_document("boosting", {"base_log_odds": self.base_log_odds, "steps": steps})
@@ -171,10 +183,8 @@ def _grow(rows: DataFrame, trees: int, boosting: Boosting, seed: int) -> RandomF
     residuals = rows.where("split = 'train'").selectExpr(
         "features", f"{curvature} AS curvature", f"(y - {p}) / {curvature} AS label"
     )
-    learner = RandomForestRegressor(
-        weightCol="curvature", numTrees=trees, bootstrap=False, seed=seed, **_tree_options(boosting)
-    )
-    return learner.fit(residuals)
+    learner = _ForestLearner(weightCol="curvature", numTrees=trees, bootstrap=False, seed=seed)
+    return learner.setParams(**_tree_options(boosting)).fit(residuals)
 
 
 def _take_step(rows: DataFrame, boosting: Boosting, grown: int, progress: RollingCheckpoint) -> tuple[Step, DataFrame]:

@@ -65,8 +65,7 @@ class TreeModel:
 
 def _tree_inputs(encoder: Encoder, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Single precision, so that the last bits of a distributed sum cannot move a row across a split."""
-    encoded = encoder.transform(rows, keep, standardize=False)
-    return with_columns(encoded, {"features": "cast(features AS array<float>)"})
+    return encoder.transform(rows, keep, standardize=False, kind="float")
 
 
 @dataclass(frozen=True)

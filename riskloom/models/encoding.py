@@ -113,15 +113,16 @@ class Encoder:
     def names(self) -> list[str]:
         return [entry.feature for entry in self.numeric] + [entry.indicator for entry in self.indicators]
 
-    def transform(self, rows: DataFrame, keep: Sequence[str], standardize: bool) -> DataFrame:
-        """The ``keep`` columns and ``features``, an array of doubles in the order of ``names``."""
+    def transform(self, rows: DataFrame, keep: Sequence[str], standardize: bool, kind: str = "double") -> DataFrame:
+        """The ``keep`` columns and ``features``, an array of that kind of number in the order of ``names``."""
         for entry in self.indicators:
             if entry.categories is None:
                 rare = self.vocabulary.where(F.col("indicator") == entry.indicator)
                 rare = rare.selectExpr(f"category AS {entry.match_column}")
                 rows = rows.join(rare, F.col(entry.feature) == F.col(entry.match_column), "left")
         inputs = [entry.sql(standardize) for entry in self.numeric] + [entry.sql() for entry in self.indicators]
-        return rows.selectExpr(*keep, f"cast(array({', '.join(inputs)}) AS array<double>) AS features")
+        # Cast one by one: a cast of the whole array adds a loop to generated code too long to be compiled.
+        return rows.selectExpr(*keep, f"array({', '.join(f'{kind}({value})' for value in inputs)}) AS features")
 
     def save(self, folder: Outputs) -> None:
         folder.write_table("vocabulary", self.vocabulary)

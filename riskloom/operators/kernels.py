@@ -107,15 +107,16 @@ def logistic_curve(bins: pd.DataFrame) -> pd.DataFrame:
 
 
 def log_loss_terms(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The log loss of rows ``(features, y)`` with its gradient and Hessian, laid end to end."""
-    terms = np.zeros(1 + len(weights) + len(weights) ** 2)
+    """The log loss of rows ``(features, y)``. Per weight: its Hessian row, then its gradient, then the loss."""
+    size = len(weights)
+    terms = np.zeros((size, size + 2))
     for batch in batches:
-        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, len(weights) - 1)
+        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, size - 1)
         design = np.column_stack([features, np.ones(batch.num_rows)])
         bad_sums = batch["y"].to_numpy() @ design
         loss, gradient, hessian = _all_good_derivatives(design, 1.0, weights)
-        terms += np.concatenate([[loss - bad_sums @ weights], gradient - bad_sums, hessian.ravel()])
-    yield pa.record_batch({"entry": np.arange(len(terms), dtype=np.int32), "term": terms})
+        terms += np.column_stack([hessian, gradient - bad_sums, np.full(size, loss - bad_sums @ weights)])
+    yield pa.record_batch({"weight": np.arange(size), "terms": list(terms)})
 
 
 def _all_good_derivatives(design: np.ndarray, mass: np.ndarray | float, weights: np.ndarray) -> Derivatives:

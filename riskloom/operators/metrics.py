@@ -20,16 +20,16 @@ TRAILING_MONTHS = 3
 
 CLASS_COUNTS = {"bads": "count_if(y = 1)", "goods": "count(*) - count_if(y = 1)"}
 
-_BAD_SHARE = "try_divide(bads, all_bads)"
 _SAFE_P = clipped("p", LOG_LOSS_MARGIN)
 
-# Aggregates over a group's rows of ``cumulative_counts``.
-AUC = f"sum({_BAD_SHARE} * try_divide(goods_through - goods / 2, all_goods))"
+# Aggregates over a group's rows of ``cumulative_counts``. The AUC sums pairs before it divides, so the
+# order of summation does not show in it.
+AUC = "try_divide(sum(bads * (goods_through - goods / 2)), double(sum(bads)) * sum(goods))"
 KS = "max(abs(try_divide(bads_through, all_bads) - try_divide(goods_through, all_goods)))"
 _NEEDING_BOTH_CLASSES = {
-    "auc": f"least({AUC}, 1D)",
+    "auc": AUC,
     "ks": KS,
-    "ap": f"sum({_BAD_SHARE} * bads_above / (bads_above + goods_above))",
+    "ap": "sum(bads * (bads_above / (bads_above + goods_above))) / sum(bads)",
     "brier": "sum(bads * (1 - p) * (1 - p) + goods * p * p) / sum(bads + goods)",
     "log_loss": f"-sum(bads * ln({_SAFE_P}) + goods * ln(1 - {_SAFE_P})) / sum(bads + goods)",
 }
@@ -80,7 +80,7 @@ def against_secondary_label(scored: DataFrame) -> DataFrame:
 def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ROC point per distinct score of each group that has both classes, with the curve's area."""
     curve = cumulative_counts(class_counts(scored, keys), keys).where("all_bads > 0 AND all_goods > 0")
-    areas = Lookup.of(curve.groupBy(*keys).agg(*named({"area": _NEEDING_BOTH_CLASSES["auc"]})))
+    areas = Lookup.of(curve.groupBy(*keys).agg(*named({"area": AUC})))
     return curve.join(areas.for_join, list(keys)).selectExpr(
         *keys,
         "p AS threshold",

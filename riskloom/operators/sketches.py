@@ -62,5 +62,5 @@ def _compare(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "p")
         .agg(*named({"bads": "count_if(side = 1)", "goods": "count_if(side = 0)", **sizes}))
     )
-    figures = {**{name: f"max({name})" for name in sizes}, "auc": f"round({AUC}, 12)", "ks": KS}
+    figures = {**{name: f"max({name})" for name in sizes}, "auc": AUC, "ks": KS}
     return cumulative_counts(counts, keys).groupBy(*keys).agg(*named(figures))

@@ -1,14 +1,18 @@
 """One extract and the tables derived from it, each built when first asked for and then shared."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.assembly import REQUEST_COLUMNS, feature_table
+from riskloom.features.applicant import with_register
+from riskloom.features.assembly import REQUEST_COLUMNS, assemble, read_histories
 from riskloom.features.catalog import FULL, FeatureSet
+from riskloom.features.contract_history import MODES, contract_modes, contract_totals
+from riskloom.features.history import History
+from riskloom.features.payment_history import payments_due, payments_of_earlier_contracts
 from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
@@ -23,6 +27,10 @@ from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALL
 OPEN = "open"
 REQUEST_KEY = ["id_contrato", "split"]
 
+# The columns that stand before the features in the two feature tables.
+TRAINING_FRONT = ("id_contrato", "id_cliente", "ref_date", PRIMARY, SECONDARY, "split")
+SCORING_FRONT = ("id_cliente", "ref_date")
+
 
 class Portfolio:
     """A lender's customers, applications, contracts and installments under one set of settings."""
@@ -78,16 +86,18 @@ class Portfolio:
 
     def training_applications(self) -> DataFrame:
         """The labelled contracts with their split and the values of the request behind each."""
-        return self._labelled(self.past_requests(), self.ledger).withColumnRenamed("ref_date", "data_decisao")
+        labelled = self.past_requests().join(self._labels(self.ledger), REQUEST_KEY)
+        return labelled.select(*TRAINING_FRONT, *REQUEST_COLUMNS).withColumnRenamed("ref_date", "data_decisao")
 
     def training_features(self, splits: Sequence[str] = ALL_SPLITS, features: FeatureSet = FULL) -> DataFrame:
         """Labels, split and features of the labelled contracts of some splits, as of their decision."""
-        table = self._features(self.past_requests(splits), REQUEST_KEY, features, lambda: self.stored_ledger)
-        return self._labelled(table, self.stored_ledger if features.numeric else self.ledger)
+        return self._labelled_features(self.past_requests(splits), features, "inner")
 
     def scoring_features(self) -> DataFrame:
         """Features of every open application, as of the time it was made."""
-        return self._features(self.open_requests, ["id_cliente"], FULL, lambda: self.ledger)
+        requests, keys = self.open_requests, ["id_cliente"]
+        histories = read_histories(requests, keys, *self._histories(FULL, lambda: self.ledger))
+        return assemble(with_register(requests, self.customers), keys, histories, SCORING_FRONT, FULL)
 
     @cached_property
     def modelling_table(self) -> DataFrame:
@@ -100,19 +110,27 @@ class Portfolio:
         """Both feature tables, stored, from a single pass over the histories."""
         applications = self.open_requests.selectExpr("*", "id_cliente AS id_contrato", f"'{OPEN}' AS split")
         requests = union_all([self.past_requests(splits), applications])
-        table = self._features(requests, REQUEST_KEY, features, lambda: self.stored_ledger)
-        table = checkpointed(self._labelled(table, self.stored_ledger, "left"))
-        applicants = table.where(f"split = '{OPEN}'").select("id_cliente", "ref_date", *features.columns)
+        table = checkpointed(self._labelled_features(requests, features, "left"))
+        applicants = table.where(f"split = '{OPEN}'").select(*SCORING_FRONT, *features.columns)
         return table.where(f"{PRIMARY} IS NOT NULL"), applicants
 
-    def _features(
-        self, requests: DataFrame, keys: Sequence[str], features: FeatureSet, ledger: Callable[[], DataFrame]
-    ) -> DataFrame:
-        masked = self.settings.mask_later_payments
-        return feature_table(requests, keys, features, self.customers, self.contracts, ledger, masked)
-
-    def _labelled(self, requests: DataFrame, ledger: DataFrame, how: str = "inner") -> DataFrame:
+    def _labelled_features(self, requests: DataFrame, features: FeatureSet, label_join: str) -> DataFrame:
+        histories = read_histories(requests, REQUEST_KEY, *self._histories(features, lambda: self.stored_ledger))
+        labels = self._labels(self.stored_ledger if features.numeric else self.ledger)
+        rows = with_register(requests, self.customers).join(labels, REQUEST_KEY, label_join)
+        return assemble(rows, REQUEST_KEY, histories, TRAINING_FRONT, features)
+
+    def _histories(self, features: FeatureSet, ledger: Callable[[], DataFrame]) -> Iterator[Callable[[], History]]:
+        """Builders of the histories that a feature set needs. Only the one of payments waits for the ledger."""
+        if MODES.keys() & features.categorical:
+            yield lambda: contract_modes(self.contracts)
+        if features.numeric:
+            yield lambda: contract_totals(self.contracts)
+            if features.exploratory:
+                yield lambda: payments_of_earlier_contracts(ledger())
+            else:
+                yield lambda: payments_due(ledger(), self.settings.mask_later_payments)
+
+    def _labels(self, ledger: DataFrame) -> DataFrame:
         labels = with_split(both_labels(ledger, self.settings), "data_decisao", self.settings.splits)
-        labels = labels.select(*REQUEST_KEY, PRIMARY, SECONDARY).hint("merge")
-        front = ["id_contrato", "id_cliente", "ref_date", PRIMARY, SECONDARY]
-        return requests.join(labels, REQUEST_KEY, how).select(*dict.fromkeys([*front, *requests.columns]))
+        return labels.select(*REQUEST_KEY, PRIMARY, SECONDARY).hint("merge")

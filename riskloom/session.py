@@ -13,8 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when an aggregation on the join key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The feature tables are wider than the default limit for whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, so a wide stage is faster unfused than fused beyond this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
