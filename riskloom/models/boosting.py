@@ -1,205 +1,70 @@
-"""Gradient-boosted trees for log loss, with Spark ML growing the trees.
+"""Gradient-boosted trees for log loss, fitted by Spark ML one tree after another.
 
-Growing a tree takes one pass over the data per level, and Spark's forest learner grows many trees in
-those same passes. So boosting advances in steps: a step fits a group of trees, each on its own sample
-of rows and features, to the Newton residuals of the steps before it. With 30 trees per step, a
-thousand trees cost about 270 passes instead of 5,000.
-
-Without sampling the trees of a step would all be the same. Then, or with one tree per step, the fit
-is left to Spark ML's strictly sequential ``GBTClassifier``, which stops early without patience.
+That learner stops at the first round that does not lower the validation loss. It has no patience, no leaf
+limit and no L1 or L2 penalty, and it samples features per node.
 """
 
 import logging
-import re
-from collections import Counter
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.probability import sigmoid, softplus
-from riskloom.functions.sql import literal
 from riskloom.models.matrix import TrainingMatrix
-from riskloom.session import concurrently
 from riskloom.settings import Boosting
-from riskloom.sources.checkpoints import RollingCheckpoint
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
-# The trees of one step cannot correct each other, so a step that overshoots on the training rows is
-# scaled down by the best of these factors.
-DAMPING = (1.0, 0.5, 0.25, 0.125)
-
-MIN_CURVATURE = 1e-6
-
-Ensemble = RandomForestRegressionModel | GBTClassificationModel
-_ENSEMBLES = {"forest": RandomForestRegressionModel, "sequential": GBTClassificationModel}
-
-
-class _Forest(RandomForestRegressionModel):
-    """A forest without a Python wrapper per tree. PySpark builds those eagerly, at half a second a step."""
-
-    trees = None
-
-
-class _ForestLearner(RandomForestRegressor):
-    def _create_model(self, java_model: object) -> _Forest:
-        return _Forest(java_model)
-
-
-@dataclass(frozen=True)
-class Step:
-    """Trees fitted together, their output's factor in the log-odds, and the validation loss after them."""
-
-    ensemble: Ensemble
-    trees: int
-    weight: float
-    val_loss: float | None
+# The running predictions go to the shared folder this often, so a lost executor costs no more rounds.
+CHECKPOINT_ROUNDS = 10
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    base_log_odds: float
-    steps: tuple[Step, ...]
+    ensemble: GBTClassificationModel
 
     @classmethod
     def fit(cls, matrix: TrainingMatrix, boosting: Boosting) -> Self:
-        """Fit on the train rows; the val rows only tell when to stop."""
+        """Fit on the train rows; the val rows only tell when to stop. Without any, all rounds are run."""
         rows = matrix.rows.withColumn("features", array_to_vector("features"))
-        if not matrix.has_both_classes or matrix.n < 2 * boosting.min_rows_per_leaf:
-            log.warning("%d train rows with %d bads allow no split, so the model is constant", matrix.n, matrix.bads)
-            model = cls._fit_in_steps(rows, matrix.base_log_odds, replace(boosting, max_rounds=1))
-        elif boosting.sequential:
-            model = cls(0.0, (_fit_sequentially(rows, boosting),))
+        learner = GBTClassifier(
+            labelCol="y",
+            maxIter=boosting.max_rounds,
+            stepSize=boosting.learning_rate,
+            maxDepth=boosting.max_depth,
+            minInstancesPerNode=boosting.min_rows_per_leaf,
+            subsamplingRate=boosting.row_fraction,
+            featureSubsetStrategy=str(float(boosting.feature_fraction)),
+            checkpointInterval=CHECKPOINT_ROUNDS,
+            seed=boosting.seed,
+        )
+        if boosting.early_stopping and not rows.where("split = 'val'").isEmpty():
+            learner.setParams(validationIndicatorCol="is_val", validationTol=0.0)
+            model = cls(learner.fit(rows.selectExpr("*", "split = 'val' AS is_val")))
         else:
-            model = cls._fit_in_steps(rows, matrix.base_log_odds, boosting)
-        log.info("boosting kept %d trees, fitted on %d rows", model.rounds, matrix.n)
+            model = cls(learner.fit(rows.where("split = 'train'")))
+        log.info("boosting kept %d rounds, fitted on %d rows", model.rounds, matrix.n)
         return model
 
-    @classmethod
-    def _fit_in_steps(cls, rows: DataFrame, base_log_odds: float, boosting: Boosting) -> Self:
-        model = cls(base_log_odds, ())
-        rows = rows.withColumn("log_odds", F.lit(base_log_odds))
-        with RollingCheckpoint() as progress:
-            while model.rounds < boosting.max_rounds:
-                step, rows = _take_step(rows, boosting, model.rounds, progress)
-                model = replace(model, steps=(*model.steps, step))
-                if boosting.early_stopping and model._has_stalled(boosting.patience):
-                    break
-        return model._best_prefix() if boosting.early_stopping else model
-
     @property
     def rounds(self) -> int:
-        return sum(step.trees for step in self.steps)
-
-    def stopped_early(self, patience: int) -> Self:
-        """What early stopping would have kept of a model fitted in steps, found without fitting again."""
-        prefixes = (replace(self, steps=self.steps[:length]) for length in range(1, len(self.steps)))
-        return next((prefix for prefix in prefixes if prefix._has_stalled(patience)), self)._best_prefix()
-
-    def _has_stalled(self, patience: int) -> bool:
-        return self.rounds - self._best_prefix().rounds >= patience
-
-    def _best_prefix(self) -> Self:
-        losses = [step.val_loss for step in self.steps]
-        return self if None in losses else replace(self, steps=self.steps[: losses.index(min(losses)) + 1])
+        return self.ensemble.getNumTrees
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace the array ``features`` by the probability ``p``."""
-        rows = encoded.withColumn("features", array_to_vector("features"))
-        terms = [literal(self.base_log_odds)]
-        for index, step in enumerate(self.steps):
-            rows = _with_output(rows, step.ensemble, f"_step_{index}")
-            terms.append(f"{literal(step.weight)} * _step_{index}")
-        kept = [column for column in encoded.columns if column != "features"]
-        return rows.selectExpr(*kept, f"{sigmoid(' + '.join(terms))} AS p")
+        scored = self.ensemble.transform(encoded.withColumn("features", array_to_vector("features")))
+        return scored.select(*encoded.drop("features").columns, vector_to_array("probability")[1].alias("p"))
 
-    def split_counts(self) -> Counter[int]:
-        """How many splits use the input at each position."""
-        listing = "".join(step.ensemble.toDebugString for step in self.steps)
-        return Counter(map(int, re.findall(r"If \(feature (\d+) ", listing)))
+    def importances(self) -> list[float]:
+        """Each input's share of the gain of all splits; 0 for an input that no tree uses."""
+        return self.ensemble.featureImportances.toArray().tolist()
 
     def save(self, folder: Outputs) -> None:
-        def save_step(index: int, step: Step) -> dict:
-            step.ensemble.write().overwrite().save(folder.path(f"trees-{index}"))
-            [kind] = (name for name, model in _ENSEMBLES.items() if isinstance(step.ensemble, model))
-            return vars(step) | {"ensemble": kind}
-
-        steps = concurrently(folder.spark, *(partial(save_step, *entry) for entry in enumerate(self.steps)))
-        folder.write_document("boosting", {"base_log_odds": self.base_log_odds, "steps": steps})
+        self.ensemble.write().overwrite().save(folder.path("trees"))
 
     @classmethod
     def load(cls, folder: Outputs) -> Self:
-        def load_step(index: int, saved: dict) -> Step:
-            return Step(**saved | {"ensemble": _ENSEMBLES[saved["ensemble"]].load(folder.path(f"trees-{index}"))})
-
-        document = folder.read_document("boosting")
-        steps = concurrently(folder.spark, *(partial(load_step, *entry) for entry in enumerate(document["steps"])))
-        return cls(document["base_log_odds"], tuple(steps))
-
-
-def _with_output(rows: DataFrame, ensemble: Ensemble, name: str) -> DataFrame:
-    is_forest = isinstance(ensemble, RandomForestRegressionModel)
-    output = F.col("prediction") if is_forest else vector_to_array("rawPrediction")[1]
-    return ensemble.transform(rows).select(*rows.columns, output.alias(name))
-
-
-def _tree_options(boosting: Boosting) -> dict:
-    return {
-        "maxDepth": boosting.max_depth,
-        "minInstancesPerNode": boosting.min_rows_per_leaf,
-        "subsamplingRate": boosting.row_fraction,
-        "featureSubsetStrategy": str(float(boosting.feature_fraction)),
-    }
-
-
-def _fit_sequentially(rows: DataFrame, boosting: Boosting) -> Step:
-    stops = boosting.early_stopping and not rows.where("split = 'val'").isEmpty()
-    stopping = {"validationIndicatorCol": "is_val", "validationTol": 0.0} if stops else {}
-    used = rows.selectExpr("*", "split = 'val' AS is_val").where(f"split = 'train' OR (is_val AND {stops})")
-    model = GBTClassifier(
-        labelCol="y",
-        maxIter=boosting.max_rounds,
-        stepSize=boosting.learning_rate,
-        seed=boosting.seed,
-        **_tree_options(boosting),
-        **stopping,
-    ).fit(used)
-    # This learner's margin is half the log-odds.
-    return Step(model, model.getNumTrees, weight=2.0, val_loss=None)
-
-
-def _grow(rows: DataFrame, trees: int, boosting: Boosting, seed: int) -> RandomForestRegressionModel:
-    """Trees whose leaves are Newton steps: the curvature-weighted means of residual over curvature."""
-    p = sigmoid("log_odds")
-    curvature = f"greatest({p} * (1 - {p}), {MIN_CURVATURE})"
-    residuals = rows.where("split = 'train'").selectExpr(
-        "features", f"{curvature} AS curvature", f"(y - {p}) / {curvature} AS label"
-    )
-    learner = _ForestLearner(weightCol="curvature", numTrees=trees, bootstrap=False, seed=seed)
-    return learner.setParams(**_tree_options(boosting)).fit(residuals)
-
-
-def _take_step(rows: DataFrame, boosting: Boosting, grown: int, progress: RollingCheckpoint) -> tuple[Step, DataFrame]:
-    """Grow the next trees and add them to the rows' log-odds. One pass stores the rows and measures every loss."""
-    trees = min(boosting.trees_per_step, boosting.max_rounds - grown)
-    seed = int(np.random.SeedSequence([boosting.seed, grown]).generate_state(1)[0])
-    forest = _grow(rows, trees, boosting, seed)
-    weights = [trees * boosting.learning_rate * factor for factor in DAMPING]
-    moved = [f"(log_odds + {literal(weight)} * output)" for weight in weights]
-    losses = {
-        f"{split}_{index}": f"avg(if(split = '{split}', {softplus(log_odds)} - y * {log_odds}, NULL))"
-        for index, log_odds in enumerate(moved)
-        for split in ("train", "val")
-    }
-    stored, loss = progress.advance(_with_output(rows, forest, "output"), **losses)
-    best = min(range(len(weights)), key=lambda index: loss[f"train_{index}"])
-    advanced = stored.selectExpr("split", "y", "features", f"{moved[best]} AS log_odds")
-    return Step(forest, trees, weights[best], loss[f"val_{best}"]), advanced
+        return cls(GBTClassificationModel.load(folder.path("trees")))

@@ -10,7 +10,8 @@ from riskloom.functions.sql import named
 from riskloom.operators.quality import DataQualityError
 from riskloom.sources.checkpoints import checkpointed
 
-MIN_ROWS_PER_TASK = 3_000
+# Tasks grow in number and size together: the rows per task are this many times their number, up to the limit.
+ROWS_PER_TASK_STEP = 4_000
 MAX_ROWS_PER_TASK = 250_000
 
 
@@ -27,15 +28,14 @@ class TrainingMatrix:
     def of(cls, encoded: DataFrame, width: int) -> Self:
         """Lay out rows ``(id, split, y, features)`` by id.
 
-        Learners sample by partition and position, so a fixed layout makes a seed repeat its model
-        however the input was partitioned and whichever executors were lost on the way.
+        Learners sample by partition and position. The layout follows from the rows alone, so a seed repeats
+        its model on any number of cores, however the input was partitioned and whichever executors were lost.
         """
         counts = {"n": "count(*)", "bads": "count_if(y = 1)"}
         [(n, bads)] = encoded.where("split = 'train'").agg(*named(counts)).collect()
         if n == 0:
             raise DataQualityError("there are no rows in the training split")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(n / MIN_ROWS_PER_TASK), cores), math.ceil(n / MAX_ROWS_PER_TASK))
+        tasks = math.ceil(max(math.sqrt(n / ROWS_PER_TASK_STEP), n / MAX_ROWS_PER_TASK))
         ordered = encoded.repartition(tasks, "id").sortWithinPartitions("id")
         return cls(checkpointed(ordered.select("split", "y", "features")), n, bads, width)
 

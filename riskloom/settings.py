@@ -80,10 +80,7 @@ class Splits:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The gradient-boosted trees. One boosting round adds one tree.
-
-    ``trees_per_step`` trees are grown in the same passes over the data; 1 is classic boosting.
-    """
+    """The gradient-boosted trees. One boosting round adds one tree."""
 
     max_rounds: int = 1000
     learning_rate: float = 0.03
@@ -92,18 +89,11 @@ class Boosting:
     row_fraction: float = 0.7
     feature_fraction: float = 0.7
     early_stopping: bool = True
-    patience: int = 30
-    trees_per_step: int = 30
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.trees_per_step) < 1:
-            raise ValueError("max_rounds, patience and trees_per_step must be at least 1")
-
-    @property
-    def sequential(self) -> bool:
-        """Whether trees are grown one by one, by choice or because no sampling would make them differ."""
-        return self.trees_per_step == 1 or min(self.row_fraction, self.feature_fraction) == 1
+        if self.max_rounds < 1:
+            raise ValueError("max_rounds must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def test_overrides_take_their_field_types_and_leave_the_original_alone():
         "splits.train_end.year=2024",
         "boosting.max_depth=deep",
         "boosting.early_stopping=maybe",
-        "boosting.trees_per_step=0",
+        "boosting.max_rounds=0",
         "calibration_method=beta",
         "policy.quantiles=0.9,0.7,0.97",
     ],
