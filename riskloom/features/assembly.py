@@ -26,6 +26,10 @@ REQUEST_COLUMNS = (
 )
 
 
+def as_requests(applications: DataFrame) -> DataFrame:
+    return applications.selectExpr("id_cliente", "data_solicitacao AS ref_date", *REQUEST_COLUMNS)
+
+
 def read_histories(requests: DataFrame, keys: Sequence[str], *histories: Callable[[], History]) -> list[DataFrame]:
     """Per history, its features by ``keys``. Histories come as functions, to be built side by side."""
     points = requests.select(*dict.fromkeys([*keys, "id_cliente", "ref_date"]))
@@ -46,5 +50,6 @@ def assemble(
         # Both sides grow with the data, whatever Spark estimates, and all joins share one partitioning.
         rows = rows.join(history.hint("merge"), list(keys))
     rows = with_request_features(with_customer_features(rows, round_age=not features.exploratory))
+    features = features.present_in(rows.columns)
     categories = (f"coalesce({name}, {literal(MISSING_CATEGORY)}) AS {name}" for name in features.categorical)
     return rows.selectExpr(*front, *features.numeric, *categories)

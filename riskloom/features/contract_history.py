@@ -1,5 +1,7 @@
 """Features of a customer's earlier contracts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from riskloom.features.history import History
@@ -31,7 +33,7 @@ MODES = {
 }
 
 
-def contract_totals(contracts: DataFrame) -> History:
+def contract_totals(contracts: DataFrame, large: Collection[int] | None = None) -> History:
     """Counts, ages, amounts and outcome rates of the contracts decided so far.
 
     A contract is one event when it is decided and one more whenever it grows too old for a trailing
@@ -81,10 +83,10 @@ def contract_totals(contracts: DataFrame) -> History:
         "taxa_cancelamento_hist": "try_divide(qtd_cancelados_prev, n_decided)",
         "flag_sem_historico_credito": flag("n_decided = 0"),
     }
-    return History(union_all([decided, aged]), folds, features)
+    return History(union_all([decided, aged]), folds, features, large)
 
 
-def contract_modes(contracts: DataFrame) -> History:
+def contract_modes(contracts: DataFrame, large: Collection[int] | None = None) -> History:
     """The most frequent product, channel, type and refusal code so far; ties go to the least value.
 
     Counts only grow, so the mode at any moment is the best (count, value) that any earlier contract
@@ -101,9 +103,10 @@ def contract_modes(contracts: DataFrame) -> History:
         keys=["id_cliente", "attribute", "value"],
         order=["ref_date", "id_contrato"],
         folds={"times": running_count()},
+        large=large,
     )
     events = counted.selectExpr("id_cliente", "ref_date", "attribute", "struct(-times AS rarity, value) AS standing")
     folds = {
         f"leader_{index}": running_min(f"if(attribute = {index}, standing, NULL)") for index in range(len(MODES))
     }
-    return History(events, folds, {name: f"leader_{index}.value" for index, name in enumerate(MODES)})
+    return History(events, folds, {name: f"leader_{index}.value" for index, name in enumerate(MODES)}, large)

@@ -1,6 +1,6 @@
 """A customer's history as a stream of events, and features read off it at any point in time."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,16 +13,20 @@ from riskloom.operators.tables import union_all
 
 @dataclass(frozen=True)
 class History:
-    """Events by ``id_cliente`` and ``ref_date``, running folds over them, and features of the folds."""
+    """Events by ``id_cliente`` and ``ref_date``, running folds over them, and features of the folds.
+
+    ``large`` lists the customers whose timelines are too long for one task, if they are known.
+    """
 
     events: DataFrame
     folds: Mapping[str, Fold]
     features: Mapping[str, str]
+    large: Collection[int] | None = None
 
 
 def with_history(points: DataFrame, history: History) -> DataFrame:
     """Add the history's features to each row, from its customer's events strictly before ``ref_date``."""
-    folded = as_of(points, history.events, ["id_cliente"], "ref_date", history.folds)
+    folded = as_of(points, history.events, ["id_cliente"], "ref_date", history.folds, history.large)
     return folded.select(*points.columns, *named(history.features))
 
 

@@ -1,5 +1,7 @@
 """Features of how a customer paid. All three variants start from the rows of ``cleaning.ledger``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from riskloom.features.history import History
@@ -48,7 +50,7 @@ def _due_then_settled(ledger: DataFrame) -> DataFrame:
     )
 
 
-def payments_due(ledger: DataFrame, mask_later_payments: bool = False) -> History:
+def payments_due(ledger: DataFrame, large: Collection[int] | None = None, mask_later_payments: bool = False) -> History:
     """Delays and early payments of the installments that have fallen due.
 
     A payment made only later counts too, unless it is masked; its installment then looks unpaid.
@@ -83,10 +85,10 @@ def payments_due(ledger: DataFrame, mask_later_payments: bool = False) -> Histor
         "flag_ja_teve_atraso_30": flag("qtd_atraso_30 > 0"),
         "flag_sem_historico_pagamento": flag("n_due = 0"),
     }
-    return History(events, folds, features)
+    return History(events, folds, features, large)
 
 
-def payments_made(ledger: DataFrame) -> History:
+def payments_made(ledger: DataFrame, large: Collection[int] | None = None) -> History:
     """Delays of the payments already made, with counts of what is open and of what gets paid later."""
     folds = {
         "n_due": running_count("fell_due"),
@@ -104,10 +106,10 @@ def payments_made(ledger: DataFrame) -> History:
         "qtd_atraso_15": "n_late",
         "qtd_pre_pagas": "n_early",
     }
-    return History(_due_then_settled(ledger), folds, features)
+    return History(_due_then_settled(ledger), folds, features, large)
 
 
-def payments_of_earlier_contracts(ledger: DataFrame) -> History:
+def payments_of_earlier_contracts(ledger: DataFrame, large: Collection[int] | None = None) -> History:
     """Delays over all installments of the contracts decided so far, an unpaid one counting as 0 days.
 
     This looks ahead to installments not yet due, so it suits exploration and not scoring.
@@ -136,4 +138,4 @@ def payments_of_earlier_contracts(ledger: DataFrame) -> History:
         "pct_atraso_15": "n_late / n_installments",
         "flag_sem_historico_pagamento": flag("n_installments IS NULL"),
     }
-    return History(events, folds, features)
+    return History(events, folds, features, large)

@@ -10,12 +10,15 @@ from riskloom.operators.kernels import pool_adjacent
 from riskloom.operators.metrics import class_counts
 from riskloom.operators.running import running_max
 from riskloom.operators.search import SortedList
-from riskloom.operators.slices import Sliced, in_slices
+from riskloom.operators.slices import SLICE, in_slices
 from riskloom.operators.tables import Lookup
 
 # Up to this many steps travel inside the query; more are merged with the rows by a shuffle.
 MAX_INLINE_STEPS = 20_000
 
+# So many neighbouring slices are pooled together at each further level.
+MERGED_SLICES = 128
+
 STEP_FIELDS = ("start", "low", "from_rate", "rate")
 
 
@@ -23,14 +26,15 @@ def fit_isotonic(scored: DataFrame, keys: Sequence[str]) -> Lookup:
     """Each group's mapping as steps: after ``start`` it climbs from ``from_rate`` to ``rate`` at ``low``.
 
     Violating neighbours may be pooled in any order, so every slice is pooled on its own first. What is
-    left of it has strictly rising bad rates, a tiny share of its rows, and is pooled once more.
+    left of it has strictly rising bad rates, a tiny share of its rows, and meets its neighbours level by level.
     """
     points = class_counts(scored, keys).selectExpr(*keys, "p AS low", "p AS high", "bads", "bads + goods AS n")
     schema = "low double, high double, bads bigint, n bigint"
     sliced = in_slices(points, keys, ["low"])
-    blocks = sliced.apply(pool_adjacent, schema)
-    if sliced.is_cut:
-        blocks = Sliced(blocks, list(keys)).apply(pool_adjacent, schema)
+    blocks, last_slice = sliced.apply(pool_adjacent, ["low"], schema), sliced.n_cuts
+    while last_slice:
+        merged = sliced._replace(rows=blocks.withColumn(SLICE, F.expr(f"{SLICE} div {MERGED_SLICES}")))
+        blocks, last_slice = merged.apply(pool_adjacent, ["low"], schema), last_slice // MERGED_SLICES
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY low)"
     steps = blocks.selectExpr(
         *keys,

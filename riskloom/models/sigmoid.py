@@ -30,6 +30,7 @@ FLAT_BEYOND = 40
 
 # Bins are first laid out for a slope of 1. A curve this much steeper is binned and fitted again.
 MAX_STEEPENING = 32
+MAX_BINNINGS = 8
 
 
 def fit_sigmoid(scored: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -71,15 +72,16 @@ def compare_variants(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _fit_curves(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     """Each group's curve over rows ``(x, y, c)``, with the number of ``inverted`` ones measured."""
     placed = rows.selectExpr("*", "1D AS slope", "0D AS intercept")
-    while True:
+    for _ in range(MAX_BINNINGS):
         fitted = Sliced(_moments(placed, keys), list(keys)).apply(
-            logistic_curve, "slope double, intercept double, binned_for double"
+            logistic_curve, ["bin"], "slope double, intercept double, binned_for double"
         )
         too_steep = f"count_if(abs(slope) > {MAX_STEEPENING} * binned_for)"
         curves = Lookup.of(fitted, too_steep=too_steep, inverted="count_if(slope <= 0)")
         if not curves.found["too_steep"]:
             return curves
         placed = rows.join(curves.for_join, list(keys))
+    raise ArithmeticError(f"a calibration curve was still steepening after {MAX_BINNINGS} passes")
 
 
 def _moments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ which grows with the square of a large account. Here both go on one timeline ins
 reads the running aggregates where it stands, so the work is linear in points plus events.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,19 @@ IS_EVENT = "_is_event"
 
 
 def as_of(
-    points: DataFrame, events: DataFrame, keys: Sequence[str], time: str, folds: Mapping[str, Fold]
+    points: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    folds: Mapping[str, Fold],
+    large: Collection[int] | None = None,
 ) -> DataFrame:
     """Add to every point the folds over its group's events strictly before it.
 
     Both tables have the ``keys`` and ``time`` columns. The folds read the events' other columns, which
     are null on the rows of points, and may test ``IS_EVENT``. Points keep their columns and may
     repeat. A point without a time sees no event, and an event without one is seen by no point.
+    ``large`` is as in ``running``.
     """
     carried = [column for column in points.columns if column not in (*keys, time)]
     packed = [f"struct({', '.join(carried)}) AS _point"] if carried else []
@@ -37,7 +43,7 @@ def as_of(
     timeline = timeline.withColumn("_serial", F.monotonically_increasing_id())
     unpacked = [f"_point.{column}" if column in carried else column for column in points.columns]
     return (
-        running(timeline, keys, [time, IS_EVENT, "_serial"], folds)
+        running(timeline, keys, [time, IS_EVENT, "_serial"], folds, large)
         .where(f"NOT {IS_EVENT}")
         .selectExpr(*unpacked, *folds)
     )

@@ -1,5 +1,7 @@
 """Cleaning the two histories and putting installments next to their contracts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,12 @@ def latest_installments(records: DataFrame) -> DataFrame:
     )
 
 
-def ledger(installments: DataFrame, contracts: DataFrame) -> DataFrame:
+def ledger(records: DataFrame, contracts: DataFrame, flooded: Collection[int] = ()) -> DataFrame:
     """The latest installments of known contracts, each with its contract's holder, status and dates.
 
     ``id_titular`` is the contract's customer, who is not always the installment's ``id_cliente``.
-    Labels and payment features both start from here, so the largest table is joined only once.
+    The records are shuffled once, by contract; picking versions, the join and the labels all work on that.
+    The ``flooded`` contracts, with too many records for one task, are shuffled by installment instead.
     """
     terms = with_gap(contracts).selectExpr(
         "id_contrato",
@@ -76,7 +79,14 @@ def ledger(installments: DataFrame, contracts: DataFrame) -> DataFrame:
         "data_primeiro_vencimento",
         "gap_dias",
     )
-    payments = installments.select(
-        *INSTALLMENT_KEY, "id_cliente", "data_prevista_pagamento", "data_real_pagamento", "dias_atraso"
-    )
-    return payments.join(terms, "id_contrato")
+    payment = [*INSTALLMENT_KEY, "id_cliente", "data_prevista_pagamento", "data_real_pagamento", "dias_atraso"]
+    records = records.drop("valor_previsto_parcela", "valor_pago_parcela")
+    is_flooded = one_of("id_contrato", sorted(flooded))
+    by_contract = records.where(f"NOT {is_flooded}").repartition("id_contrato")
+    ordinary = latest_installments(by_contract).select(payment).join(terms, "id_contrato")
+    if not flooded:
+        return ordinary
+    # One row per listed contract, so the broadcast is no larger than the list.
+    few_terms = F.broadcast(terms.where(is_flooded))
+    spread = latest_installments(records.where(is_flooded)).select(payment).join(few_terms, "id_contrato")
+    return ordinary.unionByName(spread)

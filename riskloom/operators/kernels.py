@@ -1,14 +1,14 @@
-"""NumPy helpers that run inside tasks, each on one bounded slice of rows.
+"""NumPy helpers that run inside tasks, each on one batch of rows at a time.
 
 They are shipped with the task and import nothing from the library, so executors need not have it.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -19,7 +19,9 @@ _DRAWS_PER_HASH = 4
 _MAX_NEWTON_TRIALS = 200
 _LOSS_RESOLUTION = 1e-11
 
-Kernel = Callable[[pd.DataFrame], pd.DataFrame]
+# From the ordered batches of one slice to the columns of its result.
+Columns = Mapping[str, np.ndarray]
+Kernel = Callable[[Iterator[pa.RecordBatch]], Columns]
 
 # A loss with its gradient and Hessian.
 Derivatives = tuple[float, np.ndarray, np.ndarray]
@@ -42,52 +44,67 @@ def _uniform_draws(tokens: np.ndarray, index: int) -> np.ndarray:
     return state.view(np.uint16).reshape(-1, _DRAWS_PER_HASH)
 
 
-def _tally(rows: pd.DataFrame, resamples: int, poisson: np.ndarray) -> pd.DataFrame:
+def _tally(p: np.ndarray, tokens: np.ndarray, bad: np.ndarray, resamples: int, poisson: np.ndarray) -> np.ndarray:
     """Per resample of rows sorted by ``p``: each class's weight, and concordant minus discordant pairs."""
-    bads, goods = rows[rows.bad], rows[~rows.bad]
-    tokens = np.concatenate([bads.token, goods.token]).view(np.uint64)
-    below, through = (np.searchsorted(goods.p.to_numpy(), bads.p.to_numpy(), side) for side in ("left", "right"))
-    good_sums = np.zeros((len(goods) + 1, _DRAWS_PER_HASH), dtype=np.int64)
+    n_bads, tokens = bad.sum(), np.concatenate([tokens[bad], tokens[~bad]]).view(np.uint64)
+    below, through = (np.searchsorted(p[~bad], p[bad], side) for side in ("left", "right"))
+    good_sums = np.zeros((len(p) - n_bads + 1, _DRAWS_PER_HASH), dtype=np.int64)
     blocks = []
     for index in range(math.ceil(resamples / _DRAWS_PER_HASH)):
         weights = poisson.take(_uniform_draws(tokens, index))
-        bad_weights = weights[: len(bads)]
-        np.cumsum(weights[len(bads) :], axis=0, out=good_sums[1:])
+        bad_weights = weights[:n_bads]
+        np.cumsum(weights[n_bads:], axis=0, out=good_sums[1:])
         margins = good_sums.take(below, axis=0) + good_sums.take(through, axis=0) - good_sums[-1]
         blocks.append(np.array([bad_weights.sum(axis=0), good_sums[-1], np.einsum("ij,ij->j", bad_weights, margins)]))
-    tally = pd.DataFrame(np.hstack(blocks).T[:resamples], columns=["bads", "goods", "lead"], dtype=float)
-    return tally.assign(resample=np.arange(resamples), low=rows.p.iloc[0])
+    return np.hstack(blocks)[:, :resamples].astype(float)
 
 
-def resample_slice(rows: pd.DataFrame, resamples: int) -> pd.DataFrame:
+def resample_slice(batches: Iterator[pa.RecordBatch], resamples: int) -> Columns:
     """Tally a slice's lowest score, its highest and those between apart, as ties may cross its ends."""
-    rows = rows.sort_values("p")
-    part = np.where(rows.p == rows.p.iloc[0], 0, np.where(rows.p == rows.p.iloc[-1], 2, 1))
-    poisson = _poisson_table()
-    return pd.concat([_tally(piece, resamples, poisson) for _, piece in rows.groupby(part)])
-
-
-def pool_adjacent(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring score ranges ``(low, high, bads, n)`` until their bad rates strictly rise."""
-    columns = ["low", "high", "bads", "n"]
-    pooled: list[tuple[float, float, int, int]] = []
-    for low, high, bads, n in blocks.sort_values("low")[columns].itertuples(index=False, name=None):
-        while pooled and pooled[-1][2] * n >= bads * pooled[-1][3]:
-            low, _, earlier_bads, earlier_n = pooled.pop()
-            bads, n = bads + earlier_bads, n + earlier_n
-        pooled.append((low, high, bads, n))
-    return pd.DataFrame(pooled, columns=columns)
+    poisson, lows, tallies = _poisson_table(), [], []
+    for batch in batches:
+        p, tokens, bad = (batch[name].to_numpy(zero_copy_only=False) for name in ("p", "token", "bad"))
+        for start, end in pairwise(sorted({0, p.searchsorted(p[0], "right"), p.searchsorted(p[-1]), len(p)})):
+            tally = _tally(p[start:end], tokens[start:end], bad[start:end], resamples, poisson)
+            if lows and lows[-1] == p[start]:
+                tallies[-1] += tally
+                continue
+            if len(lows) == 3:
+                (bads, goods, _), higher = tallies[1], tallies.pop()
+                higher[2] += higher[0] * goods - higher[1] * bads
+                tallies[1] += higher
+                lows.pop()
+            lows.append(p[start])
+            tallies.append(tally)
+    bads, goods, lead = np.hstack(tallies)
+    resample = np.tile(np.arange(resamples, dtype=np.int32), len(lows))
+    return {"resample": resample, "low": np.repeat(lows, resamples), "bads": bads, "goods": goods, "lead": lead}
+
+
+def pool_adjacent(batches: Iterator[pa.RecordBatch]) -> Columns:
+    """Merge neighbouring score ranges ``(low, high, bads, n)`` until their bad rates strictly rise.
+
+    Each pass merges every run of falling rates at once, and only the pooled ranges outlast a batch.
+    """
+    pooled = {"low": np.empty(0), "high": np.empty(0), "bads": np.empty(0, np.int64), "n": np.empty(0, np.int64)}
+    for batch in batches:
+        low, high, bads, n = (np.concatenate([kept, batch[name].to_numpy()]) for name, kept in pooled.items())
+        while len(starts := np.flatnonzero(np.diff(bads / n, prepend=-1) > 0)) < len(n):
+            low, high = low[starts], np.maximum.reduceat(high, starts)
+            bads, n = np.add.reduceat(bads, starts), np.add.reduceat(n, starts)
+        pooled = {"low": low, "high": high, "bads": bads, "n": n}
+    return pooled
 
 
-def logistic_curve(bins: pd.DataFrame) -> pd.DataFrame:
+def logistic_curve(batches: Iterator[pa.RecordBatch]) -> Columns:
     """The slope and intercept of least penalized log loss over binned moments; no row if a class is absent.
 
     Each bin is replaced by the two weighted points that share its first three moments.
     """
-    bins = bins.sort_values("bin")
+    bins = pa.Table.from_batches(batches).to_pandas()
     n, bads = bins.n.sum(), bins.bads.sum()
     if bads in (0, n):
-        return pd.DataFrame(columns=["slope", "intercept", "binned_for"], dtype=float)
+        return dict.fromkeys(("slope", "intercept", "binned_for"), np.empty(0))
 
     origin = bins.center.median()
     half_skew = bins.asymmetry.to_numpy() / 2
@@ -103,7 +120,8 @@ def logistic_curve(bins: pd.DataFrame) -> pd.DataFrame:
 
     start = np.array([0.0, math.log(bads / (n - bads))])
     slope, level = newton_minimum(derivatives, start, penalty=np.array([1 / bins.c.iloc[0], 0.0]))
-    return pd.DataFrame({"slope": [slope], "intercept": level - slope * origin, "binned_for": bins.binned_for.iloc[0]})
+    curve = {"slope": slope, "intercept": level - slope * origin, "binned_for": bins.binned_for.iloc[0]}
+    return {name: np.array([value]) for name, value in curve.items()}
 
 
 def log_loss_terms(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -143,13 +161,22 @@ def newton_minimum(
         weights, least, step = trial, loss, -np.linalg.solve(hessian + np.diag(penalty), gradient)
         if -gradient @ step < _LOSS_RESOLUTION * loss:
             return weights + step
-    return weights
+    raise ArithmeticError(f"Newton's method did not converge in {_MAX_NEWTON_TRIALS} trials")
+
 
+def slice_by_slice(kernel: Kernel, keys: Sequence[str]) -> Callable[[Iterator], Iterator]:
+    """Wrap a kernel for ``mapInArrow`` on rows sorted by ``keys``, so that no slice is ever held whole."""
 
-def keeping_keys(kernel: Kernel, keys: Sequence[str]) -> Kernel:
-    """Wrap a kernel for ``applyInPandas`` so that its result rows carry their group's keys."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            yield from (batch.slice(start, end - start) for start, end in pairwise([*starts, batch.num_rows]))
 
-    def apply(rows: pd.DataFrame) -> pd.DataFrame:
-        return kernel(rows).assign(**{key: rows[key].iloc[0] for key in keys})
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in groupby(pieces(batches), lambda piece: piece.select(keys).slice(0, 1)):
+            result = pa.record_batch(kernel(own))
+            repeated = key.take(np.zeros(result.num_rows, np.int64))
+            yield pa.record_batch(repeated.columns + result.columns, names=[*keys, *result.column_names])
 
     return apply

@@ -6,14 +6,14 @@ own window, and the totals of the slices before it are carried in from a table w
 That table is broadcast; ``slices.MAX_CUTS`` bounds it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import named
-from riskloom.operators.slices import SLICE, in_slices
+from riskloom.functions.sql import named, one_of
+from riskloom.operators.slices import SLICE, Sliced, in_slices
 
 _MERGE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -55,10 +55,26 @@ def group_sum(value: str) -> Fold:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    large: Collection[int] | None = None,
 ) -> DataFrame:
-    """Add one column per fold, taken per ``keys`` group along the ascending ``order`` columns."""
-    sliced, partition, is_cut = in_slices(rows, keys, order)
+    """Add one column per fold, taken per ``keys`` group along the ascending ``order`` columns.
+
+    A caller that knows the ``large`` values of the first key spares all other rows the checkpoint that
+    finding large groups takes. They get a plain window.
+    """
+    if large is None:
+        return _folded(in_slices(rows, keys, order), keys, order, folds)
+    is_large = f"coalesce({one_of(keys[0], sorted(large))}, false)"
+    ordinary = _folded(Sliced(rows.where(f"NOT {is_large}"), list(keys)), keys, order, folds)
+    return ordinary.unionByName(running(rows.where(is_large), keys, order, folds)) if large else ordinary
+
+
+def _folded(slices: Sliced, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    sliced, partition, is_cut, _ = slices
     within = sliced.selectExpr(
         "*",
         *(
@@ -80,7 +96,7 @@ def running(
     return (
         within.alias("own")
         .join(carried, F.expr(same_slice), "left")
-        .select(*(f"own.{column}" for column in rows.columns), *named(merged))
+        .select(*(f"own.{column}" for column in sliced.columns if column != SLICE), *named(merged))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import one_of
-from riskloom.operators.kernels import Kernel, keeping_keys
+from riskloom.operators.kernels import Kernel, slice_by_slice
 from riskloom.operators.search import SortedList
 from riskloom.sources.checkpoints import measured
 
@@ -23,27 +23,43 @@ MIN_SLICE_ROWS = 50_000
 # A group of fewer such slices is faster in one task than with the extra pass that cuts need.
 MIN_SLICES = 6
 
-# Slices grow with the table so that about half this many cuts are expected at most. The cuts, and
-# tables with a row per slice, can therefore be sent to every executor.
+# Slices grow with the table so that about half this many cuts are expected at most, and a cut holds only
+# the beginning of a text. The cuts, and tables with a row per slice, can therefore be sent to every executor.
 MAX_CUTS = 32_768
+MAX_CUT_CHARS = 64
 SAMPLED_ROWS_PER_SLICE = 32
 
 
 class Sliced(NamedTuple):
-    """Rows, the columns that name one task's share of them, and SQL that is true in groups that were cut."""
+    """Rows, the columns that name one task's share of them, and SQL that is true in groups that were cut.
+
+    There, ``SLICE`` is at most ``n_cuts``.
+    """
 
     rows: DataFrame
     partition: list[str]
     is_cut: str | None = None
+    n_cuts: int = 0
 
-    def apply(self, kernel: Kernel, schema: str) -> DataFrame:
-        """Run a pandas function on each slice. Its rows, of ``schema``, get the group's keys in front."""
-        keys = [column for column in self.partition if column != SLICE]
-        key_types = [f"{name} {data_type}" for name, data_type in self.rows.select(*keys).dtypes]
+    def apply(self, kernel: Kernel, order: Sequence[str], schema: str) -> DataFrame:
+        """Stream each slice through a kernel in ``order``. Its rows, of ``schema``, get the slice's columns first."""
+        key_types = [f"{name} {data_type}" for name, data_type in self.rows.select(*self.partition).dtypes]
         # A fixed number of tasks, since adaptive execution would merge them by bytes and not by work.
         tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = self.rows.repartition(tasks, *self.partition).groupBy(*self.partition)
-        return slices.applyInPandas(keeping_keys(kernel, keys), ", ".join([*key_types, schema]))
+        slices = self.rows.repartition(tasks, *self.partition).sortWithinPartitions(*self.partition, *order)
+        return slices.mapInArrow(slice_by_slice(kernel, self.partition), ", ".join([*key_types, schema]))
+
+
+def large_groups(rows: DataFrame, key: str, rows_each: int = 1) -> frozenset[int]:
+    """The ids in column ``key`` whose groups are too large for one task if each row grows to ``rows_each``.
+
+    They are found from a sample of that column alone. Only the largest are listed; any beyond them holds no
+    more of the table than one slice does.
+    """
+    least = MIN_SLICES * _smallest_slice(rows) / rows_each
+    share = min(SAMPLED_ROWS_PER_SLICE / least, 1.0)
+    counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count().where(f"count >= {share * least}")
+    return frozenset(row[key] for row in counts.orderBy(F.desc("count"), key).limit(MAX_CUTS // 2).collect())
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_cost: int = 1) -> Sliced:
@@ -54,7 +70,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     Work that is ``row_cost`` times dearer per row than a window gets slices that much smaller.
     """
     stored, size = measured(rows)
-    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_CONF, str(MIN_SLICE_ROWS))) // row_cost
+    smallest = _smallest_slice(rows) // row_cost
     slice_rows = max(smallest, 2 * size["n"] // MAX_CUTS + 1)
     large_group = max(MIN_SLICES * smallest, slice_rows)
     if size["n"] < large_group:
@@ -70,7 +86,11 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     ranked = cuts.with_rank(stored, F.expr(f"struct({', '.join(position)})"), SLICE)
     sliced = ranked.withColumn(SLICE, F.expr(f"if({is_cut}, {SLICE}, {group})"))
     # The slice comes first because Spark sorts fastest when its first key tells most rows apart.
-    return Sliced(sliced, [SLICE, *keys], is_cut)
+    return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items))
+
+
+def _smallest_slice(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_CONF, str(MIN_SLICE_ROWS)))
 
 
 def _cut_points(positions: DataFrame, order: Sequence[str], slice_rows: int, large_group: int) -> DataFrame:
@@ -83,4 +103,5 @@ def _cut_points(positions: DataFrame, order: Sequence[str], slice_rows: int, lar
         .withColumns({"_place": F.row_number().over(in_order), "_sampled": F.count("*").over(whole)})
         .where(f"pmod(_place, {stride}) = 0 AND _sampled >= {large_group * stride // slice_rows}")
         .select(positions.columns)
+        .withColumns({name: F.substring(name, 1, MAX_CUT_CHARS) for name, kind in positions.dtypes if kind == "string"})
     )

@@ -7,6 +7,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from riskloom.functions.sql import inline_rows, literal, named, quoted
 from riskloom.sources.checkpoints import measured
@@ -34,12 +35,23 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, **aggregates: str) -> Self:
-        return cls(*measured(rows, text_bytes="coalesce(sum(octet_length(to_json(struct(*)))), 0)", **aggregates))
+        return cls(*measured(rows, n_bytes=f"coalesce(sum({_row_bytes(rows.schema)}), 0)", **aggregates))
 
     @property
     def for_join(self) -> DataFrame:
         """Marked for broadcast if its size allows. Else it is shuffled, and adaptive execution splits skew."""
-        return F.broadcast(self.rows) if self.found["text_bytes"] <= BROADCAST_BYTES else self.rows
+        return F.broadcast(self.rows) if self.found["n_bytes"] <= BROADCAST_BYTES else self.rows
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for a row's size: eight bytes per column and for its nulls, plus what varies in length."""
+    sizes = [str(8 * (len(schema) + 1))]
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return " + ".join(sizes)
 
 
 def counts_by_column(

@@ -25,31 +25,36 @@ def application_features(spark: SparkSession, data_dir: str, settings: Settings
 def contract_history_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's earlier contracts, summarized at every application and decision time."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, contract_history.contract_totals(portfolio.contracts))
+    history = contract_history.contract_totals(portfolio.contracts, portfolio.large_borrowers)
+    return _at_every_decision(portfolio, history)
 
 
 def contract_history_modes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's most frequent product, channel, type and refusal code at those same times."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, contract_history.contract_modes(portfolio.contracts))
+    history = contract_history.contract_modes(portfolio.contracts, portfolio.large_borrowers)
+    return _at_every_decision(portfolio, history)
 
 
 def payment_history_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each customer paid the installments that had fallen due by every application and decision."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, payment_history.payments_due(portfolio.ledger, settings.mask_later_payments))
+    ledger, large = portfolio.payment_ledger, portfolio.large_payers
+    return _at_every_decision(portfolio, payment_history.payments_due(ledger, large, settings.mask_later_payments))
 
 
 def payment_history_leak_free(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payment features from payments already made, with a count of those the usual features leak."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, payment_history.payments_made(portfolio.ledger))
+    history = payment_history.payments_made(portfolio.payment_ledger, portfolio.large_payers)
+    return _at_every_decision(portfolio, history)
 
 
 def payment_history_uncut(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exploratory payment features over all installments of earlier contracts, whenever due."""
     portfolio = Portfolio(spark, data_dir, settings)
-    return _at_every_decision(portfolio, payment_history.payments_of_earlier_contracts(portfolio.ledger))
+    history = payment_history.payments_of_earlier_contracts(portfolio.payment_ledger, portfolio.large_borrowers)
+    return _at_every_decision(portfolio, history)
 
 
 def training_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

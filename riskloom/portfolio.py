@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import with_register
-from riskloom.features.assembly import REQUEST_COLUMNS, assemble, read_histories
+from riskloom.features.assembly import REQUEST_COLUMNS, as_requests, assemble, read_histories
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.features.contract_history import MODES, contract_modes, contract_totals
 from riskloom.features.history import History
@@ -16,8 +16,10 @@ from riskloom.features.payment_history import payments_due, payments_of_earlier_
 from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
+from riskloom.operators.slices import large_groups
 from riskloom.operators.splits import ALL_SPLITS, MODEL_SPLITS, with_split
-from riskloom.operators.tables import union_all
+from riskloom.operators.tables import Lookup, union_all
+from riskloom.session import concurrently
 from riskloom.settings import DEFAULTS, FirstPaymentLabel, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import Extract
@@ -31,6 +33,9 @@ REQUEST_KEY = ["id_contrato", "split"]
 TRAINING_FRONT = ("id_contrato", "id_cliente", "ref_date", PRIMARY, SECONDARY, "split")
 SCORING_FRONT = ("id_cliente", "ref_date")
 
+# A contract is a request and up to four events.
+TIMELINE_ROWS_PER_CONTRACT = 5
+
 
 class Portfolio:
     """A lender's customers, applications, contracts and installments under one set of settings."""
@@ -42,7 +47,7 @@ class Portfolio:
     def with_first_payment_label(self, label: FirstPaymentLabel) -> Self:
         """The same extract under another primary label, sharing the stored ledger."""
         other = type(self)(self.extract.spark, self.extract.data_dir, replace(self.settings, first_payment=label))
-        other.extract, other.stored_ledger = self.extract, self.stored_ledger
+        other.extract, other.ledger, other.stored_ledger = self.extract, self.stored_ledger, self.stored_ledger
         return other
 
     @cached_property
@@ -61,14 +66,24 @@ class Portfolio:
     @cached_property
     def ledger(self) -> DataFrame:
         """Latest installments with their contracts. It is lazy, so filters on it reach the scans."""
-        records = self.extract.typed(INSTALLMENTS).drop("valor_previsto_parcela", "valor_pago_parcela")
-        return cleaning.ledger(cleaning.latest_installments(records), self.contracts)
+        records = self.extract.typed(INSTALLMENTS)
+        return cleaning.ledger(records, self.contracts, large_groups(records, "id_contrato"))
 
     @cached_property
     def stored_ledger(self) -> DataFrame:
         """The ledger computed once, for work that reads it several times."""
         return checkpointed(self.ledger)
 
+    @cached_property
+    def large_borrowers(self) -> frozenset[int]:
+        """The customers whose timeline of contracts is too long for one task."""
+        return large_groups(self.contracts, "id_cliente", TIMELINE_ROWS_PER_CONTRACT)
+
+    @cached_property
+    def large_payers(self) -> frozenset[int]:
+        """The customers whose timeline of requests and installments is too long for one task."""
+        return self.large_borrowers | large_groups(self.extract.typed(INSTALLMENTS), "id_cliente")
+
     def past_requests(self, splits: Sequence[str] = ALL_SPLITS) -> DataFrame:
         """The requests behind the contracts of some splits that are fit and old enough for a label."""
         cohort = self.settings.cohort
@@ -82,22 +97,32 @@ class Portfolio:
     @cached_property
     def open_requests(self) -> DataFrame:
         """The applications that wait for a decision."""
-        return self.applications.selectExpr("id_cliente", "data_solicitacao AS ref_date", *REQUEST_COLUMNS)
+        return as_requests(self.applications)
 
     def training_applications(self) -> DataFrame:
         """The labelled contracts with their split and the values of the request behind each."""
-        labelled = self.past_requests().join(self._labels(self.ledger), REQUEST_KEY)
+        labelled = self.past_requests().join(self._labels(self.ledger), "id_contrato")
         return labelled.select(*TRAINING_FRONT, *REQUEST_COLUMNS).withColumnRenamed("ref_date", "data_decisao")
 
     def training_features(self, splits: Sequence[str] = ALL_SPLITS, features: FeatureSet = FULL) -> DataFrame:
         """Labels, split and features of the labelled contracts of some splits, as of their decision."""
-        return self._labelled_features(self.past_requests(splits), features, "inner")
+        return self._labelled_features(self.past_requests(splits), ["id_contrato"], features, "inner")
 
     def scoring_features(self) -> DataFrame:
         """Features of every open application, as of the time it was made."""
-        requests, keys = self.open_requests, ["id_cliente"]
-        histories = read_histories(requests, keys, *self._histories(FULL, lambda: self.ledger))
-        return assemble(with_register(requests, self.customers), keys, histories, SCORING_FRONT, FULL)
+        return self.request_features(self.open_requests, "id_cliente")
+
+    def request_features(self, requests: DataFrame, key: str, one_of_many: bool = False) -> DataFrame:
+        """The unique ``key``, ``ref_date`` and the features of any requests.
+
+        For ``one_of_many`` batches the ledger is stored, and only the batch's customers get a timeline.
+        """
+        ledger, contracts = self.stored_ledger if one_of_many else self.payment_ledger, self.contracts
+        if one_of_many:
+            asking = Lookup.of(requests.select("id_cliente")).for_join
+            ledger, contracts = (rows.join(asking, "id_cliente", "left_semi") for rows in (ledger, contracts))
+        histories = read_histories(requests, [key], *self._histories(FULL, contracts, ledger))
+        return assemble(with_register(requests, self.customers), [key], histories, [key, "ref_date"], FULL)
 
     @cached_property
     def modelling_table(self) -> DataFrame:
@@ -110,27 +135,37 @@ class Portfolio:
         """Both feature tables, stored, from a single pass over the histories."""
         applications = self.open_requests.selectExpr("*", "id_cliente AS id_contrato", f"'{OPEN}' AS split")
         requests = union_all([self.past_requests(splits), applications])
-        table = checkpointed(self._labelled_features(requests, features, "left"))
-        applicants = table.where(f"split = '{OPEN}'").select(*SCORING_FRONT, *features.columns)
-        return table.where(f"{PRIMARY} IS NOT NULL"), applicants
-
-    def _labelled_features(self, requests: DataFrame, features: FeatureSet, label_join: str) -> DataFrame:
-        histories = read_histories(requests, REQUEST_KEY, *self._histories(features, lambda: self.stored_ledger))
-        labels = self._labels(self.stored_ledger if features.numeric else self.ledger)
-        rows = with_register(requests, self.customers).join(labels, REQUEST_KEY, label_join)
-        return assemble(rows, REQUEST_KEY, histories, TRAINING_FRONT, features)
-
-    def _histories(self, features: FeatureSet, ledger: Callable[[], DataFrame]) -> Iterator[Callable[[], History]]:
-        """Builders of the histories that a feature set needs. Only the one of payments waits for the ledger."""
+        table = checkpointed(self._labelled_features(requests, REQUEST_KEY, features, "left"))
+        columns = features.present_in(table.columns).columns
+        applicants = table.where(f"split = '{OPEN}'").select(*SCORING_FRONT, *columns)
+        return table.where(f"split <> '{OPEN}' AND {PRIMARY} IS NOT NULL"), applicants
+
+    @cached_property
+    def payment_ledger(self) -> DataFrame:
+        """The ledger is stored only if some timelines are sliced, as those are computed in a pass of their own."""
+        _, large = concurrently(self.extract.spark, lambda: self.ledger, lambda: self.large_payers)
+        return self.stored_ledger if large else self.ledger
+
+    def _labelled_features(
+        self, requests: DataFrame, keys: Sequence[str], features: FeatureSet, label_join: str
+    ) -> DataFrame:
+        ledger = self.payment_ledger if features.numeric else self.ledger
+        histories = read_histories(requests, keys, *self._histories(features, self.contracts, ledger))
+        rows = with_register(requests, self.customers).join(self._labels(ledger), "id_contrato", label_join)
+        return assemble(rows, keys, histories, TRAINING_FRONT, features)
+
+    def _histories(
+        self, features: FeatureSet, contracts: DataFrame, ledger: DataFrame
+    ) -> Iterator[Callable[[], History]]:
+        """Builders of the histories that a feature set needs."""
         if MODES.keys() & features.categorical:
-            yield lambda: contract_modes(self.contracts)
+            yield lambda: contract_modes(contracts, self.large_borrowers)
         if features.numeric:
-            yield lambda: contract_totals(self.contracts)
+            yield lambda: contract_totals(contracts, self.large_borrowers)
             if features.exploratory:
-                yield lambda: payments_of_earlier_contracts(ledger())
+                yield lambda: payments_of_earlier_contracts(ledger, self.large_borrowers)
             else:
-                yield lambda: payments_due(ledger(), self.settings.mask_later_payments)
+                yield lambda: payments_due(ledger, self.large_payers, self.settings.mask_later_payments)
 
     def _labels(self, ledger: DataFrame) -> DataFrame:
-        labels = with_split(both_labels(ledger, self.settings), "data_decisao", self.settings.splits)
-        return labels.select(*REQUEST_KEY, PRIMARY, SECONDARY).hint("merge")
+        return both_labels(ledger, self.settings).select("id_contrato", PRIMARY, SECONDARY).hint("merge")

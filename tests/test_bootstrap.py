@@ -86,12 +86,14 @@ def test_histogram_holds_every_resample_behind_an_interval(results):
         assert sum(b["n"] for b in bins if b["bin_high"] < row["auc_low"]) <= 25
 
 
-def test_draws_do_not_depend_on_slices_even_when_ties_cross_them(spark, unruly_dir):
+def test_draws_do_not_depend_on_slices_or_batches_even_when_ties_cross_them(spark, unruly_dir):
     def aucs(session):
         scored = read_score_log(session, unruly_dir).where("model IN ('champion', 'coarse', 'constant')")
         return by_key(resampled_aucs(scored, ["model"], resamples=10, seed=42), "model", "resample")
 
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     assert aucs(session_with(spark, {MIN_SLICE_ROWS_CONF: "60"})) == aucs(spark)
+    assert aucs(session_with(spark, small_batches)) == aucs(spark)
 
 
 def test_a_model_with_the_same_order_never_beats_the_baseline(spark, unruly_dir):

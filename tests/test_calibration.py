@@ -7,6 +7,7 @@ import pytest
 from riskloom.models import isotonic
 from riskloom.models.calibration import Calibrator
 from riskloom.models.sigmoid import fit_sigmoid
+from riskloom.operators.kernels import newton_minimum
 from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
 from riskloom.plans import calibration
 from tests.support import (
@@ -130,7 +131,9 @@ def test_histogram_shows_the_calibrated_test_scores(results, groups):
 
 def test_isotonic_is_the_same_when_sliced_and_too_large_to_inline(spark, unruly_dir, results, monkeypatch):
     monkeypatch.setattr(isotonic, "MAX_INLINE_STEPS", 0)
-    at_scale = calibration.isotonic_calibration(session_with(spark, {MIN_SLICE_ROWS_CONF: "8"}), unruly_dir)
+    monkeypatch.setattr(isotonic, "MERGED_SLICES", 4)
+    session = session_with(spark, {MIN_SLICE_ROWS_CONF: "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    at_scale = calibration.isotonic_calibration(session, unruly_dir)
     assert_same_rows(at_scale, results["isotonic_calibration"], tolerance=0)
 
 
@@ -151,6 +154,14 @@ def test_sigmoid_is_exact_for_crowded_steep_and_separable_scores(spark, caplog):
     assert "1 calibration curve(s) have a slope of 0 or less" in caplog.text
 
 
+def test_solvers_that_do_not_converge_say_so(spark, monkeypatch):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        newton_minimum(lambda weights: (-weights[0], -np.ones(1), np.eye(1)), np.zeros(1), np.zeros(1))
+    monkeypatch.setattr("riskloom.models.sigmoid.MAX_BINNINGS", 1)
+    with pytest.raises(ArithmeticError, match="still steepening"):
+        fit_sigmoid(frame(spark, "k int, p double, y int", [(0, 0.49, 0), (0, 0.51, 1)]), ["k"])
+
+
 def test_scores_stay_as_they_are_when_validation_lacks_a_class(spark, caplog):
     scored = frame(spark, "split string, p double, y int", [("val", 0.25, 0), ("test", 0.5, 1)])
     rows = records(Calibrator.fit(scored, "sigmoid").transform(scored))

@@ -2,14 +2,80 @@
 
 import re
 
+import pytest
+
 from riskloom.features.applicant import with_register
 from riskloom.operators import tables
 from riskloom.operators.labels import first_payment_labels
+from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
+from riskloom.operators.submission import rejected
+from riskloom.plans.labels_sql import TRAINING_APPLICATIONS
 from riskloom.plans.policy import band_drilldown
 from riskloom.portfolio import Portfolio
-from tests.support import final_plan, session_with
+from tests.support import assert_same_rows, final_plan, read_extract, run_sql, session_with, write_extract
+from tests.unruly import HOT_CUSTOMER
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The tables that get checkpointed during a test."""
+    stored, original = [], type(spark.range(0)).checkpoint
+
+    def checkpoint(rows):
+        result = original(rows)
+        stored.append(result)
+        return result
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    return stored
+
+
+def shuffles_above(rows, table):
+    """For each scan of a table in a query's plan, how many shuffles its rows go through."""
+
+    def walk(node, shuffles):
+        if node.nodeName().startswith("Scan") and table in node.toString():
+            yield shuffles
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index), shuffles + (node.nodeName() == "Exchange"))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), 0))
+
+
+def test_installments_are_shuffled_once_on_their_way_to_the_labelled_contracts(spark, smallest_dir):
+    portfolio = Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir)
+    assert shuffles_above(portfolio.training_applications(), "historico_parcelas") == [1]
+
+
+def test_a_flooded_contract_goes_its_own_way_to_the_same_labels(spark, unruly_dir, tmp_path):
+    extract = read_extract(unruly_dir)
+    contract = run_sql(TRAINING_APPLICATIONS, unruly_dir)[0]["id_contrato"]
+    own = [row for row in extract["historico_parcelas"] if row["id_contrato"] == contract]
+    extract["historico_parcelas"] += [row | {"numero_parcela": number} for row in own for number in range(10, 1000)]
+    folder = write_extract(tmp_path, **extract)
+    portfolio = Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST | {MIN_SLICE_ROWS_CONF: "50"}), folder)
+    assert re.search(r"hashpartitioning\(id_contrato#\d+L, numero_parcela", final_plan(portfolio.ledger))
+    assert_same_rows(portfolio.training_applications(), run_sql(TRAINING_APPLICATIONS, folder))
+
+
+def test_the_feature_table_of_ordinary_customers_needs_no_checkpoint(spark, smallest_dir, checkpoints):
+    plan = final_plan(Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir).training_features())
+    assert checkpoints == []
+    assert len(re.findall("FileScan .*historico_parcelas", plan.partition("== Initial Plan ==")[0])) == 1
+
+
+def test_only_the_timelines_of_a_large_customer_are_stored_and_sliced(spark, unruly_dir, checkpoints):
+    features = Portfolio(session_with(spark, {MIN_SLICE_ROWS_CONF: "40"}), unruly_dir).training_features()
+    timelines = [rows for rows in checkpoints if "ref_date" in rows.columns]
+    assert {row.id_cliente for rows in timelines for row in rows.collect()} == {HOT_CUSTOMER}
+    assert "hashpartitioning(_slice" in final_plan(features)
 
 
 def test_label_filters_reach_the_scans_and_unused_columns_stay_unread(spark, smallest_dir):
@@ -27,17 +93,19 @@ def test_a_band_is_cut_to_its_first_rows_before_the_shuffle(spark, smallest_dir)
 
 
 def test_the_register_join_splits_a_customer_with_a_third_of_the_requests(spark):
-    small_limits = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    session = session_with(spark, NO_AUTOMATIC_BROADCAST | small_limits)
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST | SMALL_SKEW_LIMITS)
     requests = session.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id_cliente", "xxhash64(id)")
     customers = session.range(60_000).selectExpr("id + 0 AS id_cliente")
     assert "skew=true" in final_plan(with_register(requests, customers))
 
 
+def test_the_join_of_rejected_scores_splits_an_id_with_a_third_of_the_rows(spark):
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST | SMALL_SKEW_LIMITS)
+    received = session.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id_cliente", "sin(id) AS p")
+    screened = session.range(60_000).selectExpr("id + 0 AS id_cliente", "'repeated_id' AS failed_check")
+    assert "skew=true" in final_plan(rejected(received, screened))
+
+
 def test_a_lookup_table_is_broadcast_only_up_to_its_size_limit(spark, monkeypatch):
     session = session_with(spark, NO_AUTOMATIC_BROADCAST)
     monkeypatch.setattr(tables, "BROADCAST_BYTES", 1000)

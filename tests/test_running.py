@@ -74,6 +74,15 @@ def test_cuts_stay_bounded_however_small_slices_are_asked_to_be(spark):
     assert running(rows, ["k"], ["id"], {"n": running_count()}).where("n = id + 1").count() == 100_000
 
 
+def test_cuts_hold_only_the_beginning_of_long_texts(spark):
+    session = session_with(spark, {MIN_SLICE_ROWS_CONF: "10"})
+    rows = session.range(300).selectExpr("0 AS k", "id", "lpad(id, 3, '0') || repeat('long ', 1000) AS text")
+    counted = running(rows, ["k"], ["text"], {"n": running_count()})
+    plan = counted._jdf.queryExecution().analyzed().toString()
+    assert "long " in plan and "long " * 20 not in plan
+    assert counted.where("n = id + 1").count() == 300
+
+
 @pytest.mark.parametrize("size", [0, 1, 8, 37])
 def test_search_agrees_with_bisect(spark, size):
     items = sorted(random.Random(size).choices(range(30), k=size))
