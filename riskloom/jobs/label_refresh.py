@@ -6,10 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql import named
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels
 from riskloom.portfolio import Portfolio
 from riskloom.settings import DEFAULTS, Settings
-from riskloom.sources.keyed_table import VERSION, KeyedTable
+from riskloom.sources.keyed_table import DELETED, VERSION, KeyedTable
 from riskloom.sources.outputs import Outputs
 
 REFRESH_INTERVAL = timedelta(days=92)
@@ -34,19 +35,21 @@ def label_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def refresh_labels(table: KeyedTable, ledger: DataFrame, snapshot: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """Upsert the labels that are new or different at a snapshot, and return the whole table.
+    """Store what is new, different or no longer eligible at a snapshot, and return the whole table.
 
     ``change_type`` compares with the table before this snapshot, so repeating a refresh, whether it
-    finished or not, gives the same result. A stored label is never withdrawn.
+    finished or not, gives the same result.
     """
     version = int(snapshot.strftime("%Y%m%d"))
     current = both_labels(ledger, replace(settings, cohort=replace(settings.cohort, snapshot=snapshot)))
-    targets = f"struct({PRIMARY}, {SECONDARY})"
-    stored = table.read(before=version).selectExpr("id_contrato", f"{targets} AS stored")
+    parts = {"targets": f"struct({PRIMARY}, {SECONDARY})", "terms": "struct(id_cliente, data_decisao)"}
+    stored = table.read(before=version).select("id_contrato", *named(parts))
+    same_targets, same_terms = (f"{name} <=> {value}" for name, value in parts.items())
+    change_type = f"CASE WHEN targets IS NULL THEN 'inserted' WHEN {same_targets} THEN 'unchanged' ELSE 'updated' END"
     changes = (
-        current.join(stored, "id_contrato", "left")
-        .where(f"NOT (stored <=> {targets})")
-        .selectExpr("*", "if(stored IS NULL, 'inserted', 'updated') AS change_type")
+        current.join(stored, "id_contrato", "full")
+        .where(f"NOT ({same_targets} AND {same_terms})")
+        .selectExpr("*", f"{change_type} AS change_type", f"{PRIMARY} IS NULL AS {DELETED}")
     )
     table.upsert(changes, version)
     return table.read_with_versions().selectExpr(

@@ -54,6 +54,11 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark wrote the table in that folder to its end."""
     file_system, marker = hadoop_path(spark, child(folder, "_SUCCESS"))

@@ -1,31 +1,92 @@
 """Streams of raw records: from a landing folder, or replayed from an extract for a backfill."""
 
+import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources.extract import Extract, conform
+from riskloom.sources.folders import child, folder_bytes, subfolders
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import SCHEMAS
 
-REPLAY_BATCHES = 3
+log = logging.getLogger(__name__)
 
+BATCH_BYTES = 4 << 30
 
-def arriving(spark: SparkSession, folder: str, table: str, file_schema: StructType, files_per_batch: int) -> DataFrame:
-    """The typed records of one raw table as Parquet files with ``file_schema`` land in a folder."""
-    files = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+# A replay is split into at least this many batches, and into files of at most this many rows.
+MIN_REPLAY_BATCHES = 3
+MAX_FILE_ROWS = 2_000_000
+
+_GENERATION = "generation-"
+
+
+class Replay(NamedTuple):
+    """A stream, and the folder in which its job must keep its tables and its progress."""
+
+    records: DataFrame
+    folder: Outputs
+
+
+def arriving(
+    spark: SparkSession, folder: str, table: str, file_schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The typed records of one raw table as Parquet files land in a folder, in batches of limited size."""
+    files = spark.readStream.schema(file_schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
     return conform(files, SCHEMAS[table])
 
 
-def replayed(extract: Extract, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of a table's rows, unchanged, as a stream of about that many batches.
+def replayed(extract: Extract, table: str, outputs: Outputs, batch_bytes: int = BATCH_BYTES) -> Replay:
+    """A stream that delivers every row of an extract's table exactly once, over any number of runs.
 
-    They are landed in the output folder once; a restarted stream finds the same files there.
+    Each run lands what the earlier ones have not: the files added to the table, or, if its files were
+    rewritten, the rows added to them. A stream cannot take rows back, so if some were changed or removed
+    it starts over in a new subfolder and leaves the old one as it is.
     """
-    stored = extract.stored(table)
-    if not outputs.has("landing"):
-        rows_per_file = max(math.ceil(stored.count() / batches), 1)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(outputs.path("landing"), mode="overwrite")
-    files = len(extract.spark.read.schema(stored.schema).parquet(outputs.path("landing")).inputFiles())
-    return arriving(extract.spark, outputs.path("landing"), table, stored.schema, math.ceil(files / batches))
+    spark, stored = extract.spark, extract.stored(table)
+    about_file = ["_metadata.file_path", "_metadata.file_size", "unix_millis(_metadata.file_modification_time)"]
+    files = {path: stamp for path, *stamp in stored.selectExpr(*about_file).distinct().collect()}
+
+    generation = max(sum(name.startswith(_GENERATION) for name in subfolders(spark, outputs.folder)), 1)
+    landing = _Landing(outputs, generation)
+    if landing.source_files != files:
+        added = landing.rows_added(stored, files)
+        if added is None:
+            log.warning("rows of %s were changed or removed since the last run, so its stream starts over", table)
+            landing, added = _Landing(outputs, generation + 1), stored
+        landing.deliver(added, files)
+    batch_bytes = min(batch_bytes, folder_bytes(spark, landing.deliveries[-1]) // MIN_REPLAY_BATCHES + 1)
+    return Replay(arriving(spark, landing.delivery("*"), table, stored.schema, batch_bytes), landing.folder)
+
+
+class _Landing:
+    """The deliveries made to one stream. Each counts once the list of source files behind it is written."""
+
+    def __init__(self, outputs: Outputs, generation: int):
+        self.folder = Outputs(outputs.spark, outputs.path(f"{_GENERATION}{generation}"))
+        self.deliveries: list[str] = []
+        while self.folder.has(f"sources-{len(self.deliveries)}"):
+            self.deliveries.append(self.delivery(len(self.deliveries)))
+        last = f"sources-{len(self.deliveries) - 1}"
+        self.source_files = self.folder.read_document(last) if self.deliveries else None
+
+    def delivery(self, number: int | str) -> str:
+        return child(self.folder.path("landing"), str(number))
+
+    def rows_added(self, stored: DataFrame, files: dict[str, list[int]]) -> DataFrame | None:
+        """The table's rows that were not delivered yet, or None if it lacks some that were."""
+        if not self.deliveries:
+            return stored
+        if all(files.get(path) == stamp for path, stamp in self.source_files.items()):
+            return stored.where(F.col("_metadata.file_path").isin(sorted(files.keys() - self.source_files.keys())))
+        delivered = self.folder.spark.read.schema(stored.schema).parquet(*self.deliveries)
+        return stored.exceptAll(delivered) if delivered.exceptAll(stored).first() is None else None
+
+    def deliver(self, rows: DataFrame, files: dict[str, list[int]]) -> None:
+        number, file_rows = len(self.deliveries), min(math.ceil(rows.count() / MIN_REPLAY_BATCHES), MAX_FILE_ROWS)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(self.delivery(number), mode="overwrite")
+        self.folder.write_document(f"sources-{number}", files)
+        self.deliveries.append(self.delivery(number))

@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,19 +17,36 @@ from riskloom.plans.intake_sql import INSTALLMENTS_LATEST
 from riskloom.session import concurrently
 from riskloom.settings import Paths
 from riskloom.sources.extract import Extract
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.keyed_table import DELETED, KeyedTable
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, INSTALLMENTS, SCHEMAS
 from riskloom.streaming import backfills, backfills_sql, maintenance
-from riskloom.streaming.arrivals import arriving
-from tests.support import assert_same_rows, at, by_key, frame, records, run_sql, write_extract, write_table
+from riskloom.streaming.arrivals import arriving, replayed
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    read_extract,
+    records,
+    run_sql,
+    write_extract,
+    write_table,
+)
+
+STREAMS = [
+    (backfills.stream_installments_latest, INSTALLMENTS, INSTALLMENTS_LATEST),
+    (backfills.stream_customer_history, CONTRACTS, backfills_sql.CUSTOMER_PROFILES),
+    (backfills.stream_first_payment_defaults, INSTALLMENTS, backfills_sql.MONTHLY_FIRST_PAYMENT_DEFAULTS),
+    (backfills.stream_policy_decisions, APPLICATIONS, backfills_sql.DECISION_PER_APPLICATION),
+]
 
 
 def land(spark, folder, table, rows):
     """Add one file to a landing folder and return the stream of that folder."""
     folder.mkdir(exist_ok=True)
     write_table(folder / f"{len(os.listdir(folder))}.parquet", table, rows)
-    return arriving(spark, str(folder), table, SCHEMAS[table], files_per_batch=1)
+    return arriving(spark, str(folder), table, SCHEMAS[table], batch_bytes=1)
 
 
 def test_jobs_stopped_between_writing_and_recording_progress_resume_exactly(spark, unruly_dir, tmp_path, monkeypatch):
@@ -57,6 +75,53 @@ def test_jobs_stopped_between_writing_and_recording_progress_resume_exactly(spar
     )
 
 
+def test_a_rerun_takes_in_the_records_added_to_the_source(spark, unruly_dir, tmp_path):
+    settings, tables = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path / "out"))), read_extract(unruly_dir)
+
+    def grow_and_rerun(query, table, sql):
+        folder = write_extract(tmp_path / query.__name__, **tables | {table: tables[table][::2]})
+        assert_same_rows(query(spark, folder, settings), run_sql(sql, folder))
+        assert_same_rows(query(spark, write_extract(folder, **tables), settings), run_sql(sql, unruly_dir))
+        assert os.listdir(tmp_path / "out" / query.__name__) == ["generation-1"]
+
+    concurrently(spark, *(partial(grow_and_rerun, *stream) for stream in STREAMS))
+
+
+def test_added_files_continue_a_stream_and_changed_rows_start_it_over(spark, tmp_path):
+    settings, source = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path))), tmp_path / f"{CONTRACTS}.parquet"
+    source.mkdir()
+
+    def after(file, status):
+        contract = {"id_contrato": file, "id_cliente": 1, "data_decisao": at("2024-01-10"), "status_contrato": status}
+        write_table(source / f"{file}.parquet", CONTRACTS, [contract])
+        [profile] = records(backfills.stream_customer_history(spark, str(tmp_path), settings))
+        return profile["qtd_contratos"], profile["qtd_aprovados"], len(os.listdir(tmp_path / "stream_customer_history"))
+
+    assert [after(1, "Approved"), after(2, "Approved"), after(1, "Refused")] == [(1, 1, 1), (2, 2, 1), (2, 1, 2)]
+
+
+@pytest.mark.parametrize(("batch_bytes", "fewest", "most"), [(1, 21, 21), (1 << 30, 3, 4)])
+def test_batches_are_limited_in_bytes(spark, unruly_dir, tmp_path, monkeypatch, batch_bytes, fewest, most):
+    monkeypatch.setattr("riskloom.streaming.arrivals.MAX_FILE_ROWS", 20)
+    stream, _ = replayed(Extract(spark, unruly_dir), CONTRACTS, Outputs(spark, str(tmp_path)), batch_bytes)
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert fewest <= len(sizes) <= most and sum(sizes) == 420
+
+
+def test_a_canceled_contract_loses_its_label_at_the_next_refresh(spark, unruly_dir, tmp_path):
+    settings, tables = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path / "out"))), read_extract(unruly_dir)
+    before = records(label_snapshot_refresh(spark, unruly_dir, settings))
+    canceled, moved = [row["id_contrato"] for row in before if row["change_type"] == "unchanged"][:2]
+    corrections = {canceled: {"status_contrato": "Canceled"}, moved: {"id_cliente": 77}}
+    contracts = [row | corrections.get(row["id_contrato"], {}) for row in tables[CONTRACTS]]
+    folder = write_extract(tmp_path / "data", **tables | {CONTRACTS: contracts})
+    after = records(label_snapshot_refresh(spark, folder, settings))
+    assert len(after) == len(before) - 1
+    assert_same_rows(after, run_sql(REFRESHED_LABELS, folder))
+
+
 def test_a_correction_undoes_a_default_and_a_stale_record_does_not_restore_it(spark, tmp_path):
     ids, due = {"id_contrato": 1, "id_cliente": 1}, at("2024-02-10")
     folder = Outputs(spark, str(tmp_path / "out"))
@@ -87,18 +152,30 @@ def test_decisions_are_appended_once_under_the_first_thresholds(spark, tmp_path)
 
 
 def test_keyed_table_follows_a_dictionary_through_compactions_and_unfinished_writes(spark, tmp_path):
-    schema = "k int, v string"
-    table, expected = KeyedTable(spark, str(tmp_path), ["k"], StructType.fromDDL(schema), compact_every=2), {}
+    schema, expected = "k int, v string", {}
+    table = KeyedTable(spark, str(tmp_path), ["k"], StructType.fromDDL(schema), compact_every=2, buckets=1)
     assert table.read().collect() == []
-    for version, changes in enumerate([{1: "z", 2: "z"}, {1: "a"}, {2: None, 3: "c"}, {}, {3: "b"}]):
-        before, expected = expected, expected | changes
-        table.upsert(frame(spark, schema, changes.items()), version)
+    for version, changes in enumerate([{1: "z", 2: "z"}, {1: "a"}, {2: None, 3: "c"}, {}, {1: "gone"}, {3: "b"}]):
+        before, expected = expected, {key: value for key, value in (expected | changes).items() if value != "gone"}
+        rows = [(key, value, value == "gone") for key, value in changes.items()]
+        table.upsert(frame(spark, f"{schema}, {DELETED} boolean", rows), version)
         assert dict(table.read().collect()) == expected
-    assert dict(table.read(before=4).collect()) == before
-    assert all("4-full" in path for path in table.read().inputFiles())
+    assert dict(table.read(before=5).collect()) == before
+    assert all("5/kind=full" in path for path in table.read().inputFiles())
 
-    unfinished = frame(spark, f"{schema}, _version bigint", [(1, "unfinished", 5)]).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/{5:012d}-changes")
+    frame(spark, schema, [(1, "unfinished")]).write.parquet(f"{tmp_path}/{6:012d}/kind=changes/bucket=0")
     assert dict(table.read().collect()) == expected
     with pytest.raises(ValueError, match="already past"):
         table.upsert(frame(spark, schema, []), 3)
+
+
+def test_keyed_table_compacts_and_reads_only_the_touched_buckets(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "0 AS v")
+    table = KeyedTable(spark, str(tmp_path), ["id"], rows.schema, compact_every=1, buckets=4)
+    one = rows.where("id = 7").selectExpr("id", "1 AS v")
+    table.upsert(rows, 0)
+    table.upsert(one, 1)
+    assert sorted("kind=full" in path for path in table.read().inputFiles()) == [False, False, False, True]
+    assert dict(table.read().collect()) == {key: int(key == 7) for key in range(100)}
+    found = table.read(matching=one.select("id"))
+    assert len(found.inputFiles()) == 1 and records(found) == [{"id": 7, "v": 1}]
