@@ -1,4 +1,4 @@
-"""Command line: run any job or query by name, one experiment, or the scoring step."""
+"""Command line: run any job or query by name or one experiment, or work from a saved model or run."""
 
 import argparse
 import inspect
@@ -7,15 +7,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import batch, experiment, label_refresh, scoring, study, validation
+from riskloom.jobs import batch, experiment, label_refresh, recalibration, saved_run, scoring, study, validation
+from riskloom.operators.policy import ALL_BANDS, BANDS
 from riskloom.plans import calibration, dashboard, evaluation, features, intake, labels, modelling, monitoring, policy
 from riskloom.session import build_session
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.streaming import backfills
 
-_JOB_MODULES = (batch, validation, experiment, study, scoring, label_refresh, backfills)
+_JOB_MODULES = (batch, validation, experiment, study, scoring, saved_run, recalibration, label_refresh, backfills)
 _QUERY_MODULES = (intake, labels, features, modelling, calibration, evaluation, monitoring, policy, dashboard)
 
+_MODEL_COMMANDS = {
+    "score": scoring.score_applicants,
+    "decide": scoring.decide_applicants,
+    "recalibrate": recalibration.recalibrate_policy,
+}
+
 
 def runnable() -> dict[str, Callable[[SparkSession, str, Settings], DataFrame]]:
     """Every public function that needs only a session, a data folder and settings, by name."""
@@ -44,7 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a job or query")
     run.add_argument("name", choices=runnable(), metavar="NAME")
     commands.add_parser("experiment", parents=[common], help="run and record one experiment").add_argument("name")
-    commands.add_parser("score", parents=[common], help="score with a saved model").add_argument("model_dir")
+    for name in _MODEL_COMMANDS:
+        commands.add_parser(name, parents=[common], help=f"{name} with a saved model").add_argument("model_dir")
+    commands.add_parser("evaluate", parents=[common], help="judge a finished run's scores").add_argument("run_dir")
+    report = commands.add_parser("dashboard", parents=[common], help="report on a finished run")
+    report.add_argument("run_dir")
+    report.add_argument("--band", choices=[ALL_BANDS, *(band.name for band in BANDS)], default=ALL_BANDS)
     return parser
 
 
@@ -68,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as error:
         parser.error(str(error))
     data_dir = settings.paths.data_dir
-    if not data_dir:
+    if not data_dir and "run_dir" not in arguments:
         parser.error("give --data-dir, or data_dir under [paths] in the configuration")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -76,8 +88,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     if arguments.command == "experiment":
         result = experiment.run_experiments(spark, data_dir, {arguments.name: arguments.set}, base)
-    elif arguments.command == "score":
-        result = scoring.score_applicants(spark, data_dir, arguments.model_dir, settings)
+    elif arguments.command in _MODEL_COMMANDS:
+        result = _MODEL_COMMANDS[arguments.command](spark, data_dir, arguments.model_dir, settings)
+    elif arguments.command == "evaluate":
+        result = saved_run.publish_evaluation(spark, arguments.run_dir, settings)
+    elif arguments.command == "dashboard":
+        result = saved_run.publish_dashboard(spark, arguments.run_dir, arguments.band, settings)
     else:
         result = runnable()[arguments.name](spark, data_dir, settings)
 

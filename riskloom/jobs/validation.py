@@ -12,7 +12,6 @@ from riskloom.operators.bootstrap import resampled_aucs, resampled_range
 from riskloom.operators.deciles import decile_summary, risk_groups
 from riskloom.operators.drift import held_out_drift
 from riskloom.operators.metrics import against_secondary_label, model_metrics
-from riskloom.operators.policy import Thresholds
 from riskloom.operators.quality import require_valid
 from riskloom.operators.splits import HELD_OUT
 from riskloom.operators.submission import require_deliverable
@@ -50,16 +49,16 @@ def model_validation_report(spark: SparkSession, data_dir: str, settings: Settin
     training, applicants = portfolio.training_and_scoring_features()
     (model, scored), drifted = concurrently(
         spark,
-        lambda: fit_calibrated(training, fit_encoder(training), settings),
+        lambda: fit_calibrated(training, fit_encoder(training), settings).with_thresholds(settings.policy),
         lambda: held_out_drift(training, FULL.numeric).where("drift").count(),
     )
     held_out = as_score(scored).where(HELD_OUT)
-    thresholds = Thresholds.from_validation(held_out, settings.policy)
 
     def report() -> DataFrame:
         deciles = checkpointed(risk_groups(held_out, ["split"]))
         quality = checkpointed(_sign_off(held_out, deciles, drifted, settings.bootstrap))
-        publications.write_metrics(outputs, publications.nested(quality, ["split"]), thresholds)
+        by_split = publications.nested(quality, ["split"])
+        publications.write_metrics(outputs, by_split, model.thresholds, calibration_applied=model.calibrator.method)
         publications.write_test_deciles(outputs, deciles)
         return quality.drop("bad_rate", "ap")
 
@@ -67,7 +66,7 @@ def model_validation_report(spark: SparkSession, data_dir: str, settings: Settin
         scores = deliver_scores(outputs, model, applicants, portfolio.applications)
         header = outputs.csv_header(publications.SUBMISSION)
         require_deliverable(publications.read_submission(outputs), header, portfolio.applications)
-        deliver_decisions(outputs, scores, thresholds)
+        deliver_decisions(outputs, scores, model.thresholds)
 
     quality, *_ = concurrently(spark, report, deliver, lambda: model.save(model_folder(outputs)))
     return quality

@@ -14,35 +14,39 @@ from riskloom.models.sigmoid import apply_sigmoid, calibrated, fit_sigmoid
 from riskloom.operators.deciles import decile_summary, risk_groups
 from riskloom.operators.metrics import model_metrics
 from riskloom.operators.splits import HELD_OUT
-from riskloom.operators.tables import Lookup, constant_table, union_all
+from riskloom.operators.tables import Lookup, union_all
 from riskloom.session import concurrently
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
 
+UNCALIBRATED = "none"
+
 _FIT = {"sigmoid": fit_sigmoid, "isotonic": fit_isotonic}
 _APPLY = {"sigmoid": apply_sigmoid, "isotonic": apply_isotonic}
 
 
 @dataclass(frozen=True)
 class Calibrator:
-    """The calibration of a single model: its method and the table of its parameters."""
+    """The calibration of a single model: the method applied and the table of its parameters."""
 
     method: str
-    parameters: Lookup
+    parameters: Lookup | None = None
 
     @classmethod
     def fit(cls, scored: DataFrame, method: str) -> Self:
-        """Fit on the rows of split val. If they allow no fit, warn and leave the scores as they are."""
+        """Fit on the rows of split val. If they allow no fit, the method is ``UNCALIBRATED``."""
         parameters = _FIT[method](scored.where("split = 'val'"), ["split"])
         if parameters.found["n"] == 0:
             log.warning("the validation split lacks good or bad loans, so the scores stay uncalibrated")
-            return cls("sigmoid", Lookup.of(constant_table(scored.sparkSession, [{"slope": 1.0, "intercept": 0.0}])))
+            return cls(UNCALIBRATED)
         return cls(method, parameters)
 
     def transform(self, scored: DataFrame) -> DataFrame:
         """Add ``p_calibrated`` for the column ``p``."""
+        if self.method == UNCALIBRATED:
+            return scored.selectExpr("*", "p AS p_calibrated")
         if self.method == "isotonic":
             return apply_isotonic(scored, self.parameters, [])
         [curve] = self.parameters.rows.collect()
@@ -50,11 +54,12 @@ class Calibrator:
         return scored.selectExpr("*", f"{value} AS p_calibrated")
 
     def save(self, folder: Outputs) -> None:
-        folder.write_table("calibration", self.parameters.rows)
+        if self.parameters:
+            folder.write_table("calibration", self.parameters.rows)
 
     @classmethod
     def load(cls, folder: Outputs, method: str) -> Self:
-        return cls(method, Lookup.of(folder.read_table("calibration")))
+        return cls(method, None if method == UNCALIBRATED else Lookup.of(folder.read_table("calibration")))
 
 
 def as_score(calibrated_rows: DataFrame) -> DataFrame:

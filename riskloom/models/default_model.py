@@ -1,7 +1,7 @@
 """The default model as users handle it: feature rows in, probabilities out, saved and loaded whole."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.functions.sql import with_columns
 from riskloom.models.boosting import BoostedTrees
-from riskloom.models.calibration import Calibrator
+from riskloom.models.calibration import Calibrator, as_score
 from riskloom.models.encoding import Encoder
 from riskloom.models.logistic import LogisticModel
 from riskloom.models.matrix import TrainingMatrix
 from riskloom.operators.labels import PRIMARY, SECONDARY
+from riskloom.operators.policy import Thresholds
 from riskloom.operators.splits import NO_SPLIT
 from riskloom.session import concurrently
-from riskloom.settings import Boosting, Settings
+from riskloom.settings import Boosting, Policy, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
 
@@ -31,7 +32,8 @@ def modelled_rows(training: DataFrame) -> DataFrame:
 
 
 def fit_encoder(training: DataFrame, features: FeatureSet = FULL) -> Encoder:
-    return Encoder.fit(training.where("split = 'train'"), features)
+    """Fit on split train. Optional features that the table lacks are skipped."""
+    return Encoder.fit(training.where("split = 'train'"), features.present_in(training.columns))
 
 
 def baseline_scores(training: DataFrame, encoder: Encoder) -> DataFrame:
@@ -70,11 +72,12 @@ def _tree_inputs(encoder: Encoder, rows: DataFrame, keep: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class CalibratedModel:
-    """Everything that scoring needs: fill values, category encoding, trees and calibration."""
+    """All that scoring needs (fill values, category encoding, trees, calibration) and the policy's thresholds."""
 
     encoder: Encoder
     trees: BoostedTrees
     calibrator: Calibrator
+    thresholds: Thresholds | None = None
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, the trees' probability ``p`` and ``p_calibrated``."""
@@ -85,15 +88,21 @@ class CalibratedModel:
         folder.write_document("manifest", {"complete": False})
         parts = (self.encoder, self.trees, self.calibrator)
         concurrently(folder.spark, *(partial(part.save, folder) for part in parts))
-        folder.write_document("manifest", {"complete": True, "calibration_method": self.calibrator.method})
+        manifest = {"complete": True, "calibration_method": self.calibrator.method}
+        folder.write_document("manifest", manifest | {"thresholds": self.thresholds and asdict(self.thresholds)})
+
+    @staticmethod
+    def is_saved(folder: Outputs) -> bool:
+        return folder.has("manifest") and folder.read_document("manifest")["complete"]
 
     @classmethod
     def load(cls, folder: Outputs) -> Self:
+        if not cls.is_saved(folder):
+            raise FileNotFoundError(f"{folder.folder} holds no model that was saved to its end")
         manifest = folder.read_document("manifest")
-        if not manifest["complete"]:
-            raise FileNotFoundError(f"the model in {folder.folder} was not saved to its end")
         calibrator = Calibrator.load(folder, manifest["calibration_method"])
-        return cls(Encoder.load(folder), BoostedTrees.load(folder), calibrator)
+        thresholds = manifest["thresholds"] and Thresholds(**manifest["thresholds"])
+        return cls(Encoder.load(folder), BoostedTrees.load(folder), calibrator, thresholds)
 
 
 class Fitted(NamedTuple):
@@ -102,6 +111,11 @@ class Fitted(NamedTuple):
     model: CalibratedModel
     scored: DataFrame
 
+    def with_thresholds(self, policy: Policy) -> Self:
+        """The same, with the policy's quantiles of the calibrated val scores kept in the model."""
+        thresholds = Thresholds.from_validation(as_score(self.scored), policy)
+        return self._replace(model=replace(self.model, thresholds=thresholds))
+
 
 def fit_calibrated(training: DataFrame, encoder: Encoder, settings: Settings) -> Fitted:
     """Fit the trees on split train, and stop and calibrate them on split val."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.catalog import FeatureSet
 from riskloom.functions.sql import literal, named, one_of
+from riskloom.operators.quality import DataQualityError
 from riskloom.operators.quantiles import quantile, ranked_values, rows_where
 from riskloom.operators.tables import counts_by_column, union_all
 from riskloom.session import concurrently
@@ -115,6 +116,8 @@ class Encoder:
 
     def transform(self, rows: DataFrame, keep: Sequence[str], standardize: bool, kind: str = "double") -> DataFrame:
         """The ``keep`` columns and ``features``, an array of that kind of number in the order of ``names``."""
+        if absent := {entry.feature for entry in (*self.numeric, *self.indicators)} - set(rows.columns):
+            raise DataQualityError(f"the model was fitted on features that these rows lack: {sorted(absent)}")
         for entry in self.indicators:
             if entry.categories is None:
                 rare = self.vocabulary.where(F.col("indicator") == entry.indicator)

@@ -11,7 +11,7 @@ from riskloom.functions.sql import inline_rows, literal, mapped, named
 from riskloom.operators.quality import DataQualityError
 from riskloom.operators.quantiles import distribution, exact_quantiles, quantile, rows_where
 from riskloom.operators.submission import PROBABILITY
-from riskloom.operators.tables import Lookup, union_all
+from riskloom.operators.tables import Lookup, constant_table, union_all
 from riskloom.settings import DEFAULTS, Policy
 from riskloom.sources.checkpoints import measured
 
@@ -29,6 +29,7 @@ BANDS = (
     Band("laranja", "analise_manual", "PD alta, comportamento limitrofe"),
     Band("vermelha", "rejeitar", "PD elevada"),
 )
+ALL_BANDS = "Todas"
 COLD_START_REASON = "cold-start: aprovar com limite reduzido"
 
 THRESHOLDS = ("t_low", "t_med", "t_high")
@@ -44,8 +45,8 @@ def severity_of(p: str, thresholds: Sequence[str]) -> str:
     return "(1 + " + " + ".join(f"int({p} > {threshold})" for threshold in thresholds) + ")"
 
 
-def _of_band(field: str) -> str:
-    return mapped("severity", {severity: getattr(band, field) for severity, band in enumerate(BANDS, start=1)})
+def _of_band(field: str, severity: str = "severity") -> str:
+    return mapped(severity, {number: getattr(band, field) for number, band in enumerate(BANDS, start=1)})
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,18 @@ class Thresholds:
         return {name: literal(getattr(self, name)) for name in THRESHOLDS}
 
 
-def decide(applicants: DataFrame, thresholds: Thresholds) -> DataFrame:
+def band_of(p: str, thresholds: Thresholds) -> str:
+    """SQL for the name of a probability's band, without the cold-start rule."""
+    return _of_band("name", severity_of(p, list(thresholds.as_sql().values())))
+
+
+def decide(applicants: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
     """Add ``severity``, band, decision and reason to a batch or stream; all null without a probability.
 
     An applicant without credit history is never approved automatically, but moves down one band.
+    Without ``thresholds``, each row brings its own in the columns ``THRESHOLDS``.
     """
-    by_score = severity_of(PROBABILITY, list(thresholds.as_sql().values()))
+    by_score = severity_of(PROBABILITY, list(thresholds.as_sql().values()) if thresholds else THRESHOLDS)
     cold_start = f"({by_score} = 1 AND flag_sem_historico_credito = 1)"
     outcome = {
         "faixa_risco": _of_band("name"),
@@ -103,6 +110,27 @@ def summarize_decisions(decisions: DataFrame) -> DataFrame:
     return bands.selectExpr(*by, "n", share, *list(figures)[1:]).orderBy("severity")
 
 
+def band_profiles(decisions: DataFrame) -> DataFrame:
+    """Applicants, cold starts and probabilities of every band, empty ones included, and of ``ALL_BANDS``."""
+    moved = f"count_if(motivo_principal = {literal(COLD_START_REASON)})"
+    counts = (
+        decisions.withColumn("faixa_risco", F.expr(f"explode(array(faixa_risco, '{ALL_BANDS}'))"))
+        .groupBy("faixa_risco", *named({"value": PROBABILITY}))
+        .agg(*named({"count": "count(*)", "moved": moved}))
+    )
+    names = [*(band.name for band in BANDS), ALL_BANDS]
+    every_band = constant_table(decisions.sparkSession, ({"faixa_risco": name} for name in names))
+    figures = {
+        "n": rows_where(),
+        "n_cold_start": "coalesce(sum(moved), 0)",
+        "pd_mean": "try_divide(max(total), max(n_values))",
+        "pd_median": quantile(0.5),
+        "pd_min": "min(value)",
+        "pd_max": "max(value)",
+    }
+    return union_all([ranked_values(counts, ["faixa_risco"]), every_band]).groupBy("faixa_risco").agg(*named(figures))
+
+
 def first_of_each_band(decisions: DataFrame, top: int = 100) -> DataFrame:
     """Each band's ``top`` stored decisions by customer id, with the band's full size.
 
@@ -150,10 +178,15 @@ def compare_schemes(scored: DataFrame, keys: Sequence[str], policy: Policy = DEF
 def backtest(scored: DataFrame, keys: Sequence[str], policy: Policy = DEFAULTS.policy) -> DataFrame:
     """Each group's val thresholds applied to its test rows: defaults per band and per approval cut-off."""
     thresholds = exact_quantiles(scored.where("split = 'val'"), keys, "p", threshold_levels(policy)).drop("n")
+    return observed_defaults(scored.where("split = 'test'"), thresholds, keys)
+
+
+def observed_defaults(scored: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Defaults per band and per approval cut-off, under each group's row of ``thresholds``."""
     group = f"PARTITION BY {', '.join(keys)}"
     approved = f"OVER ({group} ORDER BY severity)"
     return (
-        band_counts(scored.where("split = 'test'"), thresholds, keys)
+        band_counts(scored, thresholds, keys)
         .selectExpr(
             *keys,
             "faixa_risco",

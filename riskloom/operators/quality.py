@@ -87,6 +87,12 @@ def require_valid(tables: Mapping[str, DataFrame]) -> list[Row]:
     return findings
 
 
+def require_unique_customers(customers: DataFrame) -> None:
+    """The gate before a fit that reads no applications: stop if the register holds a customer twice."""
+    if not customers.groupBy("id_cliente").count().where("count > 1").isEmpty():
+        raise DataQualityError(f"id_cliente is repeated in {CUSTOMERS}")
+
+
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that a table points to in vain, with the number of rows that do so."""
     return union_all(

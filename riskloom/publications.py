@@ -16,6 +16,7 @@ from riskloom.operators.deciles import DECILE_SCHEMA, decile_summary
 from riskloom.operators.metrics import model_metrics
 from riskloom.operators.policy import BANDS, DECISION_COLUMNS, THRESHOLDS, Thresholds, summarize_decisions
 from riskloom.operators.tables import union_all
+from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,16 @@ TEST_DECILES = "test_deciles.csv"
 SUBMISSION = "submission.csv"
 DECISIONS = "decisions.csv"
 DECISION_SUMMARY = "decision_summary.csv"
+SEGMENT_METRICS = "segment_metrics.json"
+SCORED_SPLITS = "scored.parquet"
 MODEL = "model"
 
+RUN_FILES = (METRICS_DOCUMENT, TEST_DECILES, SUBMISSION, DECISIONS)
+
+# Contract types are free text, so a document lists only the largest ones with names of ordinary length.
+DOCUMENT_SEGMENTS = 50
+DOCUMENT_SEGMENT_CHARS = 200
+
 DECISIONS_SCHEMA = (
     f"{submission.SUBMISSION_SCHEMA}, faixa_risco string, decisao_sugerida string, motivo_principal string"
 )
@@ -51,10 +60,13 @@ def nested(report: DataFrame, keys: Sequence[str]) -> dict[str, Any]:
     return document
 
 
-def quality_sections(scored: DataFrame, keys: Sequence[str]) -> dict[str, Any]:
+def quality_sections(
+    scored: DataFrame, keys: Sequence[str], outputs: Outputs, table_name: str = SEGMENT_METRICS
+) -> dict[str, Any]:
     """Metrics by split, and for val and test also ``by_segment`` and against the ``secondary_label``.
 
-    Each row is listed under the sections it belongs to, so that one job computes them all.
+    Each row is listed under the sections it belongs to, so that one job computes them all. The metrics
+    of all segments, however many, are published as a table of JSON records.
     """
     held_out = "split <> 'train'"
     sections = [
@@ -64,7 +76,12 @@ def quality_sections(scored: DataFrame, keys: Sequence[str]) -> dict[str, Any]:
     ]
     rows = scored.selectExpr(*keys, "split", "p", inline_rows(sections)).where("outcome IN (0, 1)")
     levels = [*keys, "section", "split", "part"]
-    return nested(model_metrics(rows.withColumnRenamed("outcome", "y"), levels), levels)
+    report = checkpointed(model_metrics(rows.withColumnRenamed("outcome", "y"), levels))
+    segments = report.where("section = 'by_segment'").drop("section").withColumnRenamed("part", "segment")
+    outputs.write_records(table_name, segments)
+    place = f"row_number() OVER (PARTITION BY {', '.join(levels[:-1])} ORDER BY n DESC, part) AS place"
+    ranked = report.where(f"part IS NULL OR length(part) <= {DOCUMENT_SEGMENT_CHARS}").selectExpr("*", place)
+    return nested(ranked.where(f"place <= {DOCUMENT_SEGMENTS}").drop("place"), levels)
 
 
 def write_metrics(outputs: Outputs, by_split: Mapping[str, Any], thresholds: Thresholds, **details: Any) -> None:

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from datetime import datetime
 from functools import partial
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -72,6 +74,19 @@ def read_extract(folder):
     return {name: pq.read_table(Path(folder) / f"{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
+def read_csv(folder):
+    return pd.concat(pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("part-*")))
+
+
+def read_json_lines(folder):
+    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def read_json(folder):
+    [document] = read_json_lines(folder)
+    return document
+
+
 def records(rows):
     return [row.asDict() for row in rows.collect()]
 

@@ -164,6 +164,7 @@ def test_solvers_that_do_not_converge_say_so(spark, monkeypatch):
 
 def test_scores_stay_as_they_are_when_validation_lacks_a_class(spark, caplog):
     scored = frame(spark, "split string, p double, y int", [("val", 0.25, 0), ("test", 0.5, 1)])
-    rows = records(Calibrator.fit(scored, "sigmoid").transform(scored))
-    assert [row["p_calibrated"] for row in rows] == pytest.approx([0.25, 0.5])
+    calibrator = Calibrator.fit(scored, "sigmoid")
+    assert calibrator.method == "none"
+    assert [row["p_calibrated"] for row in records(calibrator.transform(scored))] == [0.25, 0.5]
     assert "stay uncalibrated" in caplog.text
