@@ -50,7 +50,7 @@ class ChainCrf:
             slopes = (probabilities - wanted).astype(np.float32).T @ features
             return np.vstack([expected - observed, slopes.T]) + penalty * stacked
 
-        stacked = adam_minimum(gradient, (n_labels + features.shape[1], n_labels), steps=100, rate=0.3)
+        stacked = adam_minimum(gradient, (n_labels + features.shape[1], n_labels), steps=150, rate=0.3)
         return cls(stacked[n_labels:], stacked[:n_labels])
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """The leaf blocks of a page's element tree, and what their ancestors and their text say about them."""
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +50,8 @@ _REGION_OF_WORD = {word: _REGION[name] for name, words in REGION_WORDS.items() f
 _KIND_OF_TAG = {tag: 1 << place for place, tags in enumerate(BLOCK_TAGS.values()) for tag in tags}
 _CONTENT = _REGION["article"] | _REGION["content"]
 
+_LAYOUT_WIDTH = 18
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -56,9 +60,12 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" or "category-social" describe an element without saying what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*|\b\w+-(?:open|closed|enabled)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _BOILERPLATE_CUES = re.compile("©|cookie|copyright|privacy|subscribe|sign up|log in|advert|sponsor|read more|reply")
 
 
@@ -81,18 +88,30 @@ class Block(NamedTuple):
     element: Element
 
 
+@dataclass
+class Container:
+    """An element that can hold an article: the number of its own container, and the range of blocks in it."""
+
+    parent: int
+    first: int
+    end: float = math.inf
+
+    def __contains__(self, place: int) -> bool:
+        return self.first <= place < self.end
+
+
 class Page:
-    """A page's ``blocks`` in order, and the range of blocks inside each element that can hold an article.
+    """A page's ``blocks`` in order, and the ``containers`` around them.
 
     Comments, scripts, styles and hidden elements hold no blocks. End tags may be missing or stray.
     """
 
     def __init__(self, source: str):
         self.blocks: list[Block] = []
-        self.containers = [[0, len(source)]]
+        self.containers = [Container(0, 0)]
         self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[tuple[str, Element]] = []
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if tag:
@@ -109,7 +128,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].unseen and (self._pieces or text.strip()):
-            self._pieces.append((html.unescape(text), self._open[-1]))
+            self._pieces.append((_decoded(text) if "&" in text else text, self._open[-1]))
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
@@ -122,7 +141,7 @@ class Page:
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
             if closed.container != self._open[-1].container:
-                self.containers[closed.container][1] = len(self.blocks)
+                self.containers[closed.container].end = len(self.blocks)
             if closed.tag == tag:
                 return
 
@@ -136,13 +155,13 @@ class Page:
             return
         parent, regions, unseen = self._open[-1], _REGION_OF_WORD.get(tag, 0), tag in _UNSEEN_TAGS
         if attributes:
-            for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
+            for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(_NAMING.findall(attributes)))):
                 regions |= _REGION_OF_WORD.get(word.lower(), 0)
             unseen = unseen or _hides(attributes.lower())
         container = parent.container
         if tag in ("div", "td", "section", "article", "main"):
             container = len(self.containers)
-            self.containers.append([len(self.blocks), self.containers[0][1]])
+            self.containers.append(Container(parent.container, len(self.blocks)))
         self._open_tags[tag] += 1
         self._open.append(
             Element(
@@ -157,24 +176,29 @@ class Page:
             )
         )
 
+    def _home(self, element: Element) -> int:
+        """A block's container. A division that holds nothing else is a paragraph of the container around it."""
+        own = self.containers[element.container]
+        return own.parent if element.kind == _KIND_OF_TAG["div"] and own.end - own.first == 1 else element.container
+
     def layout(self) -> list[tuple[int, ...]]:
         """Per block: its bit sets of regions, nearest region, kinds and kind, then flags on its place in the page."""
         wrapping, anywhere = ~_CONTENT, 0
         for block in self.blocks:
             wrapping, anywhere = wrapping & block.element.regions, anywhere | block.element.regions
-        # A name on a wrapper of the whole page, such as "with-sidebar", says nothing about its parts.
+        # A name on a wrapper of the whole page, such as a form, says nothing about its parts.
         telling = ~wrapping if anywhere & ~wrapping else -1
         aside = telling & ~_CONTENT
 
-        prose, title, marked = Counter(), -1, 0
+        homes, prose, title, marked = [self._home(block.element) for block in self.blocks], Counter(), -1, 0
         for place, (text, link_chars, element) in enumerate(self.blocks):
             if not element.regions & aside:
-                prose[element.container] += len(text) - link_chars
+                prose[homes[place]] += len(text) - link_chars
                 marked |= element.regions
                 if title < 0 and element.kind == _KIND_OF_TAG["h1"]:
                     title = place
-        first, end = self.containers[max(prose, key=prose.get, default=0)]
-        by_title = self.containers[self.blocks[title].element.container] if title >= 0 else (0, 0)
+        densest = max(prose, key=prose.get, default=0)
+        by_title = self.containers[homes[title]] if title >= 0 else ()
         marked = marked & _REGION["article"] or marked & _CONTENT
         return [
             (
@@ -182,18 +206,30 @@ class Page:
                 element.nearest & telling,
                 element.kinds,
                 element.kind,
+                marked == 0 and not element.regions & aside,
                 element.regions & aside != 0,
                 element.regions & marked != 0 and not element.regions & aside,
                 marked != 0 and not element.regions & marked,
                 element.regions & aside == _REGION["header"] and element.regions & _CONTENT != 0,
-                first <= place < end,
-                by_title[0] <= place < by_title[1],
+                homes[place] == densest,
+                place in self.containers[densest],
+                place == title,
+                place in by_title,
+                title >= 0 and homes[place] == homes[title],
                 place < title,
+                place == 0,
+                place == len(self.blocks) - 1,
+                place == self.containers[densest].end,
             )
             for place, (_, _, element) in enumerate(self.blocks)
         ]
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Overlong numbers are shortened first, as ``int`` refuses them."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _hides(attributes: str) -> bool:
     if "hidden" not in attributes and "none" not in attributes:
         return False
@@ -201,9 +237,12 @@ def _hides(attributes: str) -> bool:
 
 
 def block_features(pages: Sequence[Page]) -> np.ndarray:
-    """A row of zeros and ones for every block of the pages."""
+    """A row of zeros and ones for every block of the pages.
+
+    Where no markup names the article, text and place must decide, so there all features get a second weight.
+    """
     blocks = [block for page in pages for block in page.blocks]
-    layout = np.array([row for page in pages for row in page.layout()], np.int64).reshape(-1, 11)
+    layout = np.array([row for page in pages for row in page.layout()], np.int64).reshape(-1, _LAYOUT_WIDTH)
     lengths = np.array([len(block.text) for block in blocks])
     link_share = np.array([block.link_chars for block in blocks]) / lengths
     widths = (len(REGION_WORDS), len(REGION_WORDS), len(BLOCK_TAGS), len(BLOCK_TAGS))
@@ -215,4 +254,5 @@ def block_features(pages: Sequence[Page]) -> np.ndarray:
         [block.text[-1] in ".!?" for block in blocks],
         [len(block.text) < 250 and bool(_BOILERPLATE_CUES.search(block.text.lower())) for block in blocks],
     ]
-    return np.column_stack(columns).astype(np.float32)
+    features = np.column_stack(columns).astype(np.float32)
+    return np.hstack([features, features * features[:, [sum(widths)]]])

@@ -12,7 +12,7 @@ _LANDMARKS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar":
 _CUES = {"footer": "&copy; 2024", "notice": "We use cookies.", "advert": "Sponsored:", "form": "Subscribe:"}
 
 
-def seed_pages(count: int = 600, seed: int = 42) -> Iterator[tuple[str, str]]:
+def seed_pages(count: int = 800, seed: int = 42) -> Iterator[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     rng = random.Random(seed)
     for _ in range(count):
@@ -28,12 +28,15 @@ class _Layout:
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
+        if self._chance(0.03):
+            return "".join(self._main("p", 3, 40) for _ in range(self._rng.randint(1, 3)))
         middle = self._article() + self._some(0.4, "comments") + self._some(0.15, "sidebar", "form", "advert")
         if self._style != "plain" and self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._style == "landmarks" else f'<div id="content">{middle}</div>'
         columns = [self._some(0.2, "sidebar"), middle, self._some(0.4, "sidebar")]
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+        if self._chance(0.2 if self._style == "plain" else 0.05):
+            last_row = f"<tr><td>{_CUES['footer']} {self._prose(1, 8)}</td></tr>" * self._chance(0.5)
+            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), f"</tr>{last_row}</table>"]
         above = self._some(0.3, "notice") + self._some(0.7, "header", "menu") + self._some(0.4, "advert")
         below = self._some(0.2, "advert", "form") + self._some(0.8, "footer") + self._some(0.2, "notice")
         if self._chance(0.06):
@@ -58,18 +61,21 @@ class _Layout:
         return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
 
     def _article(self) -> str:
+        title = self._main("h1", 1, 10) if self._chance(0.85) else ""
+        lengths = ((1, 6), (4, 20), (10, 25), (15, 60), (30, 120))[: self._rng.choice((3, 5, 5))]
         paragraph, body = self._rng.choice(("p", "p", "p", "p", "div")), []
         for _ in range(self._rng.choice((1, 1, 2, 3, 5, 8, 12)) + 2 * (self._style == "plain")):
-            body.append(self._main(paragraph, *self._rng.choice(((1, 6), (4, 20), (15, 60), (30, 120)))))
+            body.append(self._main(paragraph, *self._rng.choice(lengths)))
             if self._chance(0.25):
                 body.append(self._rng.choice((self._heading, self._list, self._table, self._quotation))())
             if self._style != "plain":
                 body.append(self._some(0.025, "advert", "sidebar", "sharing", "form", "notice", "menu"))
-        title, text = self._main("h1", 1, 10) if self._chance(0.85) else "", "".join(body)
+        text = "".join(body)
         if self._chance(0.3):
             text = self._rng.choice(("<section>{}</section>", "<div>{}</div>")).format(text)
         if self._style == "plain":
-            return self._rng.choice(("<div>{}{}</div>", "<div>{}{}</div>", "{}<div>{}</div>", "{}{}")).format(title, text)
+            frame = self._rng.choice(("<div>{}{}</div>", "<div>{}{}</div>", "{}<div>{}</div>", "{}{}"))
+            return frame.format(title, text)
         if self._chance(0.25):
             title = f"<header>{title}</header>"
         text += self._some(0.15, "sharing", "footer", "comments")
@@ -100,7 +106,7 @@ class _Layout:
         if region in ("menu", "sharing"):
             inner = self._links()
         elif region == "comments":
-            inner = f"<h3>{self._prose(1, 2)}</h3>" * self._chance(0.6) + self._comments()
+            inner = f"<h3>{self._prose(1, 2)}</h3>" * (self._style == "plain" or self._chance(0.6)) + self._comments()
         elif region == "header":
             inner = self._rng.choice(("<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>")).format(self._prose(1, 9))
         else:

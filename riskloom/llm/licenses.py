@@ -52,7 +52,10 @@ def _present(words: Words, vocabulary: SortedHashes) -> tuple[np.ndarray, np.nda
 
 
 class Templates:
-    """All wordings as weights on n-grams. An n-gram weighs the more, the fewer families use it."""
+    """All wordings as weights on n-grams, once all alike and once favouring those that few families use.
+
+    The first weights ask for the words of the grant, and the second for the licence's name.
+    """
 
     def __init__(self) -> None:
         labelled = [(wording, FAMILIES.index(family)) for family, own in templates().items() for wording in own]
@@ -60,7 +63,7 @@ class Templates:
         self._vocabulary = SortedHashes(distinct(_all_ngrams(words)))
         holds = self._holds(words)
         users = sum(holds[self._families == family].any(axis=0) for family in range(len(FAMILIES)))
-        self._weights = holds / np.sqrt(users) / (holds / np.sqrt(users)).sum(axis=1, keepdims=True)
+        self._weights = [weights.T / weights.sum(axis=1) for weights in (holds, holds / np.sqrt(users))]
 
     def _holds(self, words: Words) -> np.ndarray:
         places, bounds = _present(words, self._vocabulary)
@@ -69,8 +72,9 @@ class Templates:
         return holds
 
     def similarities(self, paragraphs: pa.Array | Sequence[str]) -> np.ndarray:
-        """Per paragraph and family, the largest weighted share of a wording's n-grams that the paragraph holds."""
-        shares = self._holds(_words(paragraphs)) @ self._weights.T
+        """Per paragraph and family, the largest share of a wording that the paragraph holds by both weights."""
+        holds = self._holds(_words(paragraphs))
+        shares = np.minimum(*(holds @ weights for weights in self._weights))
         by_family = [shares[:, self._families == family].max(axis=1, initial=0) for family in range(len(FAMILIES))]
         return np.column_stack(by_family).round(9)
 

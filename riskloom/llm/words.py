@@ -72,7 +72,8 @@ class Words:
     @classmethod
     def folded(cls, texts: pa.Array) -> Self:
         """Runs of letters and digits in lower case, so that punctuation and layout do not matter."""
-        data, bounds = utf8(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")))
+        lower = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " "))
+        data, bounds = utf8(pc.replace_substring(lower, "ß", "ss"))
         return cls(data, bounds, (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127))
 
     def __len__(self) -> int:
