@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import inline_rows, literal, mapped, named
 from riskloom.operators.quality import DataQualityError
-from riskloom.operators.quantiles import distribution, exact_quantiles, quantile, rows_where
+from riskloom.operators.quantiles import distribution, exact_quantiles, quantile, ranked_values, rows_where
 from riskloom.operators.submission import PROBABILITY
 from riskloom.operators.tables import Lookup, constant_table, union_all
 from riskloom.settings import DEFAULTS, Policy
