@@ -8,7 +8,7 @@ same mismatch, which form a smaller group with its own earliest member. No repea
 is compared pair by pair.
 
 An anchor too frequent for one group is widened to the whole windows that picked it. Equal windows are then
-settled inside each task, which sends on only its earliest.
+settled inside each task, which sends on only its earliest, once for all its places in that document.
 """
 
 from functools import partial
@@ -18,7 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, bounds_of, covered, list_bounds, mix, owners_of, ranges, run_bounds, sums
+from riskloom.llm.arrays import (
+    SortedHashes,
+    as_lists,
+    bounds_of,
+    covered,
+    distinct,
+    list_bounds,
+    mix,
+    owners_of,
+    ranges,
+    run_bounds,
+    sums,
+)
 from riskloom.llm.batches import Columns, flat_map, id_and_text, map_groups, whole_text, with_computed
 from riskloom.llm.tables import attached
 from riskloom.llm.words import Words
@@ -53,10 +65,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_group: int =
     rows, found = attached(docs, _shared_anchors(docs, window, max_group))
     # Texts are blanked, not filtered, so that this join and the last one read the same shuffle of the documents.
     seeded = rows.selectExpr("doc_id", f"if({found} IS NULL, NULL, text) AS text", f"{found}.*")
-    seeds = flat_map(seeded.select(*id_and_text(), "shared", "frequent"), _Seeder(window), _SEEDS)
+    # In a fixed order, a task that is run again after a loss settles the same windows as before.
+    seeded = seeded.sortWithinPartitions("doc_id").select(*id_and_text(), "shared", "frequent")
+    seeds = flat_map(seeded, _Seeder(window), _SEEDS)
     spans = map_groups(seeds, "anchor", ["doc_id"], partial(_extend, window), "doc_id long, start int, end int")
     rows, found = attached(docs, spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return with_computed(rows, _cut, _RESULT, whole_text(), F.col(found)["spans"].alias("spans")).drop(found)
+    inputs = [whole_text(), F.col(found)["spans"].alias("spans")]
+    return with_computed(rows, partial(_cut, window), _RESULT, *inputs).drop(found)
 
 
 class _Anchors:
@@ -162,7 +177,7 @@ class _Seeder:
 
 
 def _extend(window: int, seeds: pa.RecordBatch) -> Columns:
-    """The word spans that repeat an earlier document, from whole groups of seeds in the order of ``doc_id``."""
+    """Spans of the words at which repeated windows start, from whole groups of seeds in the order of ``doc_id``."""
     flank = window - window // 2
     doc_ids, origin, first, last = (seeds[name].to_numpy() for name in ("doc_id", "origin", "first", "last"))
     settled, bounds = seeds["settled"].to_numpy(zero_copy_only=False), list_bounds(seeds["flanks"])
@@ -193,18 +208,21 @@ def _extend(window: int, seeds: pa.RecordBatch) -> Columns:
         rows, group, first, last = rows[order], group[order], first[unsettled][order], last[unsettled][order]
 
     rows, low, high = (np.concatenate(column) for column in zip(*repeats, strict=True))
-    return {"doc_id": doc_ids[rows], "start": origin[rows] + low, "end": origin[rows] + high + window}
+    return {"doc_id": doc_ids[rows], "start": origin[rows] + low, "end": origin[rows] + high + 1}
 
 
 def _matching_length(differs: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), differs.shape[1])
 
 
-def _cut(batch: pa.RecordBatch) -> Columns:
+def _cut(window: int, batch: pa.RecordBatch) -> Columns:
+    """Remove the windows that start in the spans, and the same document's windows that equal one of them."""
     words, spans = Words.split(batch["text"]), batch["spans"].flatten()
     rows = owners_of(list_bounds(batch["spans"]))
     edges = (words.bounds[rows] + np.minimum(spans.field(edge), words.counts[rows]) for edge in ("start", "end"))
-    removed = covered(len(words), *edges)
+    windows, starts = words.ngrams(window) + owners_of(words.bounds).view(np.uint64), words.ngram_starts(window)
+    repeated, _ = SortedHashes(distinct(windows[covered(len(words), *edges)])).find(windows[starts])
+    removed = covered(len(words), starts[repeated], starts[repeated] + window)
 
     runs = run_bounds(removed, owners_of(words.bounds))
     starts, ends = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]

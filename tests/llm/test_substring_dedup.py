@@ -26,6 +26,14 @@ def test_texts_of_two_words_with_countless_partial_matches(spark, window, max_gr
     assert column(cut, "kept_text") == brute_force(texts, window)
 
 
+@pytest.mark.parametrize("max_group", [1, 10**6])
+def test_periodic_texts_that_hold_the_same_window_many_times(spark, max_group):
+    rng, session = random.Random(17), session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [f"{prose(rng, 9)} {rng.choice(['a ', 'a b ', 'a a b c d ']) * rng.randrange(150)}" for _ in range(24)]
+    cut = remove_repeated_passages(documents(session, texts), max_group=max_group)
+    assert column(cut, "kept_text") == brute_force(texts, 50)
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark):
     rng = random.Random(3)
     passage = prose(rng, 70)
