@@ -7,8 +7,8 @@ from tests.support import assert_same_rows, final_plan
 
 
 def test_the_first_document_keeps_every_copy_and_short_lines_stay(spark):
-    texts = ["Shared line here\nshort\nshared line here", "short\n  SHARED line here\r\nits own line", "shared line here"]
-    assert column(dedup_lines(documents(spark, texts)), "text") == [texts[0], "short\nits own line", ""]
+    texts = ["Shared line here\nshort\nshared line here", "short\n  SHARED line here\r\nits own", "shared line here"]
+    assert column(dedup_lines(documents(spark, texts)), "text") == [texts[0], "short\nits own", ""]
 
 
 def test_the_counts_decide_how_widespread_a_line_must_be(spark):

@@ -49,7 +49,8 @@ def test_the_classifier_separates_the_held_out_fifth(spark, sample_dir):
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     assert scores.score.between(0, 1).all() and list(scores.predicted) == list(scores.score >= 0.3)
     held_out = scores[scores.held_out].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
-    assert pairwise_auc(held_out.score, held_out.quality) > 0.9 and (held_out.predicted == held_out.quality).mean() > 0.93
+    assert pairwise_auc(held_out.score, held_out.quality) > 0.9
+    assert (held_out.predicted == held_out.quality).mean() > 0.93
 
 
 def test_subwords_carry_over_to_unseen_words_and_training_repeats(spark):
