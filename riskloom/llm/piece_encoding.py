@@ -4,6 +4,7 @@ Texts are normalized with a record of where each byte came from. The sentencepie
 the distinct normalized words, and the running length of the pieces is projected through that record.
 """
 
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -11,25 +12,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.arrays import as_lists, bounds_of, list_bounds, sums
 from riskloom.llm.batches import SLICE_BYTES, Columns, whole_text, with_computed
 from riskloom.llm.normalization import SPACE_MARK
 from riskloom.llm.piece_model import BYTE, PieceModel, SegmentCache
-from riskloom.llm.words import utf8
+from riskloom.llm.words import as_texts, utf8
 
+OUTPUTS = {**dict.fromkeys(("ids", "starts", "ends"), "array<int>"), "packed_ids": "binary", "decoded": "string"}
 
-def encode_pieces(docs: DataFrame, model: PieceModel, add_markers: bool = True) -> DataFrame:
-    """Add the ``ids`` that the sentencepiece library gives the whole text, with ``starts`` and ``ends``.
 
-    These are each piece's half-open span in the original UTF-8 bytes. A character or rule that yields
-    several pieces belongs to the last, and the others have empty spans, as have the begin and end markers.
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, add_markers: bool = True, outputs: Sequence[str] = ("ids", "starts", "ends")
+) -> DataFrame:
+    """Encode every whole text exactly as the sentencepiece library does, and add the chosen ``OUTPUTS``.
+
+    ``starts`` and ``ends`` are each piece's half-open span in the original UTF-8 bytes. A character or rule
+    that yields several pieces belongs to the last, and the others have empty spans, as have the begin and end
+    markers. ``packed_ids`` are the ``ids`` as little-endian 32-bit integers, the form of training shards, and
+    ``decoded`` is what ``decode_pieces`` would make of them, without a second Python worker per task.
 
     A null or empty text has only the markers. Rows are encoded one by one, so ids may be null or repeated.
     Columns named like results are replaced, others are kept, and an empty table gives an empty one.
     """
-    fields = "ids array<int>, starts array<int>, ends array<int>"
-    return with_computed(docs, _Encoder(model, add_markers), fields, whole_text(), slice_bytes=2 * SLICE_BYTES)
+    fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    encoder = _Encoder(model, add_markers, decodes="decoded" in outputs)
+    return with_computed(docs, encoder, fields, whole_text(), slice_bytes=2 * SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, column: str = "ids") -> DataFrame:
@@ -41,17 +50,20 @@ def decode_pieces(rows: DataFrame, model: PieceModel, column: str = "ids") -> Da
 
     def decode(batch: pa.RecordBatch) -> Columns:
         ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < processor.vocab_size()), ids, processor.unk_id()).astype(np.int32)
-        lists = np.split(ids, list_bounds(batch["ids"])[1:-1])
-        return {"decoded": [processor.decode(own) if len(own) else "" for own in lists]}
+        ids = np.where((ids >= 0) & (ids < processor.vocab_size()), ids, processor.unk_id())
+        return {"decoded": _decoded(processor, ids, list_bounds(batch["ids"]))}
 
     return with_computed(rows, decode, "decoded string", F.col(column).alias("ids"))
 
 
+def _decoded(processor: SentencePieceProcessor, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    return [processor.decode(own) if len(own) else "" for own in np.split(ids.astype(np.int32), bounds[1:-1])]
+
+
 class _Encoder:
-    def __init__(self, model: PieceModel, add_markers: bool):
+    def __init__(self, model: PieceModel, add_markers: bool, decodes: bool):
         self._model, self._add_markers, self._cache = model, add_markers, SegmentCache()
-        self._processor = model.processor(normalizing=False)
+        self._processor, self._decoder = model.processor(normalizing=False), model.processor() if decodes else None
         self._widths = np.where(model.kinds == BYTE, 1, pc.binary_length(pa.array(model.pieces))).astype(np.int64)
         if add_markers and min(self._processor.bos_id(), self._processor.eos_id()) < 0:
             raise ValueError("the model has no begin or end piece")
@@ -73,7 +85,13 @@ class _Encoder:
             ids = np.insert(ids, places, [self._processor.bos_id(), self._processor.eos_id()] * len(counts))
             starts, ends = np.insert(starts, places, offsets), np.insert(ends, places, offsets)
             bounds = bounds_of(counts + 2)
-        return {"ids": as_lists(ids, bounds), "starts": as_lists(starts, bounds), "ends": as_lists(ends, bounds)}
+        return {
+            "ids": as_lists(ids, bounds),
+            "starts": as_lists(starts, bounds),
+            "ends": as_lists(ends, bounds),
+            "packed_ids": as_texts(ids.astype("<u4").view(np.uint8), 4 * bounds).view(pa.binary()),
+            "decoded": _decoded(self._decoder, ids, bounds) if self._decoder else [],
+        }
 
     def _segment(self, segments: list[str]) -> pa.ListArray:
         """Per segment its pieces, each with its id in the low half of a number and its bytes in the high half."""

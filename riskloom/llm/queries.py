@@ -5,21 +5,15 @@ quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Text
 as SHA-256 digests, which makes two runs easy to compare; the operators themselves return the real thing.
 """
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import list_bounds
-from riskloom.llm.batches import Columns, with_computed
 from riskloom.llm.decontamination import flag_contaminated, split_question_and_answer
 from riskloom.llm.html_extraction import extract_main_text, layout_examples, train_extractor
 from riskloom.llm.licenses import scan_licenses, train_license_classifier
 from riskloom.llm.line_dedup import dedup_lines
 from riskloom.llm.near_dedup import Likeness, near_duplicate_groups
-from riskloom.llm.piece_encoding import decode_pieces, encode_pieces
+from riskloom.llm.piece_encoding import OUTPUTS, encode_pieces
 from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.quality_classifier import score_quality, train_quality_classifier
 from riskloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -94,16 +88,15 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     encoded = encode_and_decode(read_table(spark, data_dir, "documents"), PieceModel.load(model_path))
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return encoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "array_max(ends) AS n_source_bytes")
 
 
 def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Encode, decode again, and add ``n_tokens``, ``ids_sha256`` (of 32-bit little-endian ids), ``decoded_sha256``."""
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    counted = decoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)})
-    return with_computed(counted, _digest_ids, "ids_sha256 string", "ids")
-
-
-def _digest_ids(batch: pa.RecordBatch) -> Columns:
-    lists = np.split(batch["ids"].flatten().to_numpy().astype("<u4"), list_bounds(batch["ids"])[1:-1])
-    return {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in lists]}
+    """Add all outputs of the encoder, with ``n_tokens`` and the digests of the packed ids and the decoded text."""
+    return encode_pieces(docs, model, outputs=list(OUTPUTS)).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2("packed_ids", 256),
+            "decoded_sha256": F.sha2("decoded", 256),
+        }
+    )
