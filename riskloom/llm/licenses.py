@@ -30,6 +30,7 @@ BACKGROUND_CHARS = 2_000
 
 _NGRAMS = (1, 2)
 _PENALTY = 2e-5
+_PARAGRAPHS_AT_ONCE = 4096
 
 
 def _words(paragraphs: pa.Array | Sequence[str]) -> Words:
@@ -168,27 +169,32 @@ def scan_licenses(
     """
     wordings = Templates()
 
-    def scan(batch: pa.RecordBatch) -> Columns:
-        data, text_bounds = utf8(batch["text"])
-        edges = _paragraph_edges(data, text_bounds)
-        paragraphs = as_texts(data, edges)
+    def notices_among(paragraphs: pa.Array, first: int) -> pa.RecordBatch:
         probabilities = softmax(classifier.scores(paragraphs).astype(np.float64))
         families = probabilities.argmax(axis=1)
         found = np.flatnonzero((families > 0) & (probabilities.max(axis=1) >= min_probability))
         similarity = wordings.similarities(paragraphs.take(found))[np.arange(len(found)), families[found]]
-        bounds = np.searchsorted(edges[found], text_bounds)
-        origins = text_bounds[owners_of(bounds)]
         notices = {
+            "paragraph": first + found,
             "family": pa.array(FAMILIES).take(families[found]),
-            "byte_start": edges[found] - origins,
-            "byte_end": edges[found + 1] - origins,
             "probability": probabilities[found, families[found]],
             "similarity": similarity,
             "confirmed": similarity >= min_similarity,
         }
-        return {"notices": as_lists(pa.record_batch(notices).to_struct_array(), bounds)}
+        return pa.record_batch(notices)
+
+    def scan(batch: pa.RecordBatch) -> Columns:
+        data, text_bounds = utf8(batch["text"])
+        edges = _paragraph_edges(data, text_bounds)
+        paragraphs, firsts = as_texts(data, edges), range(0, len(edges), _PARAGRAPHS_AT_ONCE)
+        notices = pa.concat_batches([notices_among(paragraphs.slice(at, _PARAGRAPHS_AT_ONCE), at) for at in firsts])
+        found = notices["paragraph"].to_numpy()
+        bounds = np.searchsorted(edges[found], text_bounds)
+        for name, edge in (("byte_start", edges[found]), ("byte_end", edges[found + 1])):
+            notices = notices.append_column(name, pa.array(edge - text_bounds[owners_of(bounds)]))
+        return {"notices": as_lists(notices.drop_columns("paragraph").to_struct_array(), bounds)}
 
-    fields = "family string, byte_start int, byte_end int, probability double, similarity double, confirmed boolean"
+    fields = "family string, probability double, similarity double, confirmed boolean, byte_start int, byte_end int"
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
     ranked = F.transform(confirmed, lambda notice: F.struct(-notice.probability, notice.family.alias("family")))
     return with_computed(docs, scan, f"notices array<struct<{fields}>>", whole_text()).withColumns(

@@ -49,6 +49,11 @@ def test_every_notice_is_reported_with_its_place(spark, classifier):
     assert quoted == ["All rights reserved.\n", inline]
 
 
+def test_a_text_of_very_many_notices_loses_none(spark, classifier):
+    [row] = scan_licenses(documents(spark, ["All rights reserved.\n\n" * 4096]), classifier).collect()
+    assert [notice.byte_start for notice in row.notices] == list(range(0, 22 * 4096, 22))
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, classifier):
     [row] = scan_licenses(documents(spark, ["Redistribution and use in source and binary"]), classifier).collect()
     assert [(notice.family, notice.confirmed) for notice in row.notices] == [("bsd", False)]
