@@ -117,11 +117,12 @@ class Portfolio:
 
         For ``one_of_many`` batches the ledger is stored, and only the batch's customers get a timeline.
         """
-        ledger, contracts = self.stored_ledger if one_of_many else self.payment_ledger, self.contracts
         if one_of_many:
             asking = Lookup.of(requests.select("id_cliente")).for_join
-            ledger, contracts = (rows.join(asking, "id_cliente", "left_semi") for rows in (ledger, contracts))
-        histories = read_histories(requests, [key], *self._histories(FULL, contracts, ledger))
+            sources = [rows.join(asking, "id_cliente", "left_semi") for rows in (self.contracts, self.stored_ledger)]
+        else:
+            sources = [self.contracts, self.payment_ledger]
+        histories = read_histories(requests, [key], *self._histories(FULL, *sources))
         return assemble(with_register(requests, self.customers), [key], histories, [key, "ref_date"], FULL)
 
     @cached_property
