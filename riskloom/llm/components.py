@@ -9,7 +9,7 @@ from riskloom.sources.checkpoints import checkpointed, measured
 def connected_components(links: DataFrame) -> DataFrame:
     """``(doc_id, component_id)`` for the ids in a two-column table of links: the least id that each can reach.
 
-    Every step is a partial aggregate and a join that adaptive execution can split, so no task needs all
+    Every step is a stored aggregate and a join that adaptive execution can split, so no task needs all
     links of an id. Chains shorten geometrically, and the loop ends when only stars are left.
     """
     pairs = links.toDF("one", "two").where("one <> two")
@@ -23,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not found["unsettled"]:
             return lowest.selectExpr("doc_id", "low AS component_id")
         moved = neighbours.where("other > doc_id").join(lowest, "doc_id").selectExpr("other AS doc_id", "low AS other")
-        edges = checkpointed(
-            moved.join(moved.groupBy("doc_id").agg(F.min("other").alias("low")), "doc_id")
-            .selectExpr("if(other = low, doc_id, other) AS doc_id", "low AS other")
-            .distinct()
-        )
+        moved = checkpointed(moved)
+        lowest = checkpointed(moved.groupBy("doc_id").agg(F.min("other").alias("low")))
+        gathered = moved.join(lowest, "doc_id").selectExpr("if(other = low, doc_id, other) AS doc_id", "low AS other")
+        edges = checkpointed(gathered.distinct())

@@ -7,6 +7,9 @@
 4. A group too large for a task is cut into blocks that each get the pivot. Members linked to the pivot are
    thereby linked to each other; the rest are compared with every block, so no link is lost. A large group
    of near copies thus costs linear work, and only its members far from the pivot cost more.
+
+Aggregates are stored before they are joined back to their rows: adaptive execution cannot split a hot key
+in a join that sits directly on an aggregation.
 """
 
 from dataclasses import dataclass
@@ -97,10 +100,9 @@ def near_duplicate_groups(
     """
     texts = docs.select(*id_and_text())
     sketches = _sketches(texts, likeness)
-    representatives = sketches.where("doc_id = representative AND n_shingles > 0")
-    members = _leaf_members(representatives.select("doc_id", "tokens"), likeness.similarity, forest)
-    load = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // block_documents)).alias("load")
-    members = checkpointed(members.join(representatives.select("doc_id", load), "doc_id"))
+    load = f"greatest(n_shingles, {BLOCK_SHINGLES // block_documents}) AS load"
+    representatives = sketches.where("doc_id = representative AND n_shingles > 0").selectExpr("doc_id", "tokens", load)
+    members = checkpointed(_leaf_members(representatives, likeness.similarity, forest))
     candidates = Lookup.of(members.select("doc_id").distinct()).for_join
     links = _links(members, checkpointed(texts.join(candidates, "doc_id", "left_semi")), likeness)
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
@@ -132,37 +134,38 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     fields = "doc_id long, n_shingles long, high long, low long, tokens array<short>"
     sketches = checkpointed(flat_map(texts, sketch, fields))
-    firsts = sketches.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"))
-    representative = "if(n_shingles > 0 AND doc_id IS NOT NULL, first_id, doc_id) AS representative"
-    paired = sketches.join(firsts, ["high", "low"])
+    sets = sketches.where("n_shingles > 0").groupBy("high", "low")
+    copied = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    representative = "if(first_id < doc_id, first_id, doc_id) AS representative"
+    paired = sketches.join(checkpointed(copied), ["high", "low"], "left")
     return checkpointed(paired.selectExpr("doc_id", "n_shingles", "tokens", representative))
 
 
 def _leaf_members(sketches: DataFrame, similarity: float, forest: Forest) -> DataFrame:
-    """Distinct ``(pivot, doc_id)`` over all leaves with two or more documents."""
+    """Distinct ``(pivot, doc_id, load)`` over all leaves with two or more documents."""
 
     def branch(batch: pa.RecordBatch) -> Columns:
         tokens = batch["tokens"].flatten().to_numpy().view(np.uint16).reshape(-1, N_TOKENS)
         rows, nodes = owners_of(list_bounds(batch["nodes"])), batch["nodes"].flatten().to_numpy().view(np.uint64)
         rows, nodes = descend(tokens, rows, nodes, similarity, forest.stride)
-        return {"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)}
+        of_document = {"doc_id": batch["doc_id"], "load": batch["load"], "n_paths": batch["nodes"].value_lengths()}
+        return {"node": nodes.view(np.int64), **{name: values.take(rows) for name, values in of_document.items()}}
 
-    leaves = []
+    leaves, member = [], ["pivot", "doc_id", "load"]
     frontier = sketches.withColumn("nodes", F.expr(f"sequence(1L, {forest.n_trees(similarity)}L)"))
     for _ in range(forest.max_depth // forest.stride):
-        paths = flat_map(frontier, branch, "node long, doc_id long")
+        paths = flat_map(frontier, branch, "node long, doc_id long, load long, n_paths int")
         nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-        placed, found = measured(paths.join(nodes.where("size > 1"), "node"), largest="max(size)")
-        leaves.append(placed.where(F.col("size") <= forest.leaf_size).select("pivot", "doc_id"))
+        placed, found = measured(paths.join(checkpointed(nodes.where("size > 1")), "node"), largest="max(size)")
+        leaves.append(placed.where(F.col("size") <= forest.leaf_size).select(member))
         if (found["largest"] or 0) <= forest.leaf_size:
             return union_all(leaves).distinct()
-        crowded = placed.where(F.col("size") > forest.leaf_size).select("node", "doc_id")
+        crowded = placed.where(F.col("size") > forest.leaf_size).drop("size", "pivot")
         frontier = sketches.join(crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
 
     # The document on most of the crowded paths is the most typical, so the most members will link to it.
-    typical = crowded.join(crowded.groupBy("doc_id").count(), "doc_id")
-    pivots = typical.groupBy("node").agg(F.expr("min_by(doc_id, struct(-count, doc_id)) AS pivot"))
-    return union_all([*leaves, crowded.join(pivots, "node").select("pivot", "doc_id")]).distinct()
+    pivots = crowded.groupBy("node").agg(F.expr("min_by(doc_id, struct(-n_paths, doc_id)) AS pivot"))
+    return union_all([*leaves, crowded.join(checkpointed(pivots), "node").select(member)]).distinct()
 
 
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -177,15 +180,16 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         return map_groups(rows, "cell", order, lambda batch: _span_cells(likeness, batch), fields)
 
     own_block, every_block = "pmod(xxhash64(doc_id), blocks)", "sequence(0L, blocks - 1)"
-    members, found = measured(members.join(in_blocks(members, "blocks"), "pivot"), most="max(blocks)")
+    large, found = measured(in_blocks(members, "blocks").where("blocks > 1"))
+    members = checkpointed(members.join(large, "pivot", "left").fillna({"blocks": 1}))
     with_pivot = f"explode(if(doc_id = pivot, {every_block}, array({own_block}))) AS block"
     links = compare(members.selectExpr("pivot", "doc_id", with_pivot, "0L AS part"))
-    if (found["most"] or 0) <= 1:
+    if found["n"] == 0:
         return links.select("doc_id", "root")
 
     links, divided = checkpointed(links), members.where("blocks > 1 AND doc_id <> pivot")
     apart = checkpointed(divided.join(links.where("root = pivot"), ["pivot", "doc_id"], "left_anti"))
-    parts = in_blocks(apart, "parts")
+    parts = checkpointed(in_blocks(apart, "parts"))
     visitors = apart.join(parts, "pivot").selectExpr(
         "pivot", "doc_id", f"explode({every_block}) AS block", "pmod(xxhash64(doc_id), parts) AS part"
     )
