@@ -6,14 +6,24 @@ their Jaccard similarity, so a similar pair keeps sharing about one node per lev
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import mix, ranges
+from riskloom.llm.arrays import SortedHashes, list_bounds, mix, owners_of, ranges
+from riskloom.llm.batches import Columns, flat_map
+from riskloom.operators.tables import union_all
+from riskloom.sources.checkpoints import checkpointed, measured
 
 N_TOKENS = 128
 
+# A document takes hundreds of paths, so its batches are small.
+_SLICE_BYTES = 1 << 18
+
 _MULTIPLIERS = mix(np.arange(1, N_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
@@ -33,12 +43,16 @@ class Forest:
     A node with more than ``leaf_size`` documents branches ``stride`` levels further, down to ``max_depth``.
     ``recall`` is the chance that a pair exactly at the threshold still shares a node at that depth; pairs
     that are more similar, or whose nodes stop earlier, are missed far more rarely.
+
+    Up to ``broadcast_nodes`` crowded nodes of a level are sent to the documents, so that a large group of
+    near copies is not shuffled once for each of its paths. More are joined to the paths instead.
     """
 
     recall: float = 0.999
     leaf_size: int = 64
     stride: int = 4
     max_depth: int = 12
+    broadcast_nodes: int = 500_000
 
     def __post_init__(self) -> None:
         if not 0 < self.recall < 1 or self.max_depth < 1 or self.max_depth % self.stride:
@@ -70,3 +84,68 @@ def descend(
         rows, choices = np.repeat(rows, children), mix(np.repeat(nodes, children) + ranges(1, children).view(np.uint64))
         nodes = mix(choices + tokens[rows, choices % N_TOKENS])
     return rows, nodes
+
+
+def leaf_members(sketches: DataFrame, similarity: float, forest: Forest) -> DataFrame:
+    """From ``(doc_id, tokens, load)``, the distinct ``(pivot, doc_id, load)`` of all leaves with several documents.
+
+    A small leaf's pivot is its least id. A leaf that is crowded even at the greatest depth takes the document
+    that follows the most crowded paths, since that is the most typical and the most members will link to it.
+    """
+    frontier = sketches.withColumn("nodes", F.expr(f"sequence(1L, {forest.n_trees(similarity)}L)"))
+    walk, leaves = _Walk(similarity, forest.stride), []
+    for depth in range(forest.stride, forest.max_depth + 1, forest.stride):
+        paths = flat_map(frontier, walk.paths, "node long, doc_id long, load long, n_paths long")
+        is_last = depth == forest.max_depth
+        typical = f"if(count(*) > {forest.leaf_size}, min_by(doc_id, struct(-n_paths, doc_id)), min(doc_id))"
+        figures = [F.count("*").alias("size"), F.expr(typical if is_last else "min(doc_id)").alias("pivot")]
+        shared = paths.groupBy("node").agg(*figures).where("size > 1")
+        nodes, found = measured(shared, crowded=f"count_if(size > {forest.leaf_size})")
+        small, crowded = (nodes.where(f"size {side} {forest.leaf_size}") for side in ("<=", ">"))
+        leaves.append(paths.join(small.hint("merge"), "node"))
+        if not found["crowded"]:
+            break
+        if found["crowded"] > forest.broadcast_nodes:
+            inside = paths.join(crowded.hint("merge"), "node")
+            if not is_last:
+                onward = inside.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+                frontier, walk = checkpointed(sketches.join(onward, "doc_id")), replace(walk, gates=())
+        else:
+            listed = crowded.toArrow()
+            hashes = listed["node"].to_numpy().view(np.uint64)
+            walk = replace(walk, gates=(*walk.gates, SortedHashes(np.sort(hashes))))
+            by_pivot = partial(walk.members, listed["pivot"].to_numpy()[np.argsort(hashes)])
+            inside = flat_map(frontier, by_pivot, "pivot long, doc_id long, load long")
+        if is_last:
+            leaves.append(inside)
+    return union_all(part.select("pivot", "doc_id", "load") for part in leaves).distinct()
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """Descents from the documents' ``nodes`` that, after each stride, go on only from the nodes in a gate."""
+
+    similarity: float
+    stride: int
+    gates: tuple[SortedHashes, ...] = ()
+
+    def _through_gates(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens = batch["tokens"].flatten().to_numpy().view(np.uint16).reshape(-1, N_TOKENS)
+        rows, nodes = owners_of(list_bounds(batch["nodes"])), batch["nodes"].flatten().to_numpy().view(np.uint64)
+        for gate in self.gates:
+            rows, nodes = descend(tokens, rows, nodes, self.similarity, self.stride)
+            admitted, _ = gate.find(nodes)
+            rows, nodes = rows[admitted], nodes[admitted]
+        return tokens, rows, nodes
+
+    def paths(self, batch: pa.RecordBatch) -> Columns:
+        """The nodes one stride below the last gate, with the number of such paths that the document takes."""
+        rows, nodes = descend(*self._through_gates(batch), self.similarity, self.stride)
+        of_document = {name: batch[name].take(rows) for name in ("doc_id", "load")}
+        return {"node": nodes.view(np.int64), **of_document, "n_paths": np.bincount(rows)[rows]}
+
+    def members(self, pivots: np.ndarray, batch: pa.RecordBatch) -> Columns:
+        """Each document once for every pivot of the last gate's nodes that it reaches."""
+        _, rows, nodes = self._through_gates(batch)
+        rows, pivots = np.unique([rows, pivots[self.gates[-1].find(nodes)[1]]], axis=1)
+        return {"pivot": pivots, **{name: batch[name].take(rows) for name in ("doc_id", "load")}}

@@ -7,9 +7,6 @@
 4. A group too large for a task is cut into blocks that each get the pivot. Members linked to the pivot are
    thereby linked to each other; the rest are compared with every block, so no link is lost. A large group
    of near copies thus costs linear work, and only its members far from the pivot cost more.
-
-Aggregates are stored before they are joined back to their rows: adaptive execution cannot split a hot key
-in a join that sits directly on an aggregation.
 """
 
 from dataclasses import dataclass
@@ -22,23 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import (
-    as_lists,
-    bounds_of,
-    distinct_within,
-    list_bounds,
-    mix,
-    owners_of,
-    ranges,
-    run_bounds,
-    sums,
-)
+from riskloom.llm.arrays import as_lists, bounds_of, distinct_within, mix, owners_of, ranges, run_bounds, sums
 from riskloom.llm.batches import Columns, flat_map, id_and_text, map_groups
-from riskloom.llm.chosen_path import N_TOKENS, Forest, descend, minwise_tokens
+from riskloom.llm.chosen_path import N_TOKENS, Forest, leaf_members, minwise_tokens
 from riskloom.llm.components import connected_components
-from riskloom.llm.tables import without
+from riskloom.llm.tables import joinable, without
 from riskloom.llm.words import Words
-from riskloom.operators.tables import Lookup, union_all
+from riskloom.operators.tables import Lookup
 from riskloom.sources.checkpoints import checkpointed, measured
 
 BLOCK_DOCUMENTS = 500
@@ -102,7 +89,7 @@ def near_duplicate_groups(
     sketches = _sketches(texts, likeness)
     load = f"greatest(n_shingles, {BLOCK_SHINGLES // block_documents}) AS load"
     representatives = sketches.where("doc_id = representative AND n_shingles > 0").selectExpr("doc_id", "tokens", load)
-    members = checkpointed(_leaf_members(representatives, likeness.similarity, forest))
+    members = checkpointed(leaf_members(representatives, likeness.similarity, forest))
     candidates = Lookup.of(members.select("doc_id").distinct()).for_join
     links = _links(members, checkpointed(texts.join(candidates, "doc_id", "left_semi")), likeness)
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
@@ -137,37 +124,10 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("high", "low")
     copied = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     representative = "if(first_id < doc_id, first_id, doc_id) AS representative"
-    paired = sketches.join(checkpointed(copied), ["high", "low"], "left")
+    paired = sketches.join(joinable(copied), ["high", "low"], "left")
     return checkpointed(paired.selectExpr("doc_id", "n_shingles", "tokens", representative))
 
 
-def _leaf_members(sketches: DataFrame, similarity: float, forest: Forest) -> DataFrame:
-    """Distinct ``(pivot, doc_id, load)`` over all leaves with two or more documents."""
-
-    def branch(batch: pa.RecordBatch) -> Columns:
-        tokens = batch["tokens"].flatten().to_numpy().view(np.uint16).reshape(-1, N_TOKENS)
-        rows, nodes = owners_of(list_bounds(batch["nodes"])), batch["nodes"].flatten().to_numpy().view(np.uint64)
-        rows, nodes = descend(tokens, rows, nodes, similarity, forest.stride)
-        of_document = {"doc_id": batch["doc_id"], "load": batch["load"], "n_paths": batch["nodes"].value_lengths()}
-        return {"node": nodes.view(np.int64), **{name: values.take(rows) for name, values in of_document.items()}}
-
-    leaves, member = [], ["pivot", "doc_id", "load"]
-    frontier = sketches.withColumn("nodes", F.expr(f"sequence(1L, {forest.n_trees(similarity)}L)"))
-    for _ in range(forest.max_depth // forest.stride):
-        paths = flat_map(frontier, branch, "node long, doc_id long, load long, n_paths int")
-        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-        placed, found = measured(paths.join(checkpointed(nodes.where("size > 1")), "node"), largest="max(size)")
-        leaves.append(placed.where(F.col("size") <= forest.leaf_size).select(member))
-        if (found["largest"] or 0) <= forest.leaf_size:
-            return union_all(leaves).distinct()
-        crowded = placed.where(F.col("size") > forest.leaf_size).drop("size", "pivot")
-        frontier = sketches.join(crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
-
-    # The document on most of the crowded paths is the most typical, so the most members will link to it.
-    pivots = crowded.groupBy("node").agg(F.expr("min_by(doc_id, struct(-n_paths, doc_id)) AS pivot"))
-    return union_all([*leaves, crowded.join(checkpointed(pivots), "node").select(member)]).distinct()
-
-
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Confirmed links that connect whatever is connected within each pivot's group."""
 

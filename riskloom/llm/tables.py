@@ -1,10 +1,20 @@
-"""Putting findings by ``doc_id`` back on a table of documents, whatever other columns it has."""
+"""Joining findings and aggregates back to the rows that they came from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
 from riskloom.operators.tables import Lookup
+from riskloom.sources.checkpoints import checkpointed
+
+
+def joinable(totals: DataFrame) -> DataFrame:
+    """An aggregate that grows with the data, made ready to be joined back to rows with a hot key.
+
+    It is stored, because adaptive execution cannot split a join that sits directly on an aggregation, and
+    it is never broadcast, because Spark cannot estimate how many rows a kernel makes.
+    """
+    return checkpointed(totals).hint("merge")
 
 
 def attached(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:

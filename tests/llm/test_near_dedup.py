@@ -32,14 +32,15 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     assert column(near_duplicate_groups(documents(spark, texts)), "component_id") == [0, 0, 2, 3]
 
 
-def test_a_crowded_group_in_many_blocks_loses_no_link(spark):
+@pytest.mark.parametrize("forest", [Forest(leaf_size=4), Forest(leaf_size=4, broadcast_nodes=0)])
+def test_a_crowded_group_in_many_blocks_loses_no_link(spark, forest):
     rng = random.Random(8)
     base, banner = prose(rng, 150), prose(rng, 60)
     texts = [edited(rng, base, rng.randrange(6)) for _ in range(150)]
     texts += [edited(rng, text, 1) for text in texts[:40]] + [f"{banner} {prose(rng, 25)}" for _ in range(100)]
     rng.shuffle(texts)
     expected = brute_force(texts)
-    groups = near_duplicate_groups(documents(spark, texts), forest=Forest(leaf_size=4), block_documents=20)
+    groups = near_duplicate_groups(documents(spark, texts), forest=forest, block_documents=20)
     assert column(groups, "component_id") == expected and 110 < len(set(expected)) < 200
 
 
