@@ -32,7 +32,7 @@ from riskloom.llm.arrays import (
     sums,
 )
 from riskloom.llm.batches import Columns, flat_map, id_and_text, map_groups, whole_text, with_computed
-from riskloom.llm.tables import attached
+from riskloom.llm.tables import attached, joinable
 from riskloom.llm.words import Words
 
 MAX_GROUP = 500
@@ -104,7 +104,7 @@ def _shared_anchors(docs: DataFrame, window: int, max_group: int) -> DataFrame:
     totals = held.groupBy("anchor").agg(F.count("*").alias("holders"), F.sum("n").alias("occurrences"))
     shared = totals.where("holders > 1").select("anchor", (F.col("occurrences") > max_group).alias("is_frequent"))
     return (
-        held.join(shared, "anchor")
+        held.join(joinable(shared), "anchor")
         .groupBy("doc_id")
         .agg(
             F.expr("collect_list(anchor) FILTER (WHERE NOT is_frequent) AS shared"),
