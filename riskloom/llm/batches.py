@@ -108,6 +108,8 @@ def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and what an idle one holds counts against its executor's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
