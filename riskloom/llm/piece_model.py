@@ -2,7 +2,6 @@
 
 import math
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
 from typing import Self
@@ -83,8 +82,8 @@ class PieceModel:
             bool(options.get(REMOVE_EXTRA_SPACES, True)),
         )
         adds_exactly = not (self.scores % EXACT_SCORE_STEP).any() and np.abs(self.scores).max() < 1000
-        spans_words = " " not in self.pieces or any(re.search("[^ ] ", piece) for piece in self.pieces)
-        self.separable = not spans_words and (self.model_type == BPE or adds_exactly)
+        self.separable = self.model_type == BPE or adds_exactly
+        self._cuts = self._safe_cuts() & self.separable
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -113,15 +112,26 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=serialized)
 
     def segments(self, texts: AlignedTexts) -> tuple[pa.StringArray, np.ndarray]:
-        """Words with their leading spaces, or whole texts if the model is not ``separable``, and their bounds."""
+        """The texts cut wherever no piece can span, or whole if the model is not ``separable``, with the bounds."""
         cuts = np.zeros(len(texts.data) + 1, bool)
-        if self.separable:
-            spaces = texts.data == SPACE
-            cuts[1:-1] = spaces[1:] & ~spaces[:-1]
+        cuts[1:-1] = self._cuts[texts.data[:-1], texts.data[1:]]
         cuts[texts.bounds] = True
         edges = np.flatnonzero(cuts)
         return as_texts(texts.data, edges), np.searchsorted(edges, texts.bounds)
 
+    def _safe_cuts(self) -> np.ndarray:
+        """By two neighbouring bytes, whether a character ends between them and no piece holds them both."""
+        cuts = np.zeros((256, 256), bool)
+        if self.byte_fallback:
+            cuts[:, np.arange(256) >> 6 != 2] = True
+        else:
+            # Unknown characters run together into one piece, so only a known space can end one.
+            cuts[:, SPACE] = " " in self.pieces
+        data, bounds = utf8(pa.array(self.pieces))
+        inner = np.delete(np.arange(len(data)), bounds[:-1])
+        cuts[data[inner - 1], data[inner]] = False
+        return cuts
+
 
 class SegmentCache:
     """Results by segment within a task. It keeps the first ``max_bytes`` of segments, as common words come early."""
