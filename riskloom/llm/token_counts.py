@@ -7,21 +7,24 @@ sums are in single precision, and of equal scores the path whose last piece star
 
 import math
 from array import array
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import sums
+from riskloom.llm.arrays import ranges, run_bounds, sums
 from riskloom.llm.batches import SLICE_BYTES, Columns, whole_text, with_computed
-from riskloom.llm.piece_model import NORMAL, UNIGRAM, PieceModel, SegmentCache
+from riskloom.llm.piece_model import EXACT_SCORE_STEP, NORMAL, UNIGRAM, PieceModel, SegmentCache
 
 # The tokenizer's constants: an unknown character scores this much below the rarest piece, and scores are
 # shifted back to zero once they pass the limit.
 UNKNOWN_PENALTY = 10.0
 SCORE_LIMIT = 100_000.0
 
+_WORD_CHARS = 64
+_WORDS_AT_ONCE = 8192
 _CHARS_AT_ONCE = 4096
 
 
@@ -43,25 +46,60 @@ class _Counter:
         self._model, self._cache = model, SegmentCache(4 << 20)
         normal = np.flatnonzero(model.kinds == NORMAL)
         self._automaton = ahocorasick.Automaton()
-        for index in normal:
-            self._automaton.add_word(model.pieces[index], (len(model.pieces[index]), float(model.scores[index])))
+        for index in normal.tolist():
+            self._automaton.add_word(model.pieces[index], index)
         self._automaton.make_automaton()
-        self._longest = max(len(model.pieces[index]) for index in normal)
+        self._lengths = np.array(list(map(len, model.pieces)))
+        self._longest = int(self._lengths[normal].max())
         self._unknown_score = float(model.scores[normal].min() - np.float32(UNKNOWN_PENALTY))
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         segments, bounds = self._model.segments(self._model.normalizer.normalize(batch["text"]))
-        counts = self._cache.resolve(segments, lambda new: pa.array(map(self._count, new), pa.int32()))
-        return {"n_tokens": sums(counts.to_numpy(), bounds)}
+        return {"n_tokens": sums(self._cache.resolve(segments, self._count_all).to_numpy(), bounds)}
+
+    def _count_all(self, segments: list[str]) -> pa.Array:
+        counts, texts = np.zeros(len(segments), np.int32), np.array(segments, object)
+        is_word = (np.array(list(map(len, segments))) <= _WORD_CHARS) & self._model.separable
+        for chosen in np.array_split(np.flatnonzero(is_word), len(segments) // _WORDS_AT_ONCE + 1):
+            counts[chosen] = self._count_words(texts[chosen])
+        counts[~is_word] = list(map(self._count, texts[~is_word]))
+        return pa.array(counts)
+
+    def _count_words(self, words: np.ndarray) -> np.ndarray:
+        """The pass for many short segments side by side, where scores add without rounding.
+
+        A path is one integer: its score, its last piece's length, its count, and whether that piece is unknown.
+        The greatest such integer is thus the path that the tie rule picks.
+        """
+        text, sizes = "".join(words), np.array(list(map(len, words)), np.int64)
+        depths, scores = ranges(0, sizes), np.append(self._model.scores, self._unknown_score) / EXACT_SCORE_STEP
+        lasts, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
+        unknown = np.delete(np.arange(len(text)), lasts[self._lengths[pieces] == 1])
+        added = np.append(np.ones_like(lasts), np.array([len(text[at].encode()) for at in unknown], np.int64))
+        lasts, pieces = np.append(lasts, unknown), np.append(pieces, np.full_like(unknown, -1))
+        lengths, scores = np.append(self._lengths, 1)[pieces], scores.astype(np.int64)[pieces]
+
+        best = np.full(len(text), np.iinfo(np.int64).min)
+        inside = np.flatnonzero(lengths <= depths[lasts] + 1)
+        inside = inside[np.argsort(depths[lasts[inside]].astype(np.uint8), kind="stable")]
+        for depth, step in enumerate(np.split(inside, run_bounds(depths[lasts[inside]])[1:-1])):
+            before = np.where(lengths[step] > depth, 0, best[lasts[step] - lengths[step]])
+            is_unknown = pieces[step] < 0
+            count = (before >> 1 & 0x7FFF) + (added[step] if self._model.byte_fallback else 1 - (before & is_unknown))
+            path = (before >> 32) + scores[step] << 32 | lengths[step] << 16 | count << 1 | is_unknown
+            np.maximum.at(best, lasts[step], path)
+        return best[np.cumsum(sizes) - 1] >> 1 & 0x7FFF
 
     def _matches(self, text: str) -> list[list[tuple[int, float]]]:
         """For each position, the length and score of the pieces that start there, shortest first."""
         starting = [[] for _ in text]
         for last, piece in self._automaton.iter(text):
-            starting[last + 1 - piece[0]].append(piece)
+            length = self._lengths.item(piece)
+            starting[last + 1 - length].append((length, self._model.scores.item(piece)))
         return starting
 
     def _count(self, text: str) -> int:
+        """The pass for one segment of any length, rounding as the tokenizer does."""
         best, rounded = array("f", [0.0]) + array("f", [-math.inf]) * len(text), array("f", [0.0])
         counts, unknown_end = array("i", [0]) * len(best), -1
         for first in range(0, len(text), _CHARS_AT_ONCE):
