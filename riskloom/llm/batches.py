@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,10 @@ from riskloom.llm.arrays import bounds_of, run_bounds
 
 SLICE_BYTES = 1 << 20
 
+# A little under 4 MB, as a batch ends after the row that passes the limit and Arrow's buffers grow by doubling.
+TRANSFER_BYTES = 15 << 18
+TRANSFER_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ROW_BYTES = 64
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -37,6 +41,7 @@ def with_computed(
 
     Only the inputs travel to Python, so Spark still prunes the other columns.
     """
+    _limit_transfers(rows.sparkSession)
     result = StructType.fromDDL(fields)
     schema = to_arrow_schema(result)
 
@@ -82,7 +87,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     return docs.select("doc_id", "text").join(chosen, "doc_id").select(*id_and_text(), "label")
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python ``TRANSFER_BYTES`` at a time, unless the session sets a size of its own.
+
+    A task holds several copies of each batch outside the heap, and long texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(TRANSFER_BYTES_CONF, None) is None:
+        spark.conf.set(TRANSFER_BYTES_CONF, TRANSFER_BYTES)
+
+
 def _mapped(rows: DataFrame, kernel: Kernel, fields: str, recut: Callable[[Iterator], Iterator]) -> DataFrame:
+    _limit_transfers(rows.sparkSession)
     result = StructType.fromDDL(fields)
     schema = to_arrow_schema(result)
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.batches import bounded_sample, map_groups
+from riskloom.llm.batches import TRANSFER_BYTES, TRANSFER_BYTES_CONF, bounded_sample, flat_map, map_groups
 from riskloom.llm.perfect_hash import PerfectHash
 from riskloom.llm.words import Words
 from tests.support import session_with
@@ -46,6 +46,14 @@ def test_groups_reach_the_kernel_whole_although_batches_cut_them(spark):
     assert sorted(found) == [(key, 2 * key + 1) for key in range(10)]
 
 
+@pytest.mark.parametrize(("conf", "limit"), [({}, TRANSFER_BYTES), ({TRANSFER_BYTES_CONF: "500000"}, 500_000)])
+def test_long_texts_reach_python_in_batches_of_bounded_bytes(spark, conf, limit):
+    texts = session_with(spark, conf).range(120, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    batches = flat_map(texts, lambda batch: {"size": [batch.num_rows]}, "size long", slice_bytes=1 << 30)
+    sizes = [row["size"] for row in batches.collect()]
+    assert sum(sizes) == 120 and max(sizes) <= limit // 100_000 + 1
+
+
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     samples = [bounded_sample(spark.range(5000, numPartitions=tasks), 40, "id").collect() for tasks in (1, 5)]
     assert len(samples[0]) == 40 and samples[0] == samples[1]
