@@ -1,5 +1,7 @@
 """Running array code on a DataFrame in batches of bounded size, and drawing bounded samples."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -123,8 +125,14 @@ def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)):
             yield batch.slice(start, end - start)
-        # Workers outlive their tasks, and what an idle one holds counts against its executor's memory.
-        pa.default_memory_pool().release_unused()
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and what an idle one's allocators keep counts against its executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
