@@ -95,7 +95,7 @@ def leaf_members(sketches: DataFrame, similarity: float, forest: Forest) -> Data
     frontier = sketches.withColumn("nodes", F.expr(f"sequence(1L, {forest.n_trees(similarity)}L)"))
     walk, leaves = _Walk(similarity, forest.stride), []
     for depth in range(forest.stride, forest.max_depth + 1, forest.stride):
-        paths = flat_map(frontier, walk.paths, "node long, doc_id long, load long, n_paths long")
+        paths = flat_map(frontier, walk.paths, "node long, doc_id long, load long, n_paths long", _SLICE_BYTES)
         is_last = depth == forest.max_depth
         typical = f"if(count(*) > {forest.leaf_size}, min_by(doc_id, struct(-n_paths, doc_id)), min(doc_id))"
         figures = [F.count("*").alias("size"), F.expr(typical if is_last else "min(doc_id)").alias("pivot")]
@@ -115,7 +115,7 @@ def leaf_members(sketches: DataFrame, similarity: float, forest: Forest) -> Data
             hashes = listed["node"].to_numpy().view(np.uint64)
             walk = replace(walk, gates=(*walk.gates, SortedHashes(np.sort(hashes))))
             by_pivot = partial(walk.members, listed["pivot"].to_numpy()[np.argsort(hashes)])
-            inside = flat_map(frontier, by_pivot, "pivot long, doc_id long, load long")
+            inside = flat_map(frontier, by_pivot, "pivot long, doc_id long, load long", _SLICE_BYTES)
         if is_last:
             leaves.append(inside)
     return union_all(part.select("pivot", "doc_id", "load") for part in leaves).distinct()
