@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.arrays import as_lists, bounds_of, list_bounds, sums
-from riskloom.llm.batches import SLICE_BYTES, Columns, whole_text, with_computed
+from riskloom.llm.batches import Columns, whole_text, with_computed
 from riskloom.llm.normalization import SPACE_MARK
 from riskloom.llm.piece_model import BYTE, PieceModel, SegmentCache
 from riskloom.llm.words import as_texts, utf8
@@ -38,7 +38,7 @@ def encode_pieces(
     """
     fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     encoder = _Encoder(model, add_markers, decodes="decoded" in outputs)
-    return with_computed(docs, encoder, fields, whole_text(), slice_bytes=2 * SLICE_BYTES)
+    return with_computed(docs, encoder, fields, whole_text())
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, column: str = "ids") -> DataFrame:
