@@ -75,6 +75,21 @@ def map_groups(rows: DataFrame, key: str, order: Iterable[Column | str], kernel:
     return _mapped(grouped, kernel, fields, lambda batches: _whole_groups(_slices(batches, SLICE_BYTES), key))
 
 
+def map_stream(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
+) -> DataFrame:
+    """Like ``flat_map``, for a transform that carries something from one batch of a task to the next."""
+    _limit_transfers(rows.sparkSession)
+    result = StructType.fromDDL(fields)
+    schema = to_arrow_schema(result)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in transform(_slices(batches, SLICE_BYTES)):
+            yield _typed(columns, schema)
+
+    return rows.mapInArrow(compute, result)
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most ``size`` rows: those whose keys hash lowest, so partitioning and row order do not matter."""
     draw = F.xxhash64(F.lit("sample"), *keys) / 2.0**64 + 0.5

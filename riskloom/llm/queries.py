@@ -19,7 +19,8 @@ from riskloom.llm.quality_classifier import score_quality, train_quality_classif
 from riskloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.token_counts import count_tokens
-from riskloom.sources.folders import child
+from riskloom.llm.token_files import write_texts
+from riskloom.sources.folders import child, new_folder
 
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
@@ -91,6 +92,12 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
     return encoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "array_max(ends) AS n_source_bytes")
 
 
+def token_export(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the corpus as token files to the shared folder, and give each document's place and checksum in them."""
+    files = write_texts(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"), tokenizer_path)
+    return files.documents(packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add all outputs of the encoder, with ``n_tokens`` and the digests of the packed ids and the decoded text."""
     return encode_pieces(docs, model, outputs=list(OUTPUTS)).withColumns(
