@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import batch, experiment, label_refresh, recalibration, saved_run, scoring, study, validation
+from riskloom.jobs import batch, experiment, label_refresh, recalibration, review, saved_run, scoring, study, validation
 from riskloom.operators.policy import ALL_BANDS, BANDS
 from riskloom.plans import calibration, dashboard, evaluation, features, intake, labels, modelling, monitoring, policy
 from riskloom.session import build_session
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.streaming import backfills
 
-_JOB_MODULES = (batch, validation, experiment, study, scoring, saved_run, recalibration, label_refresh, backfills)
+_JOB_MODULES = (batch, validation, experiment, study, scoring, saved_run, recalibration, review, label_refresh)
 _QUERY_MODULES = (intake, labels, features, modelling, calibration, evaluation, monitoring, policy, dashboard)
 
 _MODEL_COMMANDS = {
     "score": scoring.score_applicants,
     "decide": scoring.decide_applicants,
     "recalibrate": recalibration.recalibrate_policy,
+    "review": review.review_portfolio,
 }
 
 
@@ -28,7 +29,7 @@ def runnable() -> dict[str, Callable[[SparkSession, str, Settings], DataFrame]]:
     """Every public function that needs only a session, a data folder and settings, by name."""
     return {
         name: function
-        for module in _JOB_MODULES + _QUERY_MODULES
+        for module in (*_JOB_MODULES, backfills, *_QUERY_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -1,20 +1,16 @@
 """Feature tables. Training and scoring go through the same code, so their features cannot diverge.
 
-A table of requests has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``, and ``keys`` tell its rows
-apart. Each history is read off a narrow timeline of its own and joined back by those keys, so that no
-join sees a large customer as one key.
+A table of requests has ``id_cliente``, ``ref_date`` and ``REQUEST_COLUMNS``. Its rows travel whole along their
+customer's timeline, so they need no key and nothing is joined back.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.features.applicant import with_customer_features, with_request_features
 from riskloom.features.catalog import MISSING_CATEGORY, FeatureSet
-from riskloom.features.history import History, with_history
 from riskloom.functions.sql import literal
-from riskloom.session import concurrently
 
 REQUEST_COLUMNS = (
     "tipo_contrato",
@@ -26,30 +22,13 @@ REQUEST_COLUMNS = (
 )
 
 
-def as_requests(applications: DataFrame) -> DataFrame:
-    return applications.selectExpr("id_cliente", "data_solicitacao AS ref_date", *REQUEST_COLUMNS)
+def as_requests(applications: DataFrame, *kept: str) -> DataFrame:
+    return applications.selectExpr("id_cliente", "data_solicitacao AS ref_date", *REQUEST_COLUMNS, *kept)
 
 
-def read_histories(requests: DataFrame, keys: Sequence[str], *histories: Callable[[], History]) -> list[DataFrame]:
-    """Per history, its features by ``keys``. Histories come as functions, to be built side by side."""
-    points = requests.select(*dict.fromkeys([*keys, "id_cliente", "ref_date"]))
-
-    def read_off(build: Callable[[], History]) -> DataFrame:
-        history = build()
-        return with_history(points, history).select(*keys, *history.features)
-
-    return concurrently(requests.sparkSession, *(partial(read_off, build) for build in histories))
-
-
-def assemble(
-    requests: DataFrame, keys: Sequence[str], histories: Sequence[DataFrame], front: Sequence[str], features: FeatureSet
-) -> DataFrame:
-    """The ``front`` columns and the features, from requests ``with_register`` and their ``read_histories``."""
-    rows = requests
-    for history in histories:
-        # Both sides grow with the data, whatever Spark estimates, and all joins share one partitioning.
-        rows = rows.join(history.hint("merge"), list(keys))
-    rows = with_request_features(with_customer_features(rows, round_age=not features.exploratory))
+def assemble(requests: DataFrame, front: Sequence[str], features: FeatureSet) -> DataFrame:
+    """The ``front`` columns and the features, from requests with their register columns and history features."""
+    rows = with_request_features(with_customer_features(requests, round_age=not features.exploratory))
     features = features.present_in(rows.columns)
     categories = (f"coalesce({name}, {literal(MISSING_CATEGORY)}) AS {name}" for name in features.categorical)
     return rows.selectExpr(*front, *features.numeric, *categories)

@@ -8,7 +8,6 @@ from riskloom.features.history import History
 from riskloom.functions.dates import days_between
 from riskloom.functions.sql import flag, literal
 from riskloom.operators.running import running, running_count, running_max, running_min, running_sum
-from riskloom.operators.tables import union_all
 
 STATUS_COUNTS = {
     "qtd_aprovados_prev": "Approved",
@@ -36,8 +35,7 @@ MODES = {
 def contract_totals(contracts: DataFrame, large: Collection[int] | None = None) -> History:
     """Counts, ages, amounts and outcome rates of the contracts decided so far.
 
-    A contract is one event when it is decided and one more whenever it grows too old for a trailing
-    count. Each trailing count is then the difference of two running counts.
+    A contract is one event. A trailing count is the number of all contracts less those too old for it.
     """
     decided = contracts.selectExpr(
         "id_cliente",
@@ -47,17 +45,10 @@ def contract_totals(contracts: DataFrame, large: Collection[int] | None = None)
         "if(status_contrato = 'Refused', motivo_recusa, NULL) AS refusal",
         *AVERAGED,
     )
-    limits = ", ".join(map(str, TRAILING_COUNTS.values()))
-    last_moment_within = "data_decisao + (age_limit + 1) * INTERVAL 1 DAY - INTERVAL 1 MICROSECOND"
-    aged = contracts.selectExpr("id_cliente", "data_decisao", f"explode(array({limits})) AS age_limit").selectExpr(
-        "id_cliente", f"{last_moment_within} AS ref_date", "age_limit"
-    )
-
     refusals = {f"qtd_recusa_{code}": running_count(f"refusal = {literal(code)}") for code in REFUSAL_CODES}
     folds = {
         "n_decided": running_count("data_decisao IS NOT NULL"),
         **{name: running_count(f"status_contrato = {literal(status)}") for name, status in STATUS_COUNTS.items()},
-        **{f"older_than_{days}": running_count(f"age_limit = {days}") for days in TRAILING_COUNTS.values()},
         **refusals,
         **{f"sum_{column}": running_sum(column) for column in AVERAGED},
         **{f"n_{column}": running_count(f"{column} IS NOT NULL") for column in AVERAGED},
@@ -83,7 +74,8 @@ def contract_totals(contracts: DataFrame, large: Collection[int] | None = None)
         "taxa_cancelamento_hist": "try_divide(qtd_cancelados_prev, n_decided)",
         "flag_sem_historico_credito": flag("n_decided = 0"),
     }
-    return History(union_all([decided, aged]), folds, features, large)
+    aged = {f"older_than_{days}": days + 1 for days in TRAILING_COUNTS.values()}
+    return History(decided, folds, features, large, aged=aged)
 
 
 def contract_modes(contracts: DataFrame, large: Collection[int] | None = None) -> History:

@@ -6,28 +6,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
-from riskloom.operators.as_of import as_of
-from riskloom.operators.running import Fold
+from riskloom.operators.as_of import Track, read_off
 from riskloom.operators.tables import union_all
 
 
 @dataclass(frozen=True)
-class History:
+class History(Track):
     """Events by ``id_cliente`` and ``ref_date``, running folds over them, and features of the folds.
 
     ``large`` lists the customers whose timelines are too long for one task, if they are known.
     """
 
-    events: DataFrame
-    folds: Mapping[str, Fold]
     features: Mapping[str, str]
     large: Collection[int] | None = None
 
 
-def with_history(points: DataFrame, history: History) -> DataFrame:
-    """Add the history's features to each row, from its customer's events strictly before ``ref_date``."""
-    folded = as_of(points, history.events, ["id_cliente"], "ref_date", history.folds, history.large)
-    return folded.select(*points.columns, *named(history.features))
+def with_history(
+    points: DataFrame, *histories: History, register: DataFrame | None = None, asking: DataFrame | None = None
+) -> DataFrame:
+    """Add the histories' features to each row, from its customer's events strictly before ``ref_date``.
+
+    The rows are shuffled once, however many histories there are, and that also serves to add their customer's
+    columns of the ``register``. ``asking`` is as in ``read_off``.
+    """
+    known = [history.large for history in histories]
+    large = None if None in known else frozenset().union(*known)
+    folded = read_off(points, histories, ["id_cliente"], "ref_date", large, register, asking)
+    read = {name for history in histories for name in (*history.folds, *history.aged)}
+    features = {name: value for history in histories for name, value in history.features.items()}
+    return folded.select(*(column for column in folded.columns if column not in read), *named(features))
 
 
 def decision_points(applications: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ LOGIT_MARGIN = 1e-7
 LOG_LOSS_MARGIN = 1e-9
 KOLMOGOROV_TERMS = 100
 
+# Anything less is reported as 0.
+SMALLEST_P_VALUE = 1e-300
+
 
 def is_probability(value: str) -> str:
     """True within [0, 1]. NaN sorts above every number in Spark, so it fails too."""
@@ -39,4 +42,4 @@ def kolmogorov_tail(z: str) -> str:
         f"2 * aggregate(sequence(1, {KOLMOGOROV_TERMS}), 0D,"
         f" (total, k) -> total + pow(-1, k - 1) * exp(-2 * k * k * pow({z}, 2)))"
     )
-    return f"CASE WHEN {z} < 0.1 THEN 1D WHEN {series} < 1e-300 THEN 0D ELSE least({series}, 1D) END"
+    return f"CASE WHEN {z} < 0.1 THEN 1D WHEN {series} < {SMALLEST_P_VALUE} THEN 0D ELSE least({series}, 1D) END"

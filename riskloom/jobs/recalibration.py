@@ -40,7 +40,7 @@ def recalibrate_policy(spark: SparkSession, data_dir: str, model_dir: str, setti
     requests = later.selectExpr("id_contrato", "id_cliente", "data_decisao AS ref_date", *REQUEST_COLUMNS)
 
     def score() -> DataFrame:
-        features = portfolio.request_features(requests, "id_contrato")
+        features = portfolio.request_features(requests, ["id_contrato", "ref_date"])
         scored = model.score(features, ["id_contrato", "ref_date", "flag_sem_historico_credito"])
         added = {"month_start": month_start("ref_date"), PROBABILITY: "p_calibrated"}
         return checkpointed(scored.select("*", *named(added)).select(*_SCORE_COLUMNS))

@@ -1,19 +1,23 @@
 """Gradient-boosted trees for log loss, fitted by Spark ML one tree after another.
 
-That learner stops at the first round that does not lower the validation loss. It has no patience, no leaf
-limit and no L1 or L2 penalty, and it samples features per node.
+By itself that learner stops at the first round that does not lower the validation loss. Patience is built around
+it here, from its loss after every round. It has no leaf limit and no L1 or L2 penalty, and samples features per node.
 """
 
 import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import one_of
 from riskloom.models.matrix import TrainingMatrix
 from riskloom.settings import Boosting
+from riskloom.sources.folders import child
 from riskloom.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -21,6 +25,19 @@ log = logging.getLogger(__name__)
 # The running predictions go to the shared folder this often, so a lost executor costs no more rounds.
 CHECKPOINT_ROUNDS = 10
 
+# The learner cannot go on from a fitted model, so a fit that ends before its patience is redone this much longer.
+BUDGET_GROWTH = 4
+
+
+def best_rounds(val_losses: Sequence[float], patience: int) -> list[int]:
+    """After each round, the earliest one with the least loss so far, until one lies ``patience`` past that."""
+    best: list[int] = []
+    for number, loss in enumerate(val_losses, 1):
+        best.append(number if not best or loss < val_losses[best[-1] - 1] else best[-1])
+        if number - best[-1] >= patience:
+            break
+    return best
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -29,26 +46,49 @@ class BoostedTrees:
     @classmethod
     def fit(cls, matrix: TrainingMatrix, boosting: Boosting) -> Self:
         """Fit on the train rows; the val rows only tell when to stop. Without any, all rounds are run."""
-        rows = matrix.rows.withColumn("features", array_to_vector("features"))
-        learner = GBTClassifier(
-            labelCol="y",
-            maxIter=boosting.max_rounds,
-            stepSize=boosting.learning_rate,
-            maxDepth=boosting.max_depth,
-            minInstancesPerNode=boosting.min_rows_per_leaf,
-            subsamplingRate=boosting.row_fraction,
-            featureSubsetStrategy=str(float(boosting.feature_fraction)),
-            checkpointInterval=CHECKPOINT_ROUNDS,
-            seed=boosting.seed,
-        )
-        if boosting.early_stopping and not rows.where("split = 'val'").isEmpty():
-            learner.setParams(validationIndicatorCol="is_val", validationTol=0.0)
-            model = cls(learner.fit(rows.selectExpr("*", "split = 'val' AS is_val")))
+        if not (boosting.early_stopping and matrix.n_val):
+            model = cls(_learner(boosting, boosting.max_rounds).fit(_vectors(matrix, "train")))
+        elif boosting.patience:
+            grown, val_losses = cls.grow_patiently(matrix, boosting, boosting.patience)
+            model = grown.first(best_rounds(val_losses, boosting.patience)[-1])
         else:
-            model = cls(learner.fit(rows.where("split = 'train'")))
+            learner = _learner(boosting, boosting.max_rounds)
+            learner.setParams(validationIndicatorCol="is_val", validationTol=0.0)
+            model = cls(learner.fit(_vectors(matrix, "train", "val").selectExpr("*", "split = 'val' AS is_val")))
         log.info("boosting kept %d rounds, fitted on %d rows", model.rounds, matrix.n)
         return model
 
+    @classmethod
+    def grow_patiently(cls, matrix: TrainingMatrix, boosting: Boosting, patience: int) -> tuple[Self, list[float]]:
+        """The trees up to the round that lies ``patience`` past the best, or up to the last, and their val losses.
+
+        A longer fit begins with the trees of a shorter one, so the result does not depend on the budgets tried.
+        """
+        budgets = [boosting.max_rounds]
+        while (shorter := math.ceil(budgets[0] / BUDGET_GROWTH)) > 2 * patience:
+            budgets.insert(0, shorter)
+        for budget in budgets:
+            grown = cls(_learner(boosting, budget).fit(_vectors(matrix, "train")))
+            losses = grown.losses(matrix, "val")
+            best = best_rounds(losses, patience)
+            if len(best) - best[-1] >= patience:
+                break
+        return grown.first(len(best)), losses[: len(best)]
+
+    def losses(self, matrix: TrainingMatrix, split: str) -> list[float]:
+        """The log loss on a split after each round, from one pass over its rows."""
+        # Spark ML's logistic loss is twice the log loss.
+        return [loss / 2 for loss in self.ensemble.evaluateEachIteration(_vectors(matrix, split))]
+
+    def first(self, rounds: int) -> Self:
+        """The model as it was after that many rounds. Only Spark's JVM side can make a model from given trees."""
+        jvm, whole = SparkSession.active().sparkContext._jvm, self.ensemble._java_obj
+        trees, weights = (jvm.java.util.Arrays.copyOf(items, rounds) for items in (whole.trees(), whole.treeWeights()))
+        cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), trees, weights, whole.numFeatures()
+        )
+        return type(self)(GBTClassificationModel(cut))
+
     @property
     def rounds(self) -> int:
         return self.ensemble.getNumTrees
@@ -68,3 +108,28 @@ class BoostedTrees:
     @classmethod
     def load(cls, folder: Outputs) -> Self:
         return cls(GBTClassificationModel.load(folder.path("trees")))
+
+
+def saved_splits(folder: Outputs) -> DataFrame:
+    """The inner nodes of saved trees: ``tree``, ``node`` and the ``position`` of the input that it splits on."""
+    nodes = folder.spark.read.parquet(child(folder.path("trees"), "data")).where("nodeData.leftChild >= 0")
+    return nodes.selectExpr("treeID AS tree", "nodeData.id AS node", "nodeData.split.featureIndex AS position")
+
+
+def _learner(boosting: Boosting, rounds: int) -> GBTClassifier:
+    return GBTClassifier(
+        maxIter=rounds,
+        stepSize=boosting.learning_rate,
+        maxDepth=boosting.max_depth,
+        minInstancesPerNode=boosting.min_rows_per_leaf,
+        subsamplingRate=boosting.row_fraction,
+        featureSubsetStrategy=str(float(boosting.feature_fraction)),
+        checkpointInterval=CHECKPOINT_ROUNDS,
+        seed=boosting.seed,
+    )
+
+
+def _vectors(matrix: TrainingMatrix, *splits: str) -> DataFrame:
+    """Some splits' rows in the columns that Spark ML expects."""
+    rows = matrix.rows.where(one_of("split", splits)).withColumnRenamed("y", "label")
+    return rows.withColumn("features", array_to_vector("features"))

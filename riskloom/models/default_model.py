@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -52,9 +52,7 @@ class TreeModel:
     @classmethod
     def fit(cls, training: DataFrame, encoder: Encoder, boosting: Boosting) -> Self:
         """Fit on a stored training table. Its test rows are not read."""
-        rows = modelled_rows(training).where("split <> 'test'")
-        matrix = TrainingMatrix.of(_tree_inputs(encoder, rows, ["id", "split", "y"]), len(encoder.names))
-        return cls(encoder, BoostedTrees.fit(matrix, boosting))
+        return cls(encoder, BoostedTrees.fit(tree_matrix(training, encoder), boosting))
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the uncalibrated probability ``p``."""
@@ -64,6 +62,19 @@ class TreeModel:
         """A stored scored table of the train, val and test rows."""
         return checkpointed(self.score(modelled_rows(training), list(OUTCOME_COLUMNS)))
 
+    def save(self, folder: Outputs) -> None:
+        concurrently(folder.spark, partial(self.encoder.save, folder), partial(self.trees.save, folder))
+
+    @classmethod
+    def load(cls, folder: Outputs) -> Self:
+        return cls(Encoder.load(folder), BoostedTrees.load(folder))
+
+
+def tree_matrix(training: DataFrame, encoder: Encoder) -> TrainingMatrix:
+    """The train and val rows of a stored training table, as the trees take them."""
+    rows = modelled_rows(training).where("split <> 'test'")
+    return TrainingMatrix.of(_tree_inputs(encoder, rows, ["id", "split", "y"]), len(encoder.names))
+
 
 def _tree_inputs(encoder: Encoder, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Single precision, so that the last bits of a distributed sum cannot move a row across a split."""
@@ -72,12 +83,16 @@ def _tree_inputs(encoder: Encoder, rows: DataFrame, keep: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class CalibratedModel:
-    """All that scoring needs (fill values, category encoding, trees, calibration) and the policy's thresholds."""
+    """All that scoring needs (fill values, category encoding, trees, calibration) and the policy's thresholds.
+
+    ``validation`` holds each segment's quality on split val, against which later reviews judge the model.
+    """
 
     encoder: Encoder
     trees: BoostedTrees
     calibrator: Calibrator
     thresholds: Thresholds | None = None
+    validation: list[dict[str, Any]] | None = None
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, the trees' probability ``p`` and ``p_calibrated``."""
@@ -88,7 +103,7 @@ class CalibratedModel:
         folder.write_document("manifest", {"complete": False})
         parts = (self.encoder, self.trees, self.calibrator)
         concurrently(folder.spark, *(partial(part.save, folder) for part in parts))
-        manifest = {"complete": True, "calibration_method": self.calibrator.method}
+        manifest = {"complete": True, "calibration_method": self.calibrator.method, "validation": self.validation}
         folder.write_document("manifest", manifest | {"thresholds": self.thresholds and asdict(self.thresholds)})
 
     @staticmethod
@@ -102,7 +117,7 @@ class CalibratedModel:
         manifest = folder.read_document("manifest")
         calibrator = Calibrator.load(folder, manifest["calibration_method"])
         thresholds = manifest["thresholds"] and Thresholds(**manifest["thresholds"])
-        return cls(Encoder.load(folder), BoostedTrees.load(folder), calibrator, thresholds)
+        return cls(Encoder.load(folder), BoostedTrees.load(folder), calibrator, thresholds, manifest.get("validation"))
 
 
 class Fitted(NamedTuple):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.features.catalog import FeatureSet
 from riskloom.functions.sql import literal, named, one_of
 from riskloom.operators.quality import DataQualityError
-from riskloom.operators.quantiles import quantile, ranked_values, rows_where
-from riskloom.operators.tables import counts_by_column, union_all
+from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.tables import cells, counts_by_column, union_all, with_feature_names
 from riskloom.session import concurrently
 from riskloom.sources.checkpoints import measured
 from riskloom.sources.outputs import Outputs
@@ -23,18 +23,18 @@ MAX_INLINE_BYTES = 256 * 1024
 
 
 def numeric_profile(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with a value: its nulls, its median, and mean and deviation once the median fills them."""
-    mean = "try_divide(total, n_values)"
+    """Per column with a value: its nulls, its median, and mean and deviation once the median fills them.
+
+    The rows are read twice, so they should be stored.
+    """
     moments = {
-        "n": "max(n_values)",
-        "n_missing": rows_where("value IS NULL"),
-        "fill_value": quantile(0.5),
-        "mean": f"max({mean})",
-        "variance": f"try_divide(sum(count * pow(value - {mean}, 2)), max(n_values))",
+        "n_missing": "count_if(value IS NULL)",
+        "mean": "avg(value)",
+        "variance": "var_pop(value)",
         "constant": "min(value) = max(value)",
     }
-    values = ranked_values(counts_by_column(train, columns, "double"), ["feature"])
-    known = values.groupBy("feature").agg(*named(moments))
+    medians = exact_quantiles(cells(train, columns, "double"), ["position"], "value", {"fill_value": 0.5}, **moments)
+    known = with_feature_names(medians, columns)
     # The filled values are a second group without variance, so no further pass is needed.
     filled_share, shift = "(n_missing / (n + n_missing))", "(fill_value - mean)"
     variance = f"(1 - {filled_share}) * (variance + {filled_share} * {shift} * {shift})"
@@ -102,7 +102,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> Self:
-        """Fit on stored training rows; they are read twice."""
+        """Fit on stored training rows; they are read three times."""
         numeric, (vocabulary, indicators) = concurrently(
             train.sparkSession,
             lambda: _fit_numeric(train, features.numeric),

@@ -17,12 +17,13 @@ MAX_ROWS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Stored rows ``(split, y, features)`` with the train rows' number, their bads and the arrays' width."""
+    """Stored rows ``(split, y, features)`` with the numbers of train rows, their bads, inputs and val rows."""
 
     rows: DataFrame
     n: int
     bads: int
     width: int
+    n_val: int
 
     @classmethod
     def of(cls, encoded: DataFrame, width: int) -> Self:
@@ -31,13 +32,13 @@ class TrainingMatrix:
         Learners sample by partition and position. The layout follows from the rows alone, so a seed repeats
         its model on any number of cores, however the input was partitioned and whichever executors were lost.
         """
-        counts = {"n": "count(*)", "bads": "count_if(y = 1)"}
-        [(n, bads)] = encoded.where("split = 'train'").agg(*named(counts)).collect()
+        counted = {"n": "split = 'train'", "bads": "split = 'train' AND y = 1", "n_val": "split = 'val'"}
+        [(n, bads, n_val)] = encoded.agg(*named({name: f"count_if({own})" for name, own in counted.items()})).collect()
         if n == 0:
             raise DataQualityError("there are no rows in the training split")
         tasks = math.ceil(max(math.sqrt(n / ROWS_PER_TASK_STEP), n / MAX_ROWS_PER_TASK))
         ordered = encoded.repartition(tasks, "id").sortWithinPartitions("id")
-        return cls(checkpointed(ordered.select("split", "y", "features")), n, bads, width)
+        return cls(checkpointed(ordered.select("split", "y", "features")), n, bads, width, n_val)
 
     @property
     def has_both_classes(self) -> bool:

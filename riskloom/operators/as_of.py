@@ -3,18 +3,61 @@
 Joining points to their earlier events pairs all of a customer's points with all of their events,
 which grows with the square of a large account. Here both go on one timeline instead, and each point
 reads the running aggregates where it stands, so the work is linear in points plus events.
+
+Any number of kinds of event share that timeline, and so one shuffle and one sort. A row is tagged with its
+kind and holds its columns in a struct. The kinds are folded one after the other, and each leaves the timeline
+once the points have read it, so that millions of installments never pass through the folds of the contracts.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.running import Fold, running
+from riskloom.functions.sql import named
+from riskloom.operators.running import Fold, carried_in, is_among
+from riskloom.operators.slices import in_slices
 from riskloom.operators.tables import union_all
 
 IS_EVENT = "_is_event"
 
+# Points have tag 0, so they sort before the events of their own instant and do not see them.
+_TAG = "_tag"
+
+
+@dataclass(frozen=True)
+class Track:
+    """Events of one kind, and what a point reads off them.
+
+    The ``folds`` read the events' columns, which are null on all other rows, and may test ``IS_EVENT``.
+    ``aged`` names counts of the events that are at least so many 24-hour days old.
+    """
+
+    events: DataFrame
+    folds: Mapping[str, Fold]
+    aged: Mapping[str, int] = field(default_factory=dict, kw_only=True)
+
+    def where(self, condition: str) -> Self:
+        return replace(self, events=self.events.where(condition))
+
+    def in_plain_folds(self, keys: Sequence[str], time: str) -> list["Track"]:
+        """Tracks that give the same without looking back: the ageing of an instant's events is itself an event.
+
+        This is how one slice of a timeline tells a later one what falls out of its trailing windows.
+        """
+        if not self.aged:
+            return [self]
+        ageing = (
+            self.events.groupBy(*keys, time)
+            .count()
+            .selectExpr("*", f"explode(array({', '.join(map(str, sorted(set(self.aged.values()))))})) AS age")
+            .selectExpr(*keys, f"{time} + age * INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS {time}", "age", "count")
+        )
+        folds = {name: Fold("sum", f"if(age = {days}, count, 0)", empty="0") for name, days in self.aged.items()}
+        return [Track(self.events, self.folds), Track(ageing, folds)]
+
 
 def as_of(
     points: DataFrame,
@@ -24,26 +67,95 @@ def as_of(
     folds: Mapping[str, Fold],
     large: Collection[int] | None = None,
 ) -> DataFrame:
-    """Add to every point the folds over its group's events strictly before it.
+    """``read_off`` for a single kind of event."""
+    return read_off(points, [Track(events, folds)], keys, time, large)
 
-    Both tables have the ``keys`` and ``time`` columns. The folds read the events' other columns, which
-    are null on the rows of points, and may test ``IS_EVENT``. Points keep their columns and may
-    repeat. A point without a time sees no event, and an event without one is seen by no point.
-    ``large`` is as in ``running``.
+
+def read_off(
+    points: DataFrame,
+    tracks: Sequence[Track],
+    keys: Sequence[str],
+    time: str,
+    large: Collection[int] | None = None,
+    profiles: DataFrame | None = None,
+    asking: DataFrame | None = None,
+) -> DataFrame:
+    """Add to every point what the tracks give over its group's events strictly before it.
+
+    All tables have the ``keys`` and ``time`` columns, and the track with the most events should come first.
+    Points keep their columns and may repeat. A point without a time sees no event, and an event without one is
+    seen by no point. ``large`` is as in ``running``.
+
+    ``profiles``, with at most one row per group, are joined to the points without moving those again. If
+    ``asking`` lists the groups that have a point, each once, the events of all others go before the sort.
     """
-    carried = [column for column in points.columns if column not in (*keys, time)]
-    packed = [f"struct({', '.join(carried)}) AS _point"] if carried else []
-    timeline = union_all(
-        [
-            points.selectExpr(*keys, time, f"false AS {IS_EVENT}", *packed),
-            events.where(f"{time} IS NOT NULL").selectExpr("*", f"true AS {IS_EVENT}"),
-        ]
-    )
+    parts = []
+    if large is not None:
+        ordinary = f"NOT {is_among(keys[0], large)}"
+        timeline = _timeline(points.where(ordinary), [track.where(ordinary) for track in tracks], keys, time)
+        # Spark would push a semi-join into every track. If this one has to shuffle, the timeline reuses that.
+        timeline = timeline if asking is None else timeline.join(asking, list(keys))
+        found = _unpacked(_folded(timeline, tracks, keys, time), points, tracks)
+        parts.append(found if profiles is None else found.join(profiles.hint("merge"), list(keys), "left"))
+    if large is None or large:
+        chosen = "true" if large is None else is_among(keys[0], large)
+        found = _sliced(points.where(chosen), [track.where(chosen) for track in tracks], keys, time)
+        if profiles is not None:
+            # One row per listed group, so the broadcast is no larger than the list.
+            found = found.join(F.broadcast(profiles.where(chosen)) if large else profiles, list(keys), "left")
+        parts.append(found)
+    return union_all(parts)
+
+
+def _sliced(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], time: str) -> DataFrame:
+    """``read_off`` for groups of any size, whose timelines are stored and cut into slices."""
+    plain = [part for track in tracks for part in track.in_plain_folds(keys, time)]
     # The serial number lets a crowd of rows at one instant be cut into slices too.
-    timeline = timeline.withColumn("_serial", F.monotonically_increasing_id())
-    unpacked = [f"_point.{column}" if column in carried else column for column in points.columns]
-    return (
-        running(timeline, keys, [time, IS_EVENT, "_serial"], folds, large)
-        .where(f"NOT {IS_EVENT}")
-        .selectExpr(*unpacked, *folds)
-    )
+    timeline = _timeline(points, plain, keys, time).withColumn("_serial", F.monotonically_increasing_id())
+    slices = in_slices(timeline, keys, [time, _TAG, "_serial"])
+    found = _folded(slices.rows.drop("_serial"), plain, slices.partition, time)
+    if slices.is_cut is not None:
+        values, totals = slices.rows.where(slices.is_cut), {}
+        for tag, track in enumerate(plain, 1):
+            values = _on_track(values, tag, {name: fold.value for name, fold in track.folds.items()})
+            totals |= {name: replace(fold, value=name) for name, fold in track.folds.items()}
+        found = carried_in(found, values, keys, totals)
+    return _unpacked(found, points, tracks)
+
+
+def _timeline(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], time: str) -> DataFrame:
+    def tagged(tag: int, rows: DataFrame) -> DataFrame:
+        own = [column for column in rows.columns if column not in (*keys, time)]
+        packed = [f"struct({', '.join(own)}) AS {_TAG}_{tag}"] if own else []
+        return rows.selectExpr(*keys, time, f"{tag} AS {_TAG}", *packed)
+
+    dated = (track.events.where(f"{time} IS NOT NULL") for track in tracks)
+    return union_all(tagged(tag, rows) for tag, rows in enumerate([points, *dated]))
+
+
+def _folded(timeline: DataFrame, tracks: Sequence[Track], partition: Sequence[str], time: str) -> DataFrame:
+    """The points' rows, with what every track gives within their ``partition``."""
+    # Shuffled and sorted by hand, as Spark would otherwise compute the folds' inputs first and move them too.
+    rows = timeline.repartition(*partition) if partition else timeline.repartition(1)
+    rows = rows.sortWithinPartitions(*partition, time, _TAG)
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    for tag, track in enumerate(tracks, 1):
+        windows = {name: fold.over(partition, [time, _TAG]) for name, fold in track.folds.items()}
+        # A frame that only grows is updated row by row, whereas a sliding one would be recounted for every row.
+        for name, days in track.aged.items():
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {days} DAYS PRECEDING"
+            windows[name] = f"count_if({IS_EVENT}) OVER ({partition_by} ORDER BY {time} {frame})"
+        rows = _on_track(rows, tag, windows).where(f"{_TAG} <> {tag}")
+    return rows
+
+
+def _on_track(rows: DataFrame, tag: int, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace the struct of one tag by expressions over its columns."""
+    kept = [column for column in rows.columns if column != f"{_TAG}_{tag}"]
+    own = [f"{_TAG}_{tag}.*"] if kept != rows.columns else []
+    return rows.selectExpr(*kept, *own, f"{_TAG} = {tag} AS {IS_EVENT}").select(*kept, *named(expressions))
+
+
+def _unpacked(found: DataFrame, points: DataFrame, tracks: Sequence[Track]) -> DataFrame:
+    opened = found.selectExpr(*(f"{column}.*" if column == f"{_TAG}_0" else column for column in found.columns))
+    return opened.select(*points.columns, *(name for track in tracks for name in (*track.folds, *track.aged)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_between
-from riskloom.functions.sql import one_of
+from riskloom.functions.sql import named, one_of
 from riskloom.settings import DEFAULTS, Cleaning
 
 INSTALLMENT_KEY = ("id_contrato", "numero_parcela")
@@ -32,6 +32,10 @@ INSTALLMENT_VALUES = (
 
 DELAY = days_between("data_prevista_pagamento", "data_real_pagamento")
 
+# The two halves of a ledger row.
+PAYMENT_COLUMNS = (*INSTALLMENT_KEY, "id_cliente", "data_prevista_pagamento", "data_real_pagamento", "dias_atraso")
+TERM_COLUMNS = ("id_titular", "status_contrato", "data_decisao", "data_primeiro_vencimento", "gap_dias")
+
 KNOWN_TYPE = "NOT (tipo_contrato <=> 'XNA')"
 
 
@@ -50,21 +54,33 @@ def with_gap(contracts: DataFrame) -> DataFrame:
     return contracts.selectExpr("*", f"{days_between('data_decisao', 'data_primeiro_vencimento')} AS gap_dias")
 
 
-def latest_installments(records: DataFrame) -> DataFrame:
+def latest_installments(records: DataFrame, **aggregates: str) -> DataFrame:
     """One row per installment, its winning record, with the delay ``dias_atraso`` (negative if early).
 
     An aggregate picks the winner, so many records of one installment shrink before the shuffle.
-    Callers may leave out the amounts to shuffle less.
+    Callers may leave out the amounts to shuffle less, and name further ``aggregates`` of the records.
     """
     ranked = [column for column in PRECEDENCE if column in records.columns]
+    values = (f"winner.{name}" for name in INSTALLMENT_VALUES if name in ranked)
     return (
         records.groupBy(*INSTALLMENT_KEY)
-        .agg(F.max(F.struct(*ranked)).alias("winner"))
-        .selectExpr(*INSTALLMENT_KEY, *(f"winner.{name}" for name in INSTALLMENT_VALUES if name in ranked))
+        .agg(F.max(F.struct(*ranked)).alias("winner"), *named(aggregates))
+        .selectExpr(*INSTALLMENT_KEY, *values, *aggregates)
         .selectExpr("*", f"{DELAY} AS dias_atraso")
     )
 
 
+def without_amounts(records: DataFrame) -> DataFrame:
+    """All that labels and features need of installment records. The amounts only break ties among equals."""
+    return records.drop("valor_previsto_parcela", "valor_pago_parcela")
+
+
+def contract_terms(contracts: DataFrame, **further: str) -> DataFrame:
+    """``id_contrato``, ``TERM_COLUMNS`` and any further expressions."""
+    holders = with_gap(contracts).withColumnRenamed("id_cliente", "id_titular")
+    return holders.select("id_contrato", *TERM_COLUMNS, *named(further))
+
+
 def ledger(records: DataFrame, contracts: DataFrame, flooded: Collection[int] = ()) -> DataFrame:
     """The latest installments of known contracts, each with its contract's holder, status and dates.
 
@@ -72,22 +88,33 @@ def ledger(records: DataFrame, contracts: DataFrame, flooded: Collection[int] =
     The records are shuffled once, by contract; picking versions, the join and the labels all work on that.
     The ``flooded`` contracts, with too many records for one task, are shuffled by installment instead.
     """
-    terms = with_gap(contracts).selectExpr(
-        "id_contrato",
-        "id_cliente AS id_titular",
-        "status_contrato",
-        "data_decisao",
-        "data_primeiro_vencimento",
-        "gap_dias",
-    )
-    payment = [*INSTALLMENT_KEY, "id_cliente", "data_prevista_pagamento", "data_real_pagamento", "dias_atraso"]
-    records = records.drop("valor_previsto_parcela", "valor_pago_parcela")
+    records, terms = without_amounts(records), contract_terms(contracts)
     is_flooded = one_of("id_contrato", sorted(flooded))
-    by_contract = records.where(f"NOT {is_flooded}").repartition("id_contrato")
-    ordinary = latest_installments(by_contract).select(payment).join(terms, "id_contrato")
+    by_contract = latest_installments(records.where(f"NOT {is_flooded}").repartition("id_contrato"))
+    ordinary = by_contract.select(*PAYMENT_COLUMNS).join(terms, "id_contrato")
     if not flooded:
         return ordinary
     # One row per listed contract, so the broadcast is no larger than the list.
     few_terms = F.broadcast(terms.where(is_flooded))
-    spread = latest_installments(records.where(is_flooded)).select(payment).join(few_terms, "id_contrato")
+    spread = latest_installments(records.where(is_flooded)).select(*PAYMENT_COLUMNS).join(few_terms, "id_contrato")
     return ordinary.unionByName(spread)
+
+
+def unfiltered_ledger(records: DataFrame, contracts: DataFrame, flooded: Collection[int] = ()) -> DataFrame:
+    """A ``ledger`` of raw contracts that loses nothing in its join, so that whatever is cleaned away can be counted.
+
+    Each installment has its ``n_records``. Each contract has its ``tipo_contrato``, and ``has_contract`` on at least
+    one row; on all but one of those, ``repeats_contract`` is true.
+    """
+    records = without_amounts(records)
+    terms = contract_terms(contracts, tipo_contrato="tipo_contrato", has_contract="true")
+    is_flooded = one_of("id_contrato", sorted(flooded))
+
+    def latest(chosen: DataFrame, repeats: str) -> DataFrame:
+        counted = latest_installments(chosen, n_records="count(*)")
+        return counted.selectExpr(*PAYMENT_COLUMNS, "n_records", f"{repeats} AS repeats_contract")
+
+    later = "row_number() OVER (PARTITION BY id_contrato ORDER BY numero_parcela) > 1"
+    ordinary = latest(records.where(f"NOT {is_flooded}").repartition("id_contrato"), later)
+    spread = latest(records.where(is_flooded), "true").join(F.broadcast(terms.where(is_flooded)), "id_contrato", "left")
+    return ordinary.join(terms, "id_contrato", "full").unionByName(spread)

@@ -1,21 +1,23 @@
 """Reports on the labelled population: how it is reached, how it pays and how it ages."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import quarter_label
 from riskloom.functions.sql import inline_rows, literal, named
-from riskloom.operators import labels
+from riskloom.operators import cleaning, labels
 from riskloom.operators.cleaning import INSTALLMENT_KEY, kept_contract, with_gap
 from riskloom.operators.labels import LabelRule
 from riskloom.operators.quantiles import distribution, quantile, rows_where
 from riskloom.operators.splits import in_training_window
 from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, EverLateLabel, Settings
+from riskloom.sources.checkpoints import checkpointed
 
 # Candidate default definitions: days late on the first installment, and one ever-late alternative.
 FIRST_PAYMENT_CANDIDATES = {"FPD1": 1, "FPD5": 5, "FPD15": 15}
@@ -28,16 +30,7 @@ _BAD_RATE = "try_divide(bads, n) AS bad_rate"
 
 def funnel(contracts: DataFrame, records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows before and after each rule that leads from the two raw histories to training contracts."""
-    cohort = settings.cohort
-    rules = {
-        "known_type": kept_contract(settings.cleaning),
-        "approved": labels.accepted_status(cohort),
-        "dated": labels.DATED,
-        "gap": labels.plausible_gap(cohort),
-        "mature": labels.first_payment_rule(settings.first_payment, cohort).mature,
-        "first_installment": "has_first_installment",
-        "training_window": in_training_window("data_decisao", settings.splits),
-    }
+    rules = _contract_rules(settings)
     survivors = [f"count_if({passed})" for passed in accumulate(rules.values(), "{} AND {}".format, initial="true")]
     contract_steps = (
         _funnel_step(index + 2, name, survivors[index], survivors[index + 1]) for index, name in enumerate(rules)
@@ -51,6 +44,45 @@ def funnel(contracts: DataFrame, records: DataFrame, settings: Settings = DEFAUL
     return union_all([by_installment, by_contract]).selectExpr("*", "rows_before - rows_after AS removed")
 
 
+def counted_ledger(
+    records: DataFrame, contracts: DataFrame, flooded: Collection[int], settings: Settings = DEFAULTS
+) -> tuple[DataFrame, list[dict[str, Any]]]:
+    """The stored ``cleaning.ledger`` of the two raw histories, and the rows of their ``funnel``, from one pass.
+
+    The counts are observed in the stage that writes, where Spark counts a task once however often it ran.
+    """
+    rules = _contract_rules(settings)
+    counts = {"n_records": "coalesce(sum(n_records), 0)", "n_installments": "count(n_records)"}
+    for place, passed in enumerate(accumulate(rules.values(), "{} AND {}".format, initial="has_contract")):
+        # A contract has only one first installment, so from that rule on it stands on one row anyway.
+        once = "true" if rules["first_installment"] in passed else "repeats_contract IS NOT TRUE"
+        counts[f"passed_{place}"] = f"count_if({passed} AND {once})"
+    seen, rows = Observation(), cleaning.unfiltered_ledger(records, contracts, flooded)
+    rows = rows.selectExpr("*", "numero_parcela = 1 AS has_first_installment").observe(seen, *named(counts))
+    kept = rows.where(f"n_records > 0 AND has_contract AND {rules['known_type']}")
+    stored = checkpointed(kept.select(*cleaning.PAYMENT_COLUMNS, *cleaning.TERM_COLUMNS))
+
+    n_records, n_installments, *survivors = map(seen.get.get, counts)
+    sizes = {"latest_version": (n_records, n_installments), **dict(zip(rules, pairwise(survivors), strict=True))}
+    return stored, [
+        {"step": step, "step_name": name, "rows_before": before, "rows_after": after, "removed": before - after}
+        for step, (name, (before, after)) in enumerate(sizes.items(), 1)
+    ]
+
+
+def _contract_rules(settings: Settings) -> dict[str, str]:
+    cohort = settings.cohort
+    return {
+        "known_type": kept_contract(settings.cleaning),
+        "approved": labels.accepted_status(cohort),
+        "dated": labels.DATED,
+        "gap": labels.plausible_gap(cohort),
+        "mature": labels.first_payment_rule(settings.first_payment, cohort).mature,
+        "first_installment": "has_first_installment",
+        "training_window": in_training_window("data_decisao", settings.splits),
+    }
+
+
 def _funnel_step(step: int, name: str, before: str, after: str) -> dict[str, str]:
     return {"step": literal(step), "step_name": literal(name), "rows_before": before, "rows_after": after}
 

@@ -180,3 +180,31 @@ def slice_by_slice(kernel: Kernel, keys: Sequence[str]) -> Callable[[Iterator],
             yield pa.record_batch(repeated.columns + result.columns, names=[*keys, *result.column_names])
 
     return apply
+
+
+def exact_ks_tail(n: int, m: int, gap: int) -> float:
+    """The share of all orders of ``n`` and ``m`` distinct values whose KS distance is at least ``gap / (n * m)``.
+
+    An order is a lattice path, and it counts once it leaves the band ``|i * m - j * n| < gap``. Each point takes the
+    share of its paths that have left from its two predecessors (Viehmann, 2021), a whole diagonal at a time.
+    Nothing is subtracted, so even the smallest shares keep their digits.
+    """
+    if gap <= 0:
+        return 1.0
+    firsts = np.arange(n + 1.0)
+    # By i + 1. Whatever lies outside the band stays at 1.
+    have_left = np.ones(n + 2)
+    have_left[1] = 0.0
+    for steps in range(1, n + m + 1):
+        low = max((steps * n - gap) // (n + m) + 1, steps - m, 0)
+        end = min((steps * n + gap - 1) // (n + m), steps, n) + 1
+        if low >= end:
+            return 1.0
+        i = firsts[low:end]
+        have_left[low + 1 : end + 1] = (i * have_left[low:end] + (steps - i) * have_left[low + 1 : end + 1]) / steps
+        have_left[low] = 1.0
+    return float(have_left[n + 1])
+
+
+def exact_ks_tails(n: pa.Array, m: pa.Array, gap: pa.Array) -> pa.Array:
+    return pa.array(map(exact_ks_tail, n.to_pylist(), m.to_pylist(), gap.to_pylist()), pa.float64())

@@ -10,13 +10,24 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.dates import days_between, midnight
 from riskloom.functions.sql import flag, literal, named, one_of
-from riskloom.operators.cleaning import with_gap
+from riskloom.operators.cleaning import contract_terms, kept_contract, with_gap
+from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, Cohort, EverLateLabel, FirstPaymentLabel, Settings
 
 PRIMARY = "target_fpd5"
 SECONDARY = "target_ever15mob03"
 UNLABELLED = -1
 
+# All that ``label_states`` reads of a contract.
+LABEL_TERMS = (
+    "id_contrato",
+    "id_cliente",
+    "tipo_contrato",
+    "status_contrato",
+    "data_decisao",
+    "data_primeiro_vencimento",
+)
+
 DAYS_PER_MONTH = 30.44
 LONGEST_MONTH_DAYS = 31
 WINDOW_SLACK_MONTHS = 0.1
@@ -135,7 +146,41 @@ def ever_late_labels(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def both_labels(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The primary cohort with both labels from one pass; -1 where the secondary one is not known."""
+    judged = per_contract(eligible_installments(ledger, settings.cohort), _outcomes(settings))
+    return judged.where(f"{PRIMARY} IS NOT NULL")
+
+
+def label_states(contracts: DataFrame, installments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A row per id among raw contracts and latest installments: its labels, or the first thing that keeps it from any.
+
+    ``label_state`` is awaiting_contract, ineligible, immature, awaiting_installment (number 1) or labelled. Only the
+    last has labels, which are those of ``both_labels``.
+    """
+    terms = contract_terms(contracts, is_eligible=f"{kept_contract(settings.cleaning)} AND {eligible(settings.cohort)}")
+    paid = installments.drop("id_cliente").join(terms, "id_contrato", "left")
+    outcomes = _outcomes(settings)
+    figures = {
+        "id_cliente": "max(id_titular)",
+        "data_decisao": "max(data_decisao)",
+        "n_installments": "count(numero_parcela)",
+        "has_contract": "count(is_contract) > 0",
+        "is_eligible": "max(is_eligible)",
+        "is_mature": f"max({first_payment_rule(settings.first_payment, settings.cohort).mature})",
+    }
+    state = f"""CASE WHEN NOT has_contract THEN 'awaiting_contract' WHEN is_eligible IS NOT TRUE THEN 'ineligible'
+        WHEN NOT is_mature THEN 'immature' WHEN {PRIMARY} IS NULL THEN 'awaiting_installment' ELSE 'labelled' END"""
+    targets = {name: f"if(label_state = 'labelled', {name}, NULL)" for name in outcomes}
+    return (
+        union_all([paid, terms.selectExpr("*", "true AS is_contract")])
+        .selectExpr("*", f"{MONTHS_ON_BOOK} AS months_on_book")
+        .groupBy("id_contrato")
+        .agg(*named(figures | outcomes))
+        .selectExpr("*", f"{state} AS label_state")
+        .select("id_contrato", "id_cliente", "data_decisao", "label_state", "n_installments", *named(targets))
+    )
+
+
+def _outcomes(settings: Settings) -> dict[str, str]:
     primary = first_payment_rule(settings.first_payment, settings.cohort)
     secondary = ever_late_rule(settings.ever_late, settings.cohort)
-    outcomes = {PRIMARY: primary.outcome, SECONDARY: f"coalesce({secondary.outcome}, {UNLABELLED})"}
-    return per_contract(eligible_installments(ledger, settings.cohort), outcomes).where(f"{PRIMARY} IS NOT NULL")
+    return {PRIMARY: primary.outcome, SECONDARY: f"coalesce({secondary.outcome}, {UNLABELLED})"}

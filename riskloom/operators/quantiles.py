@@ -1,12 +1,25 @@
-"""Exact quantiles per group, without gathering a group's values in one task as ``percentile`` does."""
+"""Exact quantiles per group, without gathering a group's values in one task as ``percentile`` does.
+
+``exact_quantiles`` selects them and sorts about a hundredth of the values per level. ``distribution`` ranks all
+distinct values, for reports that need more of them than a few quantiles.
+"""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import literal, named
 from riskloom.operators.running import group_sum, running, running_sum
+from riskloom.operators.tables import Lookup, join_groups
+from riskloom.sources.checkpoints import measured
+
+# The sketch errs by at most 1 / accuracy in rank, and a bracket reaches twice as far to either side of its level.
+SKETCH_ACCURACY = 500
+BRACKET_MARGIN = 2 / SKETCH_ACCURACY
+
+# In a smaller group the margin is only a few ranks, so it is sorted whole.
+MIN_BRACKETED_VALUES = 4 * SKETCH_ACCURACY
 
 _KNOWN = "if(value IS NULL, 0, count)"
 
@@ -20,13 +33,13 @@ def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running(counts, keys, ["value"], folds)
 
 
-def quantile(level: float) -> str:
+def quantile(level: float, value: str = "value") -> str:
     """Aggregate over ``ranked_values``: the value at position ``level * (n - 1)``, interpolated linearly."""
     # Positions are whole numbers over a denominator, as 0.7 * 90 falls short of 63 in floating point.
     numerator, denominator = Fraction(level).limit_denominator(10**6).as_integer_ratio()
     position = f"{numerator} * (n_values - 1)"
-    below = f"double(min(value) FILTER (WHERE through * {denominator} > {position}))"
-    above = f"double(min(value) FILTER (WHERE (through - 1) * {denominator} >= {position}))"
+    below = f"double(min({value}) FILTER (WHERE through * {denominator} > {position}))"
+    above = f"double(min({value}) FILTER (WHERE (through - 1) * {denominator} >= {position}))"
     fraction = f"pmod(max({position}), {denominator}) / {denominator}"
     return f"least({below} + {fraction} * ({above} - {below}), {above})"
 
@@ -36,10 +49,42 @@ def rows_where(condition: str = "true") -> str:
     return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
-    """Per group, its number of non-null values ``n`` and one column per named level."""
-    figures = {"n": "max(n_values)", **{name: quantile(level) for name, level in levels.items()}}
-    return distribution(rows, keys, value).groupBy(*keys).agg(*named(figures))
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], **aggregates: str
+) -> DataFrame:
+    """Per group, its number of non-null values ``n``, one column per named level and any ``aggregates`` of ``value``.
+
+    The rows are read twice. A sketch first brackets every level. Then only the distinct values inside the brackets
+    are shuffled and sorted, while those between them are merely counted. The counts show whether a rank really
+    fell inside its bracket, and a group in which one did not is ranked in full.
+    """
+    values = rows.select(*keys, *named({"value": value}))
+    ranks = (min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in levels.values() for side in (-1, 1))
+    edges = f"percentile_approx(double(value), array({', '.join(map(literal, ranks))}), {SKETCH_ACCURACY})"
+    groups = Lookup.of(values.groupBy(*keys).agg(*named({"n": "count(value)", "edges": edges, **aggregates}))).for_join
+
+    quantiles = {name: quantile(level) for name, level in levels.items()}
+    # A quantile lies between what the lowest and the highest values of the counted stretches would make it.
+    hit = " AND ".join(f"{quantile(level)} <=> {quantile(level, 'lowest')}" for level in levels.values())
+    stretches = ranked_values(_bracketed(join_groups(values, groups, keys), keys, len(levels)), keys)
+    found, seen = measured(stretches.groupBy(*keys).agg(*named(quantiles | {"hit": hit})), missed="count_if(NOT hit)")
+    if seen["missed"]:
+        missed = join_groups(values, Lookup.of(found.where("NOT hit").select(*keys)).for_join, keys, "left_semi")
+        retried = distribution(missed, keys, "value").groupBy(*keys).agg(*named(quantiles))
+        found = found.where("hit").drop("hit").unionByName(retried)
+    return join_groups(found, groups, keys).select(*keys, "n", *levels, *aggregates)
+
+
+def _bracketed(values: DataFrame, keys: Sequence[str], n_brackets: int) -> DataFrame:
+    """A ``count`` per distinct value inside a bracket, and one per stretch from ``lowest`` to ``value`` outside."""
+    brackets = [(f"edges[{2 * number}]", f"edges[{2 * number + 1}]") for number in range(n_brackets)]
+    inside = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in brackets)
+    place = {
+        "stretch": " + ".join(f"int(value > {high})" for _, high in brackets),
+        "kept": f"if(n < {MIN_BRACKETED_VALUES} OR {inside}, value, NULL)",
+    }
+    tallies = {"lowest": "min(value)", "value": "max(value)", "count": "count(*)"}
+    return values.groupBy(*keys, *named(place)).agg(*named(tallies)).drop(*place)
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

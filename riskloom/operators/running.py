@@ -7,7 +7,7 @@ That table is broadcast; ``slices.MAX_CUTS`` bounds it.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,30 @@ _MERGE = {
 }
 
 
+# What a fold spans: as a frame of the rows in a slice, and as a frame of the other slices.
+_SO_FAR = ("UNBOUNDED PRECEDING AND CURRENT ROW", "UNBOUNDED PRECEDING AND 1 PRECEDING")
+_WHOLE_GROUP = ("UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",) * 2
+_NEXT_ROW = ("1 FOLLOWING AND 1 FOLLOWING",) * 2
+
+
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be put together from its values over parts of a group."""
+    """An aggregate that can be put together from its values over parts of a group, and is ``empty`` over none."""
 
     function: str
     value: str
-    whole_group: bool = False
+    span: tuple[str, str] = _SO_FAR
+    empty: str = "NULL"
+
+    @property
+    def aggregate(self) -> str:
+        return f"{self.function}({self.value})"
+
+    def over(self, partition: Sequence[str], order: Sequence[str], of_slices: bool = False) -> str:
+        """The fold as a window over rows, or over the totals ``of_slices``."""
+        partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN {self.span[of_slices]}"
+        return f"{self.aggregate} OVER ({partition_by} {frame})"
 
 
 def running_sum(value: str) -> Fold:
@@ -38,7 +55,7 @@ def running_sum(value: str) -> Fold:
 
 def running_count(condition: str = "true") -> Fold:
     """Number of rows up to and including the current one that meet the condition."""
-    return Fold("sum", f"if({condition}, 1, 0)")
+    return Fold("sum", f"if({condition}, 1, 0)", empty="0")
 
 
 def running_max(value: str) -> Fold:
@@ -51,7 +68,21 @@ def running_min(value: str) -> Fold:
 
 def group_sum(value: str) -> Fold:
     """Sum over the whole group, repeated on each of its rows."""
-    return Fold("sum", value, whole_group=True)
+    return Fold("sum", value, _WHOLE_GROUP)
+
+
+def group_max(value: str) -> Fold:
+    return Fold("max", value, _WHOLE_GROUP)
+
+
+def following(value: str) -> Fold:
+    """The next row's value of something that rises along the order; null on a group's last row."""
+    return Fold("min", value, _NEXT_ROW)
+
+
+def is_among(key: str, large: Collection[int]) -> str:
+    """SQL that is never null and that Parquet scans can filter on, as they can on its negation."""
+    return f"({key} IS NOT NULL AND {one_of(key, sorted(large))})"
 
 
 def running(
@@ -68,53 +99,31 @@ def running(
     """
     if large is None:
         return _folded(in_slices(rows, keys, order), keys, order, folds)
-    is_large = f"coalesce({one_of(keys[0], sorted(large))}, false)"
+    is_large = is_among(keys[0], large)
     ordinary = _folded(Sliced(rows.where(f"NOT {is_large}"), list(keys)), keys, order, folds)
     return ordinary.unionByName(running(rows.where(is_large), keys, order, folds)) if large else ordinary
 
 
-def _folded(slices: Sliced, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    sliced, partition, is_cut, _ = slices
-    within = sliced.selectExpr(
-        "*",
-        *(
-            f"{fold.function}({fold.value}) {_over(fold, partition, order, 'CURRENT ROW')} AS {name}"
-            for name, fold in folds.items()
-        ),
-    )
-    if is_cut is None:
-        return within
-
-    same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in partition)
-    carried = F.broadcast(_carried_totals(sliced.where(is_cut), keys, folds)).alias("carried")
+def carried_in(within: DataFrame, cut: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Complete folds taken ``within`` slices with the other slices' totals, from all rows of the ``cut`` groups."""
+    totals = cut.groupBy(SLICE, *keys).agg(*named({name: fold.aggregate for name, fold in folds.items()}))
+    others = {name: replace(fold, value=name).over(keys, [SLICE], of_slices=True) for name, fold in folds.items()}
+    carried = F.broadcast(totals.select(*keys, SLICE, *named(others))).alias("carried")
+    same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in (SLICE, *keys))
     merged = {
-        name: _MERGE[fold.function].format(f"carried.{name}", f"own.{name}")
-        if not fold.whole_group
-        else f"coalesce(carried.{name}, own.{name})"
+        name: f"coalesce(carried.{name}, own.{name})"
+        if fold.span == _WHOLE_GROUP
+        else _MERGE[fold.function].format(f"carried.{name}", f"own.{name}")
         for name, fold in folds.items()
     }
     return (
         within.alias("own")
         .join(carried, F.expr(same_slice), "left")
-        .select(*(f"own.{column}" for column in sliced.columns if column != SLICE), *named(merged))
+        .select(*(f"own.{column}" for column in within.columns if column not in (SLICE, *folds)), *named(merged))
     )
 
 
-def _carried_totals(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Per slice of a large group, each fold over the earlier slices or over the whole group."""
-    per_slice = {name: f"{fold.function}({fold.value})" for name, fold in folds.items()}
-    totals = sliced.groupBy(SLICE, *keys).agg(*named(per_slice))
-    return totals.selectExpr(
-        *keys,
-        SLICE,
-        *(
-            f"{fold.function}({name}) {_over(fold, keys, [SLICE], '1 PRECEDING')} AS {name}"
-            for name, fold in folds.items()
-        ),
-    )
-
-
-def _over(fold: Fold, partition: Sequence[str], order: Sequence[str], last_row: str) -> str:
-    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    end = "UNBOUNDED FOLLOWING" if fold.whole_group else last_row
-    return f"OVER ({partition_by} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+def _folded(slices: Sliced, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    sliced, partition, is_cut, _ = slices
+    within = sliced.selectExpr("*", *(f"{fold.over(partition, order)} AS {name}" for name, fold in folds.items()))
+    return within if is_cut is None else carried_in(within, sliced.where(is_cut), keys, folds)

@@ -56,7 +56,7 @@ def large_groups(rows: DataFrame, key: str, rows_each: int = 1) -> frozenset[int
     They are found from a sample of that column alone. Only the largest are listed; any beyond them holds no
     more of the table than one slice does.
     """
-    least = MIN_SLICES * _smallest_slice(rows) / rows_each
+    least = large_group_rows(rows) / rows_each
     share = min(SAMPLED_ROWS_PER_SLICE / least, 1.0)
     counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count().where(f"count >= {share * least}")
     return frozenset(row[key] for row in counts.orderBy(F.desc("count"), key).limit(MAX_CUTS // 2).collect())
@@ -89,6 +89,11 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items))
 
 
+def large_group_rows(rows: DataFrame) -> int:
+    """From how many rows on a group is too large for one task, in the session of these rows."""
+    return MIN_SLICES * _smallest_slice(rows)
+
+
 def _smallest_slice(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_CONF, str(MIN_SLICE_ROWS)))
 

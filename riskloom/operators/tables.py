@@ -65,13 +65,26 @@ def counts_by_column(
 
     Null is a value like any other. ``counts`` names other aggregates to take in the place of ``count``.
     """
+    tallied = cells(rows, columns, value_type).groupBy("position", "value", *by)
+    return with_feature_names(tallied.agg(*named(counts or {"count": "count(*)"})), columns)
+
+
+def cells(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+    """Each row once per listed column, with that column's ``position`` in the list and its ``value``."""
     values = ", ".join(f"cast({quoted(name)} AS {value_type})" for name in columns)
-    return (
-        rows.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
-        .groupBy("position", "value", *by)
-        .agg(*named(counts or {"count": "count(*)"}))
-        .selectExpr(f"array({', '.join(map(literal, columns))})[position] AS feature", "* EXCEPT (position)")
-    )
+    return rows.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
+
+
+def with_feature_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the ``position`` of ``cells`` by the column's name, ``feature``."""
+    return rows.selectExpr(f"array({', '.join(map(literal, columns))})[position] AS feature", "* EXCEPT (position)")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table about their groups. As in ``groupBy``, a null key matches null."""
+    renamed = {key: f"_same_{key}" for key in keys}
+    same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return rows.join(groups.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import applicant, contract_history, payment_history
 from riskloom.features.catalog import REDUCED
+from riskloom.features.glossary import SCORED, describe_features
 from riskloom.features.history import History, decision_points, with_history
 from riskloom.operators.labels import PRIMARY
-from riskloom.portfolio import Portfolio
+from riskloom.portfolio import OPEN, Portfolio
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.checkpoints import checkpointed
+from riskloom.sources.outputs import Outputs
 
 
 def customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,6 +76,19 @@ def reduced_features(spark: SparkSession, data_dir: str, settings: Settings = DE
     return table.select("id_contrato", "id_cliente", "ref_date", PRIMARY, *REDUCED.columns)
 
 
+def feature_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Origin, kind and profile of the 90 features in train, val, test and the applicants being scored.
+
+    Publishes the same with a description of each feature.
+    """
+    table = Portfolio(spark, data_dir, settings).all_features()
+    populations = checkpointed(table.selectExpr("*", f"if(split = '{OPEN}', '{SCORED}', split) AS population"))
+    catalog = checkpointed(describe_features(populations))
+    outputs = Outputs.for_run(spark, settings, "feature_catalog")
+    outputs.write_csv("catalog.csv", catalog.orderBy("origin", "feature", "population"))
+    return catalog.drop("description")
+
+
 def _registered_applicants(portfolio: Portfolio) -> DataFrame:
     return applicant.with_register(portfolio.open_requests, portfolio.customers)
 

@@ -210,3 +210,41 @@ def numeric_cells(table: str, keep: str = "split") -> str:
     names = ", ".join(f"'{name}'" for name in FULL.numeric)
     values = ", ".join(f"{name}::DOUBLE" for name in FULL.numeric)
     return f"SELECT {keep}, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM ({table})"
+
+
+_POPULATIONS = f"""
+SELECT split AS population, {", ".join(FULL.columns)} FROM ({TRAINING_FEATURES}) WHERE split <> 'none'
+UNION ALL SELECT 'score', {", ".join(FULL.columns)} FROM ({SCORING_FEATURES})
+"""
+
+_ORIGINS = " UNION ".join(
+    f"SELECT column_name AS feature, '{origin}' AS origin, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE {table})"
+    for origin, tables in {
+        "customer": ["base_cadastral", CUSTOMER_FEATURES],
+        "application": ["base_submissao", APPLICATION_FEATURES],
+        "contracts": [CONTRACT_HISTORY_FEATURES, CONTRACT_HISTORY_MODES],
+        "payments": [PAYMENT_HISTORY_FEATURES],
+    }.items()
+    for table in tables
+)
+
+FEATURE_CATALOG = f"""
+WITH populations AS MATERIALIZED ({_POPULATIONS}), categories AS (
+    SELECT population, feature, category, count(*) AS times
+    FROM populations UNPIVOT (category FOR feature IN ({", ".join(FULL.categorical)})) GROUP BY ALL
+), profiles AS (
+    SELECT population, feature, count(*) AS n, count(*) - count(value) AS n_missing,
+           avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+    FROM ({numeric_cells("FROM populations", "population")}) GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT population, feature, sum(times)::BIGINT AS n, (sum(times) FILTER (category = 'OUTROS'))::BIGINT AS n_missing,
+           count(*) AS n_categories, first(category ORDER BY times DESC, category) AS top_category
+    FROM categories GROUP BY ALL
+)
+SELECT feature, population, origin, CASE WHEN is_text THEN 'categorical' ELSE 'numeric' END AS kind,
+       coalesce(n, 0) AS n, coalesce(n_missing, 0) AS n_missing, mean_value, min_value, max_value,
+       CASE WHEN is_text THEN coalesce(n_categories, 0) END AS n_categories, top_category
+FROM (SELECT *, unnest(['train', 'val', 'test', 'score']) AS population FROM ({_ORIGINS}))
+LEFT JOIN profiles USING (feature, population)
+WHERE feature NOT IN ('id_cliente', 'ref_date', 'data_nascimento', 'data_solicitacao')
+"""

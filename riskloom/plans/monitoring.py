@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import REQUEST_FEATURES
-from riskloom.features.catalog import FULL
+from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.functions.dates import month_start
 from riskloom.functions.sql import named
-from riskloom.operators.drift import MATERIAL_SHIFT, drift_from_baseline, held_out_drift
+from riskloom.operators.drift import MATERIAL_SHIFT, drift_from_baseline, held_out_drift, segment_drift
 from riskloom.operators.metrics import monthly_metrics
 from riskloom.operators.sketches import sketched_shift
 from riskloom.operators.splits import HELD_OUT, with_split
 from riskloom.portfolio import Portfolio
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import read_score_log
 
 MONITORED = {
@@ -27,7 +28,14 @@ MONITORED = {
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every numeric feature tested for a change between validation and test, largest first."""
     held_out = Portfolio(spark, data_dir, settings).training_features(["val", "test"], FULL.numeric_only())
-    return held_out_drift(held_out, FULL.numeric)
+    return held_out_drift(checkpointed(held_out), FULL.numeric)
+
+
+def small_sample_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every numeric feature tested for drift within each loan type, with exact p-values for small samples."""
+    features = FeatureSet(FULL.numeric, ("tipo_contrato",))
+    held_out = Portfolio(spark, data_dir, settings).training_features(["val", "test"], features)
+    return segment_drift(checkpointed(held_out), ["tipo_contrato"], FULL.numeric)
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,6 +32,38 @@ FROM (
 )
 """
 
+_TYPED_CELLS = f"""
+SELECT *, split = 'test' AS later FROM ({numeric_cells(TRAINING_FEATURES, "split, tipo_contrato")})
+WHERE split IN ('val', 'test')
+"""
+
+# ``draws`` deals the values out one by one, and follows the chance of each pair of counts until its gap is reached.
+SMALL_SAMPLE_DRIFT = f"""
+WITH RECURSIVE tests AS MATERIALIZED (
+    SELECT *, round(ks_stat * n_earlier * n_later)::BIGINT AS gap, greatest(n_earlier, n_later) <= 10000 AS is_exact,
+           ks_stat * sqrt(n_earlier * n_later / (n_earlier + n_later)) AS z
+    FROM ({_distances(_TYPED_CELLS, "tipo_contrato, feature")})
+), draws AS (
+    SELECT DISTINCT n_earlier, n_later, gap, 0 AS i, 0 AS j, 1::DOUBLE AS chance FROM tests WHERE is_exact
+    UNION ALL
+    SELECT n_earlier, n_later, gap, i + side, j + 1 - side,
+           sum(chance * CASE side WHEN 1 THEN n_earlier - i ELSE n_later - j END / (n_earlier + n_later - i - j))
+    FROM (SELECT *, unnest([0, 1]) AS side FROM draws WHERE abs(i * n_later - j * n_earlier) < gap)
+    WHERE i + side <= n_earlier AND j + 1 - side <= n_later
+    GROUP BY ALL
+), counted AS (
+    SELECT n_earlier, n_later, gap, sum(chance) AS chance
+    FROM draws WHERE abs(i * n_later - j * n_earlier) >= gap GROUP BY ALL
+), tails AS (
+    SELECT *, CASE WHEN is_exact THEN chance WHEN z < 0.1 THEN 1
+                   ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * z * z) FOR k IN range(1, 201)]) END AS tail
+    FROM tests LEFT JOIN counted USING (n_earlier, n_later, gap)
+)
+SELECT tipo_contrato, feature, n_earlier AS n_val, n_later AS n_test, ks_stat, is_exact,
+       CASE WHEN tail < 1e-300 THEN 0 ELSE tail END AS p_value, p_value < 0.001 AS drift
+FROM tails
+"""
+
 EXACT_SHIFT_TO_APPLICANTS = _distances(
     f"""
     SELECT false AS later, feature, value FROM ({numeric_cells(TRAINING_FEATURES)}) WHERE split = 'train'

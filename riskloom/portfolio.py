@@ -1,20 +1,20 @@
 """One extract and the tables derived from it, each built when first asked for and then shared."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import with_register
-from riskloom.features.assembly import REQUEST_COLUMNS, as_requests, assemble, read_histories
+from riskloom.features.assembly import REQUEST_COLUMNS, as_requests, assemble
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.features.contract_history import MODES, contract_modes, contract_totals
-from riskloom.features.history import History
+from riskloom.features.history import History, with_history
 from riskloom.features.payment_history import payments_due, payments_of_earlier_contracts
 from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
+from riskloom.operators.cohorts import counted_ledger
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
 from riskloom.operators.slices import large_groups
 from riskloom.operators.splits import ALL_SPLITS, MODEL_SPLITS, with_split
@@ -24,17 +24,17 @@ from riskloom.settings import DEFAULTS, FirstPaymentLabel, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import Extract
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALLMENTS
+from riskloom.sources.stages import fingerprint
 
-# Open applications have no contract yet. Among past requests they go by their customer and this split.
+# Among past requests, open applications go by this split.
 OPEN = "open"
-REQUEST_KEY = ["id_contrato", "split"]
 
 # The columns that stand before the features in the two feature tables.
 TRAINING_FRONT = ("id_contrato", "id_cliente", "ref_date", PRIMARY, SECONDARY, "split")
 SCORING_FRONT = ("id_cliente", "ref_date")
 
-# A contract is a request and up to four events.
-TIMELINE_ROWS_PER_CONTRACT = 5
+# A contract is a request, an event for the totals and up to one for each mode.
+TIMELINE_ROWS_PER_CONTRACT = 2 + len(MODES)
 
 
 class Portfolio:
@@ -74,6 +74,20 @@ class Portfolio:
         """The ledger computed once, for work that reads it several times."""
         return checkpointed(self.ledger)
 
+    def store_counted_ledger(self) -> list[dict[str, Any]]:
+        """Store the ledger for all later work, and give the steps of ``cohorts.funnel`` as counted in that pass."""
+        spark, records = self.extract.spark, self.extract.typed(INSTALLMENTS)
+        flooded, _ = concurrently(spark, lambda: large_groups(records, "id_contrato"), lambda: self.large_payers)
+        self.ledger, steps = counted_ledger(records, self.extract.typed(CONTRACTS), flooded, self.settings)
+        self.stored_ledger = self.ledger
+        return steps
+
+    @cached_property
+    def history_fingerprint(self) -> str:
+        """Changes with the files of the register and the two histories, and with the settings of the features."""
+        paths = map(self.extract.path, (CUSTOMERS, CONTRACTS, INSTALLMENTS))
+        return fingerprint(self.extract.spark, paths, FULL, self.settings.cleaning, self.settings.mask_later_payments)
+
     @cached_property
     def large_borrowers(self) -> frozenset[int]:
         """The customers whose timeline of contracts is too long for one task."""
@@ -101,45 +115,47 @@ class Portfolio:
 
     def training_applications(self) -> DataFrame:
         """The labelled contracts with their split and the values of the request behind each."""
-        labelled = self.past_requests().join(self._labels(self.ledger), "id_contrato")
+        labelled = self.past_requests().join(self._labels(self.ledger).drop("id_cliente", "ref_date"), "id_contrato")
         return labelled.select(*TRAINING_FRONT, *REQUEST_COLUMNS).withColumnRenamed("ref_date", "data_decisao")
 
     def training_features(self, splits: Sequence[str] = ALL_SPLITS, features: FeatureSet = FULL) -> DataFrame:
-        """Labels, split and features of the labelled contracts of some splits, as of their decision."""
-        return self._labelled_features(self.past_requests(splits), ["id_contrato"], features, "inner")
+        """Labels, split and features of the labelled contracts of some splits, as of their decision.
+
+        Without the long train split most customers have no request, so only those who do get a timeline.
+        """
+
+        def find_asking() -> DataFrame | None:
+            customers = self.past_requests(splits).select("id_cliente").distinct()
+            return None if "train" in splits else Lookup.of(customers).for_join
+
+        histories, asking = concurrently(self.extract.spark, lambda: self.histories(features), find_asking)
+        rows = with_history(self._labelled(splits, features), *histories, register=self.customers, asking=asking)
+        return assemble(rows, TRAINING_FRONT, features)
 
     def scoring_features(self) -> DataFrame:
         """Features of every open application, as of the time it was made."""
-        return self.request_features(self.open_requests, "id_cliente")
+        return self.request_features(self.open_requests, SCORING_FRONT)
 
-    def request_features(self, requests: DataFrame, key: str, one_of_many: bool = False) -> DataFrame:
-        """The unique ``key``, ``ref_date`` and the features of any requests.
-
-        For ``one_of_many`` batches the ledger is stored, and only the batch's customers get a timeline.
-        """
-        if one_of_many:
-            asking = Lookup.of(requests.select("id_cliente")).for_join
-            sources = [rows.join(asking, "id_cliente", "left_semi") for rows in (self.contracts, self.stored_ledger)]
-        else:
-            sources = [self.contracts, self.payment_ledger]
-        histories = read_histories(requests, [key], *self._histories(FULL, *sources))
-        return assemble(with_register(requests, self.customers), [key], histories, [key, "ref_date"], FULL)
+    def request_features(self, requests: DataFrame, front: Sequence[str], features: FeatureSet = FULL) -> DataFrame:
+        """The ``front`` columns and the features of any requests. For many small batches, use a ``HistoryStore``."""
+        return assemble(with_history(requests, *self.histories(features), register=self.customers), front, features)
 
     @cached_property
     def modelling_table(self) -> DataFrame:
         """The stored training features of the splits train, val and test."""
         return checkpointed(self.training_features(MODEL_SPLITS))
 
+    def all_features(self, splits: Sequence[str] = MODEL_SPLITS, features: FeatureSet = FULL) -> DataFrame:
+        """The training features together with those of the open applications, from one pass over the histories."""
+        applications = self.open_requests.selectExpr("*", f"'{OPEN}' AS split")
+        requests = union_all([self._labelled(splits, features), applications])
+        return self.request_features(requests, TRAINING_FRONT, features)
+
     def training_and_scoring_features(
         self, splits: Sequence[str] = MODEL_SPLITS, features: FeatureSet = FULL
     ) -> tuple[DataFrame, DataFrame]:
-        """Both feature tables, stored, from a single pass over the histories."""
-        applications = self.open_requests.selectExpr("*", "id_cliente AS id_contrato", f"'{OPEN}' AS split")
-        requests = union_all([self.past_requests(splits), applications])
-        table = checkpointed(self._labelled_features(requests, REQUEST_KEY, features, "left"))
-        columns = features.present_in(table.columns).columns
-        applicants = table.where(f"split = '{OPEN}'").select(*SCORING_FRONT, *columns)
-        return table.where(f"split <> '{OPEN}' AND {PRIMARY} IS NOT NULL"), applicants
+        """Both feature tables, stored."""
+        return training_and_scoring(checkpointed(self.all_features(splits, features)))
 
     @cached_property
     def payment_ledger(self) -> DataFrame:
@@ -147,26 +163,31 @@ class Portfolio:
         _, large = concurrently(self.extract.spark, lambda: self.ledger, lambda: self.large_payers)
         return self.stored_ledger if large else self.ledger
 
-    def _labelled_features(
-        self, requests: DataFrame, keys: Sequence[str], features: FeatureSet, label_join: str
-    ) -> DataFrame:
-        ledger = self.payment_ledger if features.numeric else self.ledger
-        histories = read_histories(requests, keys, *self._histories(features, self.contracts, ledger))
-        rows = with_register(requests, self.customers).join(self._labels(ledger), "id_contrato", label_join)
-        return assemble(rows, keys, histories, TRAINING_FRONT, features)
-
-    def _histories(
-        self, features: FeatureSet, contracts: DataFrame, ledger: DataFrame
-    ) -> Iterator[Callable[[], History]]:
-        """Builders of the histories that a feature set needs."""
-        if MODES.keys() & features.categorical:
-            yield lambda: contract_modes(contracts, self.large_borrowers)
-        if features.numeric:
-            yield lambda: contract_totals(contracts, self.large_borrowers)
+    def histories(self, features: FeatureSet = FULL) -> list[History]:
+        """The histories that a feature set needs, from the one with the most events to the one with the fewest."""
+
+        def payments() -> History:
             if features.exploratory:
-                yield lambda: payments_of_earlier_contracts(ledger, self.large_borrowers)
-            else:
-                yield lambda: payments_due(ledger, self.large_payers, self.settings.mask_later_payments)
+                return payments_of_earlier_contracts(self.payment_ledger, self.large_borrowers)
+            return payments_due(self.payment_ledger, self.large_payers, self.settings.mask_later_payments)
+
+        builders = [
+            (features.numeric, payments),
+            (MODES.keys() & features.categorical, lambda: contract_modes(self.contracts, self.large_borrowers)),
+            (features.numeric, lambda: contract_totals(self.contracts, self.large_borrowers)),
+        ]
+        return concurrently(self.extract.spark, *(build for needed, build in builders if needed))
+
+    def _labelled(self, splits: Sequence[str], features: FeatureSet) -> DataFrame:
+        """Past requests with their labels. Through the join's keys, a filter on the customer reaches both sides."""
+        labels = self._labels(self.payment_ledger if features.numeric else self.ledger)
+        return self.past_requests(splits).join(labels, ["id_contrato", "id_cliente", "ref_date"])
 
     def _labels(self, ledger: DataFrame) -> DataFrame:
-        return both_labels(ledger, self.settings).select("id_contrato", PRIMARY, SECONDARY).hint("merge")
+        return both_labels(ledger, self.settings).withColumnRenamed("data_decisao", "ref_date").hint("merge")
+
+
+def training_and_scoring(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables in the stored result of ``Portfolio.all_features``."""
+    applicants = table.where(f"split = '{OPEN}'").select(*SCORING_FRONT, *table.drop(*TRAINING_FRONT).columns)
+    return table.where(f"split <> '{OPEN}'"), applicants

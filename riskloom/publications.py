@@ -6,6 +6,8 @@ Every job uses the same names and layouts, so the dashboard can show the output
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
+from operator import getitem
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -66,7 +68,8 @@ def quality_sections(
     """Metrics by split, and for val and test also ``by_segment`` and against the ``secondary_label``.
 
     Each row is listed under the sections it belongs to, so that one job computes them all. The metrics
-    of all segments, however many, are published as a table of JSON records.
+    of all segments, however many, are published as a table of JSON records; if the result leaves
+    some out, ``segments_omitted`` counts them by split.
     """
     held_out = "split <> 'train'"
     sections = [
@@ -81,7 +84,12 @@ def quality_sections(
     outputs.write_records(table_name, segments)
     place = f"row_number() OVER (PARTITION BY {', '.join(levels[:-1])} ORDER BY n DESC, part) AS place"
     ranked = report.where(f"part IS NULL OR length(part) <= {DOCUMENT_SEGMENT_CHARS}").selectExpr("*", place)
-    return nested(ranked.where(f"place <= {DOCUMENT_SEGMENTS}").drop("place"), levels)
+    document = nested(ranked.where(f"place <= {DOCUMENT_SEGMENTS}").drop("place"), levels)
+    short = f"count_if(segment IS NULL OR length(segment) <= {DOCUMENT_SEGMENT_CHARS})"
+    omitted = segments.groupBy(*keys, "split").agg(*named({"n": f"count(*) - least({short}, {DOCUMENT_SEGMENTS})"}))
+    for *path, split, count in omitted.where("n > 0").collect():
+        reduce(getitem, path, document).setdefault("segments_omitted", {})[split] = count
+    return document
 
 
 def write_metrics(outputs: Outputs, by_split: Mapping[str, Any], thresholds: Thresholds, **details: Any) -> None:

@@ -80,7 +80,11 @@ class Splits:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The gradient-boosted trees. One boosting round adds one tree."""
+    """The gradient-boosted trees. One boosting round adds one tree.
+
+    Early stopping ends at the first round that does not lower the validation loss. With a ``patience`` it waits that
+    many rounds for a new best one and then goes back to the best, which takes more and longer fits.
+    """
 
     max_rounds: int = 1000
     learning_rate: float = 0.03
@@ -90,10 +94,13 @@ class Boosting:
     feature_fraction: float = 0.7
     early_stopping: bool = True
     seed: int = 42
+    patience: int | None = None
 
     def __post_init__(self) -> None:
         if self.max_rounds < 1:
             raise ValueError("max_rounds must be at least 1")
+        if self.patience is not None and self.patience < 1:
+            raise ValueError("patience must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -120,6 +127,18 @@ class Policy:
                 raise ValueError(f"the policy needs three rising values within [0, 1], got {values}")
 
 
+@dataclass(frozen=True)
+class Review:
+    """The day from which a saved model is reviewed on new loans, and the length of a review period."""
+
+    go_live: date = date(2024, 7, 1)
+    period_days: int = 90
+
+    def __post_init__(self) -> None:
+        if self.period_days < 1:
+            raise ValueError("period_days must be at least 1")
+
+
 @dataclass(frozen=True)
 class Settings:
     """The whole configuration of a run.
@@ -139,6 +158,7 @@ class Settings:
     calibration_method: str = "sigmoid"
     bootstrap: Bootstrap = Bootstrap()
     policy: Policy = Policy()
+    review: Review = Review()
 
     def __post_init__(self) -> None:
         if self.calibration_method not in CALIBRATION_METHODS:

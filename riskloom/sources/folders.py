@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -54,12 +55,37 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def small_text(spark: SparkSession, folder: str) -> str:
+    """The content of a folder's part files, read without the cost of a Spark job."""
+    file_system, parent = hadoop_path(spark, folder)
+    texts = []
+    for path in (entry.getPath() for entry in file_system.listStatus(parent)):
+        if path.getName().startswith("part-"):
+            with closing(file_system.open(path)) as stream:
+                texts.append(stream.readAllBytes().decode())
+    return "".join(texts)
+
+
+def data_files(spark: SparkSession, table: str) -> DataFrame:
+    """``path``, ``uri``, ``size`` and ``modified`` of the files of a table, none of which is opened.
+
+    ``uri`` is what a scan of the table calls ``_metadata.file_path``.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+    stamp = ["length AS size", "unix_millis(modificationTime) AS modified"]
+    return listing.selectExpr("path", "_metadata.file_path AS uri", *stamp)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.getFileStatus(located).isDirectory()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark wrote the table in that folder to its end."""
-    file_system, marker = hadoop_path(spark, child(folder, "_SUCCESS"))
-    return file_system.exists(marker)
+    return exists(spark, child(folder, "_SUCCESS"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.settings import Settings
-from riskloom.sources.folders import child, is_finished, new_folder
+from riskloom.sources.folders import child, is_finished, new_folder, small_text
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,9 @@ class Outputs:
         require_plain_name(name)
         return child(self.folder, name)
 
+    def subfolder(self, name: str) -> Self:
+        return type(self)(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
         """Whether that output was written to its end."""
         return is_finished(self.spark, self.path(name))
@@ -95,7 +98,7 @@ class Outputs:
         return self.spark.read.json(self.path(name), schema=schema, mode="FAILFAST")
 
     def read_document(self, name: str) -> dict[str, Any]:
-        return json.loads(self.spark.read.text(self.path(name)).first().value)
+        return json.loads(small_text(self.spark, self.path(name)))
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(self.path(name), mode="overwrite")

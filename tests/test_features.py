@@ -6,9 +6,14 @@ import pytest
 
 from riskloom import DEFAULTS
 from riskloom.features.catalog import FULL, REDUCED
+from riskloom.features.history_store import HistoryStore
 from riskloom.plans import features
+from riskloom.plans.features_sql import SCORING_FEATURES, TRAINING_FEATURES
 from riskloom.plans.intake_sql import INSTALLMENTS_LATEST
-from tests.support import assert_same_rows, at, by_key, read_extract, run_sql, run_together, write_extract
+from riskloom.portfolio import SCORING_FRONT, TRAINING_FRONT, Portfolio
+from riskloom.sources.outputs import Outputs
+from tests.support import assert_same_rows, at, by_key, read_csv, read_extract, run_sql, run_together, write_extract
+from tests.unruly import HOT_CUSTOMER
 
 APPLIED = at("2024-03-01 10:00")
 DAY = timedelta(days=1)
@@ -103,3 +108,34 @@ def test_erasing_the_future_changes_no_earlier_feature(spark, unruly_dir, tmp_pa
     for name, rows in full.items():
         assert len(until_today(rows)) > 100
         assert_same_rows(until_today(past[name]), until_today(rows))
+
+
+@pytest.mark.parametrize("session_name", ["spark", "strained_spark"])
+def test_stored_histories_give_the_same_features_at_any_time(request, session_name, unruly_dir, tmp_path):
+    session = request.getfixturevalue(session_name)
+    portfolio, folder = Portfolio(session, unruly_dir), Outputs(session, str(tmp_path))
+    HistoryStore.write(portfolio.histories(), portfolio.customers, folder)
+    store, past = HistoryStore.load(folder), portfolio.training_applications()
+    found = store.request_features(past.withColumnRenamed("data_decisao", "ref_date"), TRAINING_FRONT)
+    assert_same_rows(found, run_sql(TRAINING_FEATURES, unruly_dir))
+    found = store.request_features(portfolio.open_requests, SCORING_FRONT)
+    assert_same_rows(found, run_sql(SCORING_FEATURES, unruly_dir))
+
+
+def test_one_applicant_is_served_from_one_bucket(spark, unruly_dir, tmp_path):
+    portfolio = Portfolio(spark, unruly_dir)
+    store = HistoryStore.write(portfolio.histories(), portfolio.customers, Outputs(spark, str(tmp_path)), buckets=8)
+    own = store.register.where(f"id_cliente = {HOT_CUSTOMER}").first().bucket
+    others = [path for path in tmp_path.glob("*/bucket=*/*.parquet") if path.parent.name != f"bucket={own}"]
+    assert len(others) == 14
+    for path in others:
+        path.write_text("deliberately corrupted, so that any read of it would fail")
+    found = store.request_features(portfolio.open_requests.where(f"id_cliente = {HOT_CUSTOMER}"), SCORING_FRONT)
+    assert_same_rows(found, run_sql(f"FROM ({SCORING_FEATURES}) WHERE id_cliente = {HOT_CUSTOMER}", unruly_dir))
+    assert store.request_features(portfolio.open_requests.where("false"), SCORING_FRONT).collect() == []
+
+
+def test_the_published_catalog_describes_every_feature(spark, almost_empty_dir, tmp_path):
+    features.feature_catalog(spark, almost_empty_dir, DEFAULTS.with_overrides([f"paths.output_dir={tmp_path}"]))
+    catalog = read_csv(tmp_path / "feature_catalog" / "catalog.csv")
+    assert len(catalog) == 360 and set(catalog.feature) == set(FULL.columns) and catalog.description.nunique() == 90

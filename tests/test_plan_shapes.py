@@ -5,6 +5,8 @@ import re
 import pytest
 
 from riskloom.features.applicant import with_register
+from riskloom.features.catalog import FULL
+from riskloom.features.contract_history import contract_totals
 from riskloom.operators import tables
 from riskloom.operators.labels import first_payment_labels
 from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
@@ -30,6 +32,7 @@ def checkpoints(spark, monkeypatch):
 
     def checkpoint(rows):
         result = original(rows)
+        result.source_plan = rows._jdf.queryExecution().executedPlan().toString()
         stored.append(result)
         return result
 
@@ -71,11 +74,38 @@ def test_the_feature_table_of_ordinary_customers_needs_no_checkpoint(spark, smal
     assert len(re.findall("FileScan .*historico_parcelas", plan.partition("== Initial Plan ==")[0])) == 1
 
 
+def test_requests_are_shuffled_once_for_all_histories_and_the_register(spark, smallest_dir):
+    features = Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir).scoring_features()
+    assert shuffles_above(features, "base_submissao") == shuffles_above(features, "base_cadastral") == [1]
+
+
+def test_all_folds_share_one_sort_and_a_contract_is_one_event(spark, smallest_dir):
+    portfolio = Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir)
+    plan = final_plan(portfolio.training_features(features=FULL.numeric_only())).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Sort \[id_cliente#\d+L ASC NULLS FIRST, ref_date", plan)) == 1
+    assert "RangeFrame" in plan and "Generate" not in plan
+    assert contract_totals(portfolio.contracts).events.count() == portfolio.contracts.count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, tables.BROADCAST_BYTES])
+def test_held_out_features_keep_only_the_events_of_their_customers(spark, smallest_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
+    portfolio = Portfolio(session_with(spark, NO_AUTOMATIC_BROADCAST), smallest_dir)
+    held_out, everyone = portfolio.training_features(["val", "test"]), portfolio.training_features()
+    assert shuffles_above(held_out, "historico_parcelas") == shuffles_above(everyone, "historico_parcelas")
+    below_the_sort = re.split(r"Sort \[id_cliente#\d+L ASC NULLS FIRST, ref_date", final_plan(held_out))[1]
+    assert re.search(r"Join \[id_cliente#\d+L\], \[id_cliente#\d+L\], Inner", below_the_sort.partition("Union")[0])
+    assert_same_rows(held_out, everyone.where("split IN ('val', 'test')"))
+
+
 def test_only_the_timelines_of_a_large_customer_are_stored_and_sliced(spark, unruly_dir, checkpoints):
-    features = Portfolio(session_with(spark, {MIN_SLICE_ROWS_CONF: "40"}), unruly_dir).training_features()
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST | {MIN_SLICE_ROWS_CONF: "40"})
+    features = Portfolio(session, unruly_dir).training_features()
     timelines = [rows for rows in checkpoints if "ref_date" in rows.columns]
     assert {row.id_cliente for rows in timelines for row in rows.collect()} == {HOT_CUSTOMER}
     assert "hashpartitioning(_slice" in final_plan(features)
+    scans = [scan for rows in timelines for scan in re.findall("FileScan .*", rows.source_plan)]
+    assert scans and all(f"EqualTo(id_cliente,{HOT_CUSTOMER})" in scan for scan in scans)
 
 
 def test_label_filters_reach_the_scans_and_unused_columns_stay_unread(spark, smallest_dir):

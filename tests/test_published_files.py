@@ -45,7 +45,9 @@ def test_decisions_come_with_their_thresholds_and_summary(results, published, un
 def test_very_many_segments_go_to_a_table_and_only_the_largest_to_the_document(spark, tmp_path):
     segment = "CASE WHEN id < 100 THEN 'large' WHEN id < 300 THEN repeat('long', 99) ELSE string(id) END AS segment"
     scored = spark.range(20_000).selectExpr("'test' AS split", segment, "id / 2e4 AS p", "id % 2 AS y", "-1 AS y2")
-    listed = publications.quality_sections(scored, [], Outputs(spark, str(tmp_path)))["by_segment"]["test"]
+    document = publications.quality_sections(scored, [], Outputs(spark, str(tmp_path)))
+    listed = document["by_segment"]["test"]
+    assert document["segments_omitted"] == {"test": 19_702 - len(listed)}
     assert len(listed) == publications.DOCUMENT_SEGMENTS and listed["large"]["n"] == 100
     table = read_json_lines(tmp_path / publications.SEGMENT_METRICS)
     assert (len(table), sum(row["n"] for row in table)) == (19_702, 20_000)

@@ -2,17 +2,19 @@
 
 import bisect
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.as_of import IS_EVENT, as_of
+from riskloom.operators import quantiles
+from riskloom.operators.as_of import IS_EVENT, Track, as_of, read_off
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.running import group_sum, running, running_count, running_max, running_min, running_sum
 from riskloom.operators.search import SortedList
 from riskloom.operators.slices import MAX_CUTS, MIN_SLICE_ROWS_CONF, in_slices
-from tests.support import by_key, frame, records, session_with
+from tests.support import at, by_key, frame, records, session_with
 
 
 @pytest.fixture(params=["spark", "strained_spark"])
@@ -60,6 +62,30 @@ def test_points_see_only_strictly_earlier_events(session):
     assert sorted(map(tuple, as_of(*tables, ["k"], "t", folds).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_tracks_on_one_timeline_keep_apart_and_count_by_age(session):
+    rng, start = random.Random(4), at("2024-09-01")
+    times = [None, *(start + timedelta(days, microseconds=nudge) for days in range(12) for nudge in (-1, 0, 0, 1))]
+    drawn = [(rng.choice([1, 1, 1, 2, 3]), rng.choice(times), rng.randrange(9)) for _ in range(370)]
+    points, loans, payments = drawn[:80], drawn[80:170], drawn[170:]
+    asked, first, second = (frame(session, "k int, t timestamp_ntz, v int", rows) for rows in (points, payments, loans))
+    ages = {"a_day_old": 1, "a_week_old": 7}
+    tracks = [Track(first, {"paid": running_sum("v")}), Track(second, {"most": running_max("v")}, aged=ages)]
+    names = frame(session, "k int, name string", [(1, "one"), (2, "two")])
+
+    def before(key, time, events):
+        return [(time - t, v) for k, t, v in events if k == key and t and time and t < time]
+
+    expected = []
+    for key, time, own in points:
+        paid, lent = before(key, time, payments), before(key, time, loans)
+        aged = [sum(age >= timedelta(days) for age, _ in lent) for days in (1, 7)]
+        totals = sum(v for _, v in paid) if paid else None, max((v for _, v in lent), default=None)
+        expected.append((key, time, own, *totals, *aged, {1: "one", 2: "two"}.get(key)))
+    for large in ([], [1], None):
+        found = read_off(asked, tracks, ["k"], "t", large, profiles=names).collect()
+        assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_evenly(spark):
     rows = session_with(spark, {MIN_SLICE_ROWS_CONF: "1000"}).range(90_000)
     sliced = in_slices(rows.selectExpr("if(id < 30000, -1, id div 10) AS k", "0 AS t", "id"), ["k"], ["t", "id"])
@@ -108,3 +134,29 @@ def test_quantiles_equal_numpy(session):
 def test_a_quantile_at_a_whole_position_is_exactly_that_value(spark):
     rows = spark.range(91).selectExpr("'all' AS k", "if(id < 63, 0, 1) AS v")
     assert exact_quantiles(rows, ["k"], "v", {"q": 0.7}).first().q == 1.0
+
+
+@pytest.fixture(scope="module")
+def large_samples():
+    rng = np.random.default_rng(5)
+    return {
+        "smooth": rng.lognormal(size=30_000),
+        "mostly zero": rng.normal(size=20_000) * (rng.random(20_000) < 0.4),
+        "split at the median": np.repeat([1.0, 9.0], 5_000),
+        None: np.arange(10_001.0),
+    }
+
+
+@pytest.mark.parametrize("misses", [False, True])
+def test_selection_sorts_only_its_brackets_and_retries_if_they_miss(spark, large_samples, monkeypatch, misses):
+    ranked, rank = [], quantiles.ranked_values
+    monkeypatch.setattr(quantiles, "ranked_values", lambda found, by: ranked.append(found.count()) or rank(found, by))
+    if misses:
+        monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 3)
+    rows = frame(spark, "k string, v double", [(name, v) for name, values in large_samples.items() for v in values])
+    levels = {"median": 0.5, "next": 0.503, "high": 0.97}
+    result = by_key(exact_quantiles(rows.repartition(5), ["k"], "v", levels, top="max(value)"), "k")
+    for name, values in large_samples.items():
+        expected = [len(values), *np.quantile(values, list(levels.values())), values.max()]
+        assert list(result[name].values())[1:] == pytest.approx(expected, rel=1e-12)
+    assert len(ranked) == 2 if misses else sum(ranked) < 0.03 * rows.count()

@@ -1,9 +1,10 @@
-"""Streams that are stopped and resumed, and the stored table they write to."""
+"""Streams that are stopped, resumed and corrected, and the stored table they write to."""
 
 import os
 from dataclasses import replace
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -19,9 +20,9 @@ from riskloom.settings import Paths
 from riskloom.sources.extract import Extract
 from riskloom.sources.keyed_table import DELETED, KeyedTable
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, INSTALLMENTS, SCHEMAS
+from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, INSTALLMENTS, RECEIVED_SCORES
 from riskloom.streaming import backfills, backfills_sql, maintenance
-from riskloom.streaming.arrivals import arriving, replayed
+from riskloom.streaming.changes import ChangeFeed, follow
 from tests.support import (
     assert_same_rows,
     at,
@@ -39,22 +40,36 @@ STREAMS = [
     (backfills.stream_customer_history, CONTRACTS, backfills_sql.CUSTOMER_PROFILES),
     (backfills.stream_first_payment_defaults, INSTALLMENTS, backfills_sql.MONTHLY_FIRST_PAYMENT_DEFAULTS),
     (backfills.stream_policy_decisions, APPLICATIONS, backfills_sql.DECISION_PER_APPLICATION),
+    (backfills.stream_label_table, INSTALLMENTS, backfills_sql.LABEL_STATES),
+    # Contracts that come after their installments, and scores that come after their applications.
+    (backfills.stream_label_table, CONTRACTS, backfills_sql.LABEL_STATES),
+    (backfills.stream_first_payment_defaults, CONTRACTS, backfills_sql.MONTHLY_FIRST_PAYMENT_DEFAULTS),
+    (backfills.stream_policy_decisions, RECEIVED_SCORES, backfills_sql.DECISION_PER_APPLICATION),
 ]
 
 
-def land(spark, folder, table, rows):
-    """Add one file to a landing folder and return the stream of that folder."""
+def land(spark, root, table, rows, name=None, **options):
+    """Write one file of a table, by default a further one, and return the table's feed."""
+    folder = root / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
-    write_table(folder / f"{len(os.listdir(folder))}.parquet", table, rows)
-    return arriving(spark, str(folder), table, SCHEMAS[table], batch_bytes=1)
+    write_table(folder / f"{name or len(os.listdir(folder))}.parquet", table, rows)
+    return ChangeFeed(Extract(spark, str(root)), table, Outputs(spark, str(root / "out")), **options)
+
+
+def stored_files(folder):
+    return set(folder.rglob("bucket=*/*.parquet"))
+
+
+def stored_ids(files):
+    return sorted(contract for path in files for contract in pq.ParquetFile(path).read()["id_contrato"].to_pylist())
 
 
 def test_jobs_stopped_between_writing_and_recording_progress_resume_exactly(spark, unruly_dir, tmp_path, monkeypatch):
     settings = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path)))
     upsert, crashed = KeyedTable.upsert, set()
 
-    def crash_once_after_writing(table, rows, version):
-        upsert(table, rows, version)
+    def crash_once_after_writing(table, rows, version, **options):
+        upsert(table, rows, version, **options)
         job = os.path.dirname(table.folder)
         if version in (1, 20250222) and job not in crashed:
             crashed.add(job)
@@ -71,43 +86,91 @@ def test_jobs_stopped_between_writing_and_recording_progress_resume_exactly(spar
         lambda: stop_and_resume(backfills.stream_installments_latest, INSTALLMENTS_LATEST),
         lambda: stop_and_resume(backfills.stream_customer_history, backfills_sql.CUSTOMER_PROFILES),
         lambda: stop_and_resume(backfills.stream_first_payment_defaults, backfills_sql.MONTHLY_FIRST_PAYMENT_DEFAULTS),
+        lambda: stop_and_resume(backfills.stream_label_table, backfills_sql.LABEL_STATES),
         lambda: stop_and_resume(label_snapshot_refresh, REFRESHED_LABELS),
     )
 
 
-def test_a_rerun_takes_in_the_records_added_to_the_source(spark, unruly_dir, tmp_path):
-    settings, tables = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path / "out"))), read_extract(unruly_dir)
+def test_a_rerun_takes_in_the_rows_added_to_any_table_that_it_reads(spark, unruly_dir, tmp_path):
+    tables = read_extract(unruly_dir)
 
     def grow_and_rerun(query, table, sql):
-        folder = write_extract(tmp_path / query.__name__, **tables | {table: tables[table][::2]})
+        folder = write_extract(tmp_path / table / query.__name__, **tables | {table: tables[table][::2]})
+        settings = replace(DEFAULTS, paths=Paths(output_dir=f"{folder}/out"))
         assert_same_rows(query(spark, folder, settings), run_sql(sql, folder))
-        assert_same_rows(query(spark, write_extract(folder, **tables), settings), run_sql(sql, unruly_dir))
-        assert os.listdir(tmp_path / "out" / query.__name__) == ["generation-1"]
+        write_table(f"{folder}/{table}.parquet", table, tables[table])
+        assert_same_rows(query(spark, folder, settings), run_sql(sql, unruly_dir))
 
     concurrently(spark, *(partial(grow_and_rerun, *stream) for stream in STREAMS))
 
 
-def test_added_files_continue_a_stream_and_changed_rows_start_it_over(spark, tmp_path):
-    settings, source = replace(DEFAULTS, paths=Paths(output_dir=str(tmp_path))), tmp_path / f"{CONTRACTS}.parquet"
-    source.mkdir()
+def test_a_profile_follows_added_rewritten_and_removed_files(spark, tmp_path):
+    def after(file, status, customer=1):
+        contract = {"id_contrato": 1, "id_cliente": customer, "data_decisao": at("2024-01-10")}
+        feed = land(spark, tmp_path, CONTRACTS, [contract | {"status_contrato": status}], file)
+        return sorted(row[:3] for row in maintenance.maintain_customer_profiles(feed).collect())
+
+    odd_name = "day [1] 100%"
+    assert [after(odd_name, "Approved"), after("b", "Approved")] == [[(1, 1, 1)], [(1, 2, 2)]]
+    assert after(odd_name, "Refused") == [(1, 2, 1)]
+    (tmp_path / f"{CONTRACTS}.parquet" / "b.parquet").unlink()
+    assert after(odd_name, "Refused", customer=2) == [(2, 1, 0)]
+
+
+def test_a_rewritten_file_touches_only_its_changed_keys_and_no_other_file_is_read(spark, tmp_path):
+    def versions(contracts, version):
+        record = {"id_cliente": 1, "numero_parcela": 1, "versao_parcela": version}
+        return [record | {"id_contrato": each} for each in contracts]
 
-    def after(file, status):
-        contract = {"id_contrato": file, "id_cliente": 1, "data_decisao": at("2024-01-10"), "status_contrato": status}
-        write_table(source / f"{file}.parquet", CONTRACTS, [contract])
-        [profile] = records(backfills.stream_customer_history(spark, str(tmp_path), settings))
-        return profile["qtd_contratos"], profile["qtd_aprovados"], len(os.listdir(tmp_path / "stream_customer_history"))
+    def current(feed):
+        return {row.id_contrato: row.versao_parcela for row in maintenance.maintain_installments(feed).collect()}
 
-    assert [after(1, "Approved"), after(2, "Approved"), after(1, "Refused")] == [(1, 1, 1), (2, 2, 1), (2, 1, 2)]
+    land(spark, tmp_path, INSTALLMENTS, versions(range(50), 1.0), "b")
+    land(spark, tmp_path, INSTALLMENTS, versions(range(50, 60), 1.0), "c")
+    first = current(land(spark, tmp_path, INSTALLMENTS, versions([*range(20), 70], 2.0), "a"))
+    assert first == {each: 2.0 if each < 20 else 1.0 for each in range(60)} | {70: 2.0}
+    assert sorted(os.listdir(tmp_path / "out")) == [f"{INSTALLMENTS}.changes", "installments", "progress"]
+
+    # Deliberately corrupted under the same size and time, so that any read of it would fail.
+    untouched, stored = tmp_path / f"{INSTALLMENTS}.parquet" / "b.parquet", stored_files(tmp_path / "out")
+    status = untouched.stat()
+    untouched.write_bytes(bytes(status.st_size))
+    os.utime(untouched, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    corrected = land(spark, tmp_path, INSTALLMENTS, versions(range(2, 20), 2.0) + versions([1], 3.0), "a")
+    assert current(corrected) == {each: first[each] for each in range(60)} | {0: 1.0, 1: 3.0}
+    assert stored_ids(stored_files(tmp_path / "out") - stored) == [0, 1, 70]
+    stored = stored_files(tmp_path / "out")
+    assert len(current(corrected)) == 60 and stored_files(tmp_path / "out") == stored
+
+
+@pytest.mark.parametrize(("files", "batch_bytes", "batches"), [(21, 1, 21), (21, 1 << 30, 3), (1, 1 << 30, 3)])
+def test_batches_are_limited_in_bytes_and_hold_every_row_once(spark, unruly_dir, tmp_path, files, batch_bytes, batches):
+    contracts, delivered = read_extract(unruly_dir)[CONTRACTS], []
+    for number in range(files):
+        feed = land(spark, tmp_path, CONTRACTS, contracts[number::files], batch_bytes=batch_bytes)
+    follow([feed], lambda number, changes: delivered.append(changes.rows.select("id_contrato").collect()))
+    assert list(map(len, delivered)) == [420 // batches] * batches
+    assert sorted(row.id_contrato for batch in delivered for row in batch) == [row["id_contrato"] for row in contracts]
+
+
+def test_a_contract_goes_through_the_label_states_as_its_rows_arrive(spark, tmp_path):
+    ids, due = {"id_contrato": 1, "id_cliente": 1}, at("2024-02-10")
+    terms = ids | {"status_contrato": "Approved", "data_decisao": at("2024-01-10"), "data_primeiro_vencimento": due}
+    late = ids | {"data_prevista_pagamento": due, "data_real_pagamento": at("2024-02-20")}
 
+    def after(table, row, name=None, snapshot="2025-02-22"):
+        land(spark, tmp_path, table, [row], name)
+        settings = DEFAULTS.with_overrides([f"paths.output_dir={tmp_path}", f"cohort.snapshot={snapshot}"])
+        [found] = backfills.stream_label_table(spark, str(tmp_path), settings).collect()
+        return found[3:]
 
-@pytest.mark.parametrize(("batch_bytes", "fewest", "most"), [(1, 21, 21), (1 << 30, 3, 4)])
-def test_batches_are_limited_in_bytes(spark, unruly_dir, tmp_path, monkeypatch, batch_bytes, fewest, most):
-    monkeypatch.setattr("riskloom.streaming.arrivals.MAX_FILE_ROWS", 20)
-    stream, _ = replayed(Extract(spark, unruly_dir), CONTRACTS, Outputs(spark, str(tmp_path)), batch_bytes)
-    query = stream.writeStream.format("noop").trigger(availableNow=True).start()
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert fewest <= len(sizes) <= most and sum(sizes) == 420
+    land(spark, tmp_path, CONTRACTS, [])
+    assert after(INSTALLMENTS, late | {"numero_parcela": 2}) == ("awaiting_contract", 1, None, None)
+    assert after(CONTRACTS, terms, "terms", snapshot="2024-03-01") == ("immature", 1, None, None)
+    assert after(INSTALLMENTS, late | {"numero_parcela": 2}) == ("awaiting_installment", 1, None, None)
+    assert after(INSTALLMENTS, late | {"numero_parcela": 1}) == ("labelled", 2, 1, 0)
+    assert after(CONTRACTS, terms | {"status_contrato": "Canceled"}, "terms") == ("ineligible", 2, None, None)
 
 
 def test_a_canceled_contract_loses_its_label_at_the_next_refresh(spark, unruly_dir, tmp_path):
@@ -124,27 +187,25 @@ def test_a_canceled_contract_loses_its_label_at_the_next_refresh(spark, unruly_d
 
 def test_a_correction_undoes_a_default_and_a_stale_record_does_not_restore_it(spark, tmp_path):
     ids, due = {"id_contrato": 1, "id_cliente": 1}, at("2024-02-10")
-    folder = Outputs(spark, str(tmp_path / "out"))
     terms = {"status_contrato": "Approved", "data_decisao": at("2024-01-10"), "data_primeiro_vencimento": due}
     contracts = Extract(spark, write_extract(tmp_path / "data", historico_emprestimos=[ids | terms])).typed(CONTRACTS)
 
     def after(version, paid):
         record = ids | {"numero_parcela": 1, "data_prevista_pagamento": due, "data_real_pagamento": at(paid)}
-        stream = land(spark, tmp_path / "in", INSTALLMENTS, [record | {"versao_parcela": version}])
-        [month] = records(maintenance.maintain_first_payment_defaults(stream, contracts, folder))
+        stream = land(spark, tmp_path, INSTALLMENTS, [record | {"versao_parcela": version}])
+        [month] = records(maintenance.maintain_first_payment_defaults(stream, contracts))
         return month["n"], month["bads"]
 
     assert [after(2.0, "2024-02-20"), after(3.0, "2024-02-09"), after(1.0, "2024-03-01")] == [(1, 1), (1, 0), (1, 0)]
 
 
 def test_decisions_are_appended_once_under_the_first_thresholds(spark, tmp_path):
-    folder = Outputs(spark, str(tmp_path / "out"))
     scores = frame(spark, SUBMISSION_SCHEMA, [(1, 0.15), (2, 0.15)])
     history = frame(spark, "id_cliente bigint, first_decision timestamp_ntz", [(1, at("2020-01-01"))])
 
     def after(customers, thresholds):
-        stream = land(spark, tmp_path / "in", APPLICATIONS, [{"id_cliente": customer} for customer in customers])
-        table = maintenance.maintain_decisions(stream, scores, history, thresholds, folder)
+        stream = land(spark, tmp_path, APPLICATIONS, [{"id_cliente": customer} for customer in customers])
+        table = maintenance.maintain_decisions(stream, scores, history, thresholds)
         return {customer: row["faixa_risco"] for customer, row in by_key(table, "id_cliente").items()}
 
     assert after([1], Thresholds(0.1, 0.2, 0.3, 0.7, 0.9, 0.97)) == {1: "amarela"}
