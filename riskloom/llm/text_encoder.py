@@ -1,24 +1,36 @@
-"""Token ids of a batch of texts from the tokenizers library, which sees a recurring word only once per task."""
+"""Token ids of a batch of texts from the tokenizers library, which sees a recurring segment only once per task.
+
+Byte-level BPE first splits a text by a fixed pattern and then merges bytes within each split. A text can thus be cut
+wherever that pattern is sure to split it, and inside a word between two bytes that no token holds side by side.
+"""
 
 import json
 import os
+import re
 from array import array
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.words import as_texts, utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# What a task may spend on remembering words, and what Python needs per word besides its text and ids.
+# What a task may spend on remembering segments, and what Python needs for each besides its text and ids.
 CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 
-_SPACE = 0x20
+# The letters of one or two bytes. Any other script is left to the library's own pattern, word by word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+# Byte-level vocabularies write a visible byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+_TO_VISIBLE = {byte: byte for byte in range(256)} | {byte: 256 + place for place, byte in enumerate(_INVISIBLE)}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,56 +44,95 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._by_word = _splits_before_spaces(json.loads(tokenizer_json))
+        described = json.loads(tokenizer_json)
+        self._cutter = _Cutter(described) if _is_byte_level_bpe(described) else None
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
-        self._room = CACHE_BYTES
+        self._room = CACHE_BYTES if self._cutter else 0
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds."""
         data, bounds = utf8(texts)
-        edges = _word_edges(data, bounds) if self._by_word else np.unique(bounds)
-        words = as_texts(data, edges).dictionary_encode()
-        packed, ends = utf8(self._packed_ids(words.dictionary).take(words.indices))
+        edges = self._cutter.edges(texts) if self._cutter else np.unique(bounds)
+        segments = as_texts(data, edges).dictionary_encode()
+        distinct, known = segments.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known.get
+        ids = pa.array([known(segment) or self._packed_ids(segment) for segment in distinct], pa.binary())
+        packed, ends = utf8(ids.take(segments.indices))
         return packed.view(np.uint32), ends[np.searchsorted(edges, bounds)] // 4
 
-    def _packed_ids(self, distinct: pa.StringArray) -> pa.BinaryArray:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[place] for place in new], add_special_tokens=False)
-        for place, encoding in zip(new, encodings, strict=True):
-            packed[place] = ids = array("I", encoding.ids).tobytes()
-            # Common words come early, so nothing needs to be evicted.
-            if self._room > 0:
-                self._known[words[place]] = ids
-                self._room -= _ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(packed, pa.binary())
-
-
-def _splits_before_spaces(tokenizer: dict[str, Any]) -> bool:
-    """Whether a space after anything but white space always starts afresh, as in plain byte-level BPE."""
-    splitter = tokenizer["pre_tokenizer"] or {}
-    reaching_over = (
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in tokenizer["added_tokens"]
-    )
+    def _packed_ids(self, segment: str) -> bytes:
+        if self._cutter and _PLAIN_WORD.fullmatch(segment):
+            # The pattern would leave it whole, and costs twice as much as the merges.
+            ids = [token.id for token in self._merge(segment.encode().decode("latin-1").translate(_TO_VISIBLE))]
+        else:
+            ids = self._tokenizer.encode(segment, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        # Common segments come early, so nothing needs to be evicted.
+        if self._room > 0:
+            self._known[segment] = packed
+            self._room -= _ENTRY_BYTES + len(segment) + len(packed)
+        return packed
+
+
+def _is_byte_level_bpe(tokenizer: dict[str, Any]) -> bool:
+    """Whether it is of the plain kind, in which a segment gets the same ids alone as within its text."""
+    splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
+    extras = map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (tokenizer["normalizer"] or tokenizer["model"].get("dropout") or any(reaching_over))
+        and "merges" in model
+        and not (tokenizer["normalizer"] or splitter["add_prefix_space"] or any(extras))
+        and all(chr(shown) in model["vocab"] for shown in _TO_VISIBLE.values())
     )
 
 
-def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and the spaces that follow a character which is surely no white space.
+class _Cutter:
+    """Where the texts for one byte-level BPE tokenizer may be cut. Its tables go by two bytes read as one number."""
 
-    Beyond ASCII, all white space is two bytes from C2 or three bytes from E1 to E3 in UTF-8.
-    """
-    spaces = np.flatnonzero(data[3:] == _SPACE) + 3
-    last, second_last, third_last = (data[spaces - back] for back in (1, 2, 3))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces] = (last > _SPACE) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    cuts[bounds] = True
-    return np.flatnonzero(cuts)
+    def __init__(self, tokenizer: dict[str, Any]):
+        # The pattern's contractions must stay whole, like the tokens.
+        tokens = "\0".join([*tokenizer["model"]["vocab"], "ll", "re", "ve"])
+        raw = tokens.translate({shown: byte for byte, shown in _TO_VISIBLE.items()}).encode("latin-1", "replace")
+        self._in_token = np.zeros(1 << 16, bool)
+        self._in_token[_pairs(np.frombuffer(raw, np.uint8))] = True
+        starts_letter = np.zeros((256, 256), bool)
+        for letter in _LETTERS:
+            starts_letter[tuple(letter.encode())] = True
+        self._starts_letter = starts_letter.ravel()
+        self._added = "|".join(re.escape(token["content"]) for token in tokenizer["added_tokens"])
+
+    def edges(self, texts: pa.StringArray) -> np.ndarray:
+        """The texts' bounds and the cuts within them. A text that holds an added token stays whole."""
+        data, bounds = utf8(texts)
+        pairs = _pairs(data)
+        starts_letter = self._starts_letter.take(pairs)
+        ends_letter = starts_letter & (data < 0x80)
+        ends_letter[1:] |= starts_letter[:-1] & (data[:-1] >= 0x80)
+        control_space = data - ord("\t") <= 4
+        space = control_space | (data == ord(" "))
+        mark = (data > ord(" ")) & (data < 0x7F) & ~starts_letter
+        # Beyond ASCII, all white space begins with C2 or with E1 to E3. And no text sees the beginning of the next.
+        visible = starts_letter | (data > ord(" ")) & (data != 0xC2) & (data - 0xE1 > 2)
+        visible[bounds[bounds < len(data)]] = False
+
+        cuts = np.zeros(len(data) + 1, bool)
+        unmerged = starts_letter[1:] & ~self._in_token.take(pairs[:-1])
+        cuts[1:-1] = ends_letter[:-1] & (space[1:] | mark[1:] | unmerged)
+        cuts[1:-1] |= (control_space | mark & (data != ord("'")))[:-1] & starts_letter[1:]
+        cuts[:-2] |= space[:-1] & visible[1:]
+        if self._added:
+            for row in np.flatnonzero(pc.match_substring_regex(texts, self._added)):
+                cuts[bounds[row] : bounds[row + 1]] = False
+        cuts[bounds] = True
+        return np.flatnonzero(cuts)
+
+
+def _pairs(data: np.ndarray) -> np.ndarray:
+    """Every byte with the one after it; the last is followed by 0."""
+    pairs = data.astype(np.uint16) << 8
+    pairs[:-1] |= data[1:]
+    return pairs

@@ -4,7 +4,7 @@ import json
 import random
 import struct
 import zlib
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, session_with
 
 LARGEST = 2**32 - 1
-FRAGMENTS = [*" \n\t\x1c\x85\xa0   　", "  ", "a", "é", "語", "7", "'", "'ll", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\v\x1c\x85\xa0\u1680\u2003\u2028\u3000aésqzxßЖªー語×\u03017'!."]
+FRAGMENTS += ["  ", "'ll", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +71,14 @@ def test_any_block_decodes_on_its_own_and_a_constant_one_is_only_a_header():
     assert (patched_blocks.decode(data, starts[[3, 1]]) == values.reshape(4, BLOCK)[[3, 1]].ravel()).all()
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
-def test_encoding_word_by_word_equals_the_library(encoder, library, texts):
+def test_encoding_segment_by_segment_equals_the_library(encoder, library, texts):
+    assert encoded(encoder, texts) == list(map(library, texts))
+
+
+def test_no_run_of_three_fragments_is_cut_wrongly(encoder, library):
+    texts = [lead + "".join(run) for lead in ("", "\n") for run in product(FRAGMENTS[:-1], repeat=3)]
     assert encoded(encoder, texts) == list(map(library, texts))
 
 
@@ -82,10 +88,13 @@ def test_a_full_cache_changes_no_id(library, monkeypatch):
     assert encoded(forgetful, texts) == encoded(forgetful, texts) == list(map(library, texts))
 
 
-def test_a_tokenizer_that_reaches_over_spaces_sees_whole_texts():
-    described = json.loads(read_tokenizer())
+@pytest.mark.parametrize("prefix_space", [False, True])
+def test_added_tokens_and_tokenizers_of_another_kind_are_not_cut(prefix_space):
+    described, texts = json.loads(read_tokenizer()), ["", "new york", "in new york.", "one,two\nthree"]
     described["added_tokens"].append(described["added_tokens"][0] | {"id": 50257, "content": "new york"})
-    assert encoded(TextEncoder(json.dumps(described)), ["", "new york"]) == [[], [50257]]
+    described["pre_tokenizer"]["add_prefix_space"] = prefix_space
+    expected = [Tokenizer.from_str(json.dumps(described)).encode(text).ids for text in texts]
+    assert encoded(TextEncoder(json.dumps(described)), texts) == expected
 
 
 def test_documents_come_back_in_order_with_their_starts(unmerged, library, tmp_path):
