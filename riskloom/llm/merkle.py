@@ -240,7 +240,7 @@ class Manifest:
     def _proven(self, leaves: DataFrame, *kept: str) -> DataFrame:
         top = self._partitions
         summit = top.folder.spark.range(1, numPartitions=1).selectExpr(
-            "0L AS tree",
+            "id AS tree",
             f"{len(top.levels) - 1} AS height",
             "cast(array() AS array<struct<before: binary, after: binary>>) AS proof",
         )
