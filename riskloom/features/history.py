@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import aliased
 from riskloom.operators.as_of import Track, read_off
 from riskloom.operators.tables import union_all
 
@@ -32,9 +32,9 @@ def with_history(
     known = [history.large for history in histories]
     large = None if None in known else frozenset().union(*known)
     folded = read_off(points, histories, ["id_cliente"], "ref_date", large, register, asking)
-    read = {name for history in histories for name in (*history.folds, *history.aged)}
+    read = ", ".join(name for history in histories for name in (*history.folds, *history.aged))
     features = {name: value for history in histories for name, value in history.features.items()}
-    return folded.select(*(column for column in folded.columns if column not in read), *named(features))
+    return folded.selectExpr(f"* EXCEPT ({read})" if read else "*", *aliased(features))
 
 
 def decision_points(applications: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -59,9 +59,14 @@ def inline_rows(rows: Iterable[Mapping[str, str]]) -> str:
     return "inline(array(" + ", ".join(map(struct, rows)) + "))"
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Items for ``selectExpr`` from a table of names and expressions; for many, that is faster than ``named``."""
+    return [f"{value} AS {quoted(name)}" for name, value in expressions.items()]
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Columns for ``select`` or ``agg`` from a table of names and expressions."""
-    return [F.expr(f"{value} AS {quoted(name)}") for name, value in expressions.items()]
+    return list(map(F.expr, aliased(expressions)))
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -83,10 +83,8 @@ class BoostedTrees:
     def first(self, rounds: int) -> Self:
         """The model as it was after that many rounds. Only Spark's JVM side can make a model from given trees."""
         jvm, whole = SparkSession.active().sparkContext._jvm, self.ensemble._java_obj
-        trees, weights = (jvm.java.util.Arrays.copyOf(items, rounds) for items in (whole.trees(), whole.treeWeights()))
-        cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(), trees, weights, whole.numFeatures()
-        )
+        parts = whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], whole.numFeatures()
+        cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(*parts)
         return type(self)(GBTClassificationModel(cut))
 
     @property

@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import aliased
 from riskloom.operators.running import Fold, carried_in, is_among
 from riskloom.operators.slices import in_slices
 from riskloom.operators.tables import union_all
@@ -95,7 +95,7 @@ def read_off(
         timeline = _timeline(points.where(ordinary), [track.where(ordinary) for track in tracks], keys, time)
         # Spark would push a semi-join into every track. If this one has to shuffle, the timeline reuses that.
         timeline = timeline if asking is None else timeline.join(asking, list(keys))
-        found = _unpacked(_folded(timeline, tracks, keys, time), points, tracks)
+        found = _unpacked(_folded(timeline, tracks, keys, time), points, tracks, [*keys, time])
         parts.append(found if profiles is None else found.join(profiles.hint("merge"), list(keys), "left"))
     if large is None or large:
         chosen = "true" if large is None else is_among(keys[0], large)
@@ -120,7 +120,7 @@ def _sliced(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], tim
             values = _on_track(values, tag, {name: fold.value for name, fold in track.folds.items()})
             totals |= {name: replace(fold, value=name) for name, fold in track.folds.items()}
         found = carried_in(found, values, keys, totals)
-    return _unpacked(found, points, tracks)
+    return _unpacked(found, points, tracks, [*keys, time])
 
 
 def _timeline(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], time: str) -> DataFrame:
@@ -151,11 +151,12 @@ def _folded(timeline: DataFrame, tracks: Sequence[Track], partition: Sequence[st
 
 def _on_track(rows: DataFrame, tag: int, expressions: Mapping[str, str]) -> DataFrame:
     """Replace the struct of one tag by expressions over its columns."""
-    kept = [column for column in rows.columns if column != f"{_TAG}_{tag}"]
-    own = [f"{_TAG}_{tag}.*"] if kept != rows.columns else []
-    return rows.selectExpr(*kept, *own, f"{_TAG} = {tag} AS {IS_EVENT}").select(*kept, *named(expressions))
+    schema, packed = rows.schema, f"{_TAG}_{tag}"
+    own = schema[packed].dataType.names if packed in schema.names else []
+    opened = rows.selectExpr("*", *(f"{packed}.{name}" for name in own), f"{_TAG} = {tag} AS {IS_EVENT}")
+    return opened.selectExpr("*", *aliased(expressions)).drop(packed, *own, IS_EVENT)
 
 
-def _unpacked(found: DataFrame, points: DataFrame, tracks: Sequence[Track]) -> DataFrame:
-    opened = found.selectExpr(*(f"{column}.*" if column == f"{_TAG}_0" else column for column in found.columns))
-    return opened.select(*points.columns, *(name for track in tracks for name in (*track.folds, *track.aged)))
+def _unpacked(found: DataFrame, points: DataFrame, tracks: Sequence[Track], in_place: Sequence[str]) -> DataFrame:
+    own = (column if column in in_place else f"{_TAG}_0.{column}" for column in points.columns)
+    return found.selectExpr(*own, *(name for track in tracks for name in (*track.folds, *track.aged)))

@@ -3,7 +3,7 @@
 A scored table has the group's key columns, the probability ``p`` and the outcome ``y``, 1 being bad.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,7 @@ def class_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.groupBy(*keys, "p").agg(*named(CLASS_COUNTS))
 
 
-def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cumulative_counts(counts: DataFrame, keys: Sequence[str], large: Collection[int] | None = None) -> DataFrame:
     """Add to ``class_counts`` each class's total and its rows at or below, and at or above, that ``p``."""
     folds = {
         "bads_through": running_sum("bads"),
@@ -48,7 +48,7 @@ def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "all_bads": group_sum("bads"),
         "all_goods": group_sum("goods"),
     }
-    return running(counts, keys, ["p"], folds).selectExpr(
+    return running(counts, keys, ["p"], folds, large).selectExpr(
         "*", "all_bads - bads_through + bads AS bads_above", "all_goods - goods_through + goods AS goods_above"
     )
 

@@ -4,13 +4,14 @@
 distinct values, for reports that need more of them than a few quantiles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import literal, named
 from riskloom.operators.running import group_sum, running, running_sum
+from riskloom.operators.slices import large_group_rows
 from riskloom.operators.tables import Lookup, join_groups
 from riskloom.sources.checkpoints import measured
 
@@ -24,13 +25,13 @@ MIN_BRACKETED_VALUES = 4 * SKETCH_ACCURACY
 _KNOWN = "if(value IS NULL, 0, count)"
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked_values(counts: DataFrame, keys: Sequence[str], large: Collection[int] | None = None) -> DataFrame:
     """Prepare rows ``(keys, value, count)``, one per distinct value, for ``quantile``.
 
     Each also gets its group's number of non-null values, ``n_values``, and their sum, ``total``.
     """
     folds = {"through": running_sum(_KNOWN), "n_values": group_sum(_KNOWN), "total": group_sum("double(value) * count")}
-    return running(counts, keys, ["value"], folds)
+    return running(counts, keys, ["value"], folds, large)
 
 
 def quantile(level: float, value: str = "value") -> str:
@@ -61,12 +62,14 @@ def exact_quantiles(
     values = rows.select(*keys, *named({"value": value}))
     ranks = (min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in levels.values() for side in (-1, 1))
     edges = f"percentile_approx(double(value), array({', '.join(map(literal, ranks))}), {SKETCH_ACCURACY})"
-    groups = Lookup.of(values.groupBy(*keys).agg(*named({"n": "count(value)", "edges": edges, **aggregates}))).for_join
+    sketched = values.groupBy(*keys).agg(*named({"n": "count(value)", "edges": edges, **aggregates}))
+    sketched = Lookup.of(sketched, n_large=f"count_if(n >= {large_group_rows(rows)})")
+    groups, large = sketched.for_join, None if sketched.found["n_large"] else ()
 
     quantiles = {name: quantile(level) for name, level in levels.items()}
     # A quantile lies between what the lowest and the highest values of the counted stretches would make it.
     hit = " AND ".join(f"{quantile(level)} <=> {quantile(level, 'lowest')}" for level in levels.values())
-    stretches = ranked_values(_bracketed(join_groups(values, groups, keys), keys, len(levels)), keys)
+    stretches = ranked_values(_bracketed(join_groups(values, groups, keys), keys, len(levels)), keys, large)
     found, seen = measured(stretches.groupBy(*keys).agg(*named(quantiles | {"hit": hit})), missed="count_if(NOT hit)")
     if seen["missed"]:
         missed = join_groups(values, Lookup.of(found.where("NOT hit").select(*keys)).for_join, keys, "left_semi")

@@ -171,12 +171,15 @@ class Portfolio:
                 return payments_of_earlier_contracts(self.payment_ledger, self.large_borrowers)
             return payments_due(self.payment_ledger, self.large_payers, self.settings.mask_later_payments)
 
+        # Found first, as each of the builders would otherwise look for them on its own.
+        spark = self.extract.spark
+        large, _ = concurrently(spark, lambda: self.large_borrowers, lambda: self.ledger)
         builders = [
             (features.numeric, payments),
-            (MODES.keys() & features.categorical, lambda: contract_modes(self.contracts, self.large_borrowers)),
-            (features.numeric, lambda: contract_totals(self.contracts, self.large_borrowers)),
+            (MODES.keys() & features.categorical, lambda: contract_modes(self.contracts, large)),
+            (features.numeric, lambda: contract_totals(self.contracts, large)),
         ]
-        return concurrently(self.extract.spark, *(build for needed, build in builders if needed))
+        return concurrently(spark, *(build for needed, build in builders if needed))
 
     def _labelled(self, splits: Sequence[str], features: FeatureSet) -> DataFrame:
         """Past requests with their labels. Through the join's keys, a filter on the customer reaches both sides."""

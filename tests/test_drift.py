@@ -10,8 +10,9 @@ import pytest
 
 from riskloom.operators import drift
 from riskloom.operators.kernels import exact_ks_tail
+from riskloom.operators.slices import MIN_SLICE_ROWS_CONF
 from riskloom.sources.checkpoints import checkpointed
-from tests.support import by_key, frame
+from tests.support import by_key, frame, session_with
 
 
 def plain_gap(first, second):
@@ -31,11 +32,12 @@ def gaps_and_sorted_rows(spark, samples, monkeypatch):
 def test_a_shift_is_found_exactly_from_a_few_bins(spark, monkeypatch):
     rng = np.random.default_rng(1)
     sides = rng.lognormal(0, 1, 60_000), rng.lognormal(0.3, 1, 40_000)
-    gaps, sizes = gaps_and_sorted_rows(spark, {"income": sides}, monkeypatch)
+    small_tasks = session_with(spark, {MIN_SLICE_ROWS_CONF: "1000"})
+    gaps, sizes = gaps_and_sorted_rows(small_tasks, {"income": sides}, monkeypatch)
     assert gaps == {"income": plain_gap(*sides)} and max(sizes) < 5_000
 
 
-def test_awkward_samples_get_their_exact_distance(spark, monkeypatch):
+def test_awkward_samples_get_their_exact_distance(strained_spark, monkeypatch):
     rng = np.random.default_rng(2)
     extremes = [-math.inf, -1e308, -5e-324, -0.0, 0.0, 5e-324, 1e308, math.inf]
     samples = {
@@ -47,8 +49,8 @@ def test_awkward_samples_get_their_exact_distance(spark, monkeypatch):
         None: rng.choice(extremes, (2, 40)),
         "apart": ([1.0], [1.0001, 1.0002]),
     }
-    gaps, sizes = gaps_and_sorted_rows(spark, samples | {"one side": ([1.0, 1.001], [None])}, monkeypatch)
-    assert gaps == {name: plain_gap(*sides) for name, sides in samples.items()} and len(sizes) > 1
+    gaps, sizes = gaps_and_sorted_rows(strained_spark, samples | {"one side": ([1.0, 1.001], [None])}, monkeypatch)
+    assert gaps == {name: plain_gap(*sides) for name, sides in samples.items()} and len(sizes) > 2
 
 
 @pytest.mark.parametrize(("n", "m"), [(1, 1), (1, 7), (3, 3), (6, 4), (5, 9)])
