@@ -7,7 +7,7 @@ wherever that pattern is sure to split it, and inside a word between two bytes t
 import json
 import os
 import re
-from array import array
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -16,21 +16,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from riskloom.llm.arrays import as_lists, list_bounds
+from riskloom.llm.piece_model import SegmentCache
 from riskloom.llm.words import as_texts, utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# What a task may spend on remembering segments, and what Python needs for each besides its text and ids.
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+# The text of the segments that a task remembers.
+CACHE_BYTES = 4 << 20
 
 # The letters of one or two bytes. Any other script is left to the library's own pattern, word by word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 
 # Byte-level vocabularies write a visible byte as itself, and the others as the characters from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-_TO_VISIBLE = {byte: byte for byte in range(256)} | {byte: 256 + place for place, byte in enumerate(_INVISIBLE)}
+_VISIBLE = np.arange(256, dtype="<u2")
+_VISIBLE[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
+
+# No UTF-8 text holds this byte, so it merges with nothing and can keep many words apart in one call.
+_SEPARATOR = 0xFF
+_WORDS_AT_ONCE = 64
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -49,32 +55,35 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
-        self._room = CACHE_BYTES if self._cutter else 0
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._cache = SegmentCache(CACHE_BYTES)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds."""
         data, bounds = utf8(texts)
         edges = self._cutter.edges(texts) if self._cutter else np.unique(bounds)
-        segments = as_texts(data, edges).dictionary_encode()
-        distinct, known = segments.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known.get
-        ids = pa.array([known(segment) or self._packed_ids(segment) for segment in distinct], pa.binary())
-        packed, ends = utf8(ids.take(segments.indices))
-        return packed.view(np.uint32), ends[np.searchsorted(edges, bounds)] // 4
-
-    def _packed_ids(self, segment: str) -> bytes:
-        if self._cutter and _PLAIN_WORD.fullmatch(segment):
-            # The pattern would leave it whole, and costs twice as much as the merges.
-            ids = [token.id for token in self._merge(segment.encode().decode("latin-1").translate(_TO_VISIBLE))]
-        else:
-            ids = self._tokenizer.encode(segment, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        # Common segments come early, so nothing needs to be evicted.
-        if self._room > 0:
-            self._known[segment] = packed
-            self._room -= _ENTRY_BYTES + len(segment) + len(packed)
-        return packed
+        ids = self._cache.resolve(as_texts(data, edges), self._of_segments if self._cutter else self._of_texts)
+        return ids.flatten().to_numpy(), list_bounds(ids)[np.searchsorted(edges, bounds)]
+
+    def _of_texts(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+    def _of_segments(self, segments: list[str]) -> pa.ListArray:
+        """Plain words skip the pattern, which would leave them whole and costs twice as much as the merges."""
+        listed = pa.array(segments, pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(listed, _PLAIN_WORD))
+        ids = [self._of_texts(listed.filter(~is_plain).to_pylist()), self._of_words(listed.filter(is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _of_words(self, words: pa.StringArray) -> pa.ListArray:
+        data, bounds = utf8(words)
+        shown = _VISIBLE.take(np.insert(data, bounds[1:], _SEPARATOR)).tobytes().decode("utf-16-le")
+        cuts = [*(bounds + np.arange(len(bounds)))[::_WORDS_AT_ONCE].tolist(), len(shown)]
+        encodings = self._merges_only.encode_batch_fast([shown[start:end] for start, end in pairwise(cuts)])
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ends = np.flatnonzero(ids == self._merges_only.token_to_id(chr(_SEPARATOR)))
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _is_byte_level_bpe(tokenizer: dict[str, Any]) -> bool:
@@ -86,7 +95,8 @@ def _is_byte_level_bpe(tokenizer: dict[str, Any]) -> bool:
         and splitter.get("use_regex", True)
         and "merges" in model
         and not (tokenizer["normalizer"] or splitter["add_prefix_space"] or any(extras))
-        and all(chr(shown) in model["vocab"] for shown in _TO_VISIBLE.values())
+        and all(chr(shown) in model["vocab"] for shown in _VISIBLE)
+        and "".join(model["vocab"]).count(chr(_SEPARATOR)) == 1
     )
 
 
@@ -96,9 +106,9 @@ class _Cutter:
     def __init__(self, tokenizer: dict[str, Any]):
         # The pattern's contractions must stay whole, like the tokens.
         tokens = "\0".join([*tokenizer["model"]["vocab"], "ll", "re", "ve"])
-        raw = tokens.translate({shown: byte for byte, shown in _TO_VISIBLE.items()}).encode("latin-1", "replace")
+        raw = tokens.translate({shown: byte for byte, shown in enumerate(_VISIBLE.tolist())})
         self._in_token = np.zeros(1 << 16, bool)
-        self._in_token[_pairs(np.frombuffer(raw, np.uint8))] = True
+        self._in_token[_pairs(np.frombuffer(raw.encode("latin-1", "replace"), np.uint8))] = True
         starts_letter = np.zeros((256, 256), bool)
         for letter in _LETTERS:
             starts_letter[tuple(letter.encode())] = True
