@@ -43,7 +43,8 @@ class Matching:
 
     A part's overlap is the share of its words that lie in terms which the passage's surroundings hold too.
     The leak is confirmed if question and answer both overlap by ``min_overlap``, if one does with at least
-    ``min_words`` words, or if ``long_run`` consecutive words of the item are there.
+    ``min_words`` words, or if ``long_run`` consecutive words of the item are there. A part without words is never
+    evidence. An answer shorter than a term also overlaps if it follows the question within ``answer_gap`` words.
     """
 
     term_words: int = 3
@@ -52,6 +53,7 @@ class Matching:
     min_overlap: float = 0.7
     min_words: int = 10
     long_run: int = 13
+    answer_gap: int = 8
 
 
 def split_question_and_answer(items: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def find_leaks(
 
     Null texts, questions and answers are empty. A text or item shorter than one term matches nothing, and
     so does a row without ``doc_id``. Repeated items count once; repeated documents repeat their rows. Other
-    columns are ignored, and an empty table on either side gives an empty result.
+    columns are ignored, and an empty table on either side gives an empty result. A text is scanned whole by one
+    task, in time and memory that grow in proportion to its length.
     """
     indexed, found = measured(_item_terms(items, matching.term_words), n_terms="sum(size(terms))")
     n_terms = found["n_terms"] or 1
@@ -110,21 +113,24 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Ma
 
 
 def _item_terms(items: DataFrame, term_words: int) -> DataFrame:
-    """Per distinct item: a key ``item``, its ``terms`` in order and the number of its ``question_words``."""
+    """Per distinct item: a key ``item``, its ``terms`` in order, its ``question_words`` and any ``short_answer``."""
 
     def terms(batch: pa.RecordBatch) -> Columns:
         words = Words.folded(batch["text"])
         hashes = words.ngrams(term_words)[words.ngram_starts(term_words)].view(np.int64)
         lists = as_lists(hashes, bounds_of(words.ngram_counts(term_words)))
-        return {"terms": lists, "question_words": Words.folded(batch["question"]).counts}
+        own = as_lists(words.hashes.view(np.int64), words.bounds)
+        return {"terms": lists, "words": own, "question_words": Words.folded(batch["question"]).counts}
 
     parts = (whole_text(part).alias(part) for part in ("question", "answer"))
     rows = items.select(F.col("item_id").cast("long"), *parts).distinct()
     whole = F.concat_ws(" ", "question", "answer").alias("text")
+    answer = "slice(words, question_words + 1, size(words))"
+    short_answer = f"if(size(words) - question_words < {term_words}, {answer}, array()) AS short_answer"
     return (
-        with_computed(rows, terms, "terms array<long>, question_words int", whole, "question")
+        with_computed(rows, terms, "terms array<long>, words array<long>, question_words int", whole, "question")
         .where("size(terms) > 0")
-        .selectExpr("xxhash64(item_id, question, answer) AS item", "item_id", "terms", "question_words")
+        .selectExpr("xxhash64(item_id, question, answer) AS item", "item_id", "terms", "question_words", short_answer)
     )
 
 
@@ -155,6 +161,7 @@ class _Scanner:
         _, self._item_terms = self._index.terms.find(terms.flatten().to_numpy().view(np.uint64))
         self._item_bounds, self._item_ids = list_bounds(terms), items["item_id"].to_pylist()
         self._question_words, self._matching = items["question_words"].to_numpy(), matching
+        self._short_answers = items["short_answer"].to_pylist()
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         words, stride = Words.folded(batch["text"]), self._matching.passage_words // 2
@@ -177,20 +184,36 @@ class _Scanner:
             for item, score in self._index.search(terms[queries[query] : queries[query + 1]].tolist(), 1.0):
                 own = self._item_terms[self._item_bounds[item] : self._item_bounds[item + 1]]
                 around = np.clip([start - len(own), start + 2 * stride + len(own)], *words.bounds[row : row + 2])
-                nearby = places[slice(*np.searchsorted(positions, around))]
-                if evidence := self._confirm(np.isin(own, nearby), self._question_words[item]):
+                nearby = slice(*np.searchsorted(positions, around))
+                asked_at = positions[nearby][np.isin(places[nearby], own)]
+                answered = self._is_answered(item, words, asked_at, words.bounds[row + 1])
+                if evidence := self._confirm(np.isin(own, places[nearby]), self._question_words[item], answered):
                     leak = (self._item_ids[item], score * self._thresholds[item], *evidence)
                     best[row, item] = max(best.get((row, item), leak), leak)
         columns = {name: [leak[place] for leak in best.values()] for place, name in enumerate(_EVIDENCE)}
         return {"doc_id": batch["doc_id"].to_numpy()[[row for row, _ in best]], **columns}
 
-    def _confirm(self, present: np.ndarray, question_words: int) -> tuple[float | None, float | None, int] | None:
+    def _is_answered(self, item: int, words: Words, term_starts: np.ndarray, text_end: int) -> bool:
+        """Whether the item has a short answer that comes soon after one of the runs of its terms."""
+        rule, answer = self._matching, self._short_answers[item]
+        if not answer:
+            return False
+        for end in np.setdiff1d(term_starts, term_starts - 1) + rule.term_words:
+            after = words.hashes[end : min(end + rule.answer_gap + len(answer), text_end)].view(np.int64).tolist()
+            if any(after[gap : gap + len(answer)] == answer for gap in range(len(after))):
+                return True
+        return False
+
+    def _confirm(
+        self, present: np.ndarray, question_words: int, answered: bool
+    ) -> tuple[float | None, float | None, int] | None:
         """Both overlaps and the longest run, if the item's terms that are ``present`` amount to a leak."""
         rule, found = self._matching, np.flatnonzero(present)
         matched = covered(len(present) + rule.term_words - 1, found, found + rule.term_words)
+        matched[question_words:] |= answered
         parts = np.split(matched, [question_words])
         run = max(end - start for start, end in pairwise(run_bounds(present)) if present[start]) + rule.term_words - 1
-        leaked = [part for part in parts if part.sum() >= rule.min_overlap * len(part)]
+        leaked = [part for part in parts if len(part) and part.mean() >= rule.min_overlap]
         if len(leaked) == 2 or any(part.sum() >= rule.min_words for part in leaked) or run >= rule.long_run:
             return *(float(part.mean()) if len(part) else None for part in parts), int(run)
         return None

@@ -49,6 +49,22 @@ def test_leaks_are_found_through_edits_and_layout_and_clean_texts_are_not(spark)
     assert column(flags, "contaminated") == [True] * len(leaking) + [False] * len(clean)
 
 
+def test_a_short_answer_counts_near_its_question_and_an_empty_one_never(spark):
+    rows = [(1, "Who wrote the novel Moby Dick?", "Herman Melville"), (2, "Which is correct?", "")]
+    items = frame(spark, ITEMS, [*rows, (3, "Is Rome or Milan the capital?", "Rome")])
+    texts = {
+        "Who wrote the novel Moby Dick? Answer: Herman Melville.": True,
+        "Q: Is Rome or Milan the capital? A: It is, of course, Rome.": True,
+        "Is Rome or Milan the capital? Ask a friend.": False,
+        f"Who wrote the novel Moby Dick? {prose(random.Random(1), 30)} Herman Melville": False,
+        "Who wrote the novel Moby Dick?": False,
+        "Herman Melville": False,
+        "He said the total was nine, which is correct as far as I know.": False,
+    }
+    docs = frame(spark, "doc_id int, text string", enumerate(texts)).coalesce(1)
+    assert column(flag_contaminated(docs, items), "contaminated") == list(texts.values())
+
+
 def test_scores_are_bm25_and_do_not_depend_on_the_shards(spark):
     items = frame(spark, ITEMS, [(1, "a b c d", "e f"), (2, "a b c x y", "z w v"), (3, "k l m", "n")])
     docs = documents(spark, ["so a b c d e f", "k l m n; a b c x y z w v"])
