@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +51,13 @@ _REGION_OF_WORD = {word: _REGION[name] for name, words in REGION_WORDS.items() f
 _KIND_OF_TAG = {tag: 1 << place for place, tags in enumerate(BLOCK_TAGS.values()) for tag in tags}
 _CONTENT = _REGION["article"] | _REGION["content"]
 
-_LAYOUT_WIDTH = 18
+# A part of an article may be named after its subject, such as "discussion" or "side-effects", but never so.
+_NO_SUBJECTS = frozenset(("comment", "comments", "replies", "ads", "advert", "adverts", "advertisement", "sponsored"))
+
+# Where nothing marks the article, a wrapper holds a title, most of the page's prose and more of it than this.
+_MIN_ARTICLE_CHARS = 100
+
+_LAYOUT_WIDTH = 20
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -70,11 +77,10 @@ _BOILERPLATE_CUES = re.compile("©|cookie|copyright|privacy|subscribe|sign up|lo
 
 
 class Element(NamedTuple):
-    """An open element. ``regions`` and ``kinds`` are bit sets over it and its ancestors, ``nearest`` the last met."""
+    """An open element. ``kinds`` is a bit set over it and its ancestors, and ``named`` the last with a name."""
 
     tag: str = ""
-    regions: int = 0
-    nearest: int = 0
+    named: int = 0
     kinds: int = 0
     kind: int = 0
     in_link: bool = False
@@ -99,6 +105,20 @@ class Container:
     def __contains__(self, place: int) -> bool:
         return self.first <= place < self.end
 
+    def total(self, before: list[int]) -> int:
+        """A sum over its blocks, from the sums over all blocks ``before`` each place."""
+        return before[min(self.end, len(before) - 1)] - before[self.first]
+
+
+@dataclass
+class Named(Container):
+    """An element whose tag or ``words`` suggest some ``regions``. Its parent is the last such ancestor."""
+
+    tag: str = ""
+    words: frozenset[str] = frozenset()
+    regions: int = 0
+    container: int = 0
+
 
 class Page:
     """A page's ``blocks`` in order, and the ``containers`` around them.
@@ -108,7 +128,7 @@ class Page:
 
     def __init__(self, source: str):
         self.blocks: list[Block] = []
-        self.containers = [Container(0, 0)]
+        self.containers, self._named = [Container(0, 0)], [Named(0, 0)]
         self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[tuple[str, Element]] = []
         parts = _MARKUP.split(source.removeprefix("\ufeff"))
@@ -132,9 +152,17 @@ class Page:
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
+        # A name within a block, as on a span, says nothing about the block, but an advert there is cut out.
+        named = min([element.named for piece, element in pieces if piece.strip()], default=0)
+        pieces = [
+            (piece, element)
+            for piece, element in pieces
+            if element.named <= named or not self._named[element.named].regions & _REGION["advert"]
+        ]
         if text := " ".join("".join([piece for piece, _ in pieces]).split()):
             link_chars = sum([len(piece) for piece, element in pieces if element.in_link])
-            self.blocks.append(Block(text, link_chars, max(pieces, key=lambda piece: len(piece[0]))[1]))
+            longest = max(pieces, key=lambda piece: len(piece[0]))[1]
+            self.blocks.append(Block(text, link_chars, longest._replace(named=named)))
 
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -142,6 +170,8 @@ class Page:
             self._open_tags[closed.tag] -= 1
             if closed.container != self._open[-1].container:
                 self.containers[closed.container].end = len(self.blocks)
+            if closed.named != self._open[-1].named:
+                self._named[closed.named].end = len(self.blocks)
             if closed.tag == tag:
                 return
 
@@ -154,20 +184,26 @@ class Page:
         elif tag in _UNSEEN_TAGS and attributes.endswith("/"):
             return
         parent, regions, unseen = self._open[-1], _REGION_OF_WORD.get(tag, 0), tag in _UNSEEN_TAGS
+        words = frozenset()
         if attributes:
-            for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(_NAMING.findall(attributes)))):
-                regions |= _REGION_OF_WORD.get(word.lower(), 0)
+            # In code, names are those of syntax highlighting.
+            if not (self._open_tags["pre"] or self._open_tags["code"]):
+                names = _DESCRIPTIVE_NAME.sub("", " ".join(_NAMING.findall(attributes)))
+                words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
             unseen = unseen or _hides(attributes.lower())
+        for word in words:
+            regions |= _REGION_OF_WORD.get(word, 0)
         container = parent.container
         if tag in ("div", "td", "section", "article", "main"):
             container = len(self.containers)
             self.containers.append(Container(parent.container, len(self.blocks)))
+        if regions:
+            self._named.append(Named(parent.named, len(self.blocks), math.inf, tag, words, regions, container))
         self._open_tags[tag] += 1
         self._open.append(
             Element(
                 tag,
-                parent.regions | regions,
-                regions & ~_CONTENT or regions or parent.nearest,
+                len(self._named) - 1 if regions else parent.named,
                 parent.kinds | kind,
                 kind or parent.kind,
                 tag == "a" or parent.in_link,
@@ -181,20 +217,68 @@ class Page:
         own = self.containers[element.container]
         return own.parent if element.kind == _KIND_OF_TAG["div"] and own.end - own.first == 1 else element.container
 
+    def _wrappers(self, prose: list[int]) -> set[int]:
+        """The named elements that lie around the article instead of beside it, by nesting order and share of text."""
+        titles = [0, *accumulate([element.kind == _KIND_OF_TAG["h1"] for _, _, element in self.blocks])]
+        # The article is the marked element with a title, else one that no other name covers, else the longest.
+        above, claims = [0], {}
+        for number, named in enumerate(self._named[1:], 1):
+            above.append(above[named.parent] | named.regions)
+            if named.regions & _CONTENT and not above[number] & _REGION["comments"] and named.total(prose):
+                is_bare, share = not above[number] & ~_CONTENT, named.total(prose) / max(prose[-1], 1)
+                is_titled = named.total(titles) > 0 and (named.end - named.first > 1 or is_bare)
+                if is_bare or share >= 0.5 or named.tag == "main" or is_titled and named.regions & ~_CONTENT == 0:
+                    claims[number] = is_titled, is_bare, share, number
+        if not claims:
+            holding = (number for number, named in enumerate(self._named) if named.total(titles))
+            return {n for n in holding if self._named[n].total(prose) > max(prose[-1] / 2, _MIN_ARTICLE_CHARS)}
+        wrappers, number = set(), max(claims, key=claims.get)
+        while number:
+            wrappers.add(number)
+            number = self._named[number].parent
+        return wrappers
+
+    def _is_chapter(self, named: Named, prose: list[int], links: list[int]) -> bool:
+        """Whether an element within the content is prose that is named after what it says.
+
+        It takes two of three signs: it is a section, it holds no further container, and its heading echoes its name.
+        """
+        is_prose = named.total(prose) > 4 * named.total(links)
+        if not is_prose or named.tag not in ("section", "div") or named.words & _NO_SUBJECTS:
+            return False
+        text, _, element = self.blocks[named.first]
+        echoes = element.kind == _KIND_OF_TAG["h2"] and not named.words.isdisjoint(_NAME_WORD.findall(text.lower()))
+        following = self.containers[named.container + 1 : named.container + 2]
+        is_flat = not following or following[0].parent != named.container
+        return (named.tag == "section") + is_flat + echoes >= 2
+
+    def _regions(self) -> list[tuple[int, int, bool, bool]]:
+        """Per block: the bit sets of all its regions and of the nearest, and whether it is in a wrapper or a chapter.
+
+        The names of those two do not count among its regions.
+        """
+        prose = [0, *accumulate([len(text) - link_chars for text, link_chars, _ in self.blocks])]
+        links = [0, *accumulate([block.link_chars for block in self.blocks])]
+        wrappers, found = self._wrappers(prose), [(0, 0, False, False)]
+        for number, named in enumerate(self._named[1:], 1):
+            regions, nearest, in_wrapper, in_chapter = found[named.parent]
+            aside = named.regions & ~_CONTENT
+            is_wrapper = bool(aside) and number in wrappers
+            in_content = regions != 0 and not regions & ~_CONTENT
+            is_chapter = bool(aside) and in_content and self._is_chapter(named, prose, links)
+            own = named.regions & _CONTENT if is_wrapper or is_chapter else named.regions
+            nearest = own & ~_CONTENT or own or nearest
+            found.append((regions | own, nearest, in_wrapper or is_wrapper, in_chapter or is_chapter))
+        return [found[block.element.named] for block in self.blocks]
+
     def layout(self) -> list[tuple[int, ...]]:
         """Per block: its bit sets of regions, nearest region, kinds and kind, then flags on its place in the page."""
-        wrapping, anywhere = ~_CONTENT, 0
-        for block in self.blocks:
-            wrapping, anywhere = wrapping & block.element.regions, anywhere | block.element.regions
-        # A name on a wrapper of the whole page, such as a form, says nothing about its parts.
-        telling = ~wrapping if anywhere & ~wrapping else -1
-        aside = telling & ~_CONTENT
-
+        located, aside = self._regions(), ~_CONTENT
         homes, prose, title, marked = [self._home(block.element) for block in self.blocks], Counter(), -1, 0
         for place, (text, link_chars, element) in enumerate(self.blocks):
-            if not element.regions & aside:
+            if not located[place][0] & aside:
                 prose[homes[place]] += len(text) - link_chars
-                marked |= element.regions
+                marked |= located[place][0]
                 if title < 0 and element.kind == _KIND_OF_TAG["h1"]:
                     title = place
         densest = max(prose, key=prose.get, default=0)
@@ -202,15 +286,17 @@ class Page:
         marked = marked & _REGION["article"] or marked & _CONTENT
         return [
             (
-                element.regions & telling,
-                element.nearest & telling,
-                element.kinds,
-                element.kind,
-                marked == 0 and not element.regions & aside,
-                element.regions & aside != 0,
-                element.regions & marked != 0 and not element.regions & aside,
-                marked != 0 and not element.regions & marked,
-                element.regions & aside == _REGION["header"] and element.regions & _CONTENT != 0,
+                regions,
+                nearest,
+                self.blocks[place].element.kinds,
+                self.blocks[place].element.kind,
+                marked == 0 and not regions & aside,
+                regions & aside != 0,
+                regions & marked != 0 and not regions & aside,
+                marked != 0 and not regions & marked,
+                regions & aside == _REGION["header"] and regions & _CONTENT != 0,
+                in_wrapper,
+                in_chapter,
                 homes[place] == densest,
                 place in self.containers[densest],
                 place == title,
@@ -221,7 +307,7 @@ class Page:
                 place == len(self.blocks) - 1,
                 place == self.containers[densest].end,
             )
-            for place, (_, _, element) in enumerate(self.blocks)
+            for place, (regions, nearest, in_wrapper, in_chapter) in enumerate(located)
         ]
 
 

@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf, column: str = "html") -
     block-level tag or a line break tag. Broken markup is read as far as it goes.
 
     A null or empty page gives an empty text. Pages are read one by one, so ids may be null or repeated.
-    Columns named like results are replaced, others are kept, and an empty table gives an empty one.
+    Columns named like results are replaced, others are kept, and an empty table gives an empty one. A page is parsed
+    whole by one task, which needs about two kilobytes for each of its blocks.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

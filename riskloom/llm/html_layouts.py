@@ -41,7 +41,16 @@ class _Layout:
         below = self._some(0.2, "advert", "form") + self._some(0.8, "footer") + self._some(0.2, "notice")
         if self._chance(0.06):
             return middle
-        return f"<html><body>{above}{''.join(columns)}{below}</body></html>"
+        body = self._wrapped(above + self._wrapped("".join(columns)))
+        return f"<html><body>{self._wrapped(body + below)}</body></html>"
+
+    def _misleading_name(self) -> str:
+        return self._rng.choice(REGION_WORDS[self._rng.choice(("sidebar", "menu", "footer", "notice", "sharing"))])
+
+    def _wrapped(self, inner: str) -> str:
+        """Now and then a layout's frame is a form, or is named after the other things that it holds."""
+        frame = self._rng.choice(("<form>{}</form>", *[f'<div class="frame-{self._misleading_name()}">{{}}</div>'] * 3))
+        return frame.format(inner) if self._style != "plain" and self._chance(0.07) else inner
 
     def _chance(self, probability: float) -> bool:
         return self._rng.random() < probability
@@ -70,6 +79,9 @@ class _Layout:
                 body.append(self._rng.choice((self._heading, self._list, self._table, self._quotation))())
             if self._style != "plain":
                 body.append(self._some(0.025, "advert", "sidebar", "sharing", "form", "notice", "menu"))
+        if self._style != "plain" and self._chance(0.15):
+            chapter = self._heading() + "".join(self._main("p", 4, 60) for _ in range(self._rng.randint(1, 3)))
+            body.append(f'<section id="{self._misleading_name()}-matters">{chapter}</section>')
         text = "".join(body)
         if self._chance(0.3):
             text = self._rng.choice(("<section>{}</section>", "<div>{}</div>")).format(text)

@@ -1,5 +1,7 @@
 """The pages here are made up, and written independently of the layouts that the extractor is trained on."""
 
+import html
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,6 +11,7 @@ from riskloom.llm.chain_crf import ChainCrf, marginals
 from riskloom.llm.html_blocks import Page
 from riskloom.llm.html_extraction import extract_main_text, layout_examples, train_extractor
 from riskloom.llm.html_layouts import seed_pages
+from riskloom.llm.queries import html_extraction, read_table
 from tests.llm.support import column, documents
 
 FIRST = "The river rose through the night, and by morning the lower town had moved what it could to the school."
@@ -37,6 +40,34 @@ PAGES = {
         f"{FIRST}\nRoads\nNorth\nSouth\nA1\nshut\n{SECOND}\nSee the map of closures."
     ),
     f"<article>{f'<p>{FIRST}' * 5000}</article>": "\n".join([FIRST] * 5000),
+    **{
+        f"<nav>{MENU}</nav>{frame.format(STORY)}<footer>{REMARK}</footer>": TOLD
+        for frame in (
+            '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>',
+            '<div class="layout sidebar-right"><article>{}</article></div>',
+            f"<form><nav>{MENU}</nav><article>{{}}</article></form>",
+            f'<div id="ad-supported"><div class="post">{{}}</div><aside><article>{REMARK * 4}</article></aside></div>',
+            '<div class="under-header"><div class="search-hit">{}</div></div>',
+            '<article class="story sponsor-free">{}</article>',
+        )
+    },
+    **{
+        f'<nav>{MENU}</nav><article>{STORY}<{tag} id="{name}"><h2>{title}</h2><p>{SECOND}</p></{tag}></article>': (
+            f"{TOLD}\n{title}\n{SECOND}" if name != "comments" else TOLD
+        )
+        for tag, name, title in (
+            ("section", "discussion", "Discussion"),
+            ("section", "side-effects", "What else may happen"),
+            ("section", "legal-background", "Legal background"),
+            ("section", "search-methods", "Methods"),
+            ("div", "ad-hoc-committee", "The ad hoc committee"),
+            ("section", "comments", "Comments"),
+        )
+    },
+    f'<article>{STORY}<pre>x = 1 <span class="comment"># the level of the river</span></pre></article>': (
+        f"{TOLD}\nx = 1 # the level of the river"
+    ),
+    f'<article><h1>Flood</h1><p>{FIRST} <span class="ad">Buy boots</span></p><p>Yes.<p>{SECOND}</article>': TOLD,
     f"<p>{FIRST}</p>": FIRST,
     "<article><p>Hi</p></article>": "Hi",
     f"<nav>{MENU}</nav><footer>{REMARK}</footer>": "",
@@ -54,6 +85,16 @@ def test_the_article_is_found_in_other_layouts(spark, model):
     assert column(extract_main_text(documents(spark, list(PAGES)), model, "text"), "text") == list(PAGES.values())
 
 
+def test_the_sample_pages_give_the_blocks_of_their_article(spark, sample_dir):
+    def article_of(source):
+        article = re.search("<article.*?</article>", source, re.DOTALL)[0]
+        blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("<p>|<br>", article))
+        return "\n".join(" ".join(words) for words in blocks if words)
+
+    expected = {row.page_id: article_of(row.html) for row in read_table(spark, sample_dir, "pages").collect()}
+    assert {row.page_id: row.text for row in html_extraction(spark, sample_dir).collect()} == expected
+
+
 def test_held_out_pages_are_mostly_exact(spark, model):
     pages, expected = zip(*seed_pages(300, seed=1), strict=True)
     found = column(extract_main_text(documents(spark, pages), model, "text"), "text")
