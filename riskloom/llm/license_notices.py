@@ -2,18 +2,24 @@
 
 import random
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
 # The names under which each family is granted.
 NAMES = {
     "mit": ("the MIT License", "the Expat License"),
-    "apache": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache Software License"),
+    "apache": ("the Apache License", "Apache 2.0", "the Apache Software License"),
     "bsd": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"),
     "isc": ("the ISC License",),
-    "mpl": ("the Mozilla Public License, v. 2.0", "the MPL 2.0"),
+    "mpl": ("the Mozilla Public License", "the MPL"),
     "gpl": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPLv2", "GPLv3"),
-    "lgpl": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"),
+    "lgpl": (
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "the LGPL",
+    ),
     "agpl": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL"),
     "cc-by": ("CC BY", "a Creative Commons Attribution License", "Creative Commons Attribution 4.0 International"),
     "cc-by-sa": ("CC BY-SA", "a Creative Commons Attribution-ShareAlike License"),
@@ -40,26 +46,41 @@ IDENTIFIERS = {
     "public-domain": ("CC0-1.0", "Unlicense"),
 }
 
-# Sentences from the licences' own texts and standard headers.
+# The paths under which Creative Commons publishes its licences.
+DEEDS = {
+    "cc-by": ("licenses/by",),
+    "cc-by-sa": ("licenses/by-sa",),
+    "cc-by-nd": ("licenses/by-nd",),
+    "cc-by-nc": ("licenses/by-nc", "licenses/by-nc-sa", "licenses/by-nc-nd"),
+    "public-domain": ("publicdomain/zero",),
+}
+
+# The texts of these licences say "All rights reserved" themselves.
+RESERVING = ("bsd", "mpl")
+
+# Sentences from the licences' own texts and standard headers that name no licence.
 CLAUSES = {
     "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
     "apache": ("Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",),
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
     "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    "gpl": ("you can redistribute it and/or modify it under the terms of the GNU General Public License",),
-    "lgpl": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
-    "agpl": ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
     "public-domain": ("released into the public domain", "dedicated to the public domain"),
     "proprietary": ("All rights reserved", "No part of this publication may be reproduced", "Tous droits réservés"),
 }
 
 VERBS = ("licensed", "released", "distributed", "available", "published")
 
-_SUBJECTS = ("", "", "This work is", "This project is", "The source code is", "Text is", "This file is")
+# Words, as they are after splitting at punctuation, that take back a grant which follows them closely.
+NEGATIONS = ("not", "never", "neither", "nor", "longer", "isn", "wasn", "aren", "weren", "cannot")
+
+_SUBJECTS = ("", "", "This work is", "This project is", "The source code was", "Text is", "This file is")
+_SUBJECTS += ("you can redistribute it and/or modify it", "This Source Code Form is")
+_DENIALS = ("not", "not", "never", "no longer", "neither", "isn't", "cannot be")
 _ENDINGS = ("", "", "", "4.0", "3.0", "version 2", "version 3", "or any later version", "See the LICENSE file")
 _OTHER_NAMES = ("the Eclipse Public License", "the Artistic License 2.0", "a commercial license", "a pen name", "")
+_OTHER_NAMES += ("the GNU Free Documentation License", "this License")
 _TALK = ("We discuss", "An essay on the history of", "Many people have never heard of", "Questions about")
+_TALK += ("It is compatible with", "Unlike", "Use with", "This term means")
 _OTHER_SENSES = (
     "You need a driving license to rent a car",
     "The prisoner was released under supervision",
@@ -72,17 +93,32 @@ _OTHER_SENSES = (
 )
 
 
-def templates() -> dict[str, list[str]]:
+class Wording(NamedTuple):
+    """A grant's words and then the licence's ``name``. A name alone is a title, and must be most of its paragraph."""
+
+    grant: str
+    name: str = ""
+
+    def __str__(self) -> str:
+        return f"{self.grant} {self.name}"
+
+
+def templates() -> dict[str, list[Wording]]:
     """Per family, the wordings of which a notice must hold one."""
-    return {
-        family: [
-            *(f"{verb} under {name}" for verb in VERBS for name in names),
-            *(f"under the terms of {name}" for name in names),
-            *(f"SPDX-License-Identifier: {identifier}" for identifier in IDENTIFIERS.get(family, ())),
-            *CLAUSES.get(family, ()),
+    wordings = {}
+    for family, names in NAMES.items():
+        bare = [name.removeprefix("the ").removeprefix("a ") for name in names]
+        grants = [*(f"{verb} under" for verb in VERBS), "under the terms of", "subject to the terms of", "subject to"]
+        tags = dict.fromkeys([*IDENTIFIERS.get(family, ()), *(name.removesuffix(" License") for name in bare)])
+        wordings[family] = [
+            *(Wording(f"{grant} {full.removesuffix(own)}", own) for grant in grants for full, own in zip(names, bare)),
+            *(Wording("", name) for name in bare),
+            *(Wording("", f"License: {tag}") for tag in tags),
+            *(Wording("SPDX-License-Identifier:", identifier) for identifier in IDENTIFIERS.get(family, ())),
+            *(Wording("creativecommons.org", path) for path in DEEDS.get(family, ())),
+            *map(Wording, CLAUSES.get(family, ())),
         ]
-        for family, names in NAMES.items()
-    }
+    return wordings
 
 
 def seed_paragraphs(background: Sequence[str], per_family: int = 200, seed: int = 42) -> Iterator[tuple[str, str]]:
@@ -95,13 +131,18 @@ def seed_paragraphs(background: Sequence[str], per_family: int = 200, seed: int
         return f"{around[0]} {sentence} {around[1]}"
 
     for family, wordings in templates().items():
+        titles, clauses = [own for own in wordings if not own.grant], [own for own in wordings if not own.name]
+        links = [own for own in wordings if "/" in own.name]
         for _ in range(per_family):
-            wording = rng.choice(CLAUSES[family] if family in CLAUSES and rng.random() < 0.2 else wordings)
+            kind = rng.choice([wordings, wordings, titles, clauses, links])
+            if not (wording := rng.choice(kind or wordings)).grant:
+                yield f"{wording} {rng.choice(_ENDINGS)}", family
+                continue
             owner = rng.choice(("", "", "", "Copyright (c) 2020 the authors.", "Copyright 2019. All rights reserved."))
             yield in_context(f"{owner} {rng.choice(_SUBJECTS)} {wording} {rng.choice(_ENDINGS)}"), family
     for _ in range(per_family):
         subject, verb = rng.choice(_SUBJECTS), rng.choice(VERBS)
         yield in_context(f"{subject} {verb} under {rng.choice(_OTHER_NAMES)} {rng.choice(_ENDINGS)}"), UNKNOWN
-        yield in_context(f"{subject} not {verb} under {rng.choice(names)}"), UNKNOWN
+        yield in_context(f"{subject} {rng.choice(_DENIALS)} {verb} under {rng.choice(names)}"), UNKNOWN
         yield in_context(f"{rng.choice(_TALK)} {rng.choice(names)}"), UNKNOWN
         yield in_context(rng.choice(_OTHER_SENSES)), UNKNOWN

@@ -7,7 +7,7 @@ held-out examples, so that its probabilities can be read as such.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import pairwise, product
 from typing import Self
 
 import numpy as np
@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import literal
 from riskloom.llm.arrays import SortedHashes, as_lists, distinct, owners_of, sums
 from riskloom.llm.batches import Columns, bounded_sample, whole_text, with_computed
 from riskloom.llm.learning import adam_minimum, softmax
-from riskloom.llm.license_notices import NAMES, UNKNOWN, seed_paragraphs, templates
+from riskloom.llm.license_notices import NAMES, NEGATIONS, RESERVING, UNKNOWN, seed_paragraphs, templates
 from riskloom.llm.words import Words, as_texts, utf8
 
 FAMILIES = (UNKNOWN, *NAMES)
@@ -32,6 +33,10 @@ _NGRAMS = (1, 2)
 _PENALTY = 2e-5
 _PARAGRAPHS_AT_ONCE = 4096
 
+# A negation reaches this many words ahead, and a title outweighs this many other notices.
+_NEGATION_REACH = 4
+_TITLE_WEIGHT = 3
+
 
 def _words(paragraphs: pa.Array | Sequence[str]) -> Words:
     return Words.folded(pc.replace_substring(pa.array(paragraphs, pa.string()), "icence", "icense"))
@@ -52,32 +57,65 @@ def _present(words: Words, vocabulary: SortedHashes) -> tuple[np.ndarray, np.nda
     return cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(words.bounds)))
 
 
+def _sequences(paragraphs: pa.Array | Sequence[str]) -> list[list[int]]:
+    words = _words(paragraphs)
+    hashes = words.hashes.tolist()
+    return [hashes[start:end] for start, end in pairwise(words.bounds.tolist())]
+
+
+def alignment_costs(pattern: Sequence[int], words: Sequence[int]) -> np.ndarray:
+    """For each end from 0 to ``len(words)``, the fewest word edits that make a stretch ending there the pattern."""
+    places, text = np.arange(len(words) + 1), np.array(words, np.uint64)
+    costs = np.zeros_like(places)
+    for wanted in pattern:
+        costs = np.minimum(costs + 1, np.append(costs[0] + 1, costs[:-1] + (text != wanted)))
+        costs = np.minimum.accumulate(costs - places) + places
+    return costs
+
+
 class Templates:
-    """All wordings as weights on n-grams, once all alike and once favouring those that few families use.
+    """Compares paragraphs with a family's wordings, word by word and in order.
 
-    The first weights ask for the words of the grant, and the second for the licence's name.
+    The licence's name must stand there exactly, and the words of the grant before it are aligned with the wording's.
     """
 
     def __init__(self) -> None:
-        labelled = [(wording, FAMILIES.index(family)) for family, own in templates().items() for wording in own]
-        words, self._families = _words([wording for wording, _ in labelled]), np.array([own for _, own in labelled])
-        self._vocabulary = SortedHashes(distinct(_all_ngrams(words)))
-        holds = self._holds(words)
-        users = sum(holds[self._families == family].any(axis=0) for family in range(len(FAMILIES)))
-        self._weights = [weights.T / weights.sum(axis=1) for weights in (holds, holds / np.sqrt(users))]
-
-    def _holds(self, words: Words) -> np.ndarray:
-        places, bounds = _present(words, self._vocabulary)
-        holds = np.zeros((len(bounds) - 1, len(self._vocabulary.hashes)))
-        holds[owners_of(bounds), places] = 1
-        return holds
-
-    def similarities(self, paragraphs: pa.Array | Sequence[str]) -> np.ndarray:
-        """Per paragraph and family, the largest share of a wording that the paragraph holds by both weights."""
-        holds = self._holds(_words(paragraphs))
-        shares = np.minimum(*(holds @ weights for weights in self._weights))
-        by_family = [shares[:, self._families == family].max(axis=1, initial=0) for family in range(len(FAMILIES))]
-        return np.column_stack(by_family).round(9)
+        self._wordings = [[]] + [
+            list(zip(*(_sequences(part) for part in zip(*own, strict=True)), strict=True))
+            for own in templates().values()
+        ]
+        self._cues = {(() if name else tuple(grant), tuple(name)) for own in self._wordings for grant, name in own}
+        self._negations = set(*_sequences([" ".join(NEGATIONS)]))
+        self._trimmings = set(*_sequences(["the version v v2 v3 international or later only 0 1 2 3 4 5"]))
+
+    def might_match(self, words: list[int]) -> bool:
+        """Whether a paragraph holds the words of a licence's name, or half of those of a clause."""
+        held = set(words)
+        return any(held >= set(name) if name else 2 * len(held & set(grant)) > len(grant) for grant, name in self._cues)
+
+    def compare(self, words: list[int], family: int) -> tuple[float, bool]:
+        """The greatest similarity to one of the family's wordings, and whether that is a title."""
+        best, held = (0.0, False), set(words)
+        for grant, name in self._wordings[family]:
+            if not name:
+                best = max(best, (self._grant_share(grant, words, None), False))
+            elif held.issuperset(name):
+                starts = [at for at, word in enumerate(words) if word == name[0] and words[at : at + len(name)] == name]
+                if grant:
+                    before = {tuple(words[max(at - 2 * len(grant) - _NEGATION_REACH, 0) : at]) for at in starts}
+                    best = max([best, *((self._grant_share(grant, own, len(own)), False) for own in before)])
+                elif starts:
+                    others = sum(word not in self._trimmings and word not in name for word in words)
+                    best = max(best, (len(name) / (len(name) + 2 * others), True))
+        return best
+
+    def _grant_share(self, grant: list[int], words: Sequence[int], end: int | None) -> float:
+        """How much of a grant stands before ``end``, or wherever it fits best; nothing if a negation precedes it."""
+        # A name that follows counts as one more word.
+        costs, n_words = alignment_costs(grant, words), len(grant) + (end is not None)
+        end = int(costs.argmin()) if end is None else end
+        leading = words[max(end - len(grant) - _NEGATION_REACH, 0) : end]
+        return 0.0 if self._negations.intersection(leading).difference(grant) else 1 - int(costs[end]) / n_words
 
 
 @dataclass(frozen=True)
@@ -139,18 +177,19 @@ def train_license_classifier(
     labelled: Sequence[tuple[str, str]] = (),
     max_documents: int = BACKGROUND_DOCUMENTS,
     max_paragraphs: int = BACKGROUND_PARAGRAPHS,
+    max_chars: int = BACKGROUND_CHARS,
 ) -> LicenseClassifier:
     """Train on the built-in notices, any ``labelled`` paragraphs of your own, and ordinary prose from ``docs``.
 
-    That prose teaches the unknown class. It is at most ``max_paragraphs`` lines of up to 2,000 characters
+    That prose teaches the unknown class. It is at most ``max_paragraphs`` lines of up to ``max_chars`` characters
     from at most ``max_documents`` documents, all chosen by hash, less the lines that resemble a notice.
     """
     sampled = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id")
     lines = sampled.select(F.explode(F.split(whole_text(), "\n")).alias("line"))
-    lines = lines.where(F.length("line").between(1, BACKGROUND_CHARS)).distinct().orderBy(F.xxhash64("line"), "line")
+    lines = lines.where(F.length("line").between(1, max_chars)).distinct().orderBy(F.xxhash64("line"), "line")
     prose = [row.line for row in lines.limit(max_paragraphs).collect()]
-    resemblance = Templates().similarities(prose).max(axis=1)
-    prose = [line for line, share in zip(prose, resemblance, strict=True) if share < 0.5]
+    wordings = Templates()
+    prose = [line for line, words in zip(prose, _sequences(prose), strict=True) if not wordings.might_match(words)]
     return LicenseClassifier.fit([*seed_paragraphs(prose), *labelled, *((line, UNKNOWN) for line in ["", *prose])])
 
 
@@ -160,12 +199,14 @@ def scan_licenses(
     """Classify every paragraph of every text, and add ``notices``, ``licenses`` and ``license``.
 
     ``notices`` lists the paragraphs given a family with ``min_probability``: their byte span, probability,
-    similarity to that family's templates, and whether this confirms them. ``licenses`` are the confirmed
-    families in order of name, and ``license`` is that of the likeliest confirmed notice (the first by name
-    on a tie), else ``unknown``. A paragraph ends at a line feed, unless that wraps a sentence.
+    similarity to that family's templates, whether this confirms them and whether they are a title. ``licenses`` are
+    the confirmed families in order of name. ``license`` is the one whose notices weigh most together (the first by
+    name on a tie), else ``unknown``; reserved rights give way to any grant. A paragraph ends at a line feed, unless
+    that wraps a sentence.
 
     A null or empty text has no notices. Rows are scanned one by one, so ids may be null or repeated.
-    Columns named like results are replaced, others are kept, and an empty table gives an empty one.
+    Columns named like results are replaced, others are kept, and an empty table gives an empty one. A text is scanned
+    whole by one task, in time and memory that grow in proportion to its length.
     """
     wordings = Templates()
 
@@ -173,13 +214,15 @@ def scan_licenses(
         probabilities = softmax(classifier.scores(paragraphs).astype(np.float64))
         families = probabilities.argmax(axis=1)
         found = np.flatnonzero((families > 0) & (probabilities.max(axis=1) >= min_probability))
-        similarity = wordings.similarities(paragraphs.take(found))[np.arange(len(found)), families[found]]
+        compared = list(map(wordings.compare, _sequences(paragraphs.take(found)), families[found]))
+        similarity, is_title = np.array(compared, float).reshape(-1, 2).T
         notices = {
             "paragraph": first + found,
             "family": pa.array(FAMILIES).take(families[found]),
             "probability": probabilities[found, families[found]],
             "similarity": similarity,
             "confirmed": similarity >= min_similarity,
+            "is_title": is_title > 0,
         }
         return pa.record_batch(notices)
 
@@ -194,15 +237,16 @@ def scan_licenses(
             notices = notices.append_column(name, pa.array(edge - text_bounds[owners_of(bounds)]))
         return {"notices": as_lists(notices.drop_columns("paragraph").to_struct_array(), bounds)}
 
-    fields = "family string, probability double, similarity double, confirmed boolean, byte_start int, byte_end int"
-    confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    ranked = F.transform(confirmed, lambda notice: F.struct(-notice.probability, notice.family.alias("family")))
-    return with_computed(docs, scan, f"notices array<struct<{fields}>>", whole_text()).withColumns(
-        {
-            "licenses": F.array_sort(F.array_distinct(confirmed.family)),
-            "license": F.coalesce(F.array_min(ranked).family, F.lit(UNKNOWN)),
-        }
-    )
+    fields = "family string, probability double, similarity double, confirmed boolean, is_title boolean"
+    scanned = with_computed(docs, scan, f"notices array<struct<{fields}, byte_start int, byte_end int>>", whole_text())
+    families = "array_sort(array_distinct(filter(notices, notice -> notice.confirmed).family))"
+    implied = f"if(arrays_overlap({families}, array({', '.join(map(literal, RESERVING))})), 'proprietary', '')"
+    own = "filter(notices, notice -> notice.confirmed AND notice.family = name)"
+    weight = f"notice.probability * notice.similarity * if(notice.is_title, {_TITLE_WEIGHT}, 1)"
+    rank = f"struct(name = 'proprietary', -aggregate({own}, 0D, (total, notice) -> total + {weight}), name AS family)"
+    chosen = f"coalesce(array_min(transform(licenses, name -> {rank})).family, {literal(UNKNOWN)})"
+    listed = scanned.withColumn("licenses", F.expr(f"array_remove({families}, {implied})"))
+    return listed.withColumn("license", F.expr(chosen))
 
 
 def _paragraph_edges(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -1,12 +1,13 @@
 """The notices here are made up, and worded differently from those that the classifier is trained on."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from riskloom.llm.learning import softmax
 from riskloom.llm.license_notices import seed_paragraphs
-from riskloom.llm.licenses import FAMILIES, scan_licenses, train_license_classifier
+from riskloom.llm.licenses import FAMILIES, alignment_costs, scan_licenses, train_license_classifier
 from tests.llm.support import column, documents, prose
 
 NOTICES = {
@@ -25,8 +26,20 @@ NOTICES = {
     "Licensed under the Open Font License, Version 1.1.": "unknown",
     "He lost his license, and all his rights with it.": "unknown",
     "Is the GPL better than the MIT License?": "unknown",
+    "The engine was never released under the MIT License.": "unknown",
+    "License MIT the under released": "unknown",
+    "License: MIT": "mit",
+    "MIT License": "mit",
+    "CC BY-SA 4.0": "cc-by-sa",
+    "https://creativecommons.org/licenses/by-nc/4.0/": "cc-by-nc",
+    "To view a copy, visit http://creativecommons.org/licenses/by/3.0/": "cc-by",
 }
 
+# Real licence texts as Debian ships them, and the family of each.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {"GPL-2": "gpl", "GPL-3": "gpl", "LGPL-2": "lgpl", "LGPL-2.1": "lgpl", "LGPL-3": "lgpl", "BSD": "bsd"}
+FULL_TEXTS |= {"MPL-1.1": "mpl", "MPL-2.0": "mpl", "Apache-2.0": "apache", "GFDL-1.3": "unknown", "Artistic": "unknown"}
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -40,6 +53,26 @@ def test_families_are_told_apart_and_other_talk_is_unknown(spark, classifier):
     assert column(scan_licenses(documents(spark, texts), classifier), "license") == list(NOTICES.values())
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_whole_licence_texts_get_their_own_family(spark, classifier):
+    found = scan_licenses(documents(spark, [(SYSTEM_TEXTS / name).read_text() for name in FULL_TEXTS]), classifier)
+    assert column(found, "license") == list(FULL_TEXTS.values())
+    assert not {"proprietary", "agpl", "cc-by-sa"} & {name for names in column(found, "licenses") for name in names}
+
+
+def test_alignment_costs_are_the_least_edit_distances_of_all_stretches():
+    def distance(first, second):
+        if not first or not second:
+            return len(first) + len(second)
+        changed = distance(first[1:], second[1:]) + (first[0] != second[0])
+        return min(changed, distance(first[1:], second) + 1, distance(first, second[1:]) + 1)
+
+    rng = random.Random(3)
+    for pattern, words in ((rng.choices(range(3), k=4), rng.choices(range(3), k=7)) for _ in range(10)):
+        expected = [min(distance(pattern, words[start:end]) for start in range(end + 1)) for end in range(8)]
+        assert alignment_costs(pattern, words).tolist() == expected
+
+
 def test_every_notice_is_reported_with_its_place(spark, classifier):
     inline = f"{prose(random.Random(13), 400)}, released under the MIT License, and so on."
     text = f"Préface.\nAll rights reserved.\n{inline}"
