@@ -5,8 +5,13 @@
 3. Leaves are gathered by a pivot document, so that a text travels once for all leaves it shares with that
    pivot. Such a group is compared exhaustively on full sets, and only links that span it come out.
 4. A group too large for a task is cut into blocks that each get the pivot. Members linked to the pivot are
-   thereby linked to each other; the rest are compared with every block, so no link is lost. A large group
-   of near copies thus costs linear work, and only its members far from the pivot cost more.
+   thereby linked to each other, so a large group of near copies costs linear work. If the rest fit in one
+   block, that is compared with every other.
+5. If they do not, as with the pages of one template, the group branches on: each member selects its least
+   shingles outside the template, and those who share one form a new group. Two members who share none can
+   be linked only if they hold next to nothing but the template, and only such are compared by blocks.
+
+Steps 4 and 5 lose no link.
 """
 
 from dataclasses import dataclass
@@ -19,18 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import named
 from riskloom.llm.arrays import as_lists, bounds_of, distinct_within, mix, owners_of, ranges, run_bounds, sums
 from riskloom.llm.batches import Columns, flat_map, id_and_text, map_groups
 from riskloom.llm.chosen_path import N_TOKENS, Forest, leaf_members, minwise_tokens
 from riskloom.llm.components import connected_components
 from riskloom.llm.tables import joinable, without
 from riskloom.llm.words import Words
-from riskloom.operators.tables import Lookup
+from riskloom.operators.tables import Lookup, union_all
 from riskloom.sources.checkpoints import checkpointed, measured
 
 BLOCK_DOCUMENTS = 500
 BLOCK_SHINGLES = 500_000
 
+# A group's template is whatever two of this many members hold. Groups branch this often at most; what is crowded
+# even then is compared by blocks.
+PANEL_SIZE = 8
+MAX_BRANCHINGS = 8
+
+_OWN_BLOCK, _EVERY_BLOCK = "pmod(xxhash64(doc_id), blocks)", "sequence(0L, blocks - 1)"
 _MATRIX_CELLS = 1 << 22
 
 
@@ -83,15 +95,19 @@ def near_duplicate_groups(
 
     A null, empty or blank text has an empty set and is linked with nothing. So is a row without ``doc_id``,
     which is kept with a null component. Repeated rows get the same result each. Other columns are
-    ignored, and an empty table gives an empty one.
+    ignored, and an empty table gives an empty one. A text is shingled whole by one task, in time and memory that
+    grow in proportion to its length.
     """
     texts = docs.select(*id_and_text())
     sketches = _sketches(texts, likeness)
     load = f"greatest(n_shingles, {BLOCK_SHINGLES // block_documents}) AS load"
-    representatives = sketches.where("doc_id = representative AND n_shingles > 0").selectExpr("doc_id", "tokens", load)
+    first = sketches.where("doc_id = representative AND n_shingles > 0")
+    # Only among sets with copies can a row be there twice, so the others are spared the shuffle.
+    representatives = first.where("NOT has_copies").union(first.where("has_copies").distinct())
+    representatives = representatives.selectExpr("doc_id", "tokens", load)
     members = checkpointed(leaf_members(representatives, likeness.similarity, forest))
     candidates = Lookup.of(members.select("doc_id").distinct()).for_join
-    links = _links(members, checkpointed(texts.join(candidates, "doc_id", "left_semi")), likeness)
+    links = _links(members, checkpointed(texts.join(candidates, "doc_id", "left_semi").distinct()), likeness)
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
     return (
         sketches.join(components, "representative", "left")
@@ -106,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), fores
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Stored rows ``(doc_id, n_shingles, tokens, representative)``, the last being the least id of an equal set."""
+    """Stored rows ``(doc_id, n_shingles, tokens, has_copies)`` with the least id of that set, ``representative``."""
 
     def sketch(batch: pa.RecordBatch) -> Columns:
         shingles, bounds = likeness.sets(batch["text"])
@@ -125,38 +141,105 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     copied = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     representative = "if(first_id < doc_id, first_id, doc_id) AS representative"
     paired = sketches.join(joinable(copied), ["high", "low"], "left")
-    return checkpointed(paired.selectExpr("doc_id", "n_shingles", "tokens", representative))
+    has_copies = "first_id IS NOT NULL AS has_copies"
+    return checkpointed(paired.selectExpr("doc_id", "n_shingles", "tokens", has_copies, representative))
 
 
-def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, likeness: Likeness, branchings: int = MAX_BRANCHINGS) -> DataFrame:
     """Confirmed links that connect whatever is connected within each pivot's group."""
 
-    def in_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.expr(f"least(count(*), ceil(sum(load) / {BLOCK_SHINGLES})) AS {name}"))
-
     def compare(cells: DataFrame) -> DataFrame:
         rows = cells.select(F.xxhash64("pivot", "block", "part").alias("cell"), "pivot", "doc_id").join(texts, "doc_id")
         order, fields = [F.expr("doc_id <> pivot"), "doc_id"], "pivot long, doc_id long, root long"
         return map_groups(rows, "cell", order, lambda batch: _span_cells(likeness, batch), fields)
 
-    own_block, every_block = "pmod(xxhash64(doc_id), blocks)", "sequence(0L, blocks - 1)"
-    large, found = measured(in_blocks(members, "blocks").where("blocks > 1"))
+    large, found = measured(_in_blocks(members, "blocks").where("blocks > 1"))
     members = checkpointed(members.join(large, "pivot", "left").fillna({"blocks": 1}))
-    with_pivot = f"explode(if(doc_id = pivot, {every_block}, array({own_block}))) AS block"
-    links = compare(members.selectExpr("pivot", "doc_id", with_pivot, "0L AS part"))
+    with_pivot = f"explode(if(doc_id = pivot, {_EVERY_BLOCK}, array({_OWN_BLOCK}))) AS block"
+    links = [compare(members.selectExpr("pivot", "doc_id", with_pivot, "0L AS part"))]
     if found["n"] == 0:
-        return links.select("doc_id", "root")
-
-    links, divided = checkpointed(links), members.where("blocks > 1 AND doc_id <> pivot")
-    apart = checkpointed(divided.join(links.where("root = pivot"), ["pivot", "doc_id"], "left_anti"))
-    parts = checkpointed(in_blocks(apart, "parts"))
-    visitors = apart.join(parts, "pivot").selectExpr(
-        "pivot", "doc_id", f"explode({every_block}) AS block", "pmod(xxhash64(doc_id), parts) AS part"
+        return links[0].select("doc_id", "root")
+
+    links, hosts = [checkpointed(links[0])], members.where("blocks > 1 AND doc_id <> pivot")
+    visitors = checkpointed(hosts.join(links[0].where("root = pivot"), ["pivot", "doc_id"], "left_anti"))
+    parts, found = measured(_in_blocks(visitors, "parts"), crowded="count_if(parts > 1)")
+    if found["crowded"] and branchings:
+        crowded = members.join(parts.where("parts > 1"), "pivot", "left_semi")
+        children, excess = _branch(crowded, texts, likeness)
+        if not children.isEmpty():
+            links.append(_links(children, texts, likeness, branchings - 1))
+        hosts, visitors = _within_reach(hosts, visitors, excess), _within_reach(visitors, hosts, excess)
+        hosts = hosts.drop("blocks").join(checkpointed(_in_blocks(hosts, "blocks")), "pivot")
+        parts = checkpointed(_in_blocks(visitors, "parts"))
+        visitors = visitors.drop("blocks").join(checkpointed(hosts.select("pivot", "blocks").distinct()), "pivot")
+    visitors = visitors.join(parts, "pivot").selectExpr(
+        "pivot", "doc_id", f"explode({_EVERY_BLOCK}) AS block", "pmod(xxhash64(doc_id), parts) AS part"
     )
-    hosts = divided.join(parts, "pivot").selectExpr(
-        "pivot", "doc_id", f"{own_block} AS block", "explode(sequence(0L, parts - 1)) AS part"
+    hosts = hosts.join(parts, "pivot").selectExpr(
+        "pivot", "doc_id", f"{_OWN_BLOCK} AS block", "explode(sequence(0L, parts - 1)) AS part"
     )
-    return links.unionByName(compare(visitors.unionByName(hosts))).select("doc_id", "root")
+    return union_all(own.select("doc_id", "root") for own in [*links, compare(visitors.unionByName(hosts))])
+
+
+def _in_blocks(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("pivot").agg(F.expr(f"least(count(*), ceil(sum(load) / {BLOCK_SHINGLES})) AS {name}"))
+
+
+def _branch(members: DataFrame, texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The groups of members that share a selected shingle, and each member's ``excess`` if it shares none."""
+    lowest = f"row_number() OVER (PARTITION BY pivot ORDER BY xxhash64(doc_id, pivot)) <= {PANEL_SIZE}"
+    panel = members.where(f"{_OWN_BLOCK} = 0").selectExpr("*", f"{lowest} AS in_panel").where("in_panel")
+    cells = union_all(
+        [
+            panel.selectExpr("*", f"explode({_EVERY_BLOCK}) AS block"),
+            members.selectExpr("*", "false AS in_panel", f"{_OWN_BLOCK} AS block"),
+        ]
+    )
+    rows = cells.withColumn("cell", F.xxhash64("pivot", "block")).join(texts, "doc_id")
+    fields = "pivot long, doc_id long, load long, token long, excess double"
+    selected = checkpointed(map_groups(rows, "cell", [], lambda batch: _select_tokens(likeness, batch), fields))
+
+    paths = selected.where("token IS NOT NULL")
+    figures = {"size": "count(*)", "first_id": "min(doc_id)", "least": "min(excess)"}
+    nodes = paths.groupBy("pivot", "token").agg(*named(figures)).where("size > 1 AND least <= 0")
+    children = paths.join(joinable(nodes), ["pivot", "token"]).where("excess + least <= 0")
+    children = children.selectExpr("first_id AS pivot", "doc_id", "load").distinct()
+    excess = selected.where("token IS NULL").groupBy("pivot", "doc_id").agg(F.min("excess").alias("excess"))
+    return checkpointed(children), checkpointed(excess)
+
+
+def _select_tokens(likeness: Likeness, batch: pa.RecordBatch) -> Columns:
+    """Each member's first shingles outside its cell's template, then a null ``token`` for the template itself.
+
+    All that comes before the first shingle which two documents share is a difference between them, and linked sets
+    differ in at most a fixed share of their two sizes. So if a token is the first that a linked pair shares, their
+    ``excess`` there, its rank less that share of the own size, adds up to no more than 0.
+    """
+    shingles, bounds = likeness.sets(batch["text"])
+    in_panel, rows = np.asarray(batch["in_panel"]), owners_of(bounds)
+    is_own = ~in_panel[rows]
+    for start, end in pairwise(bounds[run_bounds(batch["cell"].to_numpy())]):
+        cell = shingles[start:end]
+        held, holders = np.unique(cell[~is_own[start:end]], return_counts=True)
+        is_own[start:end] &= ~np.isin(cell, held[holders > 1])
+    n_own, sizes = np.bincount(rows[is_own], minlength=batch.num_rows), np.diff(bounds)
+    # A little is added, so that rounding never excludes a pair exactly at the threshold.
+    unshared = (1 - likeness.similarity) * sizes + 1e-6
+    slack = unshared / (1 + likeness.similarity)
+
+    rows, ranks, members = rows[is_own], ranges(0, n_own), np.flatnonzero(~in_panel)
+    chosen = ranks <= unshared[rows]
+    tokens = pa.concat_arrays([pa.array(shingles[is_own][chosen].view(np.int64)), pa.nulls(len(members), pa.int64())])
+    rows, ranks = np.append(rows[chosen], members), np.append(ranks[chosen], n_own[members])
+    of_member = {name: batch[name].take(rows) for name in ("pivot", "doc_id", "load")}
+    return {**of_member, "token": tokens, "excess": ranks - slack[rows]}
+
+
+def _within_reach(members: DataFrame, others: DataFrame, excess: DataFrame) -> DataFrame:
+    """The members that the template alone could link with one of the others; all, in groups that did not branch."""
+    least = others.join(excess, ["pivot", "doc_id"]).groupBy("pivot").agg(F.min("excess").alias("least"))
+    beyond = excess.join(joinable(least), "pivot").where("excess + least > 0")
+    return checkpointed(members.join(beyond, ["pivot", "doc_id"], "left_anti"))
 
 
 def _span_cells(likeness: Likeness, batch: pa.RecordBatch) -> Columns:

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import near_dedup
 from riskloom.llm.chosen_path import Forest, descend, minwise_tokens
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_dedup import Likeness, near_duplicate_groups
@@ -44,14 +45,41 @@ def test_a_crowded_group_in_many_blocks_loses_no_link(spark, forest):
     assert column(groups, "component_id") == expected and 110 < len(set(expected)) < 200
 
 
-@pytest.mark.parametrize("recall", [0.6, 0.95])
-def test_the_trees_reach_their_recall_for_pairs_at_the_threshold(recall):
-    texts = [" ".join(f"{pair}w{place}" for place in range(size)) for pair in range(1000) for size in (50, 40)]
+def test_pages_of_one_template_cost_linear_work_and_their_near_copies_are_found(spark, monkeypatch):
+    compared, map_groups = [], near_dedup.map_groups
+
+    def counting(rows, key, order, kernel, fields):
+        if "root" in fields:
+            compared[-1] += sum(cell["count"] ** 2 for cell in rows.groupBy(key).count().collect())
+        return map_groups(rows, key, order, kernel, fields)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    rng = random.Random(9)
+    template = prose(rng, 160)
+    for size in (2_000, 4_000):
+        texts = [f"{template} {prose(rng, 40)}" for _ in range(size)]
+        docs = documents(spark, texts + [edited(rng, text, 1) for text in texts[:20]])
+        compared.append(0)
+        groups = near_duplicate_groups(docs, Likeness(3, 0.85), block_documents=100)
+        assert column(groups, "component_id") == [*range(size), *range(20)]
+    assert compared[1] < 3 * compared[0]
+
+
+def test_very_many_repeats_of_one_row_are_compared_once(spark):
+    text = prose(random.Random(10), 200)
+    rows = frame(spark, "doc_id bigint, text string", [(1, text)] * 30_000 + [(2, f"{text} more")])
+    assert near_duplicate_groups(rows).groupBy("component_id").count().collect() == [(1, 30_001)]
+
+
+@pytest.mark.parametrize(("recall", "shared", "slack"), [(0.6, 80, 0.03), (0.95, 80, 0.03), (Forest.recall, 85, 0.002)])
+def test_the_trees_reach_their_recall_for_pairs_at_the_threshold(recall, shared, slack):
+    sizes = (50, 40) if shared == 80 else (100, shared)
+    texts = [" ".join(f"{pair}w{place}" for place in range(size)) for pair in range(1000) for size in sizes]
     tokens, forest = minwise_tokens(*Likeness(shingle_words=1).sets(pa.array(texts))), Forest(recall)
-    rows, roots = np.divmod(np.arange(len(texts) * forest.n_trees(0.8)), forest.n_trees(0.8))
-    rows, nodes = descend(tokens, rows, roots.astype(np.uint64), 0.8, forest.max_depth)
+    rows, roots = np.divmod(np.arange(len(texts) * forest.n_trees(shared / 100)), forest.n_trees(shared / 100))
+    rows, nodes = descend(tokens, rows, roots.astype(np.uint64), shared / 100, forest.max_depth)
     met = np.isin(nodes[rows % 2 == 0], nodes[rows % 2 == 1])
-    assert len(set(rows[rows % 2 == 0][met])) / 1000 >= recall - 0.03
+    assert len(set(rows[rows % 2 == 0][met])) / 1000 >= recall - slack
 
 
 def test_components_of_long_chains_and_stars(spark):
