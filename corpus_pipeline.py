@@ -2,9 +2,13 @@
 
 Every stage takes the session, the documents that the stage before it kept and the corpus folder. All but
 the last return the columns they were given. Null and empty texts go in the first stage; a document that
-loses all its lines later stays, with an empty text. An empty table passes through every stage.
+loses all its lines later stays, with an empty text. An empty table passes through every stage. Copies of
+one row share their fate in every stage, and a text of any length is handled whole by one task.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,15 @@ from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from riskloom.llm.queries import encode_and_decode, read_table
 from riskloom.sources.folders import child, new_folder
+from riskloom.sources.outputs import Outputs
+from riskloom.sources.stages import digest, fingerprint, staged_table
+
+log = logging.getLogger(__name__)
+
+REPORT = "report.json"
+
+# An encoded document always has its begin and end ids.
+_HAS_TEXT = "n_tokens > 2"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,15 +69,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again.
+
+    They go to ``output_dir``, or else to a new shared folder. Run again on the same one, the finished stages are
+    skipped unless an input file has changed. ``REPORT`` there counts what each stage removed and what was emptied.
+    """
+    outputs, docs = Outputs(spark, output_dir or new_folder(spark, "corpus")), read_table(spark, sf_dir, "documents")
+    key = fingerprint(spark, (child(sf_dir, f"{table}.parquet") for table in ("documents", "labels", "benchmark")))
+    removed, n_left = {}, docs.count()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(child(folder, name))
-        docs = spark.read.parquet(child(folder, name))
+        key = digest(key, name)
+        docs = staged_table(outputs.subfolder(name), key, partial(stage, spark, docs, sf_dir))
+        removed[name] = n_left - docs.count()
+        n_left -= removed[name]
+    report = {"removed": removed, "encoded": n_left, "emptied": n_left - fit_to_train_on(docs).count()}
+    log.info("corpus: %s", report)
+    outputs.write_document(REPORT, report)
     return docs
 
 
+def fit_to_train_on(encoded: DataFrame) -> DataFrame:
+    """The result of ``run`` without the documents that lost all their lines."""
+    return encoded.where(_HAS_TEXT)
+
+
 def _sealed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row as one struct, where no result column can replace a column of the row."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))

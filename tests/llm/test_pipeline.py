@@ -9,7 +9,7 @@ from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.queries import read_table
 from riskloom.sources.checkpoints import checkpointed
 from tests.llm.support import edited, prose, write_corpus
-from tests.support import by_key
+from tests.support import by_key, read_json
 
 CLEAN, JUNK = range(30), range(30, 40)
 SHORT, NULL, NEAR_COPY, LEAK, EXACT_COPY = range(40, 45)
@@ -27,7 +27,7 @@ def corpus(tmp_path_factory):
     return write_corpus(folder, texts, labels=labels, benchmark=[{"item_id": 1, "text": item}]), bodies
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path, monkeypatch):
     (folder, bodies), removed = corpus, []
     docs = read_table(spark, folder, "documents").selectExpr("*", "'mine' AS kept", "7 AS n_lines", "0 AS document")
     columns, before = docs.dtypes, by_key(docs, "doc_id")
@@ -43,7 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert all(row["n_chars"] == len(row["text"]) for row in after.values())
 
     processor = PieceModel.load().processor()
-    encoded = {row.doc_id: row.ids for row in corpus_pipeline.run(spark, folder).collect()}
+    *earlier, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*earlier, (last[0], lambda *args: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, lambda *args: 1 / 0) for name, _ in earlier), last])
+    resumed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    report, encoded = read_json(tmp_path / "report.json"), {row.doc_id: row.ids for row in resumed.collect()}
+    assert (list(report["removed"].values()), report["emptied"]) == ([*map(len, removed), 0], 1)
+    assert sorted(row.doc_id for row in corpus_pipeline.fit_to_train_on(resumed).collect()) == list(CLEAN)
     assert encoded == {key: processor.encode(row["text"], add_bos=True, add_eos=True) for key, row in after.items()}
 
 
