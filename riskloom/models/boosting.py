@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 CHECKPOINT_ROUNDS = 10
 
 # The learner cannot go on from a fitted model, so a fit that ends before its patience is redone this much longer.
-BUDGET_GROWTH = 4
+# That wastes at most a seventh of the rounds.
+BUDGET_GROWTH = 8
 
 
 def best_rounds(val_losses: Sequence[float], patience: int) -> list[int]:
