@@ -2,10 +2,11 @@
 
 Lines are counted by 128-bit hash in one aggregation. The distinct hashes found more than once are split
 into shards, and a task turns each shard into a perfect hash over three arrays: fingerprint, count and
-first document. That is about 20 bytes a line, and no line's text is ever shuffled.
+first document. That is about 20 bytes a line, and no text is shuffled to build it.
 
 An index that measures small goes to the documents. A larger one stays where it is and the probes go to
 it; a shard that draws many probes, as that of a very common line does, is then served by several copies.
+The answers are joined back by ``doc_id``, which on that route shuffles every document once.
 """
 
 import math
