@@ -5,8 +5,8 @@
 3. Leaves are gathered by a pivot document, so that a text travels once for all leaves it shares with that
    pivot. Such a group is compared exhaustively on full sets, and only links that span it come out.
 4. A group too large for a task is cut into blocks that each get the pivot. Members linked to the pivot are
-   thereby linked to each other, so a large group of near copies costs linear work. If the rest fit in one
-   block, that is compared with every other.
+   thereby linked to each other, so a large group of near copies costs linear work. If the rest fit in a few
+   blocks, those are compared with every other.
 5. If they do not, as with the pages of one template, the group branches on: each member selects its least
    shingles outside the template, and those who share one form a new group. Two members who share none can
    be linked only if they hold next to nothing but the template, and only such are compared by blocks.
@@ -37,6 +37,9 @@ from riskloom.sources.checkpoints import checkpointed, measured
 BLOCK_DOCUMENTS = 500
 BLOCK_SHINGLES = 500_000
 
+# Branching moves a text about twice and takes many small jobs, so it pays only beyond this many blocks of the rest.
+MAX_VISITING_BLOCKS = 3
+
 # A group's template is whatever two of this many members hold. Groups branch this often at most; what is crowded
 # even then is compared by blocks.
 PANEL_SIZE = 8
@@ -101,10 +104,7 @@ def near_duplicate_groups(
     texts = docs.select(*id_and_text())
     sketches = _sketches(texts, likeness)
     load = f"greatest(n_shingles, {BLOCK_SHINGLES // block_documents}) AS load"
-    first = sketches.where("doc_id = representative AND n_shingles > 0")
-    # Only among sets with copies can a row be there twice, so the others are spared the shuffle.
-    representatives = first.where("NOT has_copies").union(first.where("has_copies").distinct())
-    representatives = representatives.selectExpr("doc_id", "tokens", load)
+    representatives = sketches.where("is_first AND n_shingles > 0").selectExpr("doc_id", "tokens", load)
     members = checkpointed(leaf_members(representatives, likeness.similarity, forest))
     candidates = Lookup.of(members.select("doc_id").distinct()).for_join
     links = _links(members, checkpointed(texts.join(candidates, "doc_id", "left_semi").distinct()), likeness)
@@ -122,7 +122,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), fores
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Stored rows ``(doc_id, n_shingles, tokens, has_copies)`` with the least id of that set, ``representative``."""
+    """Stored rows ``(doc_id, n_shingles, tokens, representative)``, the last being the least id of an equal set.
+
+    ``is_first`` marks one row of each representative, however often that is repeated.
+    """
 
     def sketch(batch: pa.RecordBatch) -> Columns:
         shingles, bounds = likeness.sets(batch["text"])
@@ -136,13 +139,18 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
         }
 
     fields = "doc_id long, n_shingles long, high long, low long, tokens array<short>"
-    sketches = checkpointed(flat_map(texts, sketch, fields))
-    sets = sketches.where("n_shingles > 0").groupBy("high", "low")
-    copied = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    representative = "if(first_id < doc_id, first_id, doc_id) AS representative"
-    paired = sketches.join(joinable(copied), ["high", "low"], "left")
-    has_copies = "first_id IS NOT NULL AS has_copies"
-    return checkpointed(paired.selectExpr("doc_id", "n_shingles", "tokens", has_copies, representative))
+    sketches = checkpointed(flat_map(texts, sketch, fields).withColumn("serial", F.monotonically_increasing_id()))
+    sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("high", "low")
+    first = {"first_id": "min(doc_id)", "first_serial": "min_by(serial, doc_id)", "copies": "count(*)"}
+    return checkpointed(
+        sketches.join(joinable(sets.agg(*named(first)).where("copies > 1")), ["high", "low"], "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "tokens",
+            "if(first_id < doc_id, first_id, doc_id) AS representative",
+            "coalesce(serial = first_serial, doc_id IS NOT NULL) AS is_first",
+        )
+    )
 
 
 def _links(members: DataFrame, texts: DataFrame, likeness: Likeness, branchings: int = MAX_BRANCHINGS) -> DataFrame:
@@ -162,9 +170,9 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness, branchings:
 
     links, hosts = [checkpointed(links[0])], members.where("blocks > 1 AND doc_id <> pivot")
     visitors = checkpointed(hosts.join(links[0].where("root = pivot"), ["pivot", "doc_id"], "left_anti"))
-    parts, found = measured(_in_blocks(visitors, "parts"), crowded="count_if(parts > 1)")
+    parts, found = measured(_in_blocks(visitors, "parts"), crowded=f"count_if(parts > {MAX_VISITING_BLOCKS})")
     if found["crowded"] and branchings:
-        crowded = members.join(parts.where("parts > 1"), "pivot", "left_semi")
+        crowded = members.join(parts.where(f"parts > {MAX_VISITING_BLOCKS}"), "pivot", "left_semi")
         children, excess = _branch(crowded, texts, likeness)
         if not children.isEmpty():
             links.append(_links(children, texts, likeness, branchings - 1))
