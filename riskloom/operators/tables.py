@@ -54,19 +54,12 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(sizes)
 
 
-def counts_by_column(
-    rows: DataFrame,
-    columns: Sequence[str],
-    value_type: str,
-    by: Sequence[str] = (),
-    counts: Mapping[str, str] | None = None,
-) -> DataFrame:
+def counts_by_column(rows: DataFrame, columns: Sequence[str], value_type: str, by: Sequence[str] = ()) -> DataFrame:
     """Tally many columns in one pass: a ``count`` per column name ``feature``, ``value`` and ``by`` group.
 
-    Null is a value like any other. ``counts`` names other aggregates to take in the place of ``count``.
+    Null is a value like any other.
     """
-    tallied = cells(rows, columns, value_type).groupBy("position", "value", *by)
-    return with_feature_names(tallied.agg(*named(counts or {"count": "count(*)"})), columns)
+    return with_feature_names(cells(rows, columns, value_type).groupBy("position", "value", *by).count(), columns)
 
 
 def cells(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:

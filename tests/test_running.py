@@ -150,7 +150,7 @@ def large_samples():
 @pytest.mark.parametrize("misses", [False, True])
 def test_selection_sorts_only_its_brackets_and_retries_if_they_miss(spark, large_samples, monkeypatch, misses):
     ranked, rank = [], quantiles.ranked_values
-    monkeypatch.setattr(quantiles, "ranked_values", lambda found, by: ranked.append(found.count()) or rank(found, by))
+    monkeypatch.setattr(quantiles, "ranked_values", lambda *args: ranked.append(args[0].count()) or rank(*args))
     if misses:
         monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 3)
     rows = frame(spark, "k string, v double", [(name, v) for name, values in large_samples.items() for v in values])
