@@ -1,19 +1,17 @@
 """Removing lines that several documents share, by probing a sharded minimal perfect hash.
 
-Lines are counted by 128-bit hash in one aggregation. The distinct hashes found more than once are split
-into shards, and a task turns each shard into a perfect hash over three arrays: fingerprint, count and
-first document. That is about 20 bytes a line, and no text is shuffled to build it.
+Lines are counted by 128-bit hash in one aggregation. The distinct hashes found more than once are split into
+shards, and a task writes each shard to the shared folder: a perfect hash, a 16-bit tag per slot, and per slot a
+record of fingerprint, count and first document. That is about 27 bytes a line.
 
-An index that measures small goes to the documents. A larger one stays where it is and the probes go to
-it; a shard that draws many probes, as that of a very common line does, is then served by several copies.
-The answers are joined back by ``doc_id``, which on that route shuffles every document once.
+The tasks that scan the documents probe those arrays in place, through a page cache of fixed size. A line that
+is not repeated is turned away by hash and tag, a tenth of the index. Whatever the size of the index, no text is
+shuffled, nothing is joined or broadcast, and a probe reads a few pages at most.
 """
 
 import math
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -23,20 +21,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, list_bounds, mix, owners_of, run_bounds
+from riskloom.llm.arrays import as_lists, bounds_of, list_bounds, owners_of, run_bounds
 from riskloom.llm.batches import Columns, flat_map, id_and_text, with_computed
-from riskloom.llm.perfect_hash import PerfectHash
-from riskloom.llm.tables import attached
+from riskloom.llm.paged_files import CACHE_BYTES, PagedArrays, new_array_folder, write_array
+from riskloom.llm.perfect_hash import PerfectHash, find_slots
 from riskloom.llm.words import WHITE_SPACE
-from riskloom.operators.tables import Lookup
-from riskloom.sources.checkpoints import checkpointed, measured
+from riskloom.sources.checkpoints import measured
 
 LINES_PER_SHARD = 250_000
-PROBES_PER_COPY = 2_000_000
-BROADCAST_BYTES = 32 << 20
 
-_ARRAYS = {"levels": np.int64, "bits": np.uint64, "fingerprints": np.uint64, "counts": np.uint32, "owners": np.int64}
-_RESULT = "text string, n_lines long, n_dropped long"
+# A shard begins with the offsets of its tags and of its records, and its perfect hash follows them.
+_TAGS_AT, _RECORDS_AT, _HEADER_WORDS = range(3)
+_FINGERPRINT, _COUNT, _OWNER, _RECORD_WORDS = range(4)
+_TAG_BITS = 16
+_TAGS_PER_WORD = 64 // _TAG_BITS
 
 
 class _Lines:
@@ -54,70 +52,60 @@ class _Lines:
         self.high, self.low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, chosen)), "<u8").reshape(-1, 2).T
 
 
-class _Shard:
-    """One row of the index, ready to be probed."""
-
-    def __init__(self, stored: Mapping[str, bytes]):
-        self._arrays = {name: np.frombuffer(stored[name], kind) for name, kind in _ARRAYS.items()}
-        self._hash = PerfectHash.of(self._arrays["levels"], self._arrays["bits"])
-
-    def drops(self, high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray, min_documents: int) -> np.ndarray:
-        slots = self._hash.slots(high, low)
-        fingerprint, count, owner = (self._arrays[name][slots] for name in ("fingerprints", "counts", "owners"))
-        return (fingerprint == low) & (count >= min_documents) & (owner != doc_ids)
-
-
 @dataclass(frozen=True)
 class LineIndex:
-    """The repeated lines of a corpus: a stored row of arrays per shard, and their measured size."""
+    """The repeated lines of a corpus, as one file per shard in ``folder``, with their total size."""
 
-    shards: DataFrame
+    folder: str
     n_shards: int
     n_bytes: int
     min_chars: int
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = 10, lines_per_shard: int = LINES_PER_SHARD) -> Self:
-        """Index every key of at least ``min_chars`` code points that two or more rows hold."""
+        """Index every key of at least ``min_chars`` code points that two or more rows hold.
+
+        The shared folder must be one that Arrow can open: a mounted disk, HDFS, S3, GCS or Azure storage.
+        """
         repeated, found = measured(
             _line_hashes(docs, min_chars)
             .groupBy("high", "low")
             .agg(F.count("*").alias("count"), F.min("doc_id").alias("owner"))
             .where("count > 1")
         )
-        n_shards = max(math.ceil(found["n"] / lines_per_shard), 1)
-        fields = ", ".join(["shard long", *(f"{name} binary" for name in _ARRAYS)])
-        built = repeated.withColumn("shard", F.pmod("high", n_shards)).groupBy("shard").applyInArrow(_build, fields)
-        shards, found = measured(built, size=f"sum({' + '.join(f'length({name})' for name in _ARRAYS)})")
-        return cls(shards, n_shards, found["size"] or 0, min_chars)
+        spark, n_shards = docs.sparkSession, max(math.ceil(found["n"] / lines_per_shard), 1)
+        folder = new_array_folder(spark, "lines")
+
+        def write(rows: pa.Table) -> pa.Table:
+            words = _shard_words(rows.drop_null())
+            write_array(folder, rows["shard"][0].as_py(), words)
+            return pa.table({"n_bytes": [words.nbytes]})
+
+        # Shards without lines are written too, so that a missing file is an error and never an answer.
+        every_shard = spark.range(n_shards, numPartitions=1).toDF("shard")
+        dealt = repeated.withColumn("shard", F.pmod("high", n_shards))
+        shards = dealt.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+        written = shards.applyInArrow(write, "n_bytes long")
+        return cls(folder, n_shards, written.agg(F.sum("n_bytes")).first()[0], min_chars)
 
 
 def dedup_lines(
-    docs: DataFrame,
-    index: LineIndex | None = None,
-    min_documents: int = 2,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    probes_per_copy: int = PROBES_PER_COPY,
+    docs: DataFrame, index: LineIndex | None = None, min_documents: int = 2, cache_bytes: int = CACHE_BYTES
 ) -> DataFrame:
     """The documents without their repeated lines in ``text``, with ``n_lines`` before and ``n_dropped``.
 
     Texts are split at line feeds. A line's key is the line without white space at its ends and with A-Z in
     lower case. An indexed key that ``min_documents`` documents hold stays only in the one with the
-    smallest ``doc_id``, however often it occurs there. The index defaults to that of ``docs`` itself.
+    smallest ``doc_id``, however often it occurs there. The index defaults to that of ``docs`` itself, and a task
+    keeps at most ``cache_bytes`` of it.
 
-    A null or empty text is one empty line and comes back empty. A row without ``doc_id`` is not counted and
-    loses nothing. Repeated rows each count and get the same result. Columns named like results are
-    replaced, others are kept, and an empty table gives an empty one.
+    A null or empty text is one empty line and comes back empty. A very long text is handled whole by one task, in
+    time and memory proportional to its length. A row without ``doc_id`` is not counted and loses nothing. Repeated
+    rows each count and get the same result. Columns named like results are replaced, others are kept, and an empty
+    table gives an empty one.
     """
-    index = index or LineIndex.build(docs)
-    n_shards, min_chars = index.n_shards, index.min_chars
-    if index.n_bytes <= broadcast_bytes:
-        stored = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
-        probe = partial(_probe_here, {number: _Shard(row) for number, row in stored.items()}, n_shards, min_documents)
-        return with_computed(docs, partial(_rewrite, probe, min_chars), _RESULT, *id_and_text())
-    rows, answers = attached(docs, _probe_at_shards(docs, index, min_documents, probes_per_copy))
-    inputs = [*id_and_text(), F.col(answers)["dropped"].alias("dropped")]
-    return with_computed(rows, partial(_rewrite, _answered, min_chars), _RESULT, *inputs).drop(answers)
+    rewrite = _Rewriter(index or LineIndex.build(docs), min_documents, cache_bytes)
+    return with_computed(docs, rewrite, "text string, n_lines long, n_dropped long", *id_and_text())
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -133,63 +121,50 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     return flat_map(docs.select(*id_and_text()), hashes, "doc_id long, high long, low long")
 
 
-def _halves(rows: pa.Table) -> list[np.ndarray]:
-    return [rows[half].to_numpy().view(np.uint64) for half in ("high", "low")]
+def _tags(fingerprints: np.ndarray) -> np.ndarray:
+    return (fingerprints >> (64 - _TAG_BITS)).astype("<u2")
 
 
-def _build(lines: pa.Table) -> pa.Table:
-    high, low = _halves(lines)
+def _shard_words(lines: pa.Table) -> np.ndarray:
+    high, low, count, owner = (lines[name].to_numpy().view(np.uint64) for name in ("high", "low", "count", "owner"))
     function = PerfectHash.build(high, low)
     by_slot = np.argsort(function.slots(high, low))
-    arrays = {
-        "levels": function.levels,
-        "bits": function.bits,
-        "fingerprints": low[by_slot],
-        "counts": np.minimum(lines["count"].to_numpy(), 2**32 - 1)[by_slot],
-        "owners": lines["owner"].to_numpy()[by_slot],
-    }
-    packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
-    return pa.table({"shard": lines["shard"][:1], **packed})
-
-
-def _probe_here(
-    shards: Mapping[int, _Shard], n_shards: int, min_documents: int, lines: _Lines, _: pa.RecordBatch
-) -> np.ndarray:
-    numbers = lines.high.view(np.int64) % n_shards
-    order, drops = np.argsort(numbers), np.zeros(len(numbers), bool)
-    for start, end in pairwise(run_bounds(numbers[order])):
-        own = order[start:end]
-        if shard := shards.get(numbers[own[0]]):
-            drops[own] = shard.drops(lines.high[own], lines.low[own], lines.doc_ids[own], min_documents)
-    return drops
-
-
-def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, probes_per_copy: int) -> DataFrame:
-    """Per ``doc_id``, the fingerprints of the lines that it loses."""
-
-    def probe(probes: pa.Table, stored: pa.Table) -> pa.Table:
-        drops = np.zeros(probes.num_rows, bool)
-        for row in stored.to_pylist():
-            drops = _Shard(row).drops(*_halves(probes), probes["doc_id"].to_numpy(), min_documents)
-        return probes.select(["doc_id", "low"]).filter(drops)
-
-    probes = checkpointed(_line_hashes(docs, index.min_chars)).withColumn("shard", F.pmod("high", index.n_shards))
-    copies = Lookup.of(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_copy).alias("copies"))).for_join
-    dealt = probes.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
-    served = index.shards.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
-    together = dealt.groupBy("shard", "copy").cogroup(served.groupBy("shard", "copy"))
-    dropped = together.applyInArrow(probe, "doc_id long, low long")
-    return dropped.groupBy("doc_id").agg(F.collect_set("low").alias("dropped"))
-
-
-def _answered(lines: _Lines, batch: pa.RecordBatch) -> np.ndarray:
-    rows, low = owners_of(list_bounds(batch["dropped"])), batch["dropped"].flatten().to_numpy()
-    return np.isin(lines.low + mix(lines.rows.view(np.uint64)), low.view(np.uint64) + mix(rows.view(np.uint64)))
-
-
-def _rewrite(drops: Callable[[_Lines, pa.RecordBatch], np.ndarray], min_chars: int, batch: pa.RecordBatch) -> Columns:
-    lines = _Lines(batch, min_chars)
-    kept = np.delete(np.arange(len(lines.lines)), lines.positions[drops(lines, batch)])
-    bounds, n_lines = np.searchsorted(kept, lines.bounds), np.diff(lines.bounds)
-    text = pc.binary_join(as_lists(lines.lines.take(kept), bounds), "\n")
-    return {"text": text, "n_lines": n_lines, "n_dropped": n_lines - np.diff(bounds)}
+    tags = np.pad(_tags(low[by_slot]), (0, -len(low) % _TAGS_PER_WORD)).view("<u8")
+    parts = [function.stored(), tags, np.column_stack([low, count, owner])[by_slot].ravel()]
+    header = _HEADER_WORDS + bounds_of(list(map(len, parts)))[1:-1]
+    return np.concatenate([header.view(np.uint64), *parts])
+
+
+@dataclass
+class _Rewriter:
+    index: LineIndex
+    min_documents: int
+    cache_bytes: int
+
+    @cached_property
+    def _arrays(self) -> PagedArrays:
+        return PagedArrays(self.index.folder, self.cache_bytes)
+
+    def __call__(self, batch: pa.RecordBatch) -> Columns:
+        lines = _Lines(batch, self.index.min_chars)
+        kept = np.delete(np.arange(len(lines.lines)), self._dropped(lines))
+        bounds, n_lines = np.searchsorted(kept, lines.bounds), np.diff(lines.bounds)
+        text = pc.binary_join(as_lists(lines.lines.take(kept), bounds), "\n")
+        return {"text": text, "n_lines": n_lines, "n_dropped": n_lines - np.diff(bounds)}
+
+    def _dropped(self, lines: _Lines) -> np.ndarray:
+        """The positions of the lines that stay in another document. All shards are probed side by side."""
+        read, shards = self._arrays.read, lines.high.view(np.int64) % self.index.n_shards
+
+        def in_part(part_at: int, probes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            return read(shards[probes], read(shards[probes], np.full_like(probes, part_at)).view(np.int64) + offsets)
+
+        slots = find_slots(lambda probes, offsets: read(shards[probes], _HEADER_WORDS + offsets), lines.high, lines.low)
+        placed = np.flatnonzero(slots >= 0)
+        words, places = np.divmod(slots[placed], _TAGS_PER_WORD)
+        tags = (in_part(_TAGS_AT, placed, words) >> (_TAG_BITS * places).view(np.uint64)).astype(np.uint16)
+        likely = placed[tags == _tags(lines.low[placed])]
+        fields = _RECORD_WORDS * slots[likely] + np.arange(_RECORD_WORDS)[:, None]
+        records = in_part(_RECORDS_AT, np.tile(likely, _RECORD_WORDS), fields.ravel()).reshape(fields.shape)
+        widespread = (records[_FINGERPRINT] == lines.low[likely]) & (records[_COUNT] >= self.min_documents)
+        return lines.positions[likely[widespread & (records[_OWNER].view(np.int64) != lines.doc_ids[likely])]]

@@ -1,9 +1,10 @@
-"""A minimal perfect hash over 128-bit keys, in about 3.3 bits a key (Limasset et al., 2017).
+"""A minimal perfect hash over 128-bit keys, with about 3.3 bitmap bits a key (Limasset et al., 2017).
 
 Each level is a bitmap. A key that is alone at its position sets the bit there; the others try the next
 level. A key's slot is the number of set bits before its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,26 +14,24 @@ from riskloom.llm.arrays import bounds_of, mix
 
 _BITS_PER_KEY = 2
 
+# Takes the positions of some keys and an offset for each, and gives those words of each key's stored function.
+WordReader = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def _positions(high: np.ndarray, low: np.ndarray, level: int, words: int) -> np.ndarray:
+
+def _positions(high: np.ndarray, low: np.ndarray, level: int, words: int | np.ndarray) -> np.ndarray:
     return (mix(high + mix(low + level)) % (64 * words)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class PerfectHash:
-    """``bits`` holds all levels as 64-bit words, ``levels`` their lengths, ``ranks`` the set bits before a word."""
+    """``bits`` holds all levels as 64-bit words, and ``levels`` their lengths."""
 
     levels: np.ndarray
     bits: np.ndarray
-    ranks: np.ndarray
-
-    @classmethod
-    def of(cls, levels: np.ndarray, bits: np.ndarray) -> Self:
-        return cls(levels, bits, bounds_of(np.bitwise_count(bits)))
 
     @classmethod
     def build(cls, high: np.ndarray, low: np.ndarray) -> Self:
-        """For at least one key, given as two halves. The keys must be distinct."""
+        """For any number of distinct keys, given as two halves."""
         bitmaps = []
         while len(high):
             words = _BITS_PER_KEY * len(high) // 64 + 1
@@ -40,15 +39,31 @@ class PerfectHash:
             alone = np.bincount(positions, minlength=64 * words) == 1
             bitmaps.append(np.packbits(alone, bitorder="little").view("<u8"))
             high, low = high[~alone[positions]], low[~alone[positions]]
-        return cls.of(np.array([len(bitmap) for bitmap in bitmaps], np.int64), np.concatenate(bitmaps))
+        return cls(np.array(list(map(len, bitmaps)), np.int64), np.concatenate([np.zeros(0, np.uint64), *bitmaps]))
+
+    def stored(self) -> np.ndarray:
+        """As one array: the bounds of the levels and of an empty last one, then each word beside the bits before it."""
+        directory = len(self.levels) + 2 + 2 * bounds_of(np.append(self.levels, 0))
+        ranks = bounds_of(np.bitwise_count(self.bits))[:-1].view(np.uint64)
+        return np.concatenate([directory.view(np.uint64), np.column_stack([self.bits, ranks]).ravel()])
 
     def slots(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
         """Slots from 0, a different one for each key it was built on. Any other key gets an arbitrary slot."""
-        slots, waiting, first_word = np.zeros(len(high), np.int64), np.arange(len(high)), 0
-        for level, words in enumerate(self.levels.tolist()):
-            positions = _positions(high[waiting], low[waiting], level, words)
-            word, bit = first_word + positions // 64, 1 << (positions % 64).view(np.uint64)
-            found = self.bits[word] & bit != 0
-            slots[waiting[found]] = (self.ranks[word] + np.bitwise_count(self.bits[word] & (bit - 1)))[found]
-            waiting, first_word = waiting[~found], first_word + words
-        return slots
+        words = self.stored()
+        return np.maximum(find_slots(lambda _, offsets: words[offsets], high, low), 0)
+
+
+def find_slots(read: WordReader, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Each key's slot in its own stored function, from a few words of it; -1 if the key meets no set bit."""
+    slots, waiting, level = np.full(len(high), -1), np.arange(len(high)), 0
+    starts = read(waiting, np.zeros_like(waiting))
+    while len(waiting):
+        ends = read(waiting, np.full_like(waiting, level + 1))
+        waiting, starts, ends = (values[ends > starts] for values in (waiting, starts, ends))
+        positions = _positions(high[waiting], low[waiting], level, (ends - starts) // 2)
+        offsets, bit = starts.view(np.int64) + 2 * (positions // 64), 1 << (positions % 64).view(np.uint64)
+        bits = read(waiting, offsets)
+        found = bits & bit != 0
+        slots[waiting[found]] = read(waiting[found], offsets[found] + 1) + np.bitwise_count(bits & (bit - 1))[found]
+        waiting, starts, level = waiting[~found], ends[~found], level + 1
+    return slots

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
 from riskloom.llm.line_dedup import LineIndex, dedup_lines
+from riskloom.llm.paged_files import CACHE_BYTES, PAGE_WORDS, PagedArrays, new_array_folder, write_array
 from riskloom.llm.queries_sql import LINE_DEDUP
 from tests.llm.support import column, documents, run_sql, tangled_texts, write_corpus
 from tests.support import assert_same_rows, final_plan
@@ -16,15 +18,38 @@ def test_the_counts_decide_how_widespread_a_line_must_be(spark):
     assert column(dedup_lines(documents(spark, texts), min_documents=3), "n_dropped") == [0, 1, 1]
 
 
-@pytest.mark.parametrize("routing", [{}, {"broadcast_bytes": 0, "probes_per_copy": 10}])
-def test_many_shards_give_the_same_result_wherever_they_are_probed(spark, tmp_path, routing):
+@pytest.mark.parametrize("cache_bytes", [CACHE_BYTES, 0])
+def test_many_shards_give_the_same_result_with_any_cache(spark, tmp_path, cache_bytes):
     docs = documents(spark, tangled_texts())
-    index = LineIndex.build(docs, lines_per_shard=2)
+    index = LineIndex.build(docs, lines_per_shard=1)
     assert index.n_shards > 5
-    kept = dedup_lines(docs, index, **routing).selectExpr("* EXCEPT (text)", "sha2(text, 256) AS kept_sha256")
-    assert_same_rows(kept, run_sql(LINE_DEDUP, write_corpus(tmp_path, tangled_texts())))
+    kept = dedup_lines(docs, index, cache_bytes=cache_bytes)
+    digests = kept.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS kept_sha256")
+    assert_same_rows(digests, run_sql(LINE_DEDUP, write_corpus(tmp_path, tangled_texts())))
 
 
-def test_a_small_index_is_probed_without_any_shuffle_or_join(spark, smallest_dir):
-    plan = final_plan(dedup_lines(spark.read.parquet(f"{smallest_dir}/documents.parquet")).where("n_dropped > 0"))
+def test_texts_of_megabytes_probe_an_index_far_larger_than_the_cache(spark):
+    lines = [f"made-up line number {number}" for number in range(200_000)]
+    docs = documents(spark, ["\n".join(lines[:150_000]), "\n".join(lines[50_000:])])
+    index = LineIndex.build(docs, lines_per_shard=30_000)
+    kept = column(dedup_lines(docs, index, cache_bytes=index.n_bytes // 50), "text")
+    assert kept == ["\n".join(lines[:150_000]), "\n".join(lines[150_000:])] and index.n_bytes < 28 * 100_000
+
+
+@pytest.mark.parametrize("lines_per_shard", [2, 250_000])
+def test_an_index_of_any_size_is_probed_without_shuffle_or_join(spark, smallest_dir, lines_per_shard):
+    docs = spark.read.parquet(f"{smallest_dir}/documents.parquet")
+    index = LineIndex.build(docs, lines_per_shard=lines_per_shard)
+    plan = final_plan(dedup_lines(docs, index, cache_bytes=0).where("n_dropped > 0"))
     assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_only_the_pages_asked_for_are_read_and_a_missing_array_is_an_error(spark):
+    folder, words = new_array_folder(spark, "words"), np.arange(100 * PAGE_WORDS + 1, dtype=np.uint64)
+    for number in (0, 1, 1):
+        write_array(folder, number, words + number)
+    arrays, numbers, offsets = PagedArrays(folder), np.array([0, 1, 0, 0]), np.array([3, 3, len(words) - 1, 4])
+    for _ in range(2):
+        assert arrays.read(numbers, offsets).tolist() == (offsets + numbers).tolist() and arrays.pages_read == 3
+    with pytest.raises(FileNotFoundError):
+        arrays.read(np.array([2]), np.array([0]))

@@ -49,7 +49,7 @@ def piece_ids(docs):
 # Per operator: a result column and its value for the ids 1, 2, 3, 4 and 5, and for the text without an id.
 CASES = {
     "lines": (dedup_lines, "n_dropped", [0, 1, 0, 0, 0, 0]),
-    "routed lines": (partial(dedup_lines, broadcast_bytes=0), "n_dropped", [0, 1, 0, 0, 0, 0]),
+    "uncached lines": (partial(dedup_lines, cache_bytes=0), "n_dropped", [0, 1, 0, 0, 0, 0]),
     "passages": (remove_repeated_passages, "n_removed", [0, 60, 0, 0, 0, 0]),
     "near copies": (drop_near_duplicates, "shard", ["mine", None, "mine", "mine", "mine", "mine"]),
     "leaks": (without_leaks, "shard", ["mine", "mine", "mine", None, "mine", "mine"]),
