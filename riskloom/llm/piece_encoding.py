@@ -34,6 +34,7 @@ def encode_pieces(
     ``decoded`` is what ``decode_pieces`` would make of them, without a second Python worker per task.
 
     A null or empty text has only the markers. Rows are encoded one by one, so ids may be null or repeated.
+    A very long text is encoded whole by one task, in memory proportional to its length.
     Columns named like results are replaced, others are kept, and an empty table gives an empty one.
     """
     fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
@@ -44,7 +45,8 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, model: PieceModel, column: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the sentencepiece library makes of a column of ids.
 
-    A null list gives an empty text, and an id that is null or outside the vocabulary reads as unknown.
+    A null list gives an empty text, and an id that is null or outside the vocabulary reads as unknown. Rows are
+    decoded one by one. A column of that name is replaced, others are kept, and an empty table gives an empty one.
     """
     processor = model.processor()
 

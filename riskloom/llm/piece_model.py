@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from riskloom.llm.arrays import distinct
 from riskloom.llm.normalization import SPACE, SPACE_MARK, AlignedTexts, CharacterMap, Normalizer
 from riskloom.llm.words import as_texts, utf8
 
@@ -83,7 +84,7 @@ class PieceModel:
         )
         adds_exactly = not (self.scores % EXACT_SCORE_STEP).any() and np.abs(self.scores).max() < 1000
         self.separable = self.model_type == BPE or adds_exactly
-        self._cuts = self._safe_cuts() & self.separable
+        self._cuts = self._safe_cuts()
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -102,8 +103,7 @@ class PieceModel:
         if self.model_type == UNIGRAM:
             return self
         ranks = np.arange(1, len(self.pieces) + 1)
-        scores = -np.log(ranks) - math.log((1 / ranks).sum())
-        return self.with_scores((np.round(scores / EXACT_SCORE_STEP) * EXACT_SCORE_STEP).tolist())
+        return self.with_scores((-np.log(ranks) - math.log((1 / ranks).sum())).tolist())
 
     def processor(self, normalizing: bool = True) -> SentencePieceProcessor:
         """The model in the sentencepiece library, optionally for texts that are normalized already."""
@@ -112,7 +112,14 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=serialized)
 
     def segments(self, texts: AlignedTexts) -> tuple[pa.StringArray, np.ndarray]:
-        """The texts cut wherever no piece can span, or whole if the model is not ``separable``, with the bounds."""
+        """Parts that can be encoded one by one: those of ``cut``, or whole texts if the model is not ``separable``."""
+        if self.separable:
+            return self.cut(texts)
+        edges = distinct(texts.bounds)
+        return as_texts(texts.data, edges), np.searchsorted(edges, texts.bounds)
+
+    def cut(self, texts: AlignedTexts) -> tuple[pa.StringArray, np.ndarray]:
+        """The texts cut wherever no piece can span, with the bounds."""
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[1:-1] = self._cuts[texts.data[:-1], texts.data[1:]]
         cuts[texts.bounds] = True

@@ -3,6 +3,11 @@
 An Aho-Corasick automaton lists the vocabulary's matches, and a Viterbi pass keeps only the best score and
 its piece count at each position, with no back pointers. The rules are those of the sentencepiece library:
 sums are in single precision, and of equal scores the path whose last piece starts first wins.
+
+Texts are cut where no piece can span, and the distinct segments take the pass side by side. Rounding makes a
+segment's best path depend on the score of all text before it, so the pass also carries the best score of any path
+with another count. That gap tells up to which running score the count is certain. Where a text goes beyond that,
+it is replayed up to there with the library's own arithmetic, so every count is exact.
 """
 
 import math
@@ -14,17 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import ranges, run_bounds, sums
+from riskloom.llm.arrays import bounds_of, owners_of, ranges, run_bounds, sums
 from riskloom.llm.batches import SLICE_BYTES, Columns, whole_text, with_computed
-from riskloom.llm.piece_model import EXACT_SCORE_STEP, NORMAL, UNIGRAM, PieceModel, SegmentCache
+from riskloom.llm.piece_model import NORMAL, UNIGRAM, PieceModel, SegmentCache
 
 # The tokenizer's constants: an unknown character scores this much below the rarest piece, and scores are
 # shifted back to zero once they pass the limit.
 UNKNOWN_PENALTY = 10.0
 SCORE_LIMIT = 100_000.0
 
-_WORD_CHARS = 64
-_WORDS_AT_ONCE = 8192
+# The pass takes a step per character of its longest segment, so a longer one is cheaper to replay.
+_SEGMENT_CHARS = 1024
+_CHARS_SIDE_BY_SIDE = 1 << 17
 _CHARS_AT_ONCE = 4096
 
 
@@ -33,8 +39,10 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     For a BPE file pass ``model.as_unigram()``; the counts are then those of that model, not of BPE merges.
 
-    A null or empty text has 0 tokens. Rows are counted one by one, so ids may be null or repeated. A column
-    of that name is replaced, others are kept, and an empty table gives an empty one.
+    A null or empty text has 0 tokens. A very long text is counted whole by one task, in time and memory
+    proportional to its length; it is the likeliest to need a replay, which is about ten times slower. Rows are
+    counted one by one, so ids may be null or repeated. A column of that name is replaced, others are kept, and an
+    empty table gives an empty one.
     """
     if model.model_type != UNIGRAM:
         raise ValueError("Viterbi counts need a unigram model")
@@ -52,43 +60,66 @@ class _Counter:
         self._lengths = np.array(list(map(len, model.pieces)))
         self._longest = int(self._lengths[normal].max())
         self._unknown_score = float(model.scores[normal].min() - np.float32(UNKNOWN_PENALTY))
+        self._largest_step = max(abs(self._unknown_score), float(np.abs(model.scores[normal]).max()))
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
-        segments, bounds = self._model.segments(self._model.normalizer.normalize(batch["text"]))
-        return {"n_tokens": sums(self._cache.resolve(segments, self._count_all).to_numpy(), bounds)}
-
-    def _count_all(self, segments: list[str]) -> pa.Array:
-        counts, texts = np.zeros(len(segments), np.int32), np.array(segments, object)
-        is_word = (np.array(list(map(len, segments))) <= _WORD_CHARS) & self._model.separable
-        for chosen in np.array_split(np.flatnonzero(is_word), len(segments) // _WORDS_AT_ONCE + 1):
-            counts[chosen] = self._count_words(texts[chosen])
-        counts[~is_word] = list(map(self._count, texts[~is_word]))
-        return pa.array(counts)
-
-    def _count_words(self, words: np.ndarray) -> np.ndarray:
-        """The pass for many short segments side by side, where scores add without rounding.
-
-        A path is one integer: its score, its last piece's length, its count, and whether that piece is unknown.
-        The greatest such integer is thus the path that the tie rule picks.
+        segments, bounds = self._model.cut(self._model.normalizer.normalize(batch["text"]))
+        counts, drifts, limits = (part.to_numpy() for part in self._cache.resolve(segments, self._judge).flatten())
+        totals, drifted = sums(counts, bounds), np.cumsum(drifts, dtype=np.float64) - drifts
+        close = np.flatnonzero(limits <= SCORE_LIMIT)
+        rows = np.searchsorted(bounds, close, "right") - 1
+        # One percent more covers what rounding adds to a running score before it is shifted back.
+        in_doubt = 1.01 * (drifted[close] - drifted[bounds[rows]]) >= limits[close]
+        for row, last in dict(zip(rows[in_doubt].tolist(), close[in_doubt].tolist(), strict=True)).items():
+            replayed = self._replay("".join(segments[bounds[row] : last + 1].to_pylist()))
+            totals[row] = replayed + counts[last + 1 : bounds[row + 1]].sum()
+        return {"n_tokens": totals}
+
+    def _judge(self, segments: list[str]) -> pa.StructArray:
+        """Per segment: its count, how far it moves the running score, and the score below which that count is sure."""
+        texts, sizes = np.array(segments, object), np.array(list(map(len, segments)), np.int64)
+        counts, scores, gaps = np.zeros(len(texts), np.int32), np.zeros(len(texts)), np.zeros(len(texts))
+        scores[sizes > _SEGMENT_CHARS] = SCORE_LIMIT
+        short = np.flatnonzero(sizes <= _SEGMENT_CHARS)
+        for chosen in np.split(short, run_bounds(np.cumsum(sizes[short]) // _CHARS_SIDE_BY_SIDE)[1:-1]):
+            counts[chosen], scores[chosen], gaps[chosen] = self._best_paths(texts[chosen], sizes[chosen])
+        # Either of two paths errs by half a spacing per character at most, and a float32 spans 2**24 spacings.
+        with np.errstate(divide="ignore"):
+            harmless_spacing = 2 ** (np.ceil(np.log2(gaps / sizes)) - 1)
+        limits = 2**24 * harmless_spacing - 2 * sizes * self._largest_step
+        fields = [counts, np.abs(scores).astype(np.float32), limits.astype(np.float32)]
+        return pa.StructArray.from_arrays(fields, ["count", "drift", "limit"])
+
+    def _best_paths(self, segments: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pass for many segments side by side: count and score of each best path, and its lead over other counts.
+
+        A path's state is twice its count, plus one if it ends in an unknown piece that the next one would join.
         """
-        text, sizes = "".join(words), np.array(list(map(len, words)), np.int64)
-        depths, scores = ranges(0, sizes), np.append(self._model.scores, self._unknown_score) / EXACT_SCORE_STEP
+        text, bounds = "".join(segments), bounds_of(sizes)
         lasts, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
         unknown = np.delete(np.arange(len(text)), lasts[self._lengths[pieces] == 1])
-        added = np.append(np.ones_like(lasts), np.array([len(text[at].encode()) for at in unknown], np.int64))
-        lasts, pieces = np.append(lasts, unknown), np.append(pieces, np.full_like(unknown, -1))
-        lengths, scores = np.append(self._lengths, 1)[pieces], scores.astype(np.int64)[pieces]
-
-        best = np.full(len(text), np.iinfo(np.int64).min)
-        inside = np.flatnonzero(lengths <= depths[lasts] + 1)
-        inside = inside[np.argsort(depths[lasts[inside]].astype(np.uint8), kind="stable")]
-        for depth, step in enumerate(np.split(inside, run_bounds(depths[lasts[inside]])[1:-1])):
-            before = np.where(lengths[step] > depth, 0, best[lasts[step] - lengths[step]])
-            is_unknown = pieces[step] < 0
-            count = (before >> 1 & 0x7FFF) + (added[step] if self._model.byte_fallback else 1 - (before & is_unknown))
-            path = (before >> 32) + scores[step] << 32 | lengths[step] << 16 | count << 1 | is_unknown
-            np.maximum.at(best, lasts[step], path)
-        return best[np.cumsum(sizes) - 1] >> 1 & 0x7FFF
+        widths = [len(text[at].encode()) if self._model.byte_fallback else 1 for at in unknown]
+        added = np.append(np.ones_like(lasts), np.array(widths, np.int64))
+        scores = np.append(self._model.scores[pieces], np.full(len(unknown), self._unknown_score))
+        lengths, lasts = np.append(self._lengths[pieces], np.ones_like(unknown)), np.append(lasts, unknown)
+        joins = (np.arange(len(lasts)) >= len(pieces)) & (not self._model.byte_fallback)
+
+        # A segment has a node before each character and one after its last. Matches that leave one depth never meet.
+        depths, targets = ranges(0, sizes)[lasts] + 1 - lengths, lasts + owners_of(bounds)[lasts] + 1
+        nodes = bounds_of(sizes + 1)
+        best, rival, states = np.full(nodes[-1], -np.inf), np.full(nodes[-1], -np.inf), np.zeros(nodes[-1], np.int64)
+        best[nodes[:-1]] = 0
+        inside = np.flatnonzero(depths >= 0)
+        inside = inside[np.argsort(depths[inside].astype(np.uint16), kind="stable")]
+        for step in np.split(inside, run_bounds(depths[inside])[1:-1]):
+            end, start = targets[step], targets[step] - lengths[step]
+            score, before = best[start] + scores[step], states[start]
+            state = 2 * (before // 2 + added[step] - (before & joins[step])) + joins[step]
+            beaten = np.where(state == states[end], -np.inf, np.minimum(score, best[end]))
+            rival[end] = np.maximum.reduce([rival[end], rival[start] + scores[step], beaten])
+            states[end], best[end] = np.where(score > best[end], state, states[end]), np.maximum(score, best[end])
+        ends = nodes[1:] - 1
+        return states[ends] // 2, best[ends], best[ends] - rival[ends]
 
     def _matches(self, text: str) -> list[list[tuple[int, float]]]:
         """For each position, the length and score of the pieces that start there, shortest first."""
@@ -98,8 +129,8 @@ class _Counter:
             starting[last + 1 - length].append((length, self._model.scores.item(piece)))
         return starting
 
-    def _count(self, text: str) -> int:
-        """The pass for one segment of any length, rounding as the tokenizer does."""
+    def _replay(self, text: str) -> int:
+        """The pass from the start of one text, rounding every sum as the tokenizer does."""
         best, rounded = array("f", [0.0]) + array("f", [-math.inf]) * len(text), array("f", [0.0])
         counts, unknown_end = array("i", [0]) * len(best), -1
         for first in range(0, len(text), _CHARS_AT_ONCE):
