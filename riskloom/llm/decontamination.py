@@ -5,7 +5,9 @@ document is a query, and all items that score above their threshold are retrieve
 first test, whether the query's terms could reach the threshold at all, is made for a whole batch of
 passages at once and ends almost all queries.
 
-Documents are never shuffled. The index goes to them in shards of bounded size, one scan for each.
+Documents are never shuffled, and the corpus is scanned once. The index goes to it in shards of bounded size. If
+there are several, that one scan makes the first test against a table of fixed size that bounds the impacts of
+all shards' terms, and the shards see only the documents that pass.
 """
 
 import math
@@ -27,6 +29,10 @@ from riskloom.sources.checkpoints import checkpointed, measured
 
 TERMS_PER_SHARD = 1_000_000
 
+# The screen has a byte per slot, which holds an impact in these steps of its threshold, rounded up.
+SCREEN_SLOTS = 1 << 24
+_SCREEN_STEPS = 127
+
 # The usual BM25 constants, for the saturation of term frequency and the weight of length.
 K1, B = 1.2, 0.75
 
@@ -88,6 +94,8 @@ def find_leaks(
     postings = checkpointed(_postings(indexed, found["n"], n_terms / max(found["n"], 1), matching))
     texts = docs.select(*id_and_text()).where("doc_id IS NOT NULL")
     n_shards, leaks = math.ceil(n_terms / terms_per_shard), []
+    if n_shards > 1:
+        texts = checkpointed(_screened(texts, postings, min(64 * n_terms, SCREEN_SLOTS), matching))
     for shard in range(n_shards):
         own = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == shard
         scanner = _Scanner(indexed.where(own).toArrow().sort_by("item"), postings.where(own).toArrow(), matching)
@@ -147,6 +155,39 @@ def _postings(items: DataFrame, n_items: int, mean_length: float, matching: Matc
     return scored.select("term", "item", "bm25", threshold.alias("threshold"))
 
 
+def _screened(texts: DataFrame, postings: DataFrame, n_slots: int, matching: Matching) -> DataFrame:
+    """The texts with a passage that might retrieve an item. Terms that share a slot can only let more through."""
+    steps = F.least(F.ceil(F.max(F.col("bm25") / F.col("threshold")) * _SCREEN_STEPS), F.lit(_SCREEN_STEPS))
+    by_slot = postings.groupBy(F.pmod("term", n_slots).cast("int")).agg(steps.cast("byte"))
+    slots, heights = (column.to_numpy() for column in by_slot.toArrow().columns)
+    ceilings = np.zeros(n_slots, np.int8)
+    ceilings[slots] = heights
+
+    def screen(batch: pa.RecordBatch) -> Columns:
+        words = Words.folded(batch["text"])
+        impacts = ceilings[words.ngrams(matching.term_words).view(np.int64) % n_slots]
+        positions = np.flatnonzero(impacts)
+        passages, held = _passage_members(words, positions, positions, matching.passage_words // 2)
+        queries = run_bounds(passages)
+        hopeful = passages[queries[:-1]][sums(impacts[held], queries) >= _SCREEN_STEPS]
+        return batch.take(distinct(words.text_of(hopeful)))
+
+    return flat_map(texts, screen, "doc_id long, text string")
+
+
+def _passage_members(
+    words: Words, positions: np.ndarray, values: np.ndarray, stride: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a passage and the value at one of its positions, in order.
+
+    A passage is named by its first word. A position lies in the one that began last and in the one before.
+    """
+    first_words = words.bounds[words.text_of(positions)]
+    latest = positions - (positions - first_words) % stride
+    starts = np.concatenate([latest, np.maximum(latest - stride, first_words)])
+    return np.divmod(distinct((starts << 32) + np.tile(values, 2)), 1 << 32)
+
+
 class _Scanner:
     """One shard of the index, as a kernel from documents to confirmed leaks."""
 
@@ -166,14 +207,10 @@ class _Scanner:
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         words, stride = Words.folded(batch["text"]), self._matching.passage_words // 2
         positions, places = self._index.terms.find(words.ngrams(self._matching.term_words))
-        rows = words.text_of(positions)
-        within = positions + self._matching.term_words <= words.bounds[rows + 1]
-        positions, places, rows = positions[within], places[within], rows[within]
-
-        # A passage is named by its first word. A term lies in the one that began last and in the one before.
-        latest = positions - (positions - words.bounds[rows]) % stride
-        starts = np.concatenate([latest, np.maximum(latest - stride, words.bounds[rows])])
-        passages, terms = np.divmod(distinct((starts << 32) + np.tile(places, 2)), 1 << 32)
+        within = positions + self._matching.term_words <= words.bounds[words.text_of(positions) + 1]
+        positions, places = positions[within], places[within]
+
+        passages, terms = _passage_members(words, positions, places, stride)
         queries = run_bounds(passages)
         hopeful = np.flatnonzero(sums(self._index.ceilings[terms], queries, np.float64) >= 1)
 

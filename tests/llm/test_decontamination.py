@@ -2,9 +2,11 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.block_max import InvertedIndex
 from riskloom.llm.decontamination import find_leaks, flag_contaminated, split_question_and_answer
@@ -76,6 +78,56 @@ def test_scores_are_bm25_and_do_not_depend_on_the_shards(spark):
     assert_same_rows(find_leaks(docs, items, terms_per_shard=3), leaks)
 
 
+def trigrams(words):
+    return list(zip(words, words[1:], words[2:], strict=False))
+
+
+def plain_impacts(items):
+    """Per item, the BM25 impact of each of its terms."""
+    terms = {item_id: trigrams(f"{question} {answer}".split()) for item_id, question, answer in items}
+    holders = Counter(term for own in terms.values() for term in set(own))
+    idf = {term: math.log1p((len(items) - df + 0.5) / (df + 0.5)) for term, df in holders.items()}
+    mean = sum(map(len, terms.values())) / len(items)
+    return {
+        item_id: {term: idf[term] * tf * 2.2 / (tf + 0.3 + 0.9 * len(own) / mean) for term, tf in Counter(own).items()}
+        for item_id, own in terms.items()
+    }
+
+
+def confirmed_scores(text, question, answer, impacts):
+    """The score of every passage that retrieves the item and is confirmed as a leak of it."""
+    terms, own, asked = trigrams(text.split()), trigrams(f"{question} {answer}".split()), len(question.split())
+    threshold = 0.4 * min(1, 11 / len(own)) * sum(impacts.values())
+    for start in range(0, len(terms), 64):
+        score = sum(impacts.get(term, 0) for term in set(terms[start : start + 128]))
+        around = set(terms[max(start - len(own), 0) : start + 128 + len(own)])
+        present = "".join("x" if term in around else " " for term in own)
+        matched = ["x" in present[max(word - 2, 0) : word + 1] for word in range(len(own) + 2)]
+        leaked = [sum(part) for part in (matched[:asked], matched[asked:]) if sum(part) / len(part) >= 0.7]
+        if score >= threshold and (len(leaked) == 2 or max(leaked, default=0) >= 10 or "x" * 11 in present):
+            yield score
+
+
+@pytest.mark.parametrize("terms_per_shard", [10**6, 200])
+def test_one_scan_finds_what_scoring_every_passage_against_every_item_does(spark, terms_per_shard):
+    rng = random.Random(8)
+    items = [(item_id, prose(rng, rng.randint(5, 30)), prose(rng, rng.randint(3, 9))) for item_id in range(25)]
+    quotes = (edited(rng, " ".join(rng.choice(items)[1:]), rng.randrange(8)) for _ in range(80))
+    texts = [f"{prose(rng, rng.randrange(200))} {quote} {prose(rng, rng.randrange(99))}" for quote in quotes] + [""]
+    impacts = plain_impacts(items)
+    expected = {
+        (doc_id, item_id): max(scores)
+        for doc_id, text in enumerate(texts)
+        for item_id, question, answer in items
+        if (scores := list(confirmed_scores(text, question, answer, impacts[item_id])))
+    }
+    scanned = spark.sparkContext.accumulator(0)
+    docs = documents(spark, texts).withColumn("text", F.udf(lambda text: scanned.add(1) or text)("text"))
+    leaks = find_leaks(docs, frame(spark, ITEMS, items), terms_per_shard=terms_per_shard).collect()
+    assert {(leak.doc_id, leak.item_id): leak.bm25 for leak in leaks} == pytest.approx(expected)
+    assert 20 < len(expected) < 75 and scanned.value == len(texts)
+
+
 def test_an_item_is_split_at_its_last_question_mark_or_after_two_thirds(spark):
     items = frame(spark, "item_id bigint, text string", [(1, "Who? Why not? Because."), (2, "a b\nc"), (3, None)])
     expected = [(1, "Who? Why not?", "Because."), (2, "a b", "c"), (3, "", "")]
