@@ -10,8 +10,6 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_CONDITIONS = 4
-
 Statistics = Mapping[str, np.ndarray] | Mapping[str, Column]
 
 
@@ -89,8 +87,9 @@ def _outcome(target: np.ndarray, rows: np.ndarray) -> tuple[int, int]:
 
 
 def _grow(statistics: Mapping[str, np.ndarray], target: np.ndarray, rows: np.ndarray) -> tuple[Condition, ...]:
+    """Add conditions until the rule covers one class or none gains anything. Only pruning limits its length."""
     conditions: list[Condition] = []
-    while len(conditions) < MAX_CONDITIONS and all(_outcome(target, rows)):
+    while all(_outcome(target, rows)):
         best = _best_condition({name: values[rows] for name, values in statistics.items()}, target[rows])
         if best is None:
             break

@@ -31,12 +31,15 @@ _EXAMPLES_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` labelled documents, chosen by hash and read whole, are dealt over ``shards``."""
+    """At most ``max_examples`` labelled documents, chosen by hash and read whole, are dealt over ``shards``.
+
+    In each epoch every shard takes ``steps`` steps, cycling through its examples, however many it has.
+    """
 
     max_examples: int = 12_000
     shards: int = 6
     epochs: int = 3
-    min_steps: int = 1_000
+    steps: int = 2_500
     learning_rate: float = 0.3
     bucket_bits: int = 17
     dimensions: int = 8
@@ -122,6 +125,7 @@ def score_quality(docs: DataFrame, model: SubwordModel, threshold: float = 0.5)
     """Add ``score``, the probability of label 1 for the whole text, and ``predicted``, 1 from ``threshold`` on.
 
     A null or empty text gets the model's prior. Rows are scored one by one, so ids may be null or repeated.
+    A very long text is scored whole by one task, in time and memory proportional to its length.
     Columns named like results are replaced, others are kept, and an empty table gives an empty one.
     """
     # The output layer is linear, so it can be applied to each vector before the mean is taken.
@@ -140,7 +144,7 @@ def score_quality(docs: DataFrame, model: SubwordModel, threshold: float = 0.5)
 
 @dataclass(frozen=True)
 class _Epoch:
-    """One task's pass over its shard. A small shard is repeated until it has given ``min_steps`` steps."""
+    """One task's steps on its shard, in an order drawn anew for every epoch."""
 
     start: SubwordModel
     training: Training
@@ -154,8 +158,8 @@ class _Epoch:
                 examples += zip(model.bags(part["text"]), part["label"].to_pylist(), strict=True)
         if not examples:
             return
-        steps = max(len(examples), self.training.min_steps)
-        order = np.random.default_rng([self.training.seed, self.number]).permutation(steps) % len(examples)
+        steps = self.training.steps
+        order = np.resize(np.random.default_rng([self.training.seed, self.number]).permutation(len(examples)), steps)
         for taken, (bag, label) in enumerate(examples[index] for index in order):
             remaining = 1 - (self.number + taken / steps) / self.training.epochs
             model.step(*bag, label, self.training.learning_rate * remaining)

@@ -78,6 +78,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     The fixed rules fail a text of under 20 words, or with over 30% of its words in repeated windows.
 
     A null or empty text has no words and fails. Rows are judged one by one, so ids may be null or repeated.
+    A very long text is judged whole by one task, which holds and sorts a hash for each of its words.
     Columns named like results are replaced, others are kept, and an empty table gives an empty one.
     """
     verdicts = {"base_failed": _fails_base(), "rejected_by": F.when(~_fails_base(), rules.first_match(_features()))}

@@ -1,15 +1,24 @@
 """The learned rules and the classifier, by what they recover and by held-out accuracy."""
 
 import random
+import shutil
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import queries
-from riskloom.llm.decision_list import DecisionList
-from riskloom.llm.quality_classifier import Training, score_quality, train_quality_classifier
+from riskloom.llm.decision_list import DecisionList, _best_condition
+from riskloom.llm.quality_classifier import (
+    PRIOR_FEATURES,
+    SubwordModel,
+    Training,
+    score_quality,
+    train_quality_classifier,
+)
 from riskloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from tests.llm.support import column, documents, prose
 from tests.support import frame, pairwise_auc
@@ -29,6 +38,24 @@ def test_sequential_covering_recovers_two_rules_from_noisy_labels(spark):
     assert set(held_out.rule.dropna()) <= set(map(str, rules.rules))
 
 
+def test_a_rule_gets_as_many_conditions_as_the_labels_call_for():
+    statistics = dict(zip("abcdef", np.random.default_rng(2).integers(0, 2, (6, 4000)).astype(float), strict=True))
+    [rule] = DecisionList.learn(statistics, np.all(list(statistics.values()), axis=0)).rules
+    assert sorted(map(str, rule.conditions)) == [f"{name} > 0.5" for name in statistics] and rule.errors == 0
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_cut_gains_more_than_the_chosen_condition(seed):
+    rng = np.random.default_rng(seed)
+    statistics, target = {name: rng.integers(0, 12, 90) / 4 for name in "abc"}, rng.random(90) < 0.3
+
+    def gain(rows):
+        return target[rows].sum() * np.log(target[rows].mean() / target.mean()) if target[rows].any() else 0
+
+    sides = [side for values in statistics.values() for cut in set(values) for side in (values > cut, values <= cut)]
+    assert gain(_best_condition(statistics, target).holds(statistics)) == pytest.approx(max(map(gain, sides)))
+
+
 def test_labels_without_signal_or_of_one_class_give_no_rule():
     rng = np.random.default_rng(7)
     statistics = {"a": rng.random(5000), "tied": np.ones(5000)}
@@ -53,13 +80,32 @@ def test_the_classifier_separates_the_held_out_fifth(spark, sample_dir):
     assert (held_out.predicted == held_out.quality).mean() > 0.93
 
 
+def test_the_labels_of_the_held_out_fifth_move_no_score(spark, smallest_dir, tmp_path):
+    labels = pd.read_parquet(f"{smallest_dir}/labels.parquet")
+    held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    labels.assign(quality=labels.quality.mask(held_out, 1 - labels.quality)).to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{smallest_dir}/documents.parquet", tmp_path)
+    given, flipped = (column(queries.quality_classifier(spark, folder), "score") for folder in (smallest_dir, tmp_path))
+    assert held_out.any() and given == flipped
+
+
+def test_a_score_is_the_softmax_of_the_mean_vector(spark):
+    rng, texts = np.random.default_rng(3), ["", "one", "Ação e  reação\n😀", prose(random.Random(3), 500)]
+    model, expected = SubwordModel(*(rng.normal(size=shape).astype(np.float32) for shape in [(256, 4), (5, 2)])), []
+    for text in texts:
+        vectors = [model.embeddings[bucket] for buckets, _ in model.features(pa.array([text])) for bucket in buckets]
+        odds = np.exp(np.append(np.mean([*vectors, *np.zeros((PRIOR_FEATURES, 4))], axis=0), 1) @ model.output)
+        expected.append(odds[1] / odds.sum())
+    assert column(score_quality(documents(spark, texts), model), "score") == pytest.approx(expected, abs=1e-6)
+
+
 def test_subwords_carry_over_to_unseen_words_and_training_repeats(spark):
     rng = random.Random(9)
 
     def text(label):
         return " ".join(f"{rng.randrange(10**9)}{'ment' if label else 'xxz'}" for _ in range(40))
 
-    docs, training = documents(spark, [text(place % 2) for place in range(60)]), Training(shards=2, min_steps=200)
+    docs, training = documents(spark, [text(place % 2) for place in range(60)]), Training(shards=2, steps=200)
     labels = frame(spark, "doc_id bigint, quality int", [(place, place % 2) for place in range(60)])
     model, again = (train_quality_classifier(rows, labels, training=training) for rows in (docs, docs.coalesce(1)))
     np.testing.assert_array_equal(model.embeddings, again.embeddings)
