@@ -18,7 +18,7 @@ from riskloom.llm.quality_classifier import SubwordModel, Training, score_qualit
 from riskloom.llm.quality_rules import apply_quality_rules
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.token_counts import count_tokens
-from tests.llm.support import DOCUMENTS, prose
+from tests.llm.support import DOCUMENTS, column, prose, write_corpus
 from tests.support import frame
 
 TEXT, LEAK = prose(random.Random(1), 60), prose(random.Random(2), 30)
@@ -76,3 +76,28 @@ def test_odd_rows_and_clashing_columns(spark, case):
     for place, value in enumerate(expected, start=1):
         copies = 0 if value is None else 2 if place <= 2 else 1
         assert [row[result] for row in rows if row.place == place] == [value] * copies
+
+
+LONG_WORDS = 500_000
+
+# Per operator: an expression on its result, and the values for two copies of a long text.
+LONG_CASES = {
+    "passages": (remove_repeated_passages, f"n_removed > {LONG_WORDS}", [False, True]),
+    "near copies": (drop_near_duplicates, "doc_id", [0]),
+    "leaks": (without_leaks, "doc_id", []),
+    "rules": (CASES["rules"][0], "n_words", [LONG_WORDS + 30] * 2),
+    "scores": (CASES["scores"][0], "score", [0.5] * 2),
+    "pieces": (lambda docs: encode_pieces(docs, PieceModel.load()), "array_max(ends) = octet_length(text)", [True] * 2),
+}
+
+
+@pytest.fixture(scope="module")
+def long_dir(tmp_path_factory):
+    return write_corpus(tmp_path_factory.mktemp("long"), [f"{prose(random.Random(3), LONG_WORDS)} {LEAK}"] * 2)
+
+
+@pytest.mark.parametrize("case", LONG_CASES)
+def test_texts_of_several_megabytes(spark, long_dir, case):
+    operator, result, expected = LONG_CASES[case]
+    found = operator(spark.read.parquet(f"{long_dir}/documents.parquet"))
+    assert column(found.withColumn("result", F.expr(result)), "result") == expected
