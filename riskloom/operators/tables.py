@@ -42,6 +42,11 @@ class Lookup:
         """Marked for broadcast if its size allows. Else it is shuffled, and adaptive execution splits skew."""
         return F.broadcast(self.rows) if self.found["n_bytes"] <= BROADCAST_BYTES else self.rows
 
+    def part_for_join(self, condition: str, *columns: str) -> DataFrame:
+        """``for_join`` of some rows and columns. They are measured anew only if the whole is too large."""
+        part = self.rows.where(condition).select(*columns)
+        return F.broadcast(part) if self.found["n_bytes"] <= BROADCAST_BYTES else self.of(part).for_join
+
 
 def _row_bytes(schema: StructType) -> str:
     """SQL for a row's size: eight bytes per column and for its nulls, plus what varies in length."""

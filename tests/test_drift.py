@@ -53,6 +53,37 @@ def test_awkward_samples_get_their_exact_distance(strained_spark, monkeypatch):
     assert gaps == {name: plain_gap(*sides) for name, sides in samples.items()} and len(sizes) > 2
 
 
+def period_distances(spark, baseline, periods):
+    rows = [(name, value) for name, values in {None: baseline, **periods}.items() for value in values]
+    found = drift.drift_from_baseline(checkpointed(frame(spark, "month string, v double", rows)), "month", ["v"])
+    expected = {name: plain_gap(baseline, own) / len(baseline) / len(own) for name, own in periods.items()}
+    return {row.month: row.ks_stat for row in found.collect()}, pytest.approx(expected, abs=1e-12)
+
+
+def test_shifted_periods_get_their_exact_distance_from_a_few_bins(spark, monkeypatch):
+    rng, sizes, steps = np.random.default_rng(3), [], drift._steps
+    monkeypatch.setattr(drift, "_steps", lambda *args, **named: sizes.append(args[0].count()) or steps(*args, **named))
+    periods = {"up": rng.lognormal(0.4, 1, 20_000), "down": rng.lognormal(-0.6, 1, 20_000)}
+    found, expected = period_distances(spark, rng.lognormal(0, 1, 40_000), periods)
+    assert found == expected and max(sizes) < 80_000 / 3
+
+
+def test_awkward_periods_get_their_exact_distance(strained_spark):
+    rng = np.random.default_rng(4)
+    extremes = [-math.inf, -1e308, -5e-324, -0.0, 0.0, 5e-324, 1e308, math.inf]
+    baseline = np.concatenate([1.7e9 + rng.normal(size=200), rng.integers(-3, 4, 100), extremes])
+    periods = {
+        "equal": baseline,
+        "narrow": 1.7e9 + rng.normal(size=150),
+        "tied": rng.integers(-2, 3, 90).astype(float),
+        "extremes": rng.choice(extremes, 40),
+        "drawn": rng.choice(baseline, 250),
+        "lone": [0.5],
+    }
+    found, expected = period_distances(strained_spark, baseline, periods)
+    assert found == expected
+
+
 @pytest.mark.parametrize(("n", "m"), [(1, 1), (1, 7), (3, 3), (6, 4), (5, 9)])
 def test_exact_tails_equal_an_enumeration_of_all_orders(n, m):
     orders = combinations(range(n + m), n)
