@@ -66,7 +66,7 @@ def exact_quantiles(
     sketched = Lookup.of(sketched, n_large=f"count_if(n >= {large_group_rows(rows)})")
     groups, large = sketched.for_join, None if sketched.found["n_large"] else ()
 
-    quantiles = {name: quantile(level) for name, level in levels.items()}
+    quantiles = {"n": "max(n_values)", **{name: quantile(level) for name, level in levels.items()}}
     # A quantile lies between what the lowest and the highest values of the counted stretches would make it.
     hit = " AND ".join(f"{quantile(level)} <=> {quantile(level, 'lowest')}" for level in levels.values())
     stretches = ranked_values(_bracketed(join_groups(values, groups, keys), keys, len(levels)), keys, large)
@@ -75,7 +75,9 @@ def exact_quantiles(
         missed = join_groups(values, Lookup.of(found.where("NOT hit").select(*keys)).for_join, keys, "left_semi")
         retried = distribution(missed, keys, "value").groupBy(*keys).agg(*named(quantiles))
         found = found.where("hit").drop("hit").unionByName(retried)
-    return join_groups(found, groups, keys).select(*keys, "n", *levels, *aggregates)
+    if aggregates:
+        found = join_groups(found, groups.select(*keys, *aggregates), keys)
+    return found.select(*keys, "n", *levels, *aggregates)
 
 
 def _bracketed(values: DataFrame, keys: Sequence[str], n_brackets: int) -> DataFrame:

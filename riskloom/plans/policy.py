@@ -14,6 +14,7 @@ from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.sketches import sketched_quantiles
 from riskloom.portfolio import Portfolio
 from riskloom.received import ReceivedScores
+from riskloom.session import concurrently
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import read_score_log
@@ -49,10 +50,14 @@ def pd_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def credit_policy_decisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Band, decision and reason per applicant, published with the thresholds and a summary."""
     received = ReceivedScores(spark, data_dir, settings)
-    decisions = checkpointed(received.decisions())
+    thresholds, stored = concurrently(spark, lambda: received.thresholds, lambda: checkpointed(received.applicants()))
+    decisions = policy.decide(stored, thresholds)
     outputs = Outputs.for_run(spark, settings, "credit_policy_decisions")
-    outputs.write_document("thresholds.json", asdict(received.thresholds))
-    publications.write_decisions(outputs, decisions)
+    concurrently(
+        spark,
+        lambda: outputs.write_document("thresholds.json", asdict(thresholds)),
+        lambda: publications.write_decisions(outputs, decisions),
+    )
     return decisions.select(*policy.DECISION_COLUMNS)
 
 

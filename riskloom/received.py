@@ -51,8 +51,11 @@ class ReceivedScores:
     def first_decisions(self) -> DataFrame:
         return first_decisions(self.extract.typed(CONTRACTS), self.settings.cleaning)
 
-    def decisions(self) -> DataFrame:
-        """The policy applied to every applicant with an accepted score."""
+    def applicants(self) -> DataFrame:
+        """Every applicant with an accepted score, with all that the policy needs to know of them."""
         requests = self.applications.select("id_cliente", "data_solicitacao", "valor_credito")
-        applicants = with_cold_start_flag(requests.join(self.accepted, "id_cliente"), self.first_decisions)
-        return decide(applicants, self.thresholds)
+        return with_cold_start_flag(requests.join(self.accepted, "id_cliente"), self.first_decisions)
+
+    def decisions(self) -> DataFrame:
+        """The policy applied to the ``applicants``."""
+        return decide(self.applicants(), self.thresholds)
