@@ -7,7 +7,7 @@ from riskloom.features.catalog import REDUCED
 from riskloom.features.glossary import SCORED, describe_features
 from riskloom.features.history import History, decision_points, with_history
 from riskloom.operators.labels import PRIMARY
-from riskloom.portfolio import OPEN, Portfolio
+from riskloom.portfolio import OPEN, SCORING_FRONT, Portfolio
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.outputs import Outputs
@@ -70,6 +70,15 @@ def scoring_features(spark: SparkSession, data_dir: str, settings: Settings = DE
     return Portfolio(spark, data_dir, settings).scoring_features()
 
 
+def stored_scoring_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The features of every open application, looked up in stored running totals.
+
+    Run again on the same output folder, it serves new applications without opening a file of the histories.
+    """
+    portfolio, outputs = Portfolio(spark, data_dir, settings), Outputs.for_run(spark, settings, "stored_histories")
+    return portfolio.history_store(outputs).request_features(portfolio.open_requests, SCORING_FRONT)
+
+
 def reduced_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The design study's training table, with 32 numeric and 10 categorical features."""
     table = Portfolio(spark, data_dir, settings).training_features(features=REDUCED)

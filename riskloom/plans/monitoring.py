@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import REQUEST_FEATURES
 from riskloom.features.catalog import FULL, FeatureSet
+from riskloom.features.glossary import SCORED
 from riskloom.functions.dates import month_start
 from riskloom.functions.sql import named
 from riskloom.operators.drift import MATERIAL_SHIFT, drift_from_baseline, held_out_drift, segment_drift
 from riskloom.operators.metrics import monthly_metrics
 from riskloom.operators.sketches import sketched_shift
 from riskloom.operators.splits import HELD_OUT, with_split
-from riskloom.portfolio import Portfolio
+from riskloom.operators.stability import binned_shares, stability_index
+from riskloom.portfolio import OPEN, Portfolio
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import read_score_log
@@ -47,6 +49,18 @@ def approx_feature_drift(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def population_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How validation, test and the applicants spread over the train deciles of every numeric feature."""
+    table = Portfolio(spark, data_dir, settings).all_features(features=FULL.numeric_only())
+    stored = checkpointed(table.selectExpr(f"if(split = '{OPEN}', '{SCORED}', split) AS population", *FULL.numeric))
+    return binned_shares(stored, FULL.numeric, "train", ["val", "test", SCORED])
+
+
+def population_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stability index of every numeric feature, from the train split to validation, test and the applicants."""
+    return stability_index(population_shares(spark, data_dir, settings))
+
+
 def monthly_drift_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each later month's requests against the validation period; a large drift calls for recalibration."""
     contracts = with_split(Portfolio(spark, data_dir, settings).contracts, "data_decisao", settings.splits)

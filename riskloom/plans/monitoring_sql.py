@@ -72,6 +72,52 @@ EXACT_SHIFT_TO_APPLICANTS = _distances(
     "feature",
 )
 
+# The deciles' positions are whole numbers over ten, as 0.7 * 90 falls short of 63 in floating point.
+POPULATION_SHARES = f"""
+WITH cells AS MATERIALIZED (
+    {numeric_cells(TRAINING_FEATURES, "split AS population")}
+    UNION ALL {numeric_cells(SCORING_FEATURES, "'score'")}
+), trained AS (
+    SELECT feature, list(value ORDER BY value) FILTER (value IS NOT NULL) AS ranked, count(value) - 1 AS top
+    FROM cells WHERE population = 'train' GROUP BY ALL
+), deciles AS (
+    SELECT feature, list(least(below + (k * top % 10) / 10 * (above - below), above)) AS edges
+    FROM (
+        SELECT feature, k, top, ranked[k * top // 10 + 1] AS below, ranked[(k * top + 9) // 10 + 1] AS above
+        FROM (SELECT *, unnest(range(1, 10)) AS k FROM trained)
+    )
+    GROUP BY ALL
+), bins AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY feature, population) AS share
+    FROM (
+        SELECT feature, population, count(*) AS n, min(value) AS lowest, max(value) AS highest,
+               CASE WHEN value IS NULL THEN 0 ELSE 1 + len([e FOR e IN edges IF e < value]) END::INTEGER AS bin
+        FROM cells JOIN deciles USING (feature) GROUP BY feature, population, bin
+    )
+), later AS (FROM bins WHERE population IN ('val', 'test', 'score')), baseline AS (
+    SELECT feature, others.population, bin, lowest, highest, n, share
+    FROM bins JOIN (SELECT DISTINCT feature, population FROM later) others USING (feature)
+    WHERE bins.population = 'train'
+)
+SELECT *, (greatest(share, 1e-4) - greatest(baseline_share, 1e-4))
+          * ln(greatest(share, 1e-4) / greatest(baseline_share, 1e-4)) AS contribution
+FROM (
+    SELECT feature, bin, baseline.lowest, baseline.highest, coalesce(baseline.n, 0) AS n_baseline,
+           coalesce(baseline.share, 0) AS baseline_share, population, coalesce(later.n, 0) AS n,
+           coalesce(later.share, 0) AS share
+    FROM baseline FULL JOIN later USING (feature, population, bin)
+)
+"""
+
+POPULATION_STABILITY = f"""
+SELECT *, CASE WHEN psi >= 0.25 THEN 'major' WHEN psi >= 0.1 THEN 'moderate' ELSE 'none' END AS shift
+FROM (
+    SELECT feature, population, sum(n_baseline)::BIGINT AS n_baseline, sum(n)::BIGINT AS n, sum(contribution) AS psi,
+           coalesce(sum(contribution) FILTER (bin = 0), 0) AS psi_missing
+    FROM ({POPULATION_SHARES}) GROUP BY feature, population
+)
+"""
+
 _MONTHLY_CELLS = f"""
 WITH cells AS (
     SELECT * FROM (

@@ -11,6 +11,7 @@ from riskloom.features.assembly import REQUEST_COLUMNS, as_requests, assemble
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.features.contract_history import MODES, contract_modes, contract_totals
 from riskloom.features.history import History, with_history
+from riskloom.features.history_store import HistoryStore
 from riskloom.features.payment_history import payments_due, payments_of_earlier_contracts
 from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
@@ -23,8 +24,9 @@ from riskloom.session import concurrently
 from riskloom.settings import DEFAULTS, FirstPaymentLabel, Settings
 from riskloom.sources.checkpoints import checkpointed
 from riskloom.sources.extract import Extract
+from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALLMENTS
-from riskloom.sources.stages import fingerprint
+from riskloom.sources.stages import fingerprint, staged
 
 # Among past requests, open applications go by this split.
 OPEN = "open"
@@ -140,6 +142,15 @@ class Portfolio:
         """The ``front`` columns and the features of any requests. For many small batches, use a ``HistoryStore``."""
         return assemble(with_history(requests, *self.histories(features), register=self.customers), front, features)
 
+    def history_store(self, folder: Outputs) -> HistoryStore:
+        """The running totals stored in a folder. They are folded anew only if the ``history_fingerprint`` changed."""
+        return staged(
+            folder,
+            self.history_fingerprint,
+            lambda _: HistoryStore.write(self.histories(), self.customers, folder),
+            HistoryStore.load,
+        )
+
     @cached_property
     def modelling_table(self) -> DataFrame:
         """The stored training features of the splits train, val and test."""

@@ -12,7 +12,17 @@ from riskloom.plans.features_sql import SCORING_FEATURES, TRAINING_FEATURES
 from riskloom.plans.intake_sql import INSTALLMENTS_LATEST
 from riskloom.portfolio import SCORING_FRONT, TRAINING_FRONT, Portfolio
 from riskloom.sources.outputs import Outputs
-from tests.support import assert_same_rows, at, by_key, read_csv, read_extract, run_sql, run_together, write_extract
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    read_csv,
+    read_extract,
+    run_sql,
+    run_together,
+    write_extract,
+    write_table,
+)
 from tests.unruly import HOT_CUSTOMER
 
 APPLIED = at("2024-03-01 10:00")
@@ -135,6 +145,25 @@ def test_one_applicant_is_served_from_one_bucket(spark, unruly_dir, tmp_path):
     assert store.request_features(portfolio.open_requests.where("false"), SCORING_FRONT).collect() == []
 
 
+def test_stored_histories_are_folded_again_only_when_a_history_changes(spark, tmp_path, monkeypatch):
+    folds, write = [], HistoryStore.write
+    monkeypatch.setattr(HistoryStore, "write", lambda *args: folds.append(args) or write(*args))
+    settings = DEFAULTS.with_overrides([f"paths.output_dir={tmp_path / 'outputs'}"])
+    contracts = [{"id_contrato": age, "id_cliente": 1, "data_decisao": APPLIED - age * DAY} for age in (30, 20, 10)]
+    application = {"id_cliente": 1, "data_solicitacao": APPLIED - 25 * DAY}
+    folder = write_extract(tmp_path, base_submissao=[application], historico_emprestimos=contracts[:2])
+
+    def contracts_seen_and_folds():
+        [row] = features.stored_scoring_features(spark, folder, settings).select("qtd_contratos_previos").collect()
+        return row[0], len(folds)
+
+    assert contracts_seen_and_folds() == (1, 1)
+    write_table(tmp_path / "base_submissao.parquet", "base_submissao", [application | {"data_solicitacao": APPLIED}])
+    assert contracts_seen_and_folds() == (2, 1)
+    write_table(tmp_path / "historico_emprestimos.parquet", "historico_emprestimos", contracts)
+    assert contracts_seen_and_folds() == (3, 2)
+
+
 def test_the_published_catalog_describes_every_feature(spark, almost_empty_dir, tmp_path):
     features.feature_catalog(spark, almost_empty_dir, DEFAULTS.with_overrides([f"paths.output_dir={tmp_path}"]))
     catalog = read_csv(tmp_path / "feature_catalog" / "catalog.csv")
