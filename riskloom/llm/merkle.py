@@ -237,6 +237,30 @@ class Manifest:
         absent = self._rows.level(0).join(present, F.expr("id <=> present"), "left_anti")
         return absent.select(*named({self.layout.id_column: "id", "leaf": "lower(hex(digest))"}))
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """The ids whose rows differ from those in an earlier manifest, found without either dataset.
+
+        ``n_added`` and ``n_removed`` count an id's leaves that only one side has, copies included, and ``change`` is
+        ``added``, ``removed`` or, if both happened, ``changed``. A partition whose subroot is the same on both sides
+        is settled by that, and none of its leaves is shuffled.
+        """
+        if (self.layout.leaf, self.layout.id_column) != (earlier.layout.leaf, earlier.layout.id_column):
+            raise ValueError("only manifests of the same columns and id can be compared")
+        sides = [self._leaves_unlike(earlier, weight=1), earlier._leaves_unlike(self, weight=-1)]
+        net = union_all(sides).groupBy("id", "name", "digest").agg(F.sum("weight").alias("net")).where("net <> 0")
+        counts = {"n_added": "sum(greatest(net, 0))", "n_removed": "sum(greatest(-net, 0))"}
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
+        shown = {self.layout.id_column: "id", "change": change}
+        return net.groupBy("id").agg(*named(counts)).select(*named(shown), *counts)
+
+    def _leaves_unlike(self, other: Self, weight: int) -> DataFrame:
+        """``(id, name, digest, weight)`` of the leaves in partitions that the other lacks or has another subroot of."""
+        theirs = other._partitions.level(0).selectExpr("name AS their_name", "digest AS their_subroot")
+        same = F.expr("name <=> their_name AND digest = their_subroot")
+        trees = self._partitions.level(0).join(theirs, same, "left_anti").selectExpr("subtree AS tree", "name")
+        leaves = self._rows.level(0).join(Lookup.of(trees).for_join, "tree")
+        return leaves.selectExpr("id", "name", "digest", f"{weight} AS weight")
+
     def _proven(self, leaves: DataFrame, *kept: str) -> DataFrame:
         top = self._partitions
         summit = top.folder.spark.range(1, numPartitions=1).selectExpr(

@@ -1,5 +1,6 @@
 """The dataset manifest against trees built in plain Python. All rows are made up for the tests."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -81,3 +82,28 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark, tmp_path, rows):
 def test_an_unfinished_manifest_does_not_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Manifest.load(spark, str(tmp_path))
+
+
+def test_two_manifests_tell_which_rows_changed(spark, manifest, tmp_path):
+    edited, moved, dropped = ROWS[0], ROWS[21], ROWS[23]
+    later = [row for row in AWKWARD[:-1] if row not in (edited, moved, dropped)]
+    later += [(*edited[:4], "new text"), (*moved[:2], "pt", *moved[3:]), ROWS[3], (500, "web", "pt", 2, "oi")]
+    current = Manifest.build(frame(spark, SCHEMA, later), str(tmp_path))
+    assert {row[0]: row[1:] for row in current.changes_since(manifest).collect()} == {
+        edited[0]: ("changed", 1, 1),
+        moved[0]: ("changed", 1, 1),
+        dropped[0]: ("removed", 0, 1),
+        None: ("removed", 0, 1),
+        ROWS[3][0]: ("added", 1, 0),
+        500: ("added", 1, 0),
+    }
+    assert {row.name for row in current._leaves_unlike(manifest, 1).collect()} == {"en", None, "pt"}
+    assert manifest.changes_since(manifest).collect() == []
+
+
+def test_all_rows_are_new_since_an_empty_manifest_and_other_columns_are_refused(spark, manifest, tmp_path):
+    nothing = Manifest.build(frame(spark, SCHEMA, []), str(tmp_path))
+    changes = manifest.changes_since(nothing).collect()
+    assert {row.change for row in changes} == {"added"} and sum(row.n_added for row in changes) == len(AWKWARD)
+    with pytest.raises(ValueError, match="same columns"):
+        manifest.changes_since(replace(nothing, layout=Layout(columns=("doc_id", "text"))))
