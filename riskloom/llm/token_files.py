@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import named
+from riskloom.functions.sql import literal, named
 from riskloom.llm import patched_blocks
 from riskloom.llm.arrays import as_lists, bounds_of, list_bounds
 from riskloom.llm.batches import Columns, map_stream, whole_text
@@ -56,21 +56,54 @@ class TokenFiles:
 
         These are an array or, if ``packed``, little-endian unsigned 32-bit integers.
         """
-        fields = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<bigint>'}"
-        return map_stream(self._frames(), partial(_documents, packed=packed), fields)
+        return map_stream(self._frames(), partial(_documents, packed=packed), _document_fields(packed))
+
+    def documents_between(self, first_id: int, last_id: int, packed: bool = False) -> DataFrame:
+        """The ``documents`` with ``first_id <= doc_id <= last_id``.
+
+        A pass over the frames' lists of ids finds them. Then only the row groups that hold them are read, and only
+        their own blocks are decoded.
+        """
+        holding = self._frames().where(f"array_max(doc_ids) >= {first_id} AND array_min(doc_ids) <= {last_id}")
+        read = partial(_documents, packed=packed, id_range=(first_id, last_id))
+        return map_stream(self._frames(_spanning(holding)), read, _document_fields(packed))
 
     def between(self, start: int, stop: int) -> DataFrame:
-        """The ids at positions ``start <= p < stop``, in pieces ``(start, ids)``. Only their blocks are decoded."""
-        frames = self._frames(f"start < {stop} AND start + n_tokens > {start}").drop("doc_ids", "doc_sizes")
+        """The ids at positions ``start <= p < stop``, in pieces ``(start, ids)``.
+
+        Only the row groups that hold them are read, and only their own blocks are decoded.
+        """
+        overlaps = f"start < {stop} AND start + n_tokens > {start}"
+        first, last = map(literal, self._parts().where(overlaps).selectExpr("min(part)", "max(part)").first())
+        holding = self._frames(f"part BETWEEN {first} AND {last}").where(overlaps)
+        frames = self._frames(_spanning(holding)).drop("doc_ids", "doc_sizes")
         return map_stream(frames, partial(_pieces, start=start, stop=stop), "start bigint, ids array<bigint>")
 
-    def _frames(self, wanted: str = "true") -> DataFrame:
-        """The frames with their ``start``. The broadcast has one row per task that wrote."""
+    def _parts(self) -> DataFrame:
         if not is_finished(self.spark, child(self.folder, "parts")):
             raise FileNotFoundError(f"{self.folder} holds no token files that were written to their end")
-        parts = self.spark.read.parquet(child(self.folder, "parts")).where(wanted).drop("n_tokens")
-        frames = self.spark.read.schema(FRAME_SCHEMA).parquet(child(self.folder, "frames"))
-        return frames.join(F.broadcast(parts), "part").withColumn("start", F.expr("start + offset")).where(wanted)
+        return self.spark.read.parquet(child(self.folder, "parts"))
+
+    def _frames(self, wanted: str = "true") -> DataFrame:
+        """The frames with their ``start``. The broadcast has one row per task that wrote."""
+        parts = F.broadcast(self._parts().drop("n_tokens"))
+        frames = self.spark.read.schema(FRAME_SCHEMA).parquet(child(self.folder, "frames")).where(wanted)
+        return frames.join(parts, "part").withColumn("start", F.expr("start + offset"))
+
+
+def _document_fields(packed: bool) -> str:
+    return f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<bigint>'}"
+
+
+def _spanning(frames: DataFrame) -> str:
+    """SQL that Parquet scans can filter on, for all frames from the first of these to the last."""
+    first, last = frames.selectExpr("min(struct(part, offset))", "max(struct(part, offset))").first()
+    if first is None:
+        return "false"
+    return (
+        f"part BETWEEN {first.part} AND {last.part}"
+        f" AND (part > {first.part} OR offset >= {first.offset}) AND (part < {last.part} OR offset <= {last.offset})"
+    )
 
 
 def write_texts(
@@ -157,13 +190,22 @@ def _ids(frame: pa.StructScalar, start: int, stop: int) -> np.ndarray:
     return patched_blocks.decode(frame["blocks"].as_py(), starts)[start % BLOCK :][: stop - start]
 
 
-def _documents(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[Columns]:
+def _documents(
+    batches: Iterator[pa.RecordBatch], packed: bool, id_range: tuple[int, int] | None = None
+) -> Iterator[Columns]:
     for frame in _each_frame(batches):
-        sizes = frame["doc_sizes"].values.to_numpy()
-        ids, bounds = _ids(frame, 0, frame["n_tokens"].as_py()), bounds_of(sizes)
+        doc_ids, sizes, skipped = frame["doc_ids"].values, frame["doc_sizes"].values.to_numpy(), 0
+        if id_range:
+            known = doc_ids.drop_null().to_numpy()
+            first = doc_ids.null_count + np.searchsorted(known, id_range[0])
+            stop = doc_ids.null_count + np.searchsorted(known, id_range[1], "right")
+            if first >= stop:
+                continue
+            doc_ids, sizes, skipped = doc_ids[first:stop], sizes[first:stop], sizes[:first].sum()
+        ids, bounds = _ids(frame, skipped, skipped + sizes.sum()), bounds_of(sizes)
         yield {
-            "doc_id": frame["doc_ids"].values,
-            "start": frame["start"].as_py() + bounds[:-1],
+            "doc_id": doc_ids,
+            "start": frame["start"].as_py() + skipped + bounds[:-1],
             "n_tokens": sizes,
             "ids": as_texts(ids, 4 * bounds).view(pa.binary()) if packed else as_lists(ids.astype(np.int64), bounds),
         }

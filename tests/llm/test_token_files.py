@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import struct
 import zlib
 from itertools import accumulate, pairwise, product
@@ -19,7 +20,7 @@ from riskloom.llm.patched_blocks import BLOCK
 from riskloom.llm.text_encoder import TextEncoder, read_tokenizer
 from riskloom.llm.token_files import TokenFiles, write_ids, write_texts
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import frame, session_with
+from tests.support import final_plan, frame, session_with
 
 LARGEST = 2**32 - 1
 FRAGMENTS = [*" \n\t\v\x1c\x85\xa0\u1680\u2003\u2028\u3000aésqzxßЖªー語×\u03017'!."]
@@ -148,3 +149,16 @@ def test_the_report_equals_the_library_on_the_sample(spark, library, smallest_di
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     assert sorted(map(tuple, queries.token_export(spark, smallest_dir).collect())) == expected
+
+
+def test_a_range_of_documents_is_read_from_its_own_frames(spark, tmp_path):
+    rng, session = random.Random(5), session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    doc_ids = [None, None, 40, 40, *range(0, 400, 2)]
+    rows = [(doc_id, [rng.randrange(50_000) for _ in range(rng.choice([0, 3, 300]))]) for doc_id in doc_ids]
+    files = write_ids(frame(session, "doc_id bigint, ids array<bigint>", rows), str(tmp_path))
+    everything = [row for row in files.documents().collect() if row.doc_id is not None]
+    for first, last in [(-5, 2), (40, 40), (41, 41), (90, 310), (398, 999), (500, 600), (60, 50)]:
+        expected = [row for row in everything if first <= row.doc_id <= last]
+        assert sorted(files.documents_between(first, last).collect()) == sorted(expected)
+    for few in (files.documents_between(398, 398), files.between(0, 5)):
+        assert re.search(r"FileScan .*blocks.*PushedFilters: .*GreaterThanOrEqual\(part,", final_plan(few))
