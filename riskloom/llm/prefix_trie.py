@@ -67,11 +67,19 @@ def prefix_trie(
     return _heads(visits, swept.where("under_head")).select(*NODE_COLUMNS).union(swept.select(*NODE_COLUMNS))
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Rows ``(conv_id, length, start, turns)``: a conversation's turns from depth ``start`` on.
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Any nodes of the trie of ``turns`` with the ``role`` and ``text`` of their last turn, both null at the root.
 
-    A turn's id also covers those before it in the segment, so that one id tells a run of turns apart.
+    All nodes together hold each shared turn once, and the way from a node up its parents spells its prefix. A null
+    role or text is empty, as in the trie, and columns of the nodes with those two names are replaced. A turn is
+    joined by conversation and depth, so no key repeats however many conversations share it.
     """
+    placed = _placed(turns, "role", "text").select("conv_id", "depth", "role", "text")
+    return nodes.drop("role", "text").join(placed.hint("merge"), ["conv_id", "depth"], "left")
+
+
+def _placed(turns: DataFrame, *kept: str) -> DataFrame:
+    """Every turn's ``depth``, the ``length`` of its conversation, its hashed ``content`` and the ``kept`` columns."""
     hashed = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role").alias("role"), whole_text())
     hashed = hashed.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
@@ -79,9 +87,18 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
         "unhex(left(sha2(length(role) || ':' || role || text, 256), 32)) AS content",
         "length(text) AS n_tokens",
         "monotonically_increasing_id() AS serial",
+        *kept,
     )
     places = {"depth": running_count(), "length": group_sum("1")}
-    placed = running(hashed, ["conv_id"], ["turn", "content", "serial"], places)
+    return running(hashed, ["conv_id"], ["turn", "content", "serial"], places)
+
+
+def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Rows ``(conv_id, length, start, turns)``: a conversation's turns from depth ``start`` on.
+
+    A turn's id also covers those before it in the segment, so that one id tells a run of turns apart.
+    """
+    placed = _placed(turns)
     so_far = "OVER (PARTITION BY conv_id, start ORDER BY depth ROWS UNBOUNDED PRECEDING)"
     halves = (f"bit_xor(xxhash64({seed}, depth, content)) {so_far} AS id_{seed}" for seed in (0, 1))
     return (

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from riskloom.llm import prefix_trie as module
-from riskloom.llm.prefix_trie import prefix_trie
+from riskloom.llm.prefix_trie import prefix_trie, with_last_turns
 from tests.llm.plain_trees import trie_nodes
 from tests.support import frame
 
@@ -67,3 +67,17 @@ def test_tied_turns_are_ordered_by_their_content_alone(spark):
 def test_no_conversations_have_no_root_and_turnless_ones_only_that(spark):
     assert nodes(spark, []) == []
     assert nodes(spark, [], conversations=frame(spark, "conv_id int", [(4,), (3,)])) == trie_nodes({3: [], 4: []})
+
+
+def test_the_nodes_and_their_last_turns_spell_every_prefix_once(spark, conversations):
+    rows = [*turn_rows(conversations), (70_000, None, None, None), (70_000, 1, "user", None), (None, 0, "user", "hi")]
+    turns = frame(spark, SCHEMA, rows).selectExpr("*", "-1 AS depth")
+    trie = prefix_trie(turns).selectExpr("*", "0 AS text")
+    spelled = {}
+    for node in sorted(with_last_turns(trie, turns).collect(), key=lambda node: node.depth):
+        above = spelled[node.parent_conv_id, node.depth - 1] if node.depth else ()
+        spelled[node.conv_id, node.depth] = (*above, (node.role, node.text))
+    chats = [*conversations.values(), [("", ""), ("user", "")]]
+    prefixes = {((None, None), *chat[:depth]) for chat in chats for depth in range(len(chat) + 1)}
+    assert Counter(spelled.values()) == Counter(prefixes)
+    assert with_last_turns(trie.where("false"), turns.where("false")).collect() == []
