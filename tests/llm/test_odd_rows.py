@@ -87,6 +87,13 @@ LONG_CASES = {
     "leaks": (without_leaks, "doc_id", []),
     "rules": (CASES["rules"][0], "n_words", [LONG_WORDS + 30] * 2),
     "scores": (CASES["scores"][0], "score", [0.5] * 2),
+    "licences": (CASES["licences"][0], "license", ["unknown"] * 2),
+    "pages": (main_text, "n_blocks", [1] * 2),
+    "counts": (
+        lambda docs: count_tokens(docs, PieceModel.load().as_unigram()),
+        f"n_tokens BETWEEN {LONG_WORDS} AND octet_length(text)",
+        [True] * 2,
+    ),
     "pieces": (lambda docs: encode_pieces(docs, PieceModel.load()), "array_max(ends) = octet_length(text)", [True] * 2),
 }
 
