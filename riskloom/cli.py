@@ -7,19 +7,42 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import batch, experiment, label_refresh, recalibration, review, saved_run, scoring, study, validation
+from riskloom.jobs import (
+    batch,
+    experiment,
+    explanation,
+    label_refresh,
+    recalibration,
+    review,
+    saved_run,
+    scoring,
+    study,
+    validation,
+)
 from riskloom.operators.policy import ALL_BANDS, BANDS
 from riskloom.plans import calibration, dashboard, evaluation, features, intake, labels, modelling, monitoring, policy
 from riskloom.session import build_session
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.streaming import backfills
 
-_JOB_MODULES = (batch, validation, experiment, study, scoring, saved_run, recalibration, review, label_refresh)
+_JOB_MODULES = (
+    batch,
+    validation,
+    experiment,
+    study,
+    scoring,
+    explanation,
+    saved_run,
+    recalibration,
+    review,
+    label_refresh,
+)
 _QUERY_MODULES = (intake, labels, features, modelling, calibration, evaluation, monitoring, policy, dashboard)
 
 _MODEL_COMMANDS = {
     "score": scoring.score_applicants,
     "decide": scoring.decide_applicants,
+    "explain": explanation.explain_applicants,
     "recalibrate": recalibration.recalibrate_policy,
     "review": review.review_portfolio,
 }

@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import one_of
+from riskloom.functions.sql import named, one_of
 from riskloom.models.matrix import TrainingMatrix
 from riskloom.settings import Boosting
 from riskloom.sources.folders import child
@@ -109,10 +109,26 @@ class BoostedTrees:
         return cls(GBTClassificationModel.load(folder.path("trees")))
 
 
+def saved_nodes(folder: Outputs) -> DataFrame:
+    """All nodes of saved trees, numbered from 0 at each root. A leaf's children are -1.
+
+    A row goes to the ``left_child`` if its input at ``position`` is at most the ``threshold``.
+    """
+    fields = {
+        "tree": "treeID",
+        "node": "nodeData.id",
+        "prediction": "nodeData.prediction",
+        "position": "nodeData.split.featureIndex",
+        "threshold": "get(nodeData.split.leftCategoriesOrThreshold, 0)",
+        "left_child": "nodeData.leftChild",
+        "right_child": "nodeData.rightChild",
+    }
+    return folder.spark.read.parquet(child(folder.path("trees"), "data")).select(*named(fields))
+
+
 def saved_splits(folder: Outputs) -> DataFrame:
     """The inner nodes of saved trees: ``tree``, ``node`` and the ``position`` of the input that it splits on."""
-    nodes = folder.spark.read.parquet(child(folder.path("trees"), "data")).where("nodeData.leftChild >= 0")
-    return nodes.selectExpr("treeID AS tree", "nodeData.id AS node", "nodeData.split.featureIndex AS position")
+    return saved_nodes(folder).where("left_child >= 0").select("tree", "node", "position")
 
 
 def _learner(boosting: Boosting, rounds: int) -> GBTClassifier:

@@ -54,9 +54,13 @@ class TreeModel:
         """Fit on a stored training table. Its test rows are not read."""
         return cls(encoder, BoostedTrees.fit(tree_matrix(training, encoder), boosting))
 
+    def inputs(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the array ``features``, as the trees take it."""
+        return _tree_inputs(self.encoder, features, keep)
+
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the uncalibrated probability ``p``."""
-        return self.trees.predict(_tree_inputs(self.encoder, features, keep))
+        return self.trees.predict(self.inputs(features, keep))
 
     def score_splits(self, training: DataFrame) -> DataFrame:
         """A stored scored table of the train, val and test rows."""
