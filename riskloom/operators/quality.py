@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row
 from riskloom.functions.sql import inline_rows, literal, named
 from riskloom.operators.cleaning import DELAY, INSTALLMENT_KEY, kept_contract
 from riskloom.operators.profiles import fill_profile
+from riskloom.operators.running import is_among
+from riskloom.operators.slices import dealt, large_groups, tasks_for
 from riskloom.operators.tables import union_all
 from riskloom.settings import DEFAULTS, Cleaning
 from riskloom.sources.schemas import APPLICATIONS, CONTRACTS, CUSTOMERS, INSTALLMENTS
@@ -111,8 +113,22 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 def version_audit(records: DataFrame, late_after_days: int) -> DataFrame:
     """Installments with several records, and whether those disagree on being late.
 
-    Records are counted, then versions, then installments, so a flood on one key shrinks at each step.
+    The records are shuffled once, to tasks of bounded size, and only the repeated installments are aggregated.
+    Contracts with too many records for one task are aggregated where they are read instead.
     """
+    flooded = large_groups(records, "id_contrato")
+    is_flooded = is_among("id_contrato", flooded)
+    repeated = (
+        dealt(records.where(f"NOT {is_flooded}"), tasks_for(records), *INSTALLMENT_KEY)
+        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(INSTALLMENT_KEY)}) AS _n_records")
+        .where("_n_records > 1")
+    )
+    audit = _audited(repeated.drop("_n_records"), late_after_days)
+    return audit.unionByName(_audited(records.where(is_flooded), late_after_days)) if flooded else audit
+
+
+def _audited(records: DataFrame, late_after_days: int) -> DataFrame:
+    """Records are counted, then versions, then installments, so a flood on one key shrinks at each step."""
     per_version = {
         "n_rows": "sum(count)",
         "n_distinct": "count(*)",

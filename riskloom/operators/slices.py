@@ -4,6 +4,7 @@ The cuts come from a sample but decide only the balance. Every row stays, and wh
 slices is exact wherever the cuts fall.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_CONF = "spark.riskloom.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 
+TASK_ROWS_CONF = "spark.riskloom.taskRows"
+TASK_ROWS = 1_000_000
+
 # A group of fewer such slices is faster in one task than with the extra pass that cuts need.
 MIN_SLICES = 6
 
@@ -89,6 +93,23 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items))
 
 
+def tasks_for(rows: DataFrame, rows_each: int = 1, more_rows: int = 0) -> int | None:
+    """How many tasks keep each one's share bounded, if each row grows to ``rows_each`` and ``more_rows`` join them.
+
+    Adaptive execution sizes tasks by compressed bytes, which a sort or an aggregate holds many times over, and never
+    makes more than ``spark.sql.shuffle.partitions``. None means that the rows are few enough to leave it to that.
+    """
+    spark = rows.sparkSession
+    needed = (rows.count() * rows_each + more_rows) / int(spark.conf.get(TASK_ROWS_CONF, str(TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > cores else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows shuffled by some keys, to the number of tasks that ``tasks_for`` gave."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def large_group_rows(rows: DataFrame) -> int:
     """From how many rows on a group is too large for one task, in the session of these rows."""
     return MIN_SLICES * _smallest_slice(rows)
