@@ -78,7 +78,7 @@ def contract_totals(contracts: DataFrame, large: Collection[int] | None = None)
     return History(decided, folds, features, large, aged=aged)
 
 
-def contract_modes(contracts: DataFrame, large: Collection[int] | None = None) -> History:
+def contract_modes(contracts: DataFrame, large: Collection[int] | None = None, tasks: int | None = None) -> History:
     """The most frequent product, channel, type and refusal code so far; ties go to the least value.
 
     Counts only grow, so the mode at any moment is the best (count, value) that any earlier contract
@@ -96,6 +96,7 @@ def contract_modes(contracts: DataFrame, large: Collection[int] | None = None) -
         order=["ref_date", "id_contrato"],
         folds={"times": running_count()},
         large=large,
+        tasks=tasks,
     )
     events = counted.selectExpr("id_cliente", "ref_date", "attribute", "struct(-times AS rarity, value) AS standing")
     folds = {

@@ -22,16 +22,20 @@ class History(Track):
 
 
 def with_history(
-    points: DataFrame, *histories: History, register: DataFrame | None = None, asking: DataFrame | None = None
+    points: DataFrame,
+    *histories: History,
+    register: DataFrame | None = None,
+    asking: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the histories' features to each row, from its customer's events strictly before ``ref_date``.
 
     The rows are shuffled once, however many histories there are, and that also serves to add their customer's
-    columns of the ``register``. ``asking`` is as in ``read_off``.
+    columns of the ``register``. ``asking`` and ``tasks`` are as in ``read_off``.
     """
     known = [history.large for history in histories]
     large = None if None in known else frozenset().union(*known)
-    folded = read_off(points, histories, ["id_cliente"], "ref_date", large, register, asking)
+    folded = read_off(points, histories, ["id_cliente"], "ref_date", large, register, asking, tasks)
     read = ", ".join(name for history in histories for name in (*history.folds, *history.aged))
     features = {name: value for history in histories for name, value in history.features.items()}
     return folded.selectExpr(f"* EXCEPT ({read})" if read else "*", *aliased(features))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aliased
 from riskloom.operators.running import Fold, carried_in, is_among
-from riskloom.operators.slices import in_slices
+from riskloom.operators.slices import dealt, in_slices
 from riskloom.operators.tables import union_all
 
 IS_EVENT = "_is_event"
@@ -79,12 +79,13 @@ def read_off(
     large: Collection[int] | None = None,
     profiles: DataFrame | None = None,
     asking: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to every point what the tracks give over its group's events strictly before it.
 
     All tables have the ``keys`` and ``time`` columns, and the track with the most events should come first.
     Points keep their columns and may repeat. A point without a time sees no event, and an event without one is
-    seen by no point. ``large`` is as in ``running``.
+    seen by no point. ``large`` and ``tasks`` are as in ``running``.
 
     ``profiles``, with at most one row per group, are joined to the points without moving those again. If
     ``asking`` lists the groups that have a point, each once, the events of all others go before the sort.
@@ -95,7 +96,7 @@ def read_off(
         timeline = _timeline(points.where(ordinary), [track.where(ordinary) for track in tracks], keys, time)
         # Spark would push a semi-join into every track. If this one has to shuffle, the timeline reuses that.
         timeline = timeline if asking is None else timeline.join(asking, list(keys))
-        found = _unpacked(_folded(timeline, tracks, keys, time), points, tracks, [*keys, time])
+        found = _unpacked(_folded(timeline, tracks, keys, time, tasks), points, tracks, [*keys, time])
         parts.append(found if profiles is None else found.join(profiles.hint("merge"), list(keys), "left"))
     if large is None or large:
         chosen = "true" if large is None else is_among(keys[0], large)
@@ -133,10 +134,12 @@ def _timeline(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], t
     return union_all(tagged(tag, rows) for tag, rows in enumerate([points, *dated]))
 
 
-def _folded(timeline: DataFrame, tracks: Sequence[Track], partition: Sequence[str], time: str) -> DataFrame:
+def _folded(
+    timeline: DataFrame, tracks: Sequence[Track], partition: Sequence[str], time: str, tasks: int | None = None
+) -> DataFrame:
     """The points' rows, with what every track gives within their ``partition``."""
     # Shuffled and sorted by hand, as Spark would otherwise compute the folds' inputs first and move them too.
-    rows = timeline.repartition(*partition) if partition else timeline.repartition(1)
+    rows = dealt(timeline, tasks, *partition) if partition else timeline.repartition(1)
     rows = rows.sortWithinPartitions(*partition, time, _TAG)
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     for tag, track in enumerate(tracks, 1):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import days_between
 from riskloom.functions.sql import named, one_of
+from riskloom.operators.slices import dealt, tasks_for
 from riskloom.settings import DEFAULTS, Cleaning
 
 INSTALLMENT_KEY = ("id_contrato", "numero_parcela")
@@ -81,16 +82,19 @@ def contract_terms(contracts: DataFrame, **further: str) -> DataFrame:
     return holders.select("id_contrato", *TERM_COLUMNS, *named(further))
 
 
-def ledger(records: DataFrame, contracts: DataFrame, flooded: Collection[int] = ()) -> DataFrame:
+def ledger(
+    records: DataFrame, contracts: DataFrame, flooded: Collection[int] = (), tasks: int | None = None
+) -> DataFrame:
     """The latest installments of known contracts, each with its contract's holder, status and dates.
 
     ``id_titular`` is the contract's customer, who is not always the installment's ``id_cliente``.
     The records are shuffled once, by contract; picking versions, the join and the labels all work on that.
     The ``flooded`` contracts, with too many records for one task, are shuffled by installment instead.
+    ``tasks`` is what ``tasks_for`` gives for the records.
     """
     records, terms = without_amounts(records), contract_terms(contracts)
     is_flooded = one_of("id_contrato", sorted(flooded))
-    by_contract = latest_installments(records.where(f"NOT {is_flooded}").repartition("id_contrato"))
+    by_contract = latest_installments(dealt(records.where(f"NOT {is_flooded}"), tasks, "id_contrato"))
     ordinary = by_contract.select(*PAYMENT_COLUMNS).join(terms, "id_contrato")
     if not flooded:
         return ordinary
@@ -115,6 +119,6 @@ def unfiltered_ledger(records: DataFrame, contracts: DataFrame, flooded: Collect
         return counted.selectExpr(*PAYMENT_COLUMNS, "n_records", f"{repeats} AS repeats_contract")
 
     later = "row_number() OVER (PARTITION BY id_contrato ORDER BY numero_parcela) > 1"
-    ordinary = latest(records.where(f"NOT {is_flooded}").repartition("id_contrato"), later)
+    ordinary = latest(dealt(records.where(f"NOT {is_flooded}"), tasks_for(records), "id_contrato"), later)
     spread = latest(records.where(is_flooded), "true").join(F.broadcast(terms.where(is_flooded)), "id_contrato", "left")
     return ordinary.join(terms, "id_contrato", "full").unionByName(spread)

@@ -17,7 +17,7 @@ from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
 from riskloom.operators.cohorts import counted_ledger
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
-from riskloom.operators.slices import large_groups
+from riskloom.operators.slices import large_groups, tasks_for
 from riskloom.operators.splits import ALL_SPLITS, MODEL_SPLITS, with_split
 from riskloom.operators.tables import Lookup, union_all
 from riskloom.session import concurrently
@@ -69,7 +69,7 @@ class Portfolio:
     def ledger(self) -> DataFrame:
         """Latest installments with their contracts. It is lazy, so filters on it reach the scans."""
         records = self.extract.typed(INSTALLMENTS)
-        return cleaning.ledger(records, self.contracts, large_groups(records, "id_contrato"))
+        return cleaning.ledger(records, self.contracts, large_groups(records, "id_contrato"), tasks_for(records))
 
     @cached_property
     def stored_ledger(self) -> DataFrame:
@@ -100,6 +100,12 @@ class Portfolio:
         """The customers whose timeline of requests and installments is too long for one task."""
         return self.large_borrowers | large_groups(self.extract.typed(INSTALLMENTS), "id_cliente")
 
+    @cached_property
+    def timeline_tasks(self) -> int | None:
+        """How many tasks share the customers' timelines, so that a task's memory does not grow with the extract."""
+        contracts, records = map(self.extract.stored, (CONTRACTS, INSTALLMENTS))
+        return tasks_for(contracts, TIMELINE_ROWS_PER_CONTRACT, more_rows=records.count())
+
     def past_requests(self, splits: Sequence[str] = ALL_SPLITS) -> DataFrame:
         """The requests behind the contracts of some splits that are fit and old enough for a label."""
         cohort = self.settings.cohort
@@ -131,7 +137,8 @@ class Portfolio:
             return None if "train" in splits else Lookup.of(customers).for_join
 
         histories, asking = concurrently(self.extract.spark, lambda: self.histories(features), find_asking)
-        rows = with_history(self._labelled(splits, features), *histories, register=self.customers, asking=asking)
+        requests = self._labelled(splits, features)
+        rows = with_history(requests, *histories, register=self.customers, asking=asking, tasks=self.timeline_tasks)
         return assemble(rows, TRAINING_FRONT, features)
 
     def scoring_features(self) -> DataFrame:
@@ -140,7 +147,8 @@ class Portfolio:
 
     def request_features(self, requests: DataFrame, front: Sequence[str], features: FeatureSet = FULL) -> DataFrame:
         """The ``front`` columns and the features of any requests. For many small batches, use a ``HistoryStore``."""
-        return assemble(with_history(requests, *self.histories(features), register=self.customers), front, features)
+        rows = with_history(requests, *self.histories(features), register=self.customers, tasks=self.timeline_tasks)
+        return assemble(rows, front, features)
 
     def history_store(self, folder: Outputs) -> HistoryStore:
         """The running totals stored in a folder. They are folded anew only if the ``history_fingerprint`` changed."""
@@ -184,10 +192,12 @@ class Portfolio:
 
         # Found first, as each of the builders would otherwise look for them on its own.
         spark = self.extract.spark
-        large, _ = concurrently(spark, lambda: self.large_borrowers, lambda: self.ledger)
+        large, tasks, _ = concurrently(
+            spark, lambda: self.large_borrowers, lambda: self.timeline_tasks, lambda: self.ledger
+        )
         builders = [
             (features.numeric, payments),
-            (MODES.keys() & features.categorical, lambda: contract_modes(self.contracts, large)),
+            (MODES.keys() & features.categorical, lambda: contract_modes(self.contracts, large, tasks)),
             (features.numeric, lambda: contract_totals(self.contracts, large)),
         ]
         return concurrently(spark, *(build for needed, build in builders if needed))
