@@ -3,6 +3,7 @@
 Like ``operators.kernels``, these helpers are shipped with the task and see one bounded block of rows at a time.
 """
 
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -27,6 +28,8 @@ _COUNT_SHIFT = 37
 
 _MAX_COMBINATIONS = 512
 
+_MAX_COLLECTED_OBJECTS = 20_000
+
 # ``is_train``, the rows' ``y``, ``tokens`` and ``log_odds``, and their binned inputs as ``bundles``.
 Block = dict[str, Any]
 
@@ -129,6 +132,16 @@ def advanced(block: Block, trees: Sequence[FlatTree]) -> Block:
     return block | {"log_odds": _log_odds(block, trees, _descent(block))}
 
 
+def _spare_loaded_modules() -> None:
+    """Exempt what a worker has loaded from garbage collection, which leaves too few objects to do it again.
+
+    A reused worker collects after every task, and walking its libraries takes as long as tallying a block.
+    """
+    if len(gc.get_objects()) > _MAX_COLLECTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def tallied(
     block: Block, settled: Sequence[FlatTree], drafts: Sequence[FlatTree], starts: np.ndarray, row_fraction: float
 ) -> Tallies:
@@ -137,6 +150,7 @@ def tallied(
     A tally covers the rows drawn for its round that a candidate split would send left. An input's candidates begin
     at its entry of ``starts``, and one more column at the end covers all drawn rows.
     """
+    _spare_loaded_modules()
     leaves, y = _descent(block), block["y"]
     log_odds = _log_odds(block, settled, leaves)
     if not block["is_train"]:
@@ -149,21 +163,22 @@ def tallied(
     stride = max((combinations.shape[1] for _, combinations, _ in block["bundles"]), default=1)
     bounds = np.cumsum([0, *(draft["slots"].max() + 1 for draft in drafts)])
     sums, sweeps = np.zeros((bounds[-1], starts[-1] + 1)), []
+    cell_type = np.min_scalar_type(len(sums) * stride)
     for draft, first_slot in zip(drafts, bounds, strict=False):
         reached, (index, piece) = leaves(draft), divmod(draft["round"], DRAWS_PER_HASH)
+        drawn = np.flatnonzero(draws(index)[:, piece])
         with np.errstate(over="ignore"):
-            weights = (counted - np.rint(RESIDUAL_UNITS / (1 + np.exp(-log_odds)))) * draws(index)[:, piece]
-        slots = first_slot + draft["slots"]
-        np.add.at(sums[:, -1], slots, np.bincount(reached, weights, len(slots)))
-        sweeps.append(((slots * stride).take(reached), weights))
+            weights = counted.take(drawn) - np.rint(RESIDUAL_UNITS / (1 + np.exp(-log_odds.take(drawn))))
+        slots, ends = first_slot + draft["slots"], reached.take(drawn)
+        np.add.at(sums[:, -1], slots, np.bincount(ends, weights, len(slots)))
+        sweeps.append((drawn, (slots * stride).astype(cell_type).take(ends), weights))
         log_odds += draft["steps"].take(reached)
 
-    sizes, cells, by_combination = np.diff(starts), np.empty(len(y), np.intp), np.empty((len(sums), stride))
+    sizes, by_combination = np.diff(starts), np.empty((len(sums), stride))
     for positions, combinations, codes in block["bundles"]:
         by_combination.fill(0)
-        codes = codes.astype(np.intp)
-        for offsets, weights in sweeps:
-            np.add.at(by_combination.ravel(), np.add(offsets, codes, out=cells), weights)
+        for drawn, offsets, weights in sweeps:
+            np.add.at(by_combination.ravel(), (offsets + codes.take(drawn, mode="wrap")).astype(np.intp), weights)
         columns = np.concatenate([np.arange(starts[position], starts[position + 1]) for position in positions])
         last_left_bins = (columns - starts[positions].repeat(sizes[positions])).astype(np.uint8)
         goes_left = (combinations.repeat(sizes[positions], axis=0) <= last_left_bins[:, None]).astype(float).T

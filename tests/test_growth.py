@@ -1,5 +1,6 @@
 """The tree learner against Spark ML's, and the number of Spark jobs that it takes."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -71,3 +72,13 @@ def test_patience_fits_no_round_twice_and_none_past_its_end(spark, matrix):
     (model, losses), jobs = counting_jobs(spark, "patience", lambda: BoostedTrees.grow_patiently(matrix, eager, 7))
     assert model.rounds == np.argmin(losses) + 8 < 100 and jobs < 2 * model.rounds + 15
     assert losses == pytest.approx(model.losses(matrix, "val"), rel=1e-9)
+
+
+def test_a_tally_leaves_its_worker_few_objects_to_walk_between_tasks():
+    block = {"is_train": False, "bundles": [], "y": np.ones(1, np.uint8), "log_odds": np.zeros(1)}
+    loaded = len(gc.get_objects())
+    try:
+        histograms.tallied(block, [], [], np.zeros(1, int), 1.0)
+        assert len(gc.get_objects()) < loaded / 100
+    finally:
+        gc.unfreeze()
