@@ -74,6 +74,16 @@ def test_patience_fits_no_round_twice_and_none_past_its_end(spark, matrix):
     assert losses == pytest.approx(model.losses(matrix, "val"), rel=1e-9)
 
 
+def test_stopped_and_whole_trees_come_from_one_growth(spark, matrix):
+    eager = replace(BOOSTING, max_rounds=25, learning_rate=0.5, max_depth=2, min_rows_per_leaf=5)
+    both, jobs = counting_jobs(spark, "together", lambda: BoostedTrees.fit_stopped_and_whole(matrix, eager))
+    variants = [replace(eager, early_stopping=stops) for stops in (True, False)]
+    alone, more_jobs = counting_jobs(spark, "apart", lambda: [BoostedTrees.fit(matrix, own) for own in variants])
+    assert both[0].rounds < both[1].rounds == 25 and jobs < more_jobs - both[0].rounds
+    for found, expected in zip(both, alone, strict=True):
+        assert found.predict(matrix.rows).collect() == expected.predict(matrix.rows).collect()
+
+
 def test_a_tally_leaves_its_worker_few_objects_to_walk_between_tasks():
     block = {"is_train": False, "bundles": [], "y": np.ones(1, np.uint8), "log_odds": np.zeros(1)}
     loaded = len(gc.get_objects())
