@@ -124,6 +124,30 @@ def logistic_curve(batches: Iterator[pa.RecordBatch]) -> Columns:
     return {name: np.array([value]) for name, value in curve.items()}
 
 
+def value_runs(batches: Iterator[pa.RecordBatch], brackets: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Condense rows of some doubles and a ``side`` to the runs of ``tables.counted_cells``, batch by batch."""
+    for batch in batches:
+        for side in batch["side"].unique().to_pylist():
+            rows, runs = batch.filter(batch["side"].to_numpy() == side), []
+            for position, (own, column) in enumerate(zip(brackets, rows.columns, strict=False)):
+                values = np.sort(column.drop_null().to_numpy())
+                cuts = [[0, len(values)]]
+                for first, end in zip(values.searchsorted(own[:, 0]), values.searchsorted(own[:, 1], "right")):
+                    inside = values[first:end]
+                    cuts += [[first, end], first + 1 + np.flatnonzero(inside[1:] != inside[:-1])]
+                cuts = np.unique(np.concatenate(cuts))
+                runs.append((np.full(len(cuts) - 1, position), values[cuts[:-1]], values[cuts[1:] - 1], np.diff(cuts)))
+            n_runs = sum(len(counts) for *_, counts in runs)
+            n_nulls = np.array([column.null_count for column in rows.columns[: len(brackets)]])
+            gaps = np.flatnonzero(n_nulls)
+            runs.append((gaps, np.zeros(len(gaps)), np.zeros(len(gaps)), n_nulls[gaps]))
+            positions, lowest, highest, counts = map(np.concatenate, zip(*runs, strict=True))
+            is_null = np.arange(len(counts)) >= n_runs
+            places = {"side": np.full(len(counts), side, np.int32), "position": positions.astype(np.int32)}
+            ends = {"lowest": pa.array(lowest, mask=is_null), "value": pa.array(highest, mask=is_null)}
+            yield pa.record_batch(places | ends | {"count": counts})
+
+
 def log_loss_terms(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The log loss of rows ``(features, y)``. Per weight: its Hessian row, then its gradient, then the loss."""
     size = len(weights)

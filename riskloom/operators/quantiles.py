@@ -4,7 +4,8 @@
 distinct values, for reports that need more of them than a few quantiles.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import literal, named
 from riskloom.operators.running import group_sum, running, running_sum
 from riskloom.operators.slices import large_group_rows
-from riskloom.operators.tables import Lookup, join_groups
+from riskloom.operators.tables import Lookup, cells, counted_cells, join_groups
 from riskloom.sources.checkpoints import measured
 
 # The sketch errs by at most 1 / accuracy in rank, and a bracket reaches twice as far to either side of its level.
@@ -60,16 +61,46 @@ def exact_quantiles(
     fell inside its bracket, and a group in which one did not is ranked in full.
     """
     values = rows.select(*keys, *named({"value": value}))
+    singly = values.selectExpr("*", "value AS lowest", "1 AS count")
+    return _selected(values, keys, levels, aggregates, lambda _: singly)
+
+
+def column_quantiles(
+    table: DataFrame, columns: Sequence[str], levels: Mapping[str, float], **aggregates: str
+) -> DataFrame:
+    """``exact_quantiles`` of many numeric columns, by their ``position``. The second pass counts whole columns."""
+
+    def runs(sketches: DataFrame) -> DataFrame:
+        # Spark and NumPy both rank NaN last, so a bracket that ends there holds every value.
+        brackets = {
+            row.position: row.edges if row.n >= MIN_BRACKETED_VALUES else (-math.inf, math.nan)
+            for row in sketches.select("position", "n", "edges").collect()
+        }
+        return counted_cells(table, columns, brackets)
+
+    values = cells(table, columns, "double").select("position", "value")
+    return _selected(values, ["position"], levels, aggregates, runs)
+
+
+def _selected(
+    values: DataFrame,
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+    aggregates: Mapping[str, str],
+    runs: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``runs`` takes the groups' sketches and gives the values as a ``count`` from ``lowest`` to ``value``."""
     ranks = (min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in levels.values() for side in (-1, 1))
     edges = f"percentile_approx(double(value), array({', '.join(map(literal, ranks))}), {SKETCH_ACCURACY})"
     sketched = values.groupBy(*keys).agg(*named({"n": "count(value)", "edges": edges, **aggregates}))
-    sketched = Lookup.of(sketched, n_large=f"count_if(n >= {large_group_rows(rows)})")
+    sketched = Lookup.of(sketched, n_large=f"count_if(n >= {large_group_rows(values)})")
     groups, large = sketched.for_join, None if sketched.found["n_large"] else ()
 
     quantiles = {"n": "max(n_values)", **{name: quantile(level) for name, level in levels.items()}}
     # A quantile lies between what the lowest and the highest values of the counted stretches would make it.
     hit = " AND ".join(f"{quantile(level)} <=> {quantile(level, 'lowest')}" for level in levels.values())
-    stretches = ranked_values(_bracketed(join_groups(values, groups, keys), keys, len(levels)), keys, large)
+    bracketed = _bracketed(join_groups(runs(sketched.rows), groups, keys), keys, len(levels))
+    stretches = ranked_values(bracketed, keys, large)
     found, seen = measured(stretches.groupBy(*keys).agg(*named(quantiles | {"hit": hit})), missed="count_if(NOT hit)")
     if seen["missed"]:
         missed = join_groups(values, Lookup.of(found.where("NOT hit").select(*keys)).for_join, keys, "left_semi")
@@ -88,7 +119,7 @@ def _bracketed(values: DataFrame, keys: Sequence[str], n_brackets: int) -> DataF
         "stretch": " + ".join(f"int(value > {high})" for _, high in brackets),
         "kept": f"if(n < {MIN_BRACKETED_VALUES} OR {inside}, value, NULL)",
     }
-    tallies = {"lowest": "min(value)", "value": "max(value)", "count": "count(*)"}
+    tallies = {"lowest": "min(lowest)", "value": "max(value)", "count": "sum(count)"}
     return values.groupBy(*keys, *named(place)).agg(*named(tallies)).drop(*place)
 
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import flag, inline_rows, literal, named
-from riskloom.operators.quantiles import exact_quantiles
-from riskloom.operators.tables import cells, with_feature_names
+from riskloom.functions.sql import flag, inline_rows, literal, mapped, named
+from riskloom.operators.quantiles import column_quantiles, rows_where
+from riskloom.operators.tables import counted_cells, with_feature_names
+from riskloom.sources.checkpoints import checkpointed
 
 BINS = 10
 MISSING_BIN = 0
@@ -34,16 +35,21 @@ def binned_shares(
     """
     if bins < 2:
         raise ValueError(f"shares need at least two bins, got {bins}")
-    values = cells(table, columns, "double").select("population", "position", "value")
-    in_baseline = f"population = {literal(baseline)}"
     levels = {f"edge_{number}": number / bins for number in range(1, bins)}
-    # One row per column, so the broadcast does not grow with the table.
-    edges = exact_quantiles(values.where(in_baseline), ["position"], "value", levels).hint("broadcast")
+    # One row per column, so neither the broadcast nor the brackets grow with the table.
+    edges = checkpointed(column_quantiles(table.where(f"population = {literal(baseline)}"), columns, levels))
+    brackets = {
+        row.position: [row[edge] for edge in levels for _ in range(2) if row[edge] is not None]
+        for row in edges.collect()
+    }
+    codes = {name: code for code, name in enumerate(dict.fromkeys([baseline, *others]))}
+    runs = counted_cells(table, columns, brackets, side=f"coalesce({mapped('population', codes)}, -1)")
 
     place = f"if(value IS NULL, {MISSING_BIN}, 1 + {' + '.join(flag(f'value > {edge}') for edge in levels)})"
-    counts = {f"n_{side}": f"count_if(population = {literal(name)})" for side, name in enumerate([baseline, *others])}
-    extent = {"lowest": f"min(if({in_baseline}, value, NULL))", "highest": f"max(if({in_baseline}, value, NULL))"}
-    tallies = values.join(edges, "position").groupBy("position", *named({"bin": place})).agg(*named(counts | extent))
+    counts = {f"n_{side}": rows_where(f"side = {codes[name]}") for side, name in enumerate([baseline, *others])}
+    extent = {"lowest": "min(if(side = 0, lowest, NULL))", "highest": "max(if(side = 0, value, NULL))"}
+    placed = runs.join(edges.hint("broadcast"), "position")
+    tallies = placed.groupBy("position", *named({"bin": place})).agg(*named(counts | extent))
 
     shares = (f"try_divide({count}, sum({count}) OVER (PARTITION BY position)) AS share_{count}" for count in counts)
     sides = (

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from riskloom.functions.sql import inline_rows, literal, named, quoted
+from riskloom.operators.kernels import value_runs
 from riskloom.sources.checkpoints import measured
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -73,6 +75,21 @@ def cells(rows: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame
     return rows.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
 
 
+def counted_cells(
+    rows: DataFrame, columns: Sequence[str], brackets: Mapping[int, Sequence[float]], side: str = "0"
+) -> DataFrame:
+    """The ``cells`` of numeric columns as runs: a ``count`` of values from ``lowest`` to ``value``, or of nulls.
+
+    ``brackets`` gives a ``position`` its limits as low, high, low, high and so on. No run reaches across a limit, and
+    one inside a bracket holds a single value. Runs keep to one ``side``, an integer expression that is never null,
+    and to one batch of rows, so they still have to be added up.
+    """
+    limits = [np.array(brackets.get(position, ()), float).reshape(-1, 2) for position in range(len(columns))]
+    doubles = (f"double({quoted(name)}) AS value_{position}" for position, name in enumerate(columns))
+    schema = "side int, position int, lowest double, value double, count bigint"
+    return rows.selectExpr(*doubles, f"int({side}) AS side").mapInArrow(partial(value_runs, brackets=limits), schema)
+
+
 def with_feature_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the ``position`` of ``cells`` by the column's name, ``feature``."""
     return rows.selectExpr(f"array({', '.join(map(literal, columns))})[position] AS feature", "* EXCEPT (position)")

@@ -5,7 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from riskloom.functions.sql import named
+from riskloom.operators import quantiles
 from riskloom.operators.stability import LEAST_SHARE, MISSING_BIN, binned_shares, stability_index
+from riskloom.operators.tables import cells, counted_cells
 from riskloom.sources.checkpoints import checkpointed
 from tests.support import by_key, frame
 
@@ -45,3 +48,31 @@ def test_constant_and_missing_columns_get_defined_bins(spark):
     assert found["unfilled", MISSING_BIN]["contribution"] == pytest.approx(0.75 * math.log(4))
     with pytest.raises(ValueError, match="two bins"):
         binned_shares(table, ["constant"], "train", ["new"], bins=1)
+
+
+def test_the_tally_gets_a_few_runs_per_column_and_not_every_cell(spark):
+    table = spark.range(6_000, numPartitions=1).selectExpr("if(id < 5990, id, NULL) AS v", "id % 2 AS odd")
+    runs = counted_cells(table, ["v", "odd"], {0: [10, 11, 500, 500], 1: [0, 0]}).drop("side").collect()
+    assert set(map(tuple, runs)) == {
+        *((0, low, high, high - low + 1) for low, high in [(0, 9), (10, 10), (11, 11), (12, 499), (500, 500)]),
+        (0, 501, 5989, 5489),
+        (0, None, None, 10),
+        (1, 0, 0, 3000),
+        (1, 1, 1, 3000),
+    }
+
+
+@pytest.mark.parametrize("accuracy", [3, quantiles.SKETCH_ACCURACY])
+def test_quantiles_of_columns_equal_those_of_their_cells(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", accuracy)
+    columns = {
+        "spread": "hash(id) / 7",
+        "tied": "if(id % 3 = 0, NULL, id % 5)",
+        "rare": "if(id < 40, -id, NULL)",
+        "unfilled": "double(NULL)",
+        "extreme": "array(double('-inf'), -0D, 0D, id, double('inf'), double('NaN'))[int(id % 6)]",
+    }
+    table, levels = spark.range(9_000, numPartitions=3).select(*named(columns)), {"low": 0.1, "mid": 0.55, "top": 1.0}
+    found = quantiles.column_quantiles(table, list(columns), levels)
+    expected = quantiles.exact_quantiles(cells(table, list(columns), "double"), ["position"], "value", levels)
+    assert found.count() == len(columns) and found.exceptAll(expected).isEmpty()
