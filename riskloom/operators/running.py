@@ -102,7 +102,7 @@ def running(
         return _folded(in_slices(rows, keys, order), keys, order, folds)
     is_large = is_among(keys[0], large)
     ordinary = rows.where(f"NOT {is_large}")
-    ordinary = _folded(Sliced(dealt(ordinary, tasks, *keys) if tasks else ordinary, list(keys)), keys, order, folds)
+    ordinary = _folded(Sliced(ordinary, list(keys), tasks=tasks), keys, order, folds)
     return ordinary.unionByName(running(rows.where(is_large), keys, order, folds)) if large else ordinary
 
 
@@ -126,6 +126,7 @@ def carried_in(within: DataFrame, cut: DataFrame, keys: Sequence[str], folds: Ma
 
 
 def _folded(slices: Sliced, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    sliced, partition, is_cut, _ = slices
-    within = sliced.selectExpr("*", *(f"{fold.over(partition, order)} AS {name}" for name, fold in folds.items()))
+    sliced, partition, is_cut, _, tasks = slices
+    rows = dealt(sliced, tasks, *partition) if tasks and partition else sliced
+    within = rows.selectExpr("*", *(f"{fold.over(partition, order)} AS {name}" for name, fold in folds.items()))
     return within if is_cut is None else carried_in(within, sliced.where(is_cut), keys, folds)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import one_of
@@ -37,13 +37,14 @@ SAMPLED_ROWS_PER_SLICE = 32
 class Sliced(NamedTuple):
     """Rows, the columns that name one task's share of them, and SQL that is true in groups that were cut.
 
-    There, ``SLICE`` is at most ``n_cuts``.
+    There, ``SLICE`` is at most ``n_cuts``. ``tasks`` is what ``tasks_for`` gives for the rows.
     """
 
     rows: DataFrame
     partition: list[str]
     is_cut: str | None = None
     n_cuts: int = 0
+    tasks: int | None = None
 
     def apply(self, kernel: Kernel, order: Sequence[str], schema: str) -> DataFrame:
         """Stream each slice through a kernel in ``order``. Its rows, of ``schema``, get the slice's columns first."""
@@ -77,20 +78,21 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     smallest = _smallest_slice(rows) // row_cost
     slice_rows = max(smallest, 2 * size["n"] // MAX_CUTS + 1)
     large_group = max(MIN_SLICES * smallest, slice_rows)
+    tasks = _tasks(rows.sparkSession, size["n"])
     if size["n"] < large_group:
-        return Sliced(stored, list(keys))
+        return Sliced(stored, list(keys), tasks=tasks)
 
     group = f"xxhash64({', '.join([*keys, '0'])})"
     position = [f"{group} AS _group", *order]
     cuts = SortedList.of(_cut_points(stored.selectExpr(*position), order, slice_rows, large_group))
     if not cuts.items:
-        return Sliced(stored, list(keys))
+        return Sliced(stored, list(keys), tasks=tasks)
 
     is_cut = one_of(group, sorted({cut["_group"] for cut in cuts.items}))
     ranked = cuts.with_rank(stored, F.expr(f"struct({', '.join(position)})"), SLICE)
     sliced = ranked.withColumn(SLICE, F.expr(f"if({is_cut}, {SLICE}, {group})"))
     # The slice comes first because Spark sorts fastest when its first key tells most rows apart.
-    return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items))
+    return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items), tasks)
 
 
 def tasks_for(rows: DataFrame, rows_each: int = 1, more_rows: int = 0) -> int | None:
@@ -99,8 +101,11 @@ def tasks_for(rows: DataFrame, rows_each: int = 1, more_rows: int = 0) -> int |
     Adaptive execution sizes tasks by compressed bytes, which a sort or an aggregate holds many times over, and never
     makes more than ``spark.sql.shuffle.partitions``. None means that the rows are few enough to leave it to that.
     """
-    spark = rows.sparkSession
-    needed = (rows.count() * rows_each + more_rows) / int(spark.conf.get(TASK_ROWS_CONF, str(TASK_ROWS)))
+    return _tasks(rows.sparkSession, rows.count() * rows_each + more_rows)
+
+
+def _tasks(spark: SparkSession, n_rows: int) -> int | None:
+    needed = n_rows / int(spark.conf.get(TASK_ROWS_CONF, str(TASK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
     return cores * math.ceil(needed / cores) if needed > cores else None
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from riskloom.operators.slices import TASK_ROWS_CONF, tasks_for
+from riskloom.features.catalog import FULL
+from riskloom.operators.as_of import IS_EVENT, as_of
+from riskloom.operators.running import running, running_count
+from riskloom.operators.slices import MIN_SLICE_ROWS_CONF, TASK_ROWS_CONF, tasks_for
 from riskloom.portfolio import Portfolio
 from tests.support import assert_same_rows, final_plan, session_with
 
@@ -26,3 +29,21 @@ def test_ledger_modes_and_timelines_are_dealt_by_size_to_the_same_features(spark
     for dealt_by in ("id_contrato, 6", f"id_cliente, {tasks}", f"id_cliente, attribute, value, {tasks}"):
         assert f"hashpartitioning({dealt_by})" in plan
     assert_same_rows(features, table(plain))
+
+
+@pytest.fixture
+def sliced_spark(spark, monkeypatch):
+    """A session in which 900 rows of one group are cut into slices and need nine tasks."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    return session_with(spark, {TASK_ROWS_CONF: "100", MIN_SLICE_ROWS_CONF: "20"})
+
+
+def shuffles(rows):
+    return re.sub(r"#\d+L?", "", final_plan(rows))
+
+
+def test_the_slices_of_a_large_group_are_dealt_by_size(sliced_spark):
+    rows = sliced_spark.range(900).selectExpr("7L AS k", "id")
+    counted = running(rows, ["k"], ["id"], {"n": running_count()}, large={7})
+    assert "hashpartitioning(_slice, k, 9)" in shuffles(counted)
+    assert sorted((row.id, row.n) for row in counted.collect()) == [(i, i + 1) for i in range(900)]
