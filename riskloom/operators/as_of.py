@@ -114,7 +114,7 @@ def _sliced(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], tim
     # The serial number lets a crowd of rows at one instant be cut into slices too.
     timeline = _timeline(points, plain, keys, time).withColumn("_serial", F.monotonically_increasing_id())
     slices = in_slices(timeline, keys, [time, _TAG, "_serial"])
-    found = _folded(slices.rows.drop("_serial"), plain, slices.partition, time)
+    found = _folded(slices.rows.drop("_serial"), plain, slices.partition, time, slices.tasks)
     if slices.is_cut is not None:
         values, totals = slices.rows.where(slices.is_cut), {}
         for tag, track in enumerate(plain, 1):

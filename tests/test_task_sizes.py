@@ -47,3 +47,10 @@ def test_the_slices_of_a_large_group_are_dealt_by_size(sliced_spark):
     counted = running(rows, ["k"], ["id"], {"n": running_count()}, large={7})
     assert "hashpartitioning(_slice, k, 9)" in shuffles(counted)
     assert sorted((row.id, row.n) for row in counted.collect()) == [(i, i + 1) for i in range(900)]
+
+
+def test_the_slices_of_a_long_timeline_are_dealt_by_size(sliced_spark):
+    rows = sliced_spark.range(450).selectExpr("7L AS k", "id AS t")
+    counted = as_of(rows, rows, ["k"], "t", {"n": running_count(IS_EVENT)}, large={7})
+    assert "hashpartitioning(_slice, k, 9)" in shuffles(counted)
+    assert sorted((row.t, row.n) for row in counted.collect()) == [(i, i) for i in range(450)]
