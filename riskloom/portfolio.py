@@ -17,7 +17,7 @@ from riskloom.functions.sql import one_of
 from riskloom.operators import cleaning
 from riskloom.operators.cohorts import counted_ledger
 from riskloom.operators.labels import PRIMARY, SECONDARY, both_labels, eligible, first_payment_rule
-from riskloom.operators.slices import large_groups, tasks_for
+from riskloom.operators.slices import dealt, large_groups, tasks_for
 from riskloom.operators.splits import ALL_SPLITS, MODEL_SPLITS, with_split
 from riskloom.operators.tables import Lookup, union_all
 from riskloom.session import concurrently
@@ -106,6 +106,11 @@ class Portfolio:
         contracts, records = map(self.extract.stored, (CONTRACTS, INSTALLMENTS))
         return tasks_for(contracts, TIMELINE_ROWS_PER_CONTRACT, more_rows=records.count())
 
+    @cached_property
+    def contract_tasks(self) -> int | None:
+        """How many tasks share a join that sorts a row per contract on either side."""
+        return tasks_for(self.extract.stored(CONTRACTS), rows_each=2)
+
     def past_requests(self, splits: Sequence[str] = ALL_SPLITS) -> DataFrame:
         """The requests behind the contracts of some splits that are fit and old enough for a label."""
         cohort = self.settings.cohort
@@ -204,8 +209,10 @@ class Portfolio:
 
     def _labelled(self, splits: Sequence[str], features: FeatureSet) -> DataFrame:
         """Past requests with their labels. Through the join's keys, a filter on the customer reaches both sides."""
-        labels = self._labels(self.payment_ledger if features.numeric else self.ledger)
-        return self.past_requests(splits).join(labels, ["id_contrato", "id_cliente", "ref_date"])
+        sides = self.past_requests(splits), self._labels(self.payment_ledger if features.numeric else self.ledger)
+        keys, tasks = ["id_contrato", "id_cliente", "ref_date"], self.contract_tasks
+        requests, labels = (dealt(side, tasks, *keys) if tasks else side for side in sides)
+        return requests.join(labels, keys)
 
     def _labels(self, ledger: DataFrame) -> DataFrame:
         return both_labels(ledger, self.settings).withColumnRenamed("data_decisao", "ref_date").hint("merge")

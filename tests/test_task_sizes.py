@@ -54,3 +54,13 @@ def test_the_slices_of_a_long_timeline_are_dealt_by_size(sliced_spark):
     counted = as_of(rows, rows, ["k"], "t", {"n": running_count(IS_EVENT)}, large={7})
     assert "hashpartitioning(_slice, k, 9)" in shuffles(counted)
     assert sorted((row.t, row.n) for row in counted.collect()) == [(i, i) for i in range(450)]
+
+
+def test_the_join_of_requests_and_labels_is_dealt_by_size(spark, unruly_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    plain = Portfolio(spark, unruly_dir)
+    task_rows = plain.extract.stored("historico_emprestimos").count() // 4
+    portfolio = Portfolio(session_with(spark, {TASK_ROWS_CONF: str(task_rows)}), unruly_dir)
+    table = portfolio.training_features(features=FULL.categorical_only())
+    assert "hashpartitioning(id_contrato, id_cliente, ref_date, 9)" in shuffles(table)
+    assert_same_rows(table, plain.training_features(features=FULL.categorical_only()))
