@@ -92,3 +92,32 @@ def test_a_tally_leaves_its_worker_few_objects_to_walk_between_tasks():
         assert len(gc.get_objects()) < loaded / 100
     finally:
         gc.unfreeze()
+
+
+def test_kept_tallies_give_the_same_trees_from_fewer_sweeps(matrix, monkeypatch):
+    deep, swept, tally = replace(BOOSTING, max_rounds=15, learning_rate=0.03, max_depth=5), [], growth._tally
+
+    def counted(blocks, settled, drafts, splitter):
+        swept[-1].extend(draft["slots"].max() + 1 for draft in drafts)
+        return tally(blocks, settled, drafts, splitter)
+
+    def trees(fresh_draft_rows):
+        swept.append([])
+        monkeypatch.setattr(growth, "FRESH_DRAFT_ROWS", fresh_draft_rows)
+        return list(growth.grow(matrix, deep))
+
+    monkeypatch.setattr(growth, "_tally", counted)
+    assert trees(matrix.n) == trees(0)
+    # The first tree's root, then its children: both of them afresh, or only the smaller beside the kept root.
+    assert swept[0][:2] == [1, 2] and swept[1][:2] == [1, 1]
+    assert sum(swept[1]) < sum(swept[0])
+
+
+@pytest.mark.parametrize("n", [1, 8, 1003])
+def test_rows_routed_as_bits_reach_the_leaves_of_their_bins(n):
+    bins = np.random.default_rng(n).integers(0, [[32], [2], [1], [5]], (4, n), np.uint8)
+    leaves = histograms._descent({"y": np.zeros(n), "planes": histograms._planes(bins)})
+    for limit in range(31):
+        splits = [(0, 0, limit, 4), (1, 1, 0, 3), (4, 3, limit, 8), (5, 2, 0, 7)]
+        expected = np.where(bins[0] <= limit, 2 + bins[1], np.where(bins[3] <= limit, 6, 8))
+        assert leaves({"splits": splits, "steps": np.zeros(9)}).tolist() == expected.tolist()
