@@ -121,3 +121,14 @@ def test_rows_routed_as_bits_reach_the_leaves_of_their_bins(n):
         splits = [(0, 0, limit, 4), (1, 1, 0, 3), (4, 3, limit, 8), (5, 2, 0, 7)]
         expected = np.where(bins[0] <= limit, 2 + bins[1], np.where(bins[3] <= limit, 6, 8))
         assert leaves({"splits": splits, "steps": np.zeros(9)}).tolist() == expected.tolist()
+
+
+def test_a_fit_takes_no_more_tasks_than_it_has_blocks_of_train_rows(matrix, monkeypatch):
+    tasks, tally = [], growth._tally
+    monkeypatch.setattr(growth, "_tally", lambda *args: tasks.append(args[0].getNumPartitions()) or tally(*args))
+    monkeypatch.setattr(type(matrix.rows.sparkSession.sparkContext), "defaultParallelism", 3)
+    spread = replace(matrix, rows=matrix.rows.repartition(6))
+    for block_rows, expected in ((4000, 1), (1600, 2), (500, 3)):
+        monkeypatch.setattr(histograms, "BLOCK_ROWS", block_rows)
+        list(growth.grow(spread, replace(BOOSTING, max_rounds=1, max_depth=1)))
+        assert tasks[-1] == expected
