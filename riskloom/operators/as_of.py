@@ -116,7 +116,9 @@ def _sliced(points: DataFrame, tracks: Sequence[Track], keys: Sequence[str], tim
     slices = in_slices(timeline, keys, [time, _TAG, "_serial"])
     found = _folded(slices.rows.drop("_serial"), plain, slices.partition, time, slices.tasks)
     if slices.is_cut is not None:
-        values, totals = slices.rows.where(slices.is_cut), {}
+        # Totals of structs take a sort. Left to Spark, it would hold every fold's input for a whole stored partition.
+        cut = dealt(slices.rows.where(slices.is_cut), slices.tasks, *slices.partition)
+        values, totals = cut.sortWithinPartitions(*slices.partition), {}
         for tag, track in enumerate(plain, 1):
             values = _on_track(values, tag, {name: fold.value for name, fold in track.folds.items()})
             totals |= {name: replace(fold, value=name) for name, fold in track.folds.items()}

@@ -37,7 +37,8 @@ SAMPLED_ROWS_PER_SLICE = 32
 class Sliced(NamedTuple):
     """Rows, the columns that name one task's share of them, and SQL that is true in groups that were cut.
 
-    There, ``SLICE`` is at most ``n_cuts``. ``tasks`` is what ``tasks_for`` gives for the rows.
+    There, ``SLICE`` is at most ``n_cuts``. ``tasks`` is what ``tasks_for`` gives for the rows, but one per core at
+    least if a group was cut.
     """
 
     rows: DataFrame
@@ -91,6 +92,8 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     is_cut = one_of(group, sorted({cut["_group"] for cut in cuts.items}))
     ranked = cuts.with_rank(stored, F.expr(f"struct({', '.join(position)})"), SLICE)
     sliced = ranked.withColumn(SLICE, F.expr(f"if({is_cut}, {SLICE}, {group})"))
+    # Adaptive execution would merge the slices again by compressed bytes, within a union even into a single task.
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
     # The slice comes first because Spark sorts fastest when its first key tells most rows apart.
     return Sliced(sliced, [SLICE, *keys], is_cut, len(cuts.items), tasks)
 

@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.features.catalog import FULL
 from riskloom.operators.as_of import IS_EVENT, as_of
-from riskloom.operators.running import running, running_count
+from riskloom.operators.running import running, running_count, running_min
 from riskloom.operators.slices import MIN_SLICE_ROWS_CONF, TASK_ROWS_CONF, tasks_for
 from riskloom.portfolio import Portfolio
 from tests.support import assert_same_rows, final_plan, session_with
@@ -64,3 +64,20 @@ def test_the_join_of_requests_and_labels_is_dealt_by_size(spark, unruly_dir, mon
     table = portfolio.training_features(features=FULL.categorical_only())
     assert "hashpartitioning(id_contrato, id_cliente, ref_date, 9)" in shuffles(table)
     assert_same_rows(table, plain.training_features(features=FULL.categorical_only()))
+
+
+def test_slices_get_a_task_per_core_even_if_their_rows_are_few(sliced_spark):
+    rows = sliced_spark.range(250).selectExpr("7L AS k", "id")
+    counted = running(rows, ["k"], ["id"], {"n": running_count()}, large={7})
+    assert "hashpartitioning(_slice, k, 3)" in shuffles(counted)
+    assert sorted((row.id, row.n) for row in counted.collect()) == [(i, i + 1) for i in range(250)]
+
+
+def test_a_long_timeline_is_dealt_before_its_slices_are_totalled(sliced_spark):
+    rows = sliced_spark.range(450, numPartitions=1).selectExpr("7L AS k", "id AS t")
+    events = rows.selectExpr("*", "struct(-t AS age) AS standing")
+    found = as_of(rows, events, ["k"], "t", {"latest": running_min("standing")}, large={7})
+    below_totals = shuffles(found).split("partial_min")[1]
+    assert "hashpartitioning(_slice, k, 9)" in below_totals.split("Scan ExistingRDD")[0]
+    expected = [(i, 1 - i if i else None) for i in range(450)]
+    assert sorted(map(tuple, found.select("t", "latest.age").collect())) == expected
