@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 
 from riskloom.models import growth, histograms
 from riskloom.models.boosting import BoostedTrees
+from riskloom.models.forecast import Sample
 from riskloom.models.matrix import TrainingMatrix
 from riskloom.settings import Boosting
 
@@ -132,3 +133,68 @@ def test_a_fit_takes_no_more_tasks_than_it_has_blocks_of_train_rows(matrix, monk
         monkeypatch.setattr(histograms, "BLOCK_ROWS", block_rows)
         list(growth.grow(spread, replace(BOOSTING, max_rounds=1, max_depth=1)))
         assert tasks[-1] == expected
+
+
+def test_a_forecast_from_all_rows_is_the_true_change_of_their_tallies():
+    rng, starts = np.random.default_rng(5), np.array([0, 31, 32, 32, 36])
+    bins, slots = rng.integers(0, [[32], [2], [1], [5]], (4, 600), np.uint8), rng.integers(0, 3, 600)
+    before, after = rng.normal(size=(2, 600))
+    sides = [own <= last_left for own, size in zip(bins, np.diff(starts)) for last_left in range(size)]
+    covered = np.array([*sides, np.ones(600, bool)])
+
+    def tallies(log_odds):
+        residuals = -histograms.RESIDUAL_UNITS / (1 + np.exp(-log_odds))
+        parts = (covered & (slots == slot) for slot in range(4))
+        return np.array([[own.sum(axis=1), own @ residuals] for own in parts]).astype(np.int64)
+
+    moved = tallies(before)
+    Sample(bins, starts).shift(list(moved), slots, before, after)
+    assert np.abs(moved - tallies(after)).max() <= 3
+
+
+def test_forecasts_save_jobs_and_even_wrong_ones_change_no_tree(spark, matrix, monkeypatch):
+    deep, shift = replace(BOOSTING, max_rounds=25, learning_rate=0.03, max_depth=5), Sample.shift
+    monkeypatch.setattr(growth, "FRESH_DRAFT_ROWS", 0)
+
+    def fit(name, forecast):
+        monkeypatch.setattr(Sample, "shift", forecast)
+        return counting_jobs(spark, name, lambda: list(growth.grow(matrix, deep)))
+
+    trees, jobs = fit("forecasts", shift)
+    unaided, more_jobs = fit("no forecasts", lambda *_: None)
+    misled, _ = fit("wrong forecasts", lambda self, tallies, slots, old, new: shift(self, tallies, slots, new, old))
+    assert trees == unaided == misled and jobs < more_jobs
+
+
+def test_tasks_hold_even_shares_of_unevenly_stored_rows_as_they_are_sent(matrix, monkeypatch):
+    seen, tally = [], growth._tally
+
+    def noted(blocks, *rest):
+        sizes = blocks.map(lambda block: block["is_train"] * len(block["y"])).glom().map(sum).collect()
+        seen.append((sizes, blocks.getStorageLevel().deserialized))
+        return tally(blocks, *rest)
+
+    monkeypatch.setattr(growth, "_tally", noted)
+    monkeypatch.setattr(growth, "_tasks", lambda _: 2)
+    uneven = matrix.rows.where("id < 100").coalesce(1).union(matrix.rows.where("id >= 100").coalesce(1))
+    list(growth.grow(replace(matrix, rows=uneven), replace(BOOSTING, max_rounds=1, max_depth=1)))
+    sizes, needs_no_decoding = seen[0]
+    assert sum(sizes) == matrix.n and min(sizes) > matrix.n / 3 and needs_no_decoding
+
+
+@pytest.mark.parametrize("width", [1, 7, 16])
+def test_bundles_that_share_a_word_are_tallied_apart(width):
+    rng, n = np.random.default_rng(width), 20_000
+    rows = np.zeros(n, histograms._row_type(width))
+    rows["y"], rows["bins"] = rng.integers(0, 2, n), rng.integers(0, [32, 16] * 8, (n, 16))[:, :width]
+    sizes = rows["bins"].max(axis=0).astype(int)
+    [block] = histograms.blocks([(True, rows.tobytes())], width)
+    root = {"round": 0, "splits": [], "steps": np.zeros(1), "slots": np.zeros(1, int)}
+    try:
+        _, [tally] = histograms.tallied(block, [], [root], np.cumsum([0, *sizes]), 1.0)
+    finally:
+        gc.unfreeze()
+    sides = [own <= last_left for own, size in zip(rows["bins"].T, sizes) for last_left in range(size)]
+    covered, residuals = np.array([*sides, np.ones(n, bool)]), (rows["y"] - 0.5) * histograms.RESIDUAL_UNITS
+    assert tally[:, 0].tolist() == [covered.sum(axis=1).tolist(), (covered @ residuals).tolist()]
+    assert len(block["codes"]) <= 2
