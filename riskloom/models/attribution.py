@@ -89,19 +89,32 @@ def _along_paths(
     nodes: dict[str, np.ndarray], log_odds: np.ndarray, feature_of: np.ndarray
 ) -> Callable[[pa.Array], pa.Array]:
     """A function from a batch of encoded rows to their contributions. All rows descend a tree side by side."""
+    numbers, is_leaf = np.arange(len(log_odds)), nodes["left_child"] < 0
+    # A node has two exits, to the right and to the left. Those of a leaf lead back to it, with a step of 0.
+    children = np.array([nodes["right_child"], nodes["left_child"]]) + (numbers - nodes["node"])
+    exits = np.where(is_leaf, numbers, children).T.ravel()
+    steps = log_odds[exits] - log_odds.repeat(2)
+    positions, thresholds = np.where(is_leaf, 0, nodes["position"]).astype(np.intp), nodes["threshold"]
+    depths = np.zeros(len(numbers), int)
+    for node in np.flatnonzero(~is_leaf):
+        depths[children[:, node]] = depths[node] + 1
+    roots = np.flatnonzero(nodes["node"] == 0)
+    levels = np.maximum.reduceat(depths, roots)
 
     def contributions(encoded: pa.Array) -> pa.Array:
-        inputs = encoded.flatten().to_numpy().reshape(len(encoded), len(feature_of))
-        credited = np.zeros((len(inputs), feature_of.max() + 1))
-        for root in np.flatnonzero(nodes["node"] == 0):
-            rows, reached = np.arange(len(inputs)), np.full(len(inputs), root)
-            while (splits := nodes["left_child"][reached] >= 0).any():
-                rows, parents = rows[splits], reached[splits]
-                positions = nodes["position"][parents]
-                goes_left = inputs[rows, positions] <= nodes["threshold"][parents]
-                reached = root + np.where(goes_left, nodes["left_child"][parents], nodes["right_child"][parents])
-                credited[rows, feature_of[positions]] += log_odds[reached] - log_odds[parents]
-        bounds = pa.array(credited.shape[1] * np.arange(len(credited) + 1), pa.int32())
-        return pa.ListArray.from_arrays(bounds, credited.ravel())
+        n, rows = len(encoded), np.arange(len(encoded))
+        # Column by column, the rows at one node read and write neighbouring cells.
+        inputs = encoded.flatten().to_numpy().reshape(n, len(feature_of)).T.ravel()
+        credited = np.zeros((feature_of.max() + 1, n))
+        read_at, credited_at = n * positions, n * feature_of[positions]
+        for root, depth in zip(roots, levels, strict=True):
+            reached = root
+            for _ in range(depth):
+                goes_left = inputs.take(read_at.take(reached) + rows) <= thresholds.take(reached)
+                taken = 2 * reached + goes_left
+                np.add.at(credited.ravel(), credited_at.take(reached) + rows, steps.take(taken))
+                reached = exits.take(taken)
+        bounds = pa.array(len(credited) * np.arange(n + 1), pa.int32())
+        return pa.ListArray.from_arrays(bounds, credited.T.ravel())
 
     return contributions

@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.features.catalog import FULL, FeatureSet
 from riskloom.jobs.explanation import decision_reasons, explain_applicants, score_shift_by_feature
 from riskloom.jobs.scoring import decide_applicants
-from riskloom.models.attribution import MAX_REASONS, Explainer
+from riskloom.models.attribution import MAX_REASONS, Explainer, _along_paths
 from riskloom.models.default_model import TreeModel, fit_encoder
 from riskloom.operators.policy import DECISION_COLUMNS
 from riskloom.settings import DEFAULTS, Boosting
@@ -125,3 +127,18 @@ def test_the_jobs_explain_the_decisions_of_the_saved_model(spark, smallest_dir,
     shifts = by_key(found["score_shift_by_feature"], "split", "feature")
     assert shifts.keys() == {(split, feature) for split in ("val", "test", "open") for _, feature in shifts}
     assert {row["n"] for row in shifts.values() if row["split"] == "open"} == {len(places)}
+
+
+def test_a_row_that_reaches_its_leaf_early_is_credited_nothing_more():
+    # A tree that is a lone leaf, and one whose left side is a level deeper than its right.
+    nodes = {
+        "node": np.array([0, 0, 1, 2, 3, 4]),
+        "position": np.array([-1, 2, 0, -1, -1, -1]),
+        "threshold": np.array([np.nan, 0.5, 3.0, np.nan, np.nan, np.nan]),
+        "left_child": np.array([-1, 1, 2, -1, -1, -1]),
+        "right_child": np.array([-1, 4, 3, -1, -1, -1]),
+    }
+    contributions = _along_paths(nodes, np.array([9.0, 1.0, 2.0, 4.0, 8.0, -16.0]), np.array([0, 1, 1]))
+    rows = pa.array([[3, 0, 0], [4, 1, 0.5], [0, 0, 1], [np.nan, 0, 0]], pa.list_(pa.float32()))
+    assert contributions(rows).to_pylist() == [[2, 1], [6, 1], [0, -17], [6, 1]]
+    assert contributions(rows[:0]).to_pylist() == []
